@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from basketworks.model import MONEY, MONEY_TOTAL
 
-_WHOLE_NUMBER = "decimal(38,0)"
-
 
 def to_money(amount: Column) -> Column:
     """The amount at two places, halves away from zero; 0 if it is null or doesn't fit."""
@@ -38,21 +39,32 @@ def tally(condition: Column) -> Column:
     return F.sum(F.when(condition, 1).otherwise(0))
 
 
-def exact_product(left: Column, right: Column) -> Column:
-    """The product of two counts, which may not fit 64 bits."""
-    return left.cast(_WHOLE_NUMBER) * right
+def _rounded_steps(part: Column, whole: Column, places: int) -> Column:
+    return F.call_function("div", part * (2 * 10**places) + whole, whole * 2)
+
+
+def rounded_ratio(parts: Sequence[str], wholes: Sequence[str], places: int = 6) -> Column:
+    """One product of counts over another, rounded half up exactly once; null if the divisor is 0.
+
+    The division is in whole numbers: in 64 bits while the products fit, and in decimals beyond.
+    """
 
+    def products(number_type: str) -> list[Column]:
+        sides = ([F.col(count).cast(number_type) for count in side] for side in (parts, wholes))
+        return [reduce(operator.mul, factors) for factors in sides]
 
-def rounded_ratio(part: Column, whole: Column, places: int = 6, digits: int = 18) -> Column:
-    """The ratio of two counts, rounded half up exactly once; null when ``whole`` is 0."""
-    part, whole = part.cast(_WHOLE_NUMBER), whole.cast(_WHOLE_NUMBER)
-    steps = F.when(whole != 0, F.call_function("div", part * (2 * 10**places) + whole, whole * 2))
-    return (steps * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal({digits},{places})")
+    part, whole = products("double")
+    steps = (
+        F.when(whole == 0, None)
+        .when(part * 10**places + whole < 4e18, _rounded_steps(*products("bigint"), places))
+        .otherwise(_rounded_steps(*products("decimal(38,0)"), places))
+    )
+    return (steps * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(18,{places})")
 
 
-def percentage(part: Column, whole: Column, places: int) -> Column:
-    """``part`` as a rounded percentage of ``whole``."""
-    return rounded_ratio(part * 100, whole, places, digits=5)
+def percentage(part: str, whole: str, places: int) -> Column:
+    """One count as a rounded percentage of another."""
+    return (rounded_ratio([part], [whole], places + 2) * 100).cast(f"decimal(5,{places})")
 
 
 def lift(together: str, left: str, right: str, baskets: str = "total_orders") -> Column:

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.functions.numbers import total
 from basketworks.functions.orders import is_active
 from basketworks.learning.outcome import Outcome, in_last_days, reported
+from basketworks.operators.joins import lookup
 from basketworks.operators.sales import PLACE, Sales
 from basketworks.sources.scratch import materialize
 
 PREDICTORS = ("traffic_source", "payment_method", *PLACE)
 
-# Traits are hashed into this many weights, so the model's size doesn't grow with the data.
-MODEL_SIZE = 2**13
+# The model has weights for this many of the commonest traits, so it doesn't grow with the data.
+MODEL_SIZE = 2**16
 # The weight of the prior that a trait has no effect, in the units of one order's evidence.
 PRIOR_STRENGTH = 10.0
 
@@ -36,14 +38,22 @@ def _traits() -> Column:
 
 
 def _with_risk(training: DataFrame, orders: DataFrame, training_orders: int) -> DataFrame:
-    """Fit a logistic regression. Orders with equal traits and fate enter as one weighted example."""
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=MODEL_SIZE)
+    """Fit a logistic regression, and score the orders by a lookup of each trait's weight.
+
+    Orders with equal traits and the same fate enter as one weighted example. An unseen trait
+    weighs nothing.
+    """
     examples = materialize(training.groupBy("traits", F.col("cancelled").cast("double").alias("label")).count())
-    regression = LogisticRegression(
-        family="binomial", weightCol="count", regParam=PRIOR_STRENGTH / training_orders, standardization=False, maxIter=30, tol=1e-5
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MODEL_SIZE).fit(examples)
+    model = LogisticRegression(
+        weightCol="count", regParam=PRIOR_STRENGTH / training_orders, standardization=False, maxIter=30, tol=1e-5
+    ).fit(encoder.transform(examples))
+    weights = orders.sparkSession.createDataFrame(
+        pa.table({"trait": encoder.vocabulary, "weight": model.coefficients.toArray()})
     )
-    scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(orders))
-    return scored.withColumn("risk", vector_to_array("probability")[1])
+    traits = orders.select("order_id", "cancelled", F.explode("traits").alias("trait"))
+    risk = 1 / (1 + F.exp(-model.intercept - total("weight")))
+    return lookup(traits, weights, ["trait"], "left").groupBy("order_id", "cancelled").agg(risk.alias("risk"))
 
 
 def score_cancellations(sales: Sales, held_out_days: int = 90) -> Outcome:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from operator import itemgetter
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +30,13 @@ def _standardized(customers: DataFrame) -> Column:
     )
 
 
+def _nearest(point: Column, centres: Sequence[np.ndarray]) -> Column:
+    """The place of the centre nearest to the point."""
+    distances = [sum((point[axis] - float(at)) ** 2 for axis, at in enumerate(centre)) for centre in centres]
+    choices = [F.struct(distance.alias("distance"), F.lit(place).alias("place")) for place, distance in enumerate(distances)]
+    return F.array_min(F.array(*choices))["place"]
+
+
 def segment_customers(sales: Sales, segments: int = 5, seed: int = 0) -> Outcome:
     """Put each customer in a segment by k-means. Segment 0 spends least and the last one most.
 
@@ -34,12 +46,10 @@ def segment_customers(sales: Sales, segments: int = 5, seed: int = 0) -> Outcome
     if customers.isEmpty():
         return reported("customer segments", customers.withColumn("segment", F.lit(0)), segments=[])
 
-    points = customers.withColumn("features", _standardized(customers))
-    model = KMeans(k=segments, seed=seed, tol=1e-2).fit(points)
-    spending = [centre[TRAITS.index("amount_received")] for centre in model.clusterCenters()]
-    by_spending = sorted(range(len(spending)), key=spending.__getitem__)
-    segment = F.array_position(F.lit(by_spending), F.col("prediction")).cast("int") - 1
-    assigned = model.transform(points).select(*customers.columns, segment.alias("segment"))
+    points = customers.withColumn("point", _standardized(customers))
+    model = KMeans(k=segments, seed=seed, tol=1e-2).fit(points.select(array_to_vector("point").alias("features")))
+    by_spending = sorted(model.clusterCenters(), key=itemgetter(TRAITS.index("amount_received")))
+    assigned = points.select(*customers.columns, _nearest(F.col("point"), by_spending).alias("segment"))
 
     centres = [F.avg(trait).cast("double").alias(trait) for trait in TRAITS]
     summary = assigned.groupBy("segment").agg(F.count("*").alias("customers"), *centres)

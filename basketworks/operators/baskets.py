@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.functions.dates import month_start
-from basketworks.functions.numbers import exact_product, lift, rounded_ratio
+from basketworks.functions.numbers import lift, rounded_ratio
 from basketworks.model import PRODUCT_KEY
 from basketworks.operators.joins import grid_join, lookup
 from basketworks.operators.ranking import first_per_group, number_rows, top_per_group
@@ -40,7 +40,7 @@ def item_counts(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def item_support(items: DataFrame) -> DataFrame:
     """Each item's baskets, against all baskets."""
     counts = item_counts(items).withColumn("total_orders", basket_total(items))
-    return counts.withColumn("support", rounded_ratio(F.col("order_count"), F.col("total_orders")))
+    return counts.withColumn("support", rounded_ratio(["order_count"], ["total_orders"]))
 
 
 def common_items(items: DataFrame, min_orders: int | Column, within: Sequence[str] = ()) -> DataFrame:
@@ -74,10 +74,7 @@ def _with_item_counts(pairs: DataFrame, counts: DataFrame, within: Sequence[str]
 
 def metrics_from_counts(pairs: DataFrame, counts: DataFrame, baskets: Column) -> DataFrame:
     """Support, both confidences and lift, at six places, from pair counts, item counts and N."""
-    together, a_orders, b_orders, total_orders = (
-        F.col(name) for name in ("pair_order_count", "product_a_orders", "product_b_orders", "total_orders")
-    )
-    pair_lift = rounded_ratio(exact_product(together, total_orders), exact_product(a_orders, b_orders))
+    together, a_orders, b_orders = "pair_order_count", "product_a_orders", "product_b_orders"
     return (
         _with_item_counts(pairs, counts)
         .withColumn("total_orders", baskets)
@@ -86,10 +83,10 @@ def metrics_from_counts(pairs: DataFrame, counts: DataFrame, baskets: Column) ->
             together,
             a_orders,
             b_orders,
-            rounded_ratio(together, total_orders).alias("support"),
-            rounded_ratio(together, a_orders).alias("confidence_a_to_b"),
-            rounded_ratio(together, b_orders).alias("confidence_b_to_a"),
-            pair_lift.alias("lift_a_to_b"),
+            rounded_ratio([together], ["total_orders"]).alias("support"),
+            rounded_ratio([together], [a_orders]).alias("confidence_a_to_b"),
+            rounded_ratio([together], [b_orders]).alias("confidence_b_to_a"),
+            rounded_ratio([together, "total_orders"], [a_orders, b_orders]).alias("lift_a_to_b"),
         )
         .withColumn("lift_b_to_a", F.col("lift_a_to_b"))
     )

@@ -17,12 +17,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a hot key only where both sides come straight from a shuffle that no
     later step relies on. A plain join to an aggregate reuses the aggregate's partitioning and
-    forfeits that; null-safe keys give the join a shuffle of its own. Whether the table is small
-    enough to broadcast instead is left to Spark, which measures it.
+    forfeits that; null-safe keys give the join a shuffle of its own.
+
+    Spark broadcasts the table instead if its size allows. It must never broadcast the rows, which
+    can look small because they compress well, so an inner lookup is a left join and a filter.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    described = table.withColumnsRenamed(aliases)
+    if how == "inner":
+        joined = rows.join(described.selectExpr("*", "true AS _found"), F.expr(same_key), "left")
+        return joined.where(f"_found <=> ({same_key})").drop("_found", *aliases.values())
+    return rows.join(described, F.expr(same_key), how).drop(*aliases.values())
 
 
 def grid_join(

@@ -97,7 +97,7 @@ def distributions(
         *group,
         "column_value",
         "row_count",
-        percentage(F.col("row_count"), F.col("layer_rows"), 2).alias("pct"),
+        percentage("row_count", "layer_rows", 2).alias("pct"),
         F.col("value_rank").cast("int"),
     )
 
@@ -107,7 +107,7 @@ def breakdown(rows: DataFrame, column: str) -> DataFrame:
     counts = rows.groupBy(column).agg(F.count("*").alias("row_count"))
     return (
         counts.withColumn("all_rows", counts.agg(F.sum("row_count")).scalar())
-        .withColumn("pct", percentage(F.col("row_count"), F.col("all_rows"), 2))
+        .withColumn("pct", percentage("row_count", "all_rows", 2))
         .drop("all_rows")
     )
 
@@ -195,7 +195,7 @@ def gift_match_summary(matches: DataFrame, merge_pct: int = 80) -> DataFrame:
         tally(~is_matched).alias("no_match"),
     ).withColumns(
         {
-            "match_pct": percentage(matched, gifts, 1),
+            "match_pct": percentage("matched", "total_distinct_gifts", 1),
             "recommendation": F.when(matched * 100 >= gifts * merge_pct, "merge").otherwise("keep_apart"),
         }
     )
@@ -213,5 +213,5 @@ def shipping_coverage(transactions: DataFrame, shipping: DataFrame) -> DataFrame
             F.count_if(F.col("fees") > 0).alias("covered_orders"),
             F.count_if(F.col("fees") > 1).alias("multi_fee_orders"),
         )
-        .withColumn("coverage_pct", percentage(F.col("covered_orders"), F.col("total_orders"), 1))
+        .withColumn("coverage_pct", percentage("covered_orders", "total_orders", 1))
     )
