@@ -2,8 +2,8 @@
 
 Baskets are passed around as distinct (order_id, item) rows and never gathered into one row, so an
 order of any size is handled. Combinations within a basket are formed by ``grid_join``, in bounded
-cells, and counted before they are shuffled. Where a result has a minimum count, items that cannot
-reach it are dropped before any are formed.
+cells, and counted before they are shuffled. All of a basket's pairs are formed only where every
+one of them belongs in the result.
 
 With N baskets, of which n_a hold item a and n_ab hold both a and b: support is n_ab / N, the
 confidence from a to b is n_ab / n_a, and lift is n_ab * N / (n_a * n_b).
@@ -26,10 +26,14 @@ from basketworks.sources.scratch import materialize
 
 PAIR = ("product_a", "product_b")
 
+# A basket with more items than this is worth keeping out of the pairing, where that can be done.
+LARGE_BASKET = 64
+_BITS = 63
+
 
 def basket_total(items: DataFrame) -> Column:
-    """N, one-item baskets included, as a scalar that any query can use."""
-    return items.agg(F.count_distinct("order_id")).scalar()
+    """N, one-item baskets included, as a scalar. It shares its shuffle with the sizing of grids."""
+    return items.groupBy("order_id").count().agg(F.count_if(F.col("count") > 0)).scalar()
 
 
 def item_counts(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -43,10 +47,36 @@ def item_support(items: DataFrame) -> DataFrame:
     return counts.withColumn("support", rounded_ratio(["order_count"], ["total_orders"]))
 
 
-def common_items(items: DataFrame, min_orders: int | Column, within: Sequence[str] = ()) -> DataFrame:
-    """The rows of the items in at least ``min_orders`` baskets. No set with another is as common."""
-    common = item_counts(items, within).where(F.col("order_count") >= min_orders)
-    return lookup(items, common, [*within, "item"], "left_semi")
+def _meetings(members: DataFrame, within: Sequence[str], sized_by: DataFrame, *traits: str) -> DataFrame:
+    """A row for each two items in one basket, with the named columns of each as ``_a`` and ``_b``."""
+    first, second = (
+        ["order_id", f"item AS product_{side}", *(f"{trait} AS {trait}_{side}" for trait in traits)] for side in "ab"
+    )
+    both = grid_join(members.selectExpr(*first, *within), members.selectExpr(*second), ["order_id"], sized_by)
+    return both.where("product_a < product_b")
+
+
+def _common_pair_counts(items: DataFrame, within: Sequence[str], min_orders: int) -> DataFrame:
+    """Exact counts of the pairs in at least ``min_orders`` baskets, forming as few others as possible.
+
+    Items in fewer baskets are dropped first. And since such a pair still occurs somewhere when any
+    ``min_orders - 1`` baskets are left out, the largest baskets are never expanded into pairs: each
+    item has a bit for each of them, and a pair found elsewhere adds the bits that its items share.
+    """
+    sizes = items.groupBy("order_id").count().where(F.col("count") > LARGE_BASKET)
+    largest = sizes.orderBy(F.desc("count"), "order_id").take(min(min_orders - 1, _BITS))
+    own_bit = F.coalesce(
+        *(F.when(F.col("order_id") == basket.order_id, 1 << place) for place, basket in enumerate(largest)), F.lit(0)
+    )
+    marked = items.groupBy(*within, "item").agg(F.count("*").alias("orders"), F.bit_or(own_bit).alias("bits"))
+    members = lookup(items.where(own_bit == 0), marked.where(F.col("orders") >= min_orders), [*within, "item"])
+    in_largest = F.max(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
+    return (
+        _meetings(members, within, items, "bits")
+        .groupBy(*within, *PAIR)
+        .agg((F.count("*") + in_largest).alias("pair_order_count"))
+        .where(F.col("pair_order_count") >= min_orders)
+    )
 
 
 def pair_counts(items: DataFrame, within: Sequence[str] = (), min_orders: int = 1) -> DataFrame:
@@ -54,15 +84,9 @@ def pair_counts(items: DataFrame, within: Sequence[str] = (), min_orders: int =
 
     The ``within`` columns describe the order, and split the baskets into groups counted apart.
     """
-    members = common_items(items, min_orders, within) if min_orders > 1 else items
-    together = grid_join(
-        members.select("order_id", *within, F.col("item").alias("product_a")),
-        members.select("order_id", F.col("item").alias("product_b")),
-        ["order_id"],
-        sized_by=items,
-    ).where("product_a < product_b")
-    counts = together.groupBy(*within, *PAIR).agg(F.count("*").alias("pair_order_count"))
-    return counts.where(F.col("pair_order_count") >= min_orders)
+    if min_orders > 1:
+        return _common_pair_counts(items, within, min_orders)
+    return _meetings(items, within, items).groupBy(*within, *PAIR).agg(F.count("*").alias("pair_order_count"))
 
 
 def _with_item_counts(pairs: DataFrame, counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -21,12 +21,17 @@ def _surplus_rows(key: Sequence[str]) -> str:
     return f"count(*) - count(DISTINCT struct({', '.join(key)}))" if key else "0L"
 
 
-def violations(table: Table, read: Callable[[str], DataFrame], rules: Sequence[str] = RULES) -> DataFrame:
-    """One row with, for each rule, the number of the table's rows that break it."""
+def violations(
+    table: Table, read: Callable[[str], DataFrame], rules: Sequence[str] = RULES, unique_parents: bool = False
+) -> DataFrame:
+    """One row with, for each rule, the number of the table's rows that break it.
+
+    A caller that checks the parents' own keys can save a shuffle of each with ``unique_parents``.
+    """
     rows = read(table.name)
     for key in table.foreign_keys:
-        parents = read(key.parent).selectExpr(key.name, f"true AS has_{key.parent}").distinct()
-        rows = lookup(rows, parents, [key.name], "left")
+        parents = read(key.parent).selectExpr(key.name, f"true AS has_{key.parent}")
+        rows = lookup(rows, parents if unique_parents else parents.distinct(), [key.name], "left")
     counts = {
         "not_null": _rows_with_any(f"{field.name} IS NULL" for field in table.fields if field.required),
         "length": _rows_with_any(

@@ -65,18 +65,22 @@ def with_product_key(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("product_version", or_empty("product_version"))
 
 
-def products(transactions: DataFrame) -> DataFrame:
-    """The products really sold, each with the category and manufacturer most often given for it.
-
-    The two are chosen as a pair. Nameless products are still here, for the caller to set aside.
-    """
-    sold = with_product_key(transactions).where(
+def product_lines(transactions: DataFrame) -> DataFrame:
+    """The lines that establish a product: really sold, with a category and a manufacturer."""
+    return with_product_key(transactions).where(
         (F.col("quantity") > 0)
         & (F.col("revenue") > 0)
         & F.col("product_category").isNotNull()
         & (F.col("manufacturer") != PLACEHOLDER)
     )
-    votes = sold.groupBy(
+
+
+def products(transactions: DataFrame) -> DataFrame:
+    """The products, each with the category and manufacturer most often given for it.
+
+    The two are chosen as a pair. Nameless products are still here, for the caller to set aside.
+    """
+    votes = product_lines(transactions).groupBy(
         *PRODUCT_KEY,
         F.col("product_category").alias("category_name"),
         F.col("manufacturer").alias("manufacturer_name"),

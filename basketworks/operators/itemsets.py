@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.operators.baskets import PAIR, common_items, item_counts, pair_counts
+from basketworks.operators.baskets import PAIR, item_counts, pair_counts
 from basketworks.operators.joins import lookup
 from basketworks.sources.scratch import materialize, materialize_observed
 
@@ -66,7 +66,7 @@ def frequent_itemsets(
 
     found = [item_counts(items).where(is_frequent).select(no_stem, "item", "order_count")]
     baskets = (
-        common_items(items, threshold)
+        lookup(items, found[0], ["item"], "left_semi")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .select(no_stem, "rest", F.lit(1).alias("order_count"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.text import or_empty
 from basketworks.model import Dimension
-from basketworks.operators.ranking import number_rows
+from basketworks.operators.ranking import number_stored_rows
+from basketworks.sources.scratch import materialize_observed
 
 
 def as_members(dimension: Dimension, rows: DataFrame, load_date: date | None = None) -> DataFrame:
@@ -21,16 +22,6 @@ def as_members(dimension: Dimension, rows: DataFrame, load_date: date | None = N
     )
 
 
-def _inserted(dimension: Dimension, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    unseen = incoming.join(stored, dimension.match_key, "left_anti")
-    id_column = dimension.generated_id
-    if id_column is None:
-        return unseen
-    highest = stored.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
-    numbered = number_rows(unseen, dimension.match_key, id_column)
-    return numbered.withColumn(id_column, F.col(id_column) + highest)
-
-
 def _comparable(dimension: Dimension) -> Column:
     """The overwritten attributes as they count for a change: null and empty text are the same."""
     return F.struct(
@@ -70,6 +61,16 @@ def merge_dimension(
     above every stored id. Where any overwritten attribute differs, all of them are replaced, even
     by nulls. Merging the same load again therefore changes nothing. Both sides are unique per key,
     so these joins cannot be skewed.
+
+    Where the load is seen to bring nothing new, the result is ``stored`` itself.
     """
     kept = _updated(dimension, stored, incoming) if dimension.overwritten else stored
-    return kept.unionByName(as_members(dimension, _inserted(dimension, stored, incoming), load_date))
+    unseen = incoming.join(stored, dimension.match_key, "left_anti")
+    if id_column := dimension.generated_id:
+        unseen, observed = materialize_observed(unseen)
+        if not observed["rows"]:
+            return kept
+        highest = stored.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
+        numbered = number_stored_rows(unseen, observed["rows"], dimension.match_key, id_column)
+        unseen = numbered.withColumn(id_column, F.col(id_column) + highest)
+    return kept.unionByName(as_members(dimension, unseen, load_date))

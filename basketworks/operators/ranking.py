@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from basketworks.operators.joins import lookup
 from basketworks.sources.scratch import materialize, materialize_observed
 
-# ``number_rows`` gives one task about this many rows to sort.
-SLICE_ROWS = 1_000_000
+# ``number_rows`` gives one task about this many rows to sort, in at most this many tasks.
+SLICE_ROWS = 250_000
+MAX_SLICES = 50_000
 
 
 def top_per_group(
@@ -31,18 +32,24 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], number: str, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
     """Add the column ``number``, counting from 1 without gaps in the given order.
 
+    Rows that tie in ``order`` must be interchangeable.
+    """
+    stored, observed = materialize_observed(rows)
+    return number_stored_rows(stored, observed["rows"], order, number)
+
+
+def number_stored_rows(
+    stored: DataFrame, count: int, order: Sequence[Column | str], number: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """``number_rows`` for a Parquet table whose rows have been counted.
+
     The rows are sorted in ranges of bounded size, and each range's numbers start where the previous
     one's end. Range bounds come from a sample, so the sorted rows are stored before they are
-    counted: a retried task cannot shift anyone's number. Rows that tie in ``order`` must be
-    interchangeable.
+    counted: a retried task cannot shift anyone's number.
     """
-    stored, observed = materialize_observed(rows)
-    count = observed["rows"]
     if count <= slice_rows:
         in_order = stored.coalesce(1).sortWithinPartitions(*order)
         return in_order.withColumn(number, F.monotonically_increasing_id() + 1)
@@ -51,10 +58,10 @@ def number_rows(
     address = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_address")
     sliced = materialize(
         stored.select("*", address)
-        .repartitionByRange(math.ceil(count / slice_rows), *order, "_address")
+        .repartitionByRange(min(math.ceil(count / slice_rows), MAX_SLICES), *order, "_address")
         .sortWithinPartitions(*order)
         .select(
-            *rows.columns,
+            *stored.columns,
             F.spark_partition_id().alias("_slice"),
             F.monotonically_increasing_id().alias("_serial"),
         )
@@ -63,7 +70,7 @@ def number_rows(
     rows_before = F.sum("rows").over(Window.orderBy("_slice")) - F.col("rows")
     shifts = slices.select("_slice", (rows_before - F.col("first") + 1).alias("_shift"))
     numbered = lookup(sliced, shifts, ["_slice"])
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(number))
+    return numbered.select(*stored.columns, (F.col("_serial") + F.col("_shift")).alias(number))
 
 
 def number_within(

@@ -15,7 +15,7 @@ from basketworks.model import MEASURES, MONEY_TOTAL, PRODUCT_KEY
 from basketworks.operators.gold import lead_lines
 from basketworks.operators.joins import lookup, stack
 from basketworks.operators.ranking import rank_descending, top_per_group
-from basketworks.operators.sales import ORDER_DETAILS, PLACE, Sales
+from basketworks.operators.sales import ORDER_DETAILS, PLACE, PRODUCT_COLUMNS, Sales
 from basketworks.sources.scratch import materialize
 
 
@@ -48,7 +48,7 @@ def sales_by(sales: Sales, attributes: Sequence[str]) -> DataFrame:
 
 def average_prices(sales: Sales) -> DataFrame:
     """Each product's mean unit price over its paid lines, of any status, each line counting once."""
-    paid = sales.lines().where("quantity > 0 AND revenue > 0")
+    paid = sales.lines_of(sales.orders(), sales.product_names()).where("quantity > 0 AND revenue > 0")
     unit_price = F.col("revenue").cast("double") / F.col("quantity")
     return paid.groupBy(*PRODUCT_KEY).agg(
         F.count("*").alias("line_count"), F.avg(unit_price).alias("avg_price")
@@ -175,19 +175,21 @@ def geography_revenue(sales: Sales, transactions: DataFrame) -> DataFrame:
 
 
 def product_hierarchy_revenue(sales: Sales) -> DataFrame:
-    """Sales by category and manufacturer, with subtotals for each and a grand total."""
+    """Sales by category and manufacturer, with subtotals for each and a grand total.
+
+    Only the order counts need every line at every level. The rest adds up from product totals.
+    """
     levels = {
         "both": ("category_name", "manufacturer_name"),
         "category": ("category_name",),
         "manufacturer": ("manufacturer_name",),
         "total": (),
     }
-    figures = [
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct(*PRODUCT_KEY).alias("product_count"),
-        *_measure_totals(),
-    ]
-    return _with_subtotals(sales.active_lines(), levels, "group_level", figures)
+    lines = sales.active_lines()
+    products = lines.groupBy(*PRODUCT_COLUMNS).agg(*_measure_totals())
+    figures = _with_subtotals(products, levels, "group_level", [F.count("*").alias("product_count"), *_measure_totals()])
+    orders = _with_subtotals(lines, levels, "group_level", [F.count_distinct("order_id").alias("order_count")])
+    return lookup(orders, figures, ["group_level", *levels["both"]])
 
 
 def channel_revenue(sales: Sales, shipping: DataFrame) -> DataFrame:

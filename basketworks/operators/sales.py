@@ -54,9 +54,9 @@ class Sales(ABC):
     def lines_of(self, orders: DataFrame, products: DataFrame) -> DataFrame:
         """The lines of the given orders and products: the columns of both, and ``MEASURES``."""
 
-    def lines(self, *details: str) -> DataFrame:
-        """Every order line, cancelled ones included."""
-        return self.lines_of(self.orders(*details), self.products())
+    def product_names(self) -> DataFrame:
+        """``products``, for uses that need no more of them than the name and version."""
+        return self.products()
 
     def active_orders(self, *details: str) -> DataFrame:
         """The orders that stand."""
@@ -69,14 +69,15 @@ class Sales(ABC):
     def order_totals(self, *details: str) -> DataFrame:
         """One row per active order that has lines, with its date, details and summed measures."""
         sums = [F.sum(measure).alias(measure) for measure in MEASURES]
-        return self.active_lines(*details).groupBy("order_id", "order_date", *details).agg(*sums)
+        lines = self.lines_of(self.active_orders(*details), self.product_names())
+        return lines.groupBy("order_id", "order_date", *details).agg(*sums)
 
     def basket_items(self, *order_columns: str) -> DataFrame:
         """The distinct (order_id, item) of active orders, with any further columns of the order.
 
         Names are shortened to items once per product rather than once per line.
         """
-        items = self.products().withColumn("item", basket_item(F.col("product_name")))
+        items = self.product_names().withColumn("item", basket_item(F.col("product_name")))
         orders = self.active_orders(*(name for name in order_columns if name in ORDER_DETAILS))
         lines = self.lines_of(orders, items.where("item IS NOT NULL")).where("order_id IS NOT NULL")
         # With nulls ruled out here, no reader adds a filter of its own, and all share one shuffle.
@@ -111,6 +112,9 @@ class DerivedSales(Sales):
     def products(self) -> DataFrame:
         return gold.products(self.transactions).where("product_name IS NOT NULL")
 
+    def product_names(self) -> DataFrame:
+        return gold.product_lines(self.transactions).select(*PRODUCT_KEY).dropna().distinct()
+
     def orders(self, *details: str) -> DataFrame:
         leads = gold.lead_lines(self.transactions).where("order_date IS NOT NULL")
         if "customer_email" in details:
@@ -153,6 +157,9 @@ class StoredSales(Sales):
     def products(self) -> DataFrame:
         return self.with_names("dim_product").select("product_id", *PRODUCT_COLUMNS)
 
+    def product_names(self) -> DataFrame:
+        return self._read("dim_product").select("product_id", *PRODUCT_KEY)
+
     def orders(self, *details: str) -> DataFrame:
         orders = self._table("dim_order").withColumn("order_date", day_of(F.col("date_id")))
         if "customer_email" in details:

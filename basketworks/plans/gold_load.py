@@ -58,6 +58,7 @@ class GoldLoad:
         self._staged: dict[str, Future[StoredTable]] = {}
         self._validated: list[Future[None]] = []
         self._quarantined: dict[str, StoredTable] = {}
+        self._refusal: ConstraintError | None = None
 
     @property
     def set_aside(self) -> dict[str, int]:
@@ -94,11 +95,18 @@ class GoldLoad:
     def _write(self, name: str) -> StoredTable:
         rows = self._incoming(name)
         if name in DIMENSIONS:
-            rows = merge_dimension(DIMENSIONS[name], self._previous.read(name), rows, self._load_date)
+            stored = self._previous.read(name)
+            rows = merge_dimension(DIMENSIONS[name], stored, rows, self._load_date)
+            if rows is stored:
+                return self._previous.tables[name]
+        if self._refusal:
+            raise self._refusal
         return self._previous.stage(name, rows)
 
     def _validate(self, name: str) -> None:
-        counts = violations(GOLD[name], self._read, ENFORCED_RULES).first().asDict()
+        if self._staged[name].result() == self._previous.tables[name]:
+            return
+        counts = violations(GOLD[name], self._read, ENFORCED_RULES, unique_parents=True).first().asDict()
         broken = [f"{rule} in {count} rows" for rule, count in counts.items() if count]
         if broken:
             raise ConstraintError(f"{name} would break {', '.join(broken)}")
@@ -143,7 +151,8 @@ class GoldLoad:
         lacking = F.isnull(required)
         candidates, observed = materialize_observed(candidates, lacking=F.count_if(lacking))
         if observed["lacking"] and self._strict:
-            raise ConstraintError(f"{name} would get {observed['lacking']} rows without {required}")
+            self._refusal = ConstraintError(f"{name} would get {observed['lacking']} rows without {required}")
+            raise self._refusal
         self._quarantined[name] = (
             self._previous.stage(quarantine_name(name), candidates.where(lacking))
             if observed["lacking"]

@@ -35,7 +35,8 @@ CSV_OPTIONS = {
 
 # Spark reads both kinds of empty field as null unless null has a spelling of its own.
 _NULL_SPELLING = "\uffffnull\uffff"
-_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
+# A quote that opens a field, up to the quote that closes it.
+_QUOTED_FIELD = r'"(?<![^,]")[^"]*+"(?:"[^"]*+")*+'
 _VALUE_PATTERNS = {
     "int": r"-?\d+",
     "bigint": r"-?\d+",
@@ -151,14 +152,16 @@ def screen_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_feed(spark: SparkSession, folder: str, table: Table, dated: bool = False) -> DataFrame:
     """A trusted feed as the table's columns. A record that cannot be typed fails the job.
 
-    ``dated`` adds load_date, from the subfolder that each record lies in.
+    This is several times faster than ``screen_feed``, and as exact for the LF files that
+    ``write_feeds`` makes. In a CRLF file it reads a quoted CRLF as LF. ``dated`` adds load_date,
+    from the subfolder that each record lies in.
     """
-    untyped = _any(
-        (F.col(field.name) != "") & _value(field).isNull() for field in table.fields if field.type != "string"
+    options = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
+    return spark.read.options(**options).csv(
+        folder,
+        f"{table.schema}, load_date date" if dated else table.schema,
+        mode="FAILFAST",
+        multiLine=True,
+        nullValue=_NULL_SPELLING,
+        recursiveFileLookup=not dated,
     )
-    complaint = F.format_string("cannot load a record of %s: %s", "file_path", "record")
-    loadable = F.when((F.col("field_count") != len(table.fields)) | untyped, F.raise_error(complaint))
-    values = [_value(field).alias(field.name) for field in table.fields]
-    if dated:
-        values.append(F.regexp_extract("file_path", f"{_DATED_FOLDER}([^/]+)", 1).cast("date").alias("load_date"))
-    return _records(spark, folder, table).where(loadable.otherwise(True)).select(*values)

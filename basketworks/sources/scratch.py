@@ -6,7 +6,6 @@ loss of any executor, and Spark then knows its true size when it chooses how to
 
 from __future__ import annotations
 
-import functools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketworks.sources.files import OwnedFolder, observing, unique_name
 
+_application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -31,23 +31,26 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _session_folder(spark: SparkSession, checkpoint_folder: str) -> str:
-    folder = OwnedFolder(spark, checkpoint_folder, "basketworks")
-    folder.remove_on_exit()
-    return folder.path
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own folder within the checkpoint folder, made on first use."""
+    key = (spark.sparkContext.applicationId, _checkpoint_folder(spark))
+    if key not in _application_folders:
+        folder = OwnedFolder(spark, key[1], "basketworks")
+        folder.remove_on_exit()
+        _application_folders[key] = folder.path
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. It lasts as long as the application or enclosing scope."""
-    parent = _scope.get() or _session_folder(spark, _checkpoint_folder(spark))
+    parent = _scope.get() or _application_folder(spark)
     return f"{parent}/{unique_name(label)}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space used inside the block, so that repeated loads don't pile it up."""
-    folder = OwnedFolder(spark, _session_folder(spark, _checkpoint_folder(spark)), "scope")
+    folder = OwnedFolder(spark, _application_folder(spark), "scope")
     token = _scope.set(folder.path)
     try:
         yield
