@@ -24,6 +24,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def strip_white_space(text: Column) -> Column:
     """The text without Unicode white space at either end."""
     return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")

@@ -78,6 +78,5 @@ def score_cancellations(sales: Sales, held_out_days: int = 90) -> Outcome:
     labelled = risks.withColumn("label", F.col("cancelled").cast("double"))
     tested, mean_risk, share = labelled.agg(F.count("*"), F.avg("risk"), F.avg("label")).first()
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled) if share and share < 1 else None
-    return reported(
-        "cancellation risk", risks, held_out_orders=tested, area_under_roc=area, mean_risk=mean_risk, cancelled_share=share
-    )
+    quality = {"held_out_orders": tested, "area_under_roc": area, "mean_risk": mean_risk, "cancelled_share": share}
+    return reported("cancellation risk", risks, **quality)

@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """A model's predictions, and the figures by which to judge them."""
+    """A model's predictions, and the figures that tell how good they are."""
 
     predictions: DataFrame
     quality: Mapping[str, Any]

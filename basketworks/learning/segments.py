@@ -32,9 +32,8 @@ def _standardized(customers: DataFrame) -> Column:
 
 def _nearest(point: Column, centres: Sequence[np.ndarray]) -> Column:
     """The place of the centre nearest to the point."""
-    distances = [sum((point[axis] - float(at)) ** 2 for axis, at in enumerate(centre)) for centre in centres]
-    choices = [F.struct(distance.alias("distance"), F.lit(place).alias("place")) for place, distance in enumerate(distances)]
-    return F.array_min(F.array(*choices))["place"]
+    distances = F.array(*(sum((point[axis] - float(at)) ** 2 for axis, at in enumerate(centre)) for centre in centres))
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
 def segment_customers(sales: Sales, segments: int = 5, seed: int = 0) -> Outcome:

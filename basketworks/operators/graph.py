@@ -24,18 +24,14 @@ MAX_RANK_STEPS = 200
 def _pull_together(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step on links from each item to a smaller anchor."""
     lowest_of_anchor = links.groupBy(F.col("item").alias("anchor")).agg(F.min("anchor").alias("lowest"))
-    lowered = materialize(
-        lookup(links, lowest_of_anchor, ["anchor"], "left").selectExpr(
-            "item", "coalesce(lowest, anchor) AS anchor", "lowest IS NOT NULL AS moved"
-        )
+    lowered = lookup(links, lowest_of_anchor, ["anchor"], "left").selectExpr(
+        "item", "coalesce(lowest, anchor) AS anchor", "lowest IS NOT NULL AS moved"
     )
     lowest_of_item = lowered.groupBy("item").agg(F.min("anchor").alias("lowest"))
-    return (
-        lookup(lowered, lowest_of_item, ["item"])
-        .selectExpr("if(anchor = lowest, item, anchor) AS item", "lowest AS anchor", "moved OR anchor != lowest AS moved")
-        .groupBy("item", "anchor")
-        .agg(F.some("moved").alias("moved"))
+    starred = lookup(lowered, lowest_of_item, ["item"], "left").selectExpr(
+        "if(anchor = lowest, item, anchor) AS item", "lowest AS anchor", "moved OR anchor != lowest AS moved"
     )
+    return starred.groupBy("item", "anchor").agg(F.some("moved").alias("moved"))
 
 
 def components(pairs: DataFrame) -> DataFrame:
@@ -103,9 +99,14 @@ def _solve_ranks(nodes: DataFrame, edges: DataFrame, damping: float, tolerance:
         step, previous_size = sums["size"] / (sums["curvature"] - momentum * sums["size"] / step), sums["size"]
         direction = guess + momentum * F.col("direction")
         effect = F.col("response") + momentum * F.col("effect")
-        state = state.withColumns(
-            {"x": F.col("x") + step * direction, "residual": residual - step * effect, "direction": direction, "effect": effect}
-        ).drop("response")
+        state = state.select(
+            "node",
+            "weight",
+            (F.col("x") + step * direction).alias("x"),
+            (residual - step * effect).alias("residual"),
+            direction.alias("direction"),
+            effect.alias("effect"),
+        )
     raise ArithmeticError(f"the ranks did not come within {tolerance} in {MAX_RANK_STEPS} steps")
 
 

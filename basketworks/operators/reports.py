@@ -187,7 +187,8 @@ def product_hierarchy_revenue(sales: Sales) -> DataFrame:
     }
     lines = sales.active_lines()
     products = lines.groupBy(*PRODUCT_COLUMNS).agg(*_measure_totals())
-    figures = _with_subtotals(products, levels, "group_level", [F.count("*").alias("product_count"), *_measure_totals()])
+    product_figures = [F.count("*").alias("product_count"), *_measure_totals()]
+    figures = _with_subtotals(products, levels, "group_level", product_figures)
     orders = _with_subtotals(lines, levels, "group_level", [F.count_distinct("order_id").alias("order_count")])
     return lookup(orders, figures, ["group_level", *levels["both"]])
 

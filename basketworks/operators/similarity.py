@@ -53,11 +53,12 @@ def similar_names(unknown: DataFrame, known: DataFrame, threshold: Fraction = Fr
         .distinct()
     )
     sets = names.select("name", "known", trigrams(F.col("name")).alias("trigrams"))
+    known_sets = sets.where("known").selectExpr("name AS known_name", "trigrams AS known_trigrams")
     shared = F.size(F.array_intersect("trigrams", "known_trigrams"))
     either = F.size("trigrams") + F.size("known_trigrams") - shared
     return (
         candidates.transform(lookup, sets.where("NOT known").drop("known"), ["name"], "left")
-        .transform(lookup, sets.where("known").drop("known").toDF("known_name", "known_trigrams"), ["known_name"], "left")
+        .transform(lookup, known_sets, ["known_name"], "left")
         .where(shared * threshold.denominator >= either * threshold.numerator)
         .select("name", "known_name", (shared / either).alias("similarity"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.concurrency import submit
-from basketworks.model import DIMENSIONS, GOLD, ORDER_ATTRIBUTES
+from basketworks.model import DIMENSIONS, GOLD, LINE_KEY, ORDER_ATTRIBUTES, PRODUCT_KEY
 from basketworks.operators import gold
 from basketworks.operators.constraints import RULES, violations
 from basketworks.operators.merge import merge_dimension
@@ -23,6 +23,21 @@ from basketworks.sources.snapshots import Snapshot, StoredTable
 # Text lengths are Bronze's concern: files have no width, so a long value breaks nothing here.
 ENFORCED_RULES = tuple(rule for rule in RULES if rule != "length")
 
+_PLACE_COLUMNS = ("branch", "province", "district")
+# The columns of Silver's sale lines that each dimension is made from.
+SOURCE_COLUMNS = {
+    "dim_region": _PLACE_COLUMNS,
+    "dim_province": _PLACE_COLUMNS,
+    "dim_district": _PLACE_COLUMNS,
+    "dim_customer": ("customer_email", "customer_name"),
+    "dim_manufacturer": ("manufacturer",),
+    "dim_category": ("product_category",),
+    "dim_date": ("order_date",),
+    "dim_product": (*PRODUCT_KEY, "product_category", "manufacturer", "quantity", "revenue"),
+    "dim_order": (*LINE_KEY, "order_date", "customer_email", "province", "district", *ORDER_ATTRIBUTES),
+    "dim_gift": (),
+}
+
 
 class ConstraintError(ValueError):
     """A load would break one of Gold's rules, so none of it is published."""
@@ -142,9 +157,8 @@ class GoldLoad:
         return self._admit("dim_product", gold.products(self._silver["transactions"]), "product_name")
 
     def _dated_orders(self) -> DataFrame:
-        columns = ("order_id", "order_date", "customer_email", "province", "district", *ORDER_ATTRIBUTES)
-        leads = gold.lead_lines(self._silver["transactions"]).select(*columns)
-        return self._admit("dim_order", leads, "order_date")
+        leads = gold.lead_lines(self._silver["transactions"].select(*SOURCE_COLUMNS["dim_order"]))
+        return self._admit("dim_order", leads.drop("product_name"), "order_date")
 
     def _admit(self, name: str, candidates: DataFrame, required: str) -> DataFrame:
         """The candidates for a table that have the required column. The rest are set aside."""

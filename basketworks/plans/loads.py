@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from basketworks.concurrency import for_each
 from basketworks.model import BRONZE, SILVER
 from basketworks.operators.silver import clean_gifts, clean_tables, clean_transactions
-from basketworks.plans.gold_load import GoldLoad
+from basketworks.plans.gold_load import SOURCE_COLUMNS, GoldLoad, with_parents
 from basketworks.plans.warehouse import Warehouse, quarantine_name
 from basketworks.sources.feeds import Delivery, read_feed, screen_feed
 from basketworks.sources.inputs import load_dates
@@ -40,6 +40,12 @@ class LoadReport:
     seconds: float
 
 
+def load_date_of(layer: Snapshot) -> date | None:
+    """The day of the delivery that a layer holds, if one was given."""
+    noted = layer.notes.get("load_date")
+    return date.fromisoformat(noted) if noted else None
+
+
 def _report(warehouse: Warehouse, layer: str, started: float, set_aside: Mapping[str, int]) -> LoadReport:
     report = LoadReport(layer, warehouse.rows(layer), set_aside, time.monotonic() - started)
     log.info("loaded %s in %.1f s: %s, set aside: %s", layer, report.seconds, report.rows, set_aside)
@@ -73,11 +79,14 @@ def load_bronze(warehouse: Warehouse, delivery: Delivery, strict: bool = False)
     """
     started = time.monotonic()
     bronze = warehouse.layer("bronze")
-    by_feed = for_each(
-        warehouse.spark, BRONZE, lambda feed: _stage_feed(bronze, feed, delivery.folders.get(feed), strict)
-    )
+
+    def stage(feed: str) -> dict[str, StoredTable]:
+        return _stage_feed(bronze, feed, delivery.folders.get(feed), strict)
+
+    with scratch_scope(warehouse.spark):
+        by_feed = for_each(warehouse.spark, BRONZE, stage)
     staged = {name: table for tables in by_feed.values() for name, table in tables.items()}
-    bronze.publish(staged, load_date=delivery.load_date and delivery.load_date.isoformat())
+    bronze.publish(staged, load_date=delivery.load_date)
     return _report(warehouse, "bronze", started, {feed: staged[quarantine_name(feed)].rows for feed in BRONZE})
 
 
@@ -86,15 +95,14 @@ def load_silver(warehouse: Warehouse) -> LoadReport:
     started = time.monotonic()
     bronze = warehouse.layer("bronze")
     cleaned = clean_tables({name: bronze.read(name) for name in BRONZE})
-    warehouse.replace("silver", cleaned, built_from=bronze.version, load_date=bronze.notes.get("load_date"))
+    warehouse.replace("silver", cleaned, built_from=bronze.version, load_date=load_date_of(bronze))
     return _report(warehouse, "silver", started, {})
 
 
 def begin_gold_load(warehouse: Warehouse, silver: Snapshot, strict: bool = False) -> GoldLoad:
     """A load of the given version of Silver into the warehouse's Gold, with nothing staged yet."""
-    noted = silver.notes.get("load_date")
     tables = {name: silver.read(name) for name in SILVER}
-    return GoldLoad(warehouse.layer("gold"), tables, noted and date.fromisoformat(noted), strict)
+    return GoldLoad(warehouse.layer("gold"), tables, load_date_of(silver), strict)
 
 
 def load_gold(warehouse: Warehouse, strict: bool = False) -> LoadReport:
@@ -108,7 +116,7 @@ def load_gold(warehouse: Warehouse, strict: bool = False) -> LoadReport:
     load = begin_gold_load(warehouse, silver, strict)
     with scratch_scope(warehouse.spark):
         load.stage()
-    load.publish(built_from=silver.version, load_date=silver.notes.get("load_date"))
+    load.publish(built_from=silver.version, load_date=load_date_of(silver))
     return _report(warehouse, "gold", started, load.set_aside)
 
 
@@ -118,8 +126,10 @@ def backfill_dimensions(warehouse: Warehouse, history: Mapping[str, DataFrame],
     ``history`` holds Bronze's transactions and, if needed, gifts, each with its load_date. All
     deliveries are cleaned in one pass, and the dimensions are published after each.
     """
-    names = list(names)
-    lines = materialize(clean_transactions(history["transactions"], within=["load_date"]), "load_date")
+    names = with_parents(names)
+    columns = sorted({"order_id", "load_date"}.union(*(SOURCE_COLUMNS[name] for name in names)))
+    cleaned = clean_transactions(history["transactions"], within=["load_date"])
+    lines = materialize(cleaned.select(*columns), partition_by="load_date")
     for load_date in load_dates(*history.values()):
         delivered = F.col("load_date") == load_date
         silver = {"transactions": lines.where(delivered)}
@@ -128,4 +138,4 @@ def backfill_dimensions(warehouse: Warehouse, history: Mapping[str, DataFrame],
         load = GoldLoad(warehouse.layer("gold"), silver, load_date)
         with scratch_scope(warehouse.spark):
             load.stage(names)
-        load.publish(load_date=load_date.isoformat())
+        load.publish(load_date=load_date)

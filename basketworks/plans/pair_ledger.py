@@ -1,4 +1,8 @@
-"""Pair counts that follow the baskets as they change, without ever being recounted."""
+"""Pair counts that follow the baskets as they change, without ever being recounted.
+
+A ledger is a snapshot of four running tables. Each change to a basket is booked in all of them as
+additions of +1 and -1.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from basketworks.operators.baskets import PAIR, metrics_from_counts
 from basketworks.operators.joins import grid_join, lookup
 from basketworks.operators.sales import Sales
 from basketworks.sources.running import running_totals
-from basketworks.sources.scratch import materialize, scratch_scope
+from basketworks.sources.scratch import materialize, materialize_observed, scratch_scope
 from basketworks.sources.snapshots import Snapshot, StoredTable
 
 BASKETS = running_totals("baskets", "order_id bigint, item string, held int", ["order_id", "item"])
@@ -22,10 +26,16 @@ PAIR_COUNTS = running_totals("pair_counts", "product_a string, product_b string,
 BASKET_TOTAL = running_totals("basket_total", "total_orders bigint", [])
 
 
-def _transitions(ledger: Snapshot, orders: DataFrame, items: DataFrame, keep_held: bool) -> DataFrame:
-    """For each item of the given orders, whether (1 or 0) it is in the basket before and after."""
-    held = lookup(BASKETS.unmerged(ledger), orders, ["order_id"], "left_semi")
-    offered = items.select("order_id", "item", F.lit(1).alias("offered"))
+def _transitions(ledger: Snapshot, arrivals: DataFrame, keep_held: bool) -> DataFrame:
+    """For each item of the arriving orders, whether (1 or 0) it is in the basket before and after.
+
+    An arrival with a null item only names its order. Stored files outside the range of the
+    arriving order ids aren't read.
+    """
+    arrivals, ids = materialize_observed(arrivals, lowest=F.min("order_id"), highest=F.max("order_id"))
+    in_range = BASKETS.unmerged(ledger).where(F.col("order_id").between(ids["lowest"], ids["highest"]))
+    held = lookup(in_range, arrivals.select("order_id").distinct(), ["order_id"], "left_semi")
+    offered = arrivals.where("item IS NOT NULL").withColumn("offered", F.lit(1))
     before, arrives = total("held"), F.coalesce(F.max("offered"), F.lit(0))
     after = F.greatest(before, arrives) if keep_held else arrives
     return (
@@ -38,7 +48,7 @@ def _transitions(ledger: Snapshot, orders: DataFrame, items: DataFrame, keep_hel
 
 def _pair_changes(transitions: DataFrame) -> DataFrame:
     """+1 or -1 for each pair that a basket gains or loses. Pairs of unchanged items aren't formed."""
-    others = transitions.selectExpr("order_id", "item AS other", "before AS other_before", "after AS other_after")
+    others = transitions.toDF("order_id", "other", "other_before", "other_after")
     return (
         grid_join(transitions.where("before != after"), others, ["order_id"], sized_by=transitions)
         .where("other_before = other_after OR item < other")
@@ -50,17 +60,16 @@ def _pair_changes(transitions: DataFrame) -> DataFrame:
     )
 
 
-def _stage(ledger: Snapshot, transitions: DataFrame) -> Mapping[str, StoredTable]:
+def _stage(ledger: Snapshot, arrivals: DataFrame, keep_held: bool) -> Mapping[str, StoredTable]:
     with scratch_scope(ledger.spark):
-        transitions = materialize(transitions)
+        transitions = materialize(_transitions(ledger, arrivals, keep_held))
         changed = transitions.where("before != after")
+        opened_or_emptied = (F.max("after") - F.max("before")).alias("total_orders")
         changes = {
             BASKETS: changed.selectExpr("order_id", "item", "after - before AS held"),
             ITEM_COUNTS: changed.selectExpr("item", "after - before AS order_count"),
             PAIR_COUNTS: _pair_changes(transitions),
-            BASKET_TOTAL: transitions.groupBy("order_id")
-            .agg((F.max("after") - F.max("before")).alias("total_orders"))
-            .drop("order_id"),
+            BASKET_TOTAL: transitions.groupBy("order_id").agg(opened_or_emptied).drop("order_id"),
         }
         staged = for_each(ledger.spark, changes, lambda table: table.stage(ledger, changes[table]))
     return {table.name: stored for table, stored in staged.items()}
@@ -68,7 +77,7 @@ def _stage(ledger: Snapshot, transitions: DataFrame) -> Mapping[str, StoredTable
 
 def stage_added_items(ledger: Snapshot, items: DataFrame) -> Mapping[str, StoredTable]:
     """The ledger's tables with (order_id, item) rows added to their baskets, ready to publish."""
-    return _stage(ledger, _transitions(ledger, items.select("order_id").distinct(), items, keep_held=True))
+    return _stage(ledger, items, keep_held=True)
 
 
 def apply_delivery(ledger: Snapshot, sales: Sales) -> Snapshot:
@@ -76,8 +85,8 @@ def apply_delivery(ledger: Snapshot, sales: Sales) -> Snapshot:
 
     Only the differences are counted, so applying a delivery again changes nothing.
     """
-    transitions = _transitions(ledger, sales.orders(), sales.basket_items(), keep_held=False)
-    return ledger.publish(_stage(ledger, transitions))
+    arrivals = sales.basket_items().unionByName(sales.orders().select("order_id"), allowMissingColumns=True)
+    return ledger.publish(_stage(ledger, arrivals, keep_held=False))
 
 
 def current_metrics(ledger: Snapshot) -> DataFrame:

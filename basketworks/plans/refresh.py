@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.plans.gold_load import ConstraintError
-from basketworks.plans.loads import LoadReport, load_bronze, load_gold, load_silver
+from basketworks.plans.loads import LoadReport, load_bronze, load_date_of, load_gold, load_silver
 from basketworks.plans.warehouse import Warehouse, set_up
 from basketworks.sources.feeds import Delivery, find_dated_deliveries
 from basketworks.sources.inputs import load_dates
@@ -78,12 +78,11 @@ def resume(warehouse: Warehouse, strict: bool = True) -> Run | None:
     """Finish a refresh that stopped midway, from the stored layers alone. None if none did."""
     bronze, silver, gold = (warehouse.layer(name) for name in ("bronze", "silver", "gold"))
     steps = []
-    if bronze.notes and silver.notes.get("built_from") != bronze.version:
+    if silver.notes.get("built_from") != bronze.version:
         steps.append(partial(load_silver, warehouse))
-    if steps or (silver.notes and gold.notes.get("built_from") != silver.version):
+    if steps or gold.notes.get("built_from") != silver.version:
         steps.append(partial(load_gold, warehouse, strict))
-    noted = bronze.notes.get("load_date")
-    return _run(warehouse, noted and date.fromisoformat(noted), steps) if steps else None
+    return _run(warehouse, load_date_of(bronze), steps) if steps else None
 
 
 def refresh_unsettled(warehouse: Warehouse, deliveries: Iterable[Delivery], strict: bool = True) -> list[Run]:

@@ -132,7 +132,8 @@ def set_up(spark: SparkSession, location: str) -> Warehouse:
         snapshot = warehouse.snapshot(layer)
         absent = {name: StoredTable(tables[name].schema) for name in tables if name not in snapshot.tables}
         if absent:
-            snapshot.publish(absent)
+            # Empty tables match version 1 of the layer before, which is that layer's own setup.
+            snapshot.publish(absent, built_from=1)
     return warehouse
 
 

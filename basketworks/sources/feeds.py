@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.concurrency import for_each
+from basketworks.functions.text import occurrences
 from basketworks.model import BRONZE, Field, Table
-from basketworks.sources.files import StoragePath, relative_file_path
+from basketworks.sources.files import StoragePath
+from basketworks.sources.large_csv import QUOTED_FIELD, read_csv
 from basketworks.sources.snapshots import Snapshot
 
 CSV_OPTIONS = {
@@ -35,8 +37,9 @@ CSV_OPTIONS = {
 
 # Spark reads both kinds of empty field as null unless null has a spelling of its own.
 _NULL_SPELLING = "\uffffnull\uffff"
-# A quote that opens a field, up to the quote that closes it.
-_QUOTED_FIELD = r'"(?<![^,]")[^"]*+"(?:"[^"]*+")*+'
+_TRUSTED_OPTIONS = {"header": True, "escape": '"', "nullValue": _NULL_SPELLING, "mode": "FAILFAST"}
+
+# How numbers and dates must be written.
 _VALUE_PATTERNS = {
     "int": r"-?\d+",
     "bigint": r"-?\d+",
@@ -44,6 +47,7 @@ _VALUE_PATTERNS = {
     "date": r"(?!0000)\d{4}-\d\d-\d\d",
 }
 _DATED_FOLDER = "load_date="
+_RECORDS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ def write_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str
 
     def write_csv(rows: DataFrame, path: str) -> None:
         partitions = [name for name in rows.columns if name == "load_date"]
-        rows.write.options(**CSV_OPTIONS).partitionBy(partitions).csv(path)
+        rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=_RECORDS_PER_FILE).partitionBy(partitions).csv(path)
 
     earlier = Snapshot.latest(spark, folder)
     earlier.publish(for_each(spark, feeds, lambda feed: earlier.stage(feed, feeds[feed], write_csv)))
@@ -95,23 +99,17 @@ def _records(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     from a carriage return within quotes.
     """
     names = [*table.columns, "surplus"]
-    rows = spark.read.options(**CSV_OPTIONS).csv(
-        folder,
-        ", ".join(f"{name} string" for name in (*names, "record")),
-        multiLine=True,
-        nullValue=_NULL_SPELLING,
-        columnNameOfCorruptRecord="record",
-        recursiveFileLookup=True,
-    )
+    schema = ", ".join(f"{name} string" for name in (*names, "record"))
+    options = {**CSV_OPTIONS, "nullValue": _NULL_SPELLING, "columnNameOfCorruptRecord": "record"}
+    rows = read_csv(spark, folder, schema, options)
     record, last = F.col("record"), F.col(table.columns[-1])
-    unquoted = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED_FIELD, "")).otherwise(record)
-    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
+    unquoted = F.when(record.contains('"'), F.regexp_replace(record, QUOTED_FIELD, "")).otherwise(record)
     holds_line_end = last.endswith("\r") & ~record.endswith('\r"')
     without_line_end = F.nullif(F.left(last, F.length(last) - 1), F.lit(""))
     return rows.select(
-        relative_file_path(spark, folder).alias("file_path"),
+        "file_path",
         F.coalesce(record, F.to_csv(F.struct(*names), CSV_OPTIONS)).alias("record"),
-        F.coalesce(commas + 1, F.lit(len(names))).alias("field_count"),
+        F.coalesce(occurrences(unquoted, ",") + 1, F.lit(len(names))).alias("field_count"),
         *table.columns[:-1],
         F.when(holds_line_end, without_line_end).otherwise(last).alias(table.columns[-1]),
     ).where("record != ''")
@@ -149,19 +147,15 @@ def screen_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return _records(spark, folder, table).select(*values, "file_path", "record", reason.alias("reason"))
 
 
-def read_feed(spark: SparkSession, folder: str, table: Table, dated: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A trusted feed as the table's columns. A record that cannot be typed fails the job.
 
     This is several times faster than ``screen_feed``, and as exact for the LF files that
-    ``write_feeds`` makes. In a CRLF file it reads a quoted CRLF as LF. ``dated`` adds load_date,
-    from the subfolder that each record lies in.
+    ``write_feeds`` makes. In a CRLF file it may read a quoted CRLF as LF.
     """
-    options = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
-    return spark.read.options(**options).csv(
-        folder,
-        f"{table.schema}, load_date date" if dated else table.schema,
-        mode="FAILFAST",
-        multiLine=True,
-        nullValue=_NULL_SPELLING,
-        recursiveFileLookup=not dated,
-    )
+    return read_csv(spark, folder, table.schema, _TRUSTED_OPTIONS).drop("file_path")
+
+
+def read_dated_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """All deliveries that ``write_feeds`` made of one feed, with the load_date of each subfolder."""
+    return spark.read.options(**_TRUSTED_OPTIONS).csv(folder, f"{table.schema}, load_date date", multiLine=True)

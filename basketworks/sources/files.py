@@ -25,6 +25,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         if not self.exists():

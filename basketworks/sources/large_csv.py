@@ -1,0 +1,92 @@
+"""Reading CSV with quoted line breaks without leaving a huge file to a single task.
+
+Spark cannot split such a file, because a task that starts midway doesn't know whether it is inside
+quotes. That follows from whether an odd number of quotes came before, which is a running sum. So a
+large file is read as plain lines, in parallel, and the lines of one record are joined again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from basketworks.functions.text import occurrences
+from basketworks.operators.joins import lookup
+from basketworks.sources.files import StoragePath, relative_file_path
+from basketworks.sources.scratch import materialize
+
+# Files above this size are read by many tasks.
+LARGE_FILE_BYTES = 512 * 2**20
+# A quote that opens a field, up to the quote that closes it.
+QUOTED_FIELD = r'"(?<![^,]")[^"]*+"(?:"[^"]*+")*+'
+
+_BLOCK = ["file_path", "block"]
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The large files' lines, each with its line_no and the lines so far that have odd quotes."""
+    lines = (
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
+        .select(
+            relative_file_path(spark, folder).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+            (occurrences(F.col("value"), '"') % 2).alias("odd"),
+        )
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("serial")
+    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.sum("odd").alias("odd"))
+    before = [(F.sum(name).over(in_file) - F.col(name)).alias(f"{name}_before") for name in ("lines", "odd")]
+    return lookup(lines, blocks.select(*_BLOCK, *before), _BLOCK, "left").select(
+        "file_path",
+        "line",
+        "odd",
+        (F.col("lines_before") + F.row_number().over(in_block)).alias("line_no"),
+        (F.col("odd_before") + F.sum("odd").over(in_block)).alias("odd_so_far"),
+    )
+
+
+def _starts_and_ends_in_quotes() -> tuple[Column, Column]:
+    return (F.col("odd_so_far") - F.col("odd")) % 2 == 1, F.col("odd_so_far") % 2 == 1
+
+
+def _well_quoted_files(lines: DataFrame) -> list[str]:
+    """The files whose quotes all enclose fields. In any other, counting quotes would go wrong."""
+    opening, closing = (F.when(inside, '"') for inside in _starts_and_ends_in_quotes())
+    stray_quote = F.regexp_replace(F.concat_ws("", opening, "line", closing), rf"{QUOTED_FIELD}(?=,|\r?\z)", "")
+    late_header = (F.col("line_no") == 1) & F.col("line").isin("", "\r")
+    sound = ~F.some(stray_quote.contains('"') | late_header) & (F.sum("odd") % 2 == 0)
+    return [path for path, is_sound in lines.groupBy("file_path").agg(sound).collect() if is_sound]
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """(file_path, record) for every record after the header, without its line end."""
+    starts_inside, ends_inside = _starts_and_ends_in_quotes()
+    is_fragment = starts_inside | ends_inside
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    rejoined = (
+        lines.where(is_fragment)
+        .groupBy("file_path", F.ceil(F.col("odd_so_far") / 2))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("line"))
+    )
+    records = lines.where(~is_fragment).unionByName(rejoined, allowMissingColumns=True).where("line_no > 1")
+    return records.select("file_path", F.regexp_replace("line", r"\r\z", "").alias("record")).where("record != ''")
+
+
+def read_csv(spark: SparkSession, folder: str, schema: str, options: Mapping[str, Any]) -> DataFrame:
+    """file_path and the schema's columns for the records of all CSV files under a folder."""
+    files = spark.read.options(**options).csv(folder, schema, header=True, multiLine=True, recursiveFileLookup=True)
+    rows = files.select(relative_file_path(spark, folder).alias("file_path"), "*")
+    if StoragePath(spark, folder).size() <= LARGE_FILE_BYTES:
+        return rows
+
+    lines = materialize(_numbered_lines(spark, folder))
+    is_split = F.col("file_path").isin(_well_quoted_files(lines))
+    parsed = _whole_records(lines.where(is_split)).withColumn("fields", F.from_csv("record", schema, options))
+    return rows.where(~is_split).union(parsed.select("file_path", "fields.*"))

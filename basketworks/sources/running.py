@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from basketworks.sources.snapshots import Snapshot, StoredTable
 
-# Changes are merged into the base once they hold this share of its rows or fill this many folders.
+# Changes are merged into the base once they hold this share of its rows.
 MAX_PENDING_SHARE = 0.5
-MAX_FOLDERS = 32
+# Until then they are merged with each other whenever they fill this many folders.
+MAX_PENDING_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,15 @@ class RunningTable:
     def stage(self, snapshot: Snapshot, changes: DataFrame) -> StoredTable:
         """The table with the changes applied, ready to publish."""
         stored = self._stored(snapshot)
-        base_rows = next(iter(stored.folders.values()), 0)
-        if stored.rows - base_rows >= base_rows * MAX_PENDING_SHARE or len(stored.folders) >= MAX_FOLDERS:
-            return snapshot.stage(self.name, self.merge(self.unmerged(snapshot).unionByName(changes)))
-        pending = snapshot.stage(self.name, self.merge(changes))
-        return StoredTable(stored.schema, {**stored.folders, **pending.folders})
+        folders = list(stored.folders.items())
+        base_rows = folders[0][1] if folders else 0
+        if stored.rows - base_rows >= base_rows * MAX_PENDING_SHARE:
+            kept = 0
+        else:
+            kept = 1 if len(folders) > MAX_PENDING_FOLDERS else len(folders)
+        absorbed = snapshot.scan(StoredTable(stored.schema, dict(folders[kept:])))
+        written = snapshot.stage(self.name, self.merge(absorbed.unionByName(changes)))
+        return StoredTable(stored.schema, {**dict(folders[:kept]), **written.folders})
 
     def _stored(self, snapshot: Snapshot) -> StoredTable:
         return snapshot.tables.get(self.name, StoredTable(self.schema))

@@ -109,12 +109,10 @@ class Snapshot:
 
         Raises ``FileExistsError`` if another writer has published since this snapshot was read.
         """
-        tables = {name: table for name, table in {**self.tables, **changes}.items() if table}
-        successor = Snapshot(self.spark, self.root, self.version + 1, tables, {**self.notes, **notes})
-        _manifest(self.spark, self.root, successor.version).create_json(
-            {"tables": {name: asdict(table) for name, table in tables.items()}, "notes": successor.notes}
-        )
-        return successor
+        tables = {name: asdict(table) for name, table in {**self.tables, **changes}.items() if table}
+        manifest = _manifest(self.spark, self.root, self.version + 1)
+        manifest.create_json({"tables": tables, "notes": {**self.notes, **notes}})
+        return Snapshot.at(self.spark, self.root, self.version + 1)
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version doesn't use, for a retention job to expire.

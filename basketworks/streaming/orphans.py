@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.operators.joins import stack
+from basketworks.sources.scratch import materialize
 from basketworks.sources.snapshots import Snapshot, StoredTable
 from basketworks.streaming.runner import maintain
 
@@ -21,7 +22,8 @@ def open_orders(snapshot: Snapshot) -> DataFrame:
     return snapshot.scan(snapshot.tables.get(OPEN_ORDERS, _NO_OPEN_ORDERS))
 
 
-def _stage(current: Snapshot, updated: DataFrame) -> dict[str, StoredTable]:
+def _stage(current: Snapshot, batch: DataFrame) -> dict[str, StoredTable]:
+    updated = materialize(batch)
     untouched = open_orders(current).join(updated, "order_id", "left_anti")
     still_open = updated.where("NOT sold").drop("sold")
     return {OPEN_ORDERS: current.stage(OPEN_ORDERS, untouched.unionByName(still_open))}

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from basketworks.sources.scratch import scratch_path, scratch_scope
+from basketworks.sources.scratch import scratch_scope
 from basketworks.sources.snapshots import Snapshot, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -54,20 +54,21 @@ def maintain(
 ) -> StreamingQuery:
     """Keep the tables under ``folder`` current with a stream.
 
-    ``stage`` works out the next tables from the current ones and a batch. They are published with
-    the batch's number, so a batch that Spark delivers again after a crash is recognized.
+    ``stage`` works out the next tables from the current ones and a batch, which it must evaluate
+    exactly once. They are published with the batch's number, so a batch that Spark delivers again
+    after a crash is recognized.
     """
     spark = stream.sparkSession
+    current = Snapshot.latest(spark, folder)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal current
+        if batch_id <= current.notes.get("batch_id", -1):
+            # The tables have this batch, but the stream's state only gets it once it is evaluated.
+            batch.write.format("noop").mode("append").save()
+            return
         with scratch_scope(spark):
-            # Even a repeated batch is evaluated, exactly once, or its state would not be committed.
-            path = scratch_path(spark, "batch")
-            batch.write.parquet(path)
-            current = Snapshot.latest(spark, folder)
-            if batch_id > current.notes.get("batch_id", -1):
-                rows = spark.read.schema(batch.schema).parquet(path)
-                current.publish(stage(current, rows), batch_id=batch_id)
+            current = current.publish(stage(current, batch), batch_id=batch_id)
 
     with _state_on_disk(spark):
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
@@ -76,10 +77,10 @@ def maintain(
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
     """Wait until the streams end. If one fails, stop the others and raise its error."""
-    queries = list(queries)
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

@@ -29,9 +29,10 @@ _ODD_NAMES = [
     "\t",
     "--",
 ]
+_REGULAR_EMAILS = [f"c{number}@shop.example" for number in range(25)]
 _ORDER_VALUES = {
     "customer_name": ["An", " An", "Bình", "😀", "～", "--", "", None],
-    "customer_email": [*(f"c{n}@shop.example" for n in range(25)), "C1@shop.example", " c2@shop.example", "--", "", None],
+    "customer_email": [*_REGULAR_EMAILS, "C1@shop.example", " c2@shop.example", "--", "", None],
     "traffic_source": ["Direct", "Direct", "Social", " Social", "", None],
     "branch": ["North – A", "North-East – B", "South - C", "Online", "--", " – D", None],
     "province": ["Hill", "Hill ", "Bay", "", None],
@@ -109,18 +110,18 @@ def _order(chance: random.Random, order_id: int | None, load_date: date) -> list
 
 def _transactions(chance: random.Random) -> list[dict]:
     lines = []
-    for place, load_date in enumerate(LOAD_DATES):
+    for number, load_date in enumerate(LOAD_DATES):
         resent = {chance.choice(lines)["order_id"] for _ in range(8) if lines}
         lines += [
             {**line, "load_date": load_date, "payment_method": line["payment_method"] or chance.choice(["", None])}
             for line in lines
             if line["order_id"] in resent and line["load_date"] != BROKEN_LOAD
         ]
-        for order_id in [None, -1, *range(2**33 + 30 * place, 2**33 + 30 * place + 40)]:
+        for order_id in [None, -1, *range(2**33 + 30 * number, 2**33 + 30 * number + 40)]:
             lines += _order(chance, order_id, load_date)
         # A province that no branch serves until the last delivery.
-        branch = "Isle – E" if load_date == LOAD_DATES[-1] else None
-        lines += [{**line, "province": "Isle", "district": "One", "branch": branch} for line in _order(chance, 7, load_date)]
+        place = {"province": "Isle", "district": "One", "branch": "Isle – E" if load_date == LOAD_DATES[-1] else None}
+        lines += [line | place for line in _order(chance, 7, load_date)]
     return lines
 
 
@@ -161,7 +162,12 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
             (4, "beta lip tint", "Colour", "Lips"),
             (6, "ab", "Care", "Face"),
         ],
-        "channel_keywords": [(2, "pin", "pin"), (1, "pinboard", "board"), (3, "search", "search"), (4, "lone.", "lone")],
+        "channel_keywords": [
+            (2, "pin", "pin"),
+            (1, "pinboard", "board"),
+            (3, "search", "search"),
+            (4, "lone.", "lone"),
+        ],
         "channel_groups": [("none", "Direct"), ("other", "Affiliate"), ("board", "Social"), ("search", "Search")],
         "declared_sources": [("Direct", "Direct"), ("Partner", "Affiliate")],
     }

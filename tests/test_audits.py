@@ -25,7 +25,8 @@ def test_the_stored_reports_hold_every_profile(spark, tmp_path):
     raw = bronze(spark, [line(1, "soap"), line(1, "soap"), line(2, "gel", quantity=0)], [(1, "soap")])
     audit_bronze(raw, str(tmp_path / "bronze"))
     audit_silver(raw, clean_tables(raw), str(tmp_path / "silver"))
-    of_bronze, of_silver = (details(Snapshot.latest(spark, str(tmp_path / layer)).read("report")) for layer in ("bronze", "silver"))
+    of_bronze = details(Snapshot.latest(spark, str(tmp_path / "bronze")).read("report"))
+    of_silver = details(Snapshot.latest(spark, str(tmp_path / "silver")).read("report"))
 
     assert {check: len(results) for check, results in of_bronze.items()} == {
         "column_profile": 20,

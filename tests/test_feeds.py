@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from basketworks.model import BRONZE
 from basketworks.plans.loads import load_bronze
 from basketworks.plans.warehouse import MissingTablesError, Warehouse, set_up
 from basketworks.queries import loads
 from basketworks.sources.feeds import find_dated_deliveries, find_delivery, read_feed, screen_feed, write_feeds
-from tests.support import assert_same_rows, bronze, frame, line, rows, run_sql
+from tests.support import assert_same_rows, bronze, configured, frame, line, rows, run_sql
 
 GIFTS = BRONZE["gifts"]
 AWKWARD_TEXT = st.none() | st.text(alphabet='a ,"\\\r\n\t#é😀', max_size=6)
@@ -63,6 +65,30 @@ def test_records_are_screened_alike_throughout_a_large_file(spark, tmp_path):
     assert screened.where(intact).count() == 60_000
 
 
+def test_huge_files_are_split_among_tasks_and_read_the_same(spark, tmp_path, monkeypatch):
+    chance = random.Random(0)
+    names = ["plain", '""', "", '"a,b"', '"x\r\n\n""y"""', '"z\r"', '"\n","\n"', '"' + "long\n" * 900 + '"']
+    records = [f"{n},{chance.choice(names[: 7 if n % 100 else 8])}" for n in range(3000)]
+    body = "".join(record + chance.choice(["\n", "\r\n", "\n\n"]) for record in records)
+    files = {"sound.csv": f'\ufeff"two\nlines",h\n{body}', "stray.csv": f'h\n1,5"\n{body}2,6"', "small.csv": "h\n1,a"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    in_one_task_each = rows(screen_feed(spark, str(tmp_path), GIFTS))
+
+    monkeypatch.setattr("basketworks.sources.large_csv.LARGE_FILE_BYTES", 1000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        screened = screen_feed(spark, str(tmp_path), GIFTS)
+        assert rows(screened) == in_one_task_each
+        tasks = screened.select("file_path", F.spark_partition_id()).distinct().groupBy("file_path").count()
+        assert rows(tasks.where("count > 1"), "file_path") == [("sound.csv",)]
+
+
+def test_a_huge_trusted_file_is_split_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketworks.sources.large_csv.LARGE_FILE_BYTES", 10)
+    folder = deliver(spark, tmp_path, gifts='h\n1,"a\nb"\n2,""\n3,\n').folders["gifts"]
+    assert rows(read_feed(spark, folder, GIFTS)) == [(1, "a\nb"), (2, ""), (3, None)]
+
+
 def test_line_ends_empty_lines_and_empty_fields(spark, tmp_path):
     text = '\ufeffany header\r\n1, a \r\n\r\n\n2,""\r\n3,"x\r\ny"\n4,"z\r"\r\n5,\r\n6\n7,a,\n8,a,,b\n9,5" wide\n10,end'
     warehouse = set_up(spark, str(tmp_path / "warehouse"))
@@ -120,17 +146,18 @@ def test_new_feeds_take_the_place_of_earlier_ones(spark, tmp_path):
         write_feeds(spark, dated, str(tmp_path))
     (delivery,) = find_dated_deliveries(spark, str(tmp_path))
     assert delivery.load_date == date(2024, 1, 2)
-    assert rows(read_feed(spark, delivery.folders["transactions"], BRONZE["transactions"]), "product_name") == [("new",)]
+    lines = read_feed(spark, delivery.folders["transactions"], BRONZE["transactions"])
+    assert rows(lines, "product_name") == [("new",)]
 
 
-def _judge_by_hand(feed: str, texts: list[str | None]) -> str | dict:
+def screen_by_hand(feed: str, texts: list[str | None]) -> str | dict:
     """The reason to reject a record, or its values."""
     fields = BRONZE[feed].fields
     if len(texts) != len(fields):
         return "field_count"
     parsers = {"int": int, "bigint": int, "double": float, "date": date.fromisoformat}
     try:
-        values = [text if f.type == "string" else parsers[f.type](text) if text else None for f, text in zip(fields, texts)]
+        values = [parsers.get(f.type, str)(text) if text else text for f, text in zip(fields, texts)]
     except ValueError:
         return "bad_value"
     if any(f.type == "int" and not -(2**31) <= (value or 0) < 2**31 for f, value in zip(fields, values)):
@@ -145,9 +172,9 @@ def _judge_by_hand(feed: str, texts: list[str | None]) -> str | dict:
 def test_archived_files_load_as_they_do_by_hand(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     _, files = run_sql(data_dir, "FROM feed_files")
-    judged = [(path, _judge_by_hand(feed, record), feed) for path, feed, text in files for record in split_by_hand(text)]
-    accepted = [values for _, values, _ in judged if isinstance(values, dict)]
-    rejected = [verdict for verdict in judged if isinstance(verdict[1], str)]
+    screened = [(path, screen_by_hand(feed, row), feed) for path, feed, text in files for row in split_by_hand(text)]
+    accepted = [values for _, values, _ in screened if isinstance(values, dict)]
+    rejected = [record for record in screened if isinstance(record[1], str)]
 
     loaded = loads.bronze_load(spark, data_dir)
     assert_same_rows(loaded.collect(), [map(values.get, loaded.columns) for values in accepted])

@@ -77,7 +77,8 @@ def test_text_rule(spark, rule):
 
 
 def test_money_takes_halves_away_from_zero_and_is_zero_where_it_cannot_be_held(spark):
-    expected = {0.125: "0.13", -0.125: "-0.13", 1.005: "1.01", 7.0: "7", 9e15: "9e15", 1e16: "0", math.inf: "0", None: "0"}
+    expected = {0.125: "0.13", -0.125: "-0.13", 1.005: "1.01", 7.0: "7", 9e15: "9e15"}
+    expected |= dict.fromkeys([1e16, math.inf, None], "0")
     found = applied(spark, numbers.double_to_money, expected, "double")
     assert found == {amount: Decimal(money) for amount, money in expected.items()}
 

@@ -1,4 +1,4 @@
-"""The models, judged on held-out data by measures that the tests work out themselves."""
+"""The models, tested on held-out data by measures that the tests work out themselves."""
 
 from __future__ import annotations
 
@@ -118,7 +118,7 @@ def test_held_out_statuses_have_no_effect_on_the_risk(spark):
     def risks(late_status: str) -> list[float]:
         earlier = [line(n, "a", payment_method=str(n % 2), order_status=[ACTIVE, CANCELLED][n % 2]) for n in range(80)]
         methods = enumerate(["0", None, "1"], start=100)
-        late = [line(n, "a", payment_method=method, order_status=late_status, order_date=day(0)) for n, method in methods]
+        late = [line(n, "a", payment_method=way, order_status=late_status, order_date=day(0)) for n, way in methods]
         return [risk for _, _, risk in rows(score_cancellations(sales_of(spark, earlier + late)).predictions)]
 
     low, unseen, high = risks(ACTIVE)
@@ -141,7 +141,8 @@ def test_the_forecast_beats_the_recent_mean(sales, large_dir):
         error += abs(forecast - actual)
         baseline_error += abs(np.mean([orders[category, latest - timedelta(back)] for back in range(28, 56)]) - actual)
     assert error <= 0.6 * baseline_error
-    assert (outcome.quality["absolute_error"], outcome.quality["baseline_error"]) == pytest.approx((error, baseline_error))
+    assert outcome.quality["absolute_error"] == pytest.approx(error)
+    assert outcome.quality["baseline_error"] == pytest.approx(baseline_error)
 
 
 def test_the_forecast_sees_nothing_of_the_held_out_days(spark):

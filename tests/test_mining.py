@@ -42,8 +42,9 @@ def test_a_basket_of_a_thousand_frequent_items_is_mined(spark):
 def test_long_chains_become_one_component_each(spark):
     names = [f"{number:03}" for number in range(200)]
     chains = [names[:100], random.Random(0).sample(names[100:198], 98), names[198:]]
-    links = frame(spark, "product_a string, product_b string", [sorted(link) for chain in chains for link in pairwise(chain)])
-    assert rows(components(links)) == sorted((item, min(chain)) for chain in chains for item in chain if item != min(chain))
+    links = [sorted(link) for chain in chains for link in pairwise(chain)]
+    expected = sorted((item, min(chain)) for chain in chains for item in chain if item != min(chain))
+    assert rows(components(frame(spark, "product_a string, product_b string", links))) == expected
 
 
 def test_centrality_is_the_fixed_point_of_pagerank(spark, sample_dir):
@@ -72,8 +73,8 @@ def test_centrality_of_the_smallest_networks(spark, orders, scores):
 def test_similar_names_equal_a_comparison_of_all_with_all(spark):
     chance = random.Random(0)
     unknown, known = ({"".join(chance.choices("ab😀", k=chance.randrange(12))) for _ in range(250)} for _ in range(2))
-    trigrams = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in unknown | known}
-    overlaps = [(a, b, len(trigrams[a] & trigrams[b]), len(trigrams[a] | trigrams[b])) for a, b in product(unknown, known)]
+    runs = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in unknown | known}
+    overlaps = [(a, b, len(runs[a] & runs[b]), len(runs[a] | runs[b])) for a, b in product(unknown, known)]
     expected = [(a, b, shared / either) for a, b, shared, either in overlaps if shared and 5 * shared >= 3 * either]
     assert 0.6 in {similarity for _, _, similarity in expected}
     found = similar_names(*(frame(spark, "name string", zip(names)) for names in (unknown, known)))
@@ -81,7 +82,8 @@ def test_similar_names_equal_a_comparison_of_all_with_all(spark):
 
 
 def test_estimated_cardinalities_are_close(spark, data_dir):
-    _, (exact,) = run_sql(data_dir, f"SELECT {', '.join(f'count(DISTINCT {name})' for name in IDENTIFYING_COLUMNS)} FROM bronze_transactions")
+    counts = ", ".join(f"count(DISTINCT {name})" for name in IDENTIFYING_COLUMNS)
+    _, (exact,) = run_sql(data_dir, f"SELECT {counts} FROM bronze_transactions")
     found = dict(quality.approx_cardinalities(spark, data_dir).collect())
     assert found == pytest.approx(dict(zip(IDENTIFYING_COLUMNS, exact, strict=True)), rel=0.03)
 

@@ -35,16 +35,17 @@ def test_of_two_writers_from_one_version_the_second_is_refused(spark, tmp_path):
     assert Snapshot.latest(spark, str(tmp_path)).tables["numbers"].rows == 1
 
 
-def test_small_changes_leave_a_running_table_s_base_alone_until_they_add_up(spark, tmp_path):
+def test_small_changes_leave_a_running_table_s_base_alone_until_they_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketworks.sources.running.MAX_PENDING_FOLDERS", 2)
     stock = running_totals("stock", "item bigint, units bigint", ["item"])
-    batches = [[(item, 1) for item in range(10)], [(0, -1), (1, 2)], [(0, 4), (2, -1), (11, 1)], [(11, -1)]]
+    batches = [[(item, 1) for item in range(10)], [(0, -1)], [(1, 2)], [(0, 4), (2, -1), (3, 1), (11, 1)], [(11, -1)]]
     snapshot, expected, folders = Snapshot(spark, str(tmp_path)), Counter(), []
     for batch in batches:
         snapshot = snapshot.publish({"stock": stock.stage(snapshot, frame(spark, stock.schema, batch))})
         expected += Counter(dict(batch))
         assert dict(rows(stock.read(snapshot))) == expected
         folders.append(len(snapshot.tables["stock"].folders))
-    assert folders == [1, 2, 3, 1]
+    assert folders == [1, 2, 3, 2, 1]
 
 
 def test_a_scope_frees_what_its_threads_stored_and_nothing_else(spark):
@@ -61,4 +62,5 @@ def test_a_scope_frees_what_its_threads_stored_and_nothing_else(spark):
 
 def test_scratch_tables_go_to_the_session_s_checkpoint_folder(spark):
     (stored, *_) = materialize(spark.range(1)).inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in stored
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert folder.removeprefix("file:") in stored

@@ -47,7 +47,13 @@ def forget_last_batch(progress: Path) -> None:
 @pytest.mark.parametrize(
     ("job", "table", "columns", "after_first", "after_second"),
     [
-        (lines.upsert_silver, lines.SILVER_LINES, ["product_name", "revenue"], [("a", 100), ("b", 100)], [("a", 100), ("b", 300), ("c", 100)]),
+        (
+            lines.upsert_silver,
+            lines.SILVER_LINES,
+            ["product_name", "revenue"],
+            [("a", 100), ("b", 100)],
+            [("a", 100), ("b", 300), ("c", 100)],
+        ),
         (lines.total_daily_revenue, lines.DAILY_REVENUE, ["line_count", "revenue"], [(2, 200)], [(4, 600)]),
         (lines.count_pairs, PAIR_COUNTS, [], [("a", "b", 1)], [("a", "b", 1), ("a", "c", 1), ("b", "c", 1)]),
     ],
@@ -64,7 +70,8 @@ def test_a_table_is_current_after_every_batch(spark, tmp_path, job, table, colum
     assert catch_up() == after_first
     forget_last_batch(folder / "_progress")
     assert catch_up() == after_first
-    landing.drop(line(1, " a"), line(1, "b", revenue=300), line(1, "c"), line(1, "a", revenue=5, order_status=CANCELLED))
+    landing.drop(line(1, " a"), line(1, "b", revenue=300), line(1, "c"))
+    landing.drop(line(1, "a", revenue=5, order_status=CANCELLED))
     assert catch_up() == after_second
     assert Snapshot.latest(spark, str(folder)).version == 2
 
@@ -120,4 +127,5 @@ def test_the_ledger_takes_back_the_pairs_of_corrected_and_cancelled_orders(spark
     ledger = apply_delivery(Snapshot(spark, str(tmp_path)), first)
     for _ in range(2):
         ledger = apply_delivery(ledger, second)
-        assert [row[:6] for row in rows(current_metrics(ledger))] == [("a", "b", 1, 2, 1, 0.5), ("a", "d", 1, 2, 1, 0.5)]
+        counts_and_support = [row[:6] for row in rows(current_metrics(ledger))]
+        assert counts_and_support == [("a", "b", 1, 2, 1, 0.5), ("a", "d", 1, 2, 1, 0.5)]

@@ -50,7 +50,7 @@ BROKEN_DELIVERY = [line(7, "aloe gel", order_date=None), line(8, None)]
 
 
 def load(warehouse: Warehouse, lines, gifts=(), strict=True):
-    warehouse.replace("bronze", bronze(warehouse.spark, lines, gifts), load_date=None)
+    warehouse.replace("bronze", bronze(warehouse.spark, lines, gifts))
     return resume(warehouse, strict)
 
 
@@ -92,8 +92,9 @@ def test_an_abandoned_load_is_invisible_and_can_be_resumed_and_repeated(spark, w
     assert [step.layer for step in resume(Warehouse(spark, warehouse.location)).steps] == ["gold"]
     assert resume(warehouse) is None
     gold = warehouse.tables("gold")
-    assert rows(gold["dim_customer"], "customer_id", "customer_email") == [(1, "an@shop.example"), (2, "aa@shop.example")]
-    assert rows(gold["dim_product"], "product_id", "product_name", "manufacturer_id")[3:] == [(4, "gamma soap", 1), (5, "aloe gel", 1)]
+    assert [customer[:2] for customer in rows(gold["dim_customer"])] == [(1, "an@shop.example"), (2, "aa@shop.example")]
+    products = rows(gold["dim_product"], "product_id", "product_name", "manufacturer_id")
+    assert products[3:] == [(4, "gamma soap", 1), (5, "aloe gel", 1)]
     assert rows(gold["dim_order"].where("update_count = 1"), "order_id", "order_status") == [(5, CANCELLED)]
     assert rows(gold["dim_date"], "day") == [(1,), (2,), (3,), (4,), (5,), (9,), (10,)]
     assert rows(gold["fact_order_line"], "order_id", "product_id") == [(5, 4), (6, 5)]
@@ -111,7 +112,8 @@ def test_bad_rows_roll_a_strict_load_back_and_are_quarantined_otherwise(warehous
     run = resume(warehouse, strict=False)
     assert run.steps[-1].set_aside == {"dim_product": 1, "dim_order": 1}
     assert rows(warehouse.quarantine("gold", "dim_order"), "order_id") == [(7,)]
-    assert [status for _, status in rows(warehouse.runs(), "started_at", "status")] == ["committed", "rolled_back", "committed"]
+    statuses = [status for _, status in rows(warehouse.runs(), "started_at", "status")]
+    assert statuses == ["committed", "rolled_back", "committed"]
 
 
 def test_a_load_onto_a_damaged_dimension_is_not_published(warehouse):
@@ -159,10 +161,10 @@ def test_migration_removes_what_is_retired_and_nothing_else(warehouse):
 def test_an_upsert_takes_null_and_empty_text_as_equal_but_may_write_null(spark):
     customers = DIMENSIONS["dim_customer"]
     held = [(-4, "blank", None), (9, "cleared", "A"), (2, "absent", "B")]
-    stored = as_members(customers, frame(spark, "customer_id bigint, customer_email string, customer_name string", held))
-    offered = [("blank", ""), ("cleared", None), ("new z", "Z"), ("new a", None)]
-    merged = merge_dimension(customers, stored, frame(spark, "customer_email string, customer_name string", offered), january(2))
-    assert rows(merged) == [
+    named = "customer_email string, customer_name string"
+    stored = as_members(customers, frame(spark, f"customer_id bigint, {named}", held))
+    offered = frame(spark, named, [("blank", ""), ("cleared", None), ("new z", "Z"), ("new a", None)])
+    assert rows(merge_dimension(customers, stored, offered, january(2))) == [
         (-4, "blank", None, None, 0),
         (2, "absent", "B", None, 0),
         (9, "cleared", None, None, 1),
@@ -172,7 +174,13 @@ def test_an_upsert_takes_null_and_empty_text_as_equal_but_may_write_null(spark):
 
 
 def test_every_kind_of_broken_rule_is_counted(spark):
-    products = [(1, "a", "", 1, 1), (1, "b", "", 1, 1), (2, "b", "", 7, 7), (3, "c" * 256, "", None, 1), (4, None, "", 1, 7)]
+    products = [
+        (1, "a", "", 1, 1),
+        (1, "b", "", 1, 1),
+        (2, "b", "", 7, 7),
+        (3, "c" * 256, "", None, 1),
+        (4, None, "", 1, 7),
+    ]
     tables = {
         "dim_product": frame(spark, GOLD["dim_product"].schema, [(*product, None, 0) for product in products]),
         "dim_category": frame(spark, "category_id bigint", [(1,), (1,)]),
@@ -188,7 +196,7 @@ def test_a_loaded_gold_breaks_no_rule(spark, odd_dir):
 
 def test_stored_and_derived_sales_are_the_same(spark, odd_dir, tmp_path):
     warehouse = set_up(spark, str(tmp_path))
-    warehouse.replace("bronze", read_bronze(spark, odd_dir), load_date=None)
+    warehouse.replace("bronze", read_bronze(spark, odd_dir))
     resume(warehouse, strict=False)
     silver = warehouse.tables("silver")
     stored, derived = warehouse.sales(), DerivedSales(silver["transactions"], silver["gifts"])

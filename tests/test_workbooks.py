@@ -26,7 +26,9 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 def package(sheet_rows: str, shared: str = "") -> bytes:
     """A workbook whose first sheet is, misleadingly, the part named sheet2."""
     parts = {
-        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": (
             f'<Relationships><Relationship Id="a" Type="{LINKS}/worksheet" Target="worksheets/sheet1.xml"/>'
             f'<Relationship Id="b" Type="{LINKS}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
@@ -106,7 +108,8 @@ def test_an_export_saved_as_workbooks_reads_back_and_prepares_the_same(spark, tm
         workbooks.append((f"{part}.xlsx", package(sheet_row(*headers) + "".join(body))))
     data_dir = write_tables(tmp_path, {**tables, "order_export": export, "export_workbooks": workbooks})
 
-    assert_matches_sql(preparation.read_export_workbooks(spark, data_dir).drop("file_path"), data_dir, "FROM order_export")
+    read_back = preparation.read_export_workbooks(spark, data_dir).drop("file_path")
+    assert_matches_sql(read_back, data_dir, "FROM order_export")
     figures = f"""
         SELECT feed, traffic_source, product_category, count(*) AS row_count,
                count(DISTINCT order_id) AS order_count, coalesce(sum(amount), 0) AS amount
