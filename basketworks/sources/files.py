@@ -83,9 +83,9 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:16]}"
 
 
-def relative_file_path(spark: SparkSession, folder: str) -> Column:
-    """The path, within ``folder``, of the file that a row was read from."""
-    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+def relative_path(spark: SparkSession, file_uri: Column, folder: str) -> Column:
+    """The plain path within ``folder`` of a file as ``_metadata.file_path`` names it."""
+    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
     return F.substr(decoded, F.lit(len(StoragePath(spark, folder).qualified()) + 2))
 
 

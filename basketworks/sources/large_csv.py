@@ -15,24 +15,26 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.text import occurrences
 from basketworks.operators.joins import lookup
-from basketworks.sources.files import StoragePath, relative_file_path
+from basketworks.sources.files import StoragePath, relative_path
 from basketworks.sources.scratch import materialize
 
-# Files above this size are read by many tasks.
-LARGE_FILE_BYTES = 512 * 2**20
+# Splitting costs several times the work of a plain read. So it is kept for the files that would hold
+# up the job: those above this size, and above this many times one core's share of all the bytes.
+LARGE_FILE_BYTES = 2**30
+LARGE_FILE_SHARES = 16
 # A quote that opens a field, up to the quote that closes it.
 QUOTED_FIELD = r'"(?<![^,]")[^"]*+"(?:"[^"]*+")*+'
 
 _BLOCK = ["file_path", "block"]
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, folder: str, large: float) -> DataFrame:
     """The large files' lines, each with its line_no and the lines so far that have odd quotes."""
     lines = (
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
+        .where(F.col("_metadata.file_size") > large)
         .select(
-            relative_file_path(spark, folder).alias("file_path"),
+            "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
@@ -82,11 +84,13 @@ def _whole_records(lines: DataFrame) -> DataFrame:
 def read_csv(spark: SparkSession, folder: str, schema: str, options: Mapping[str, Any]) -> DataFrame:
     """file_path and the schema's columns for the records of all CSV files under a folder."""
     files = spark.read.options(**options).csv(folder, schema, header=True, multiLine=True, recursiveFileLookup=True)
-    rows = files.select(relative_file_path(spark, folder).alias("file_path"), "*")
-    if StoragePath(spark, folder).size() <= LARGE_FILE_BYTES:
-        return rows
-
-    lines = materialize(_numbered_lines(spark, folder))
-    is_split = F.col("file_path").isin(_well_quoted_files(lines))
-    parsed = _whole_records(lines.where(is_split)).withColumn("fields", F.from_csv("record", schema, options))
-    return rows.where(~is_split).union(parsed.select("file_path", "fields.*"))
+    rows = files.select("_metadata.file_path", "*")
+    size = StoragePath(spark, folder).size()
+    large = max(LARGE_FILE_BYTES, LARGE_FILE_SHARES * size / spark.sparkContext.defaultParallelism)
+    if size > large:
+        lines = materialize(_numbered_lines(spark, folder, large))
+        is_split = F.col("file_path").isin(_well_quoted_files(lines))
+        # Behind a generator a record is parsed once; in a projection, once per use of a field.
+        fields = F.inline(F.array(F.from_csv("record", schema, options)))
+        rows = rows.where(~is_split).union(_whole_records(lines.where(is_split)).select("file_path", fields))
+    return rows.withColumn("file_path", relative_path(spark, F.col("file_path"), folder))

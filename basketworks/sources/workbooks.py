@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketworks.model import EXPORT_HEADERS, ORDER_EXPORT, Field
 from basketworks.sources import xlsx
-from basketworks.sources.files import relative_file_path
+from basketworks.sources.files import relative_path
 from basketworks.sources.scratch import materialize_observed
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> Workbooks:
     names = {header: field.name for header, field in EXPORT_HEADERS.items()}
     files = (
         spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-        .select(relative_file_path(spark, folder).alias("file_path"), "content")
+        .select(relative_path(spark, F.col("_metadata.file_path"), folder).alias("file_path"), "content")
         .where(~F.col("file_path").contains("/"))
     )
     text_schema = ", ".join(f"{name} string" for name in ("file_path", "problem", *names.values()))

@@ -65,6 +65,11 @@ def test_records_are_screened_alike_throughout_a_large_file(spark, tmp_path):
     assert screened.where(intact).count() == 60_000
 
 
+def split_files_above(monkeypatch, size: int) -> None:
+    monkeypatch.setattr("basketworks.sources.large_csv.LARGE_FILE_BYTES", size)
+    monkeypatch.setattr("basketworks.sources.large_csv.LARGE_FILE_SHARES", 0)
+
+
 def test_huge_files_are_split_among_tasks_and_read_the_same(spark, tmp_path, monkeypatch):
     chance = random.Random(0)
     names = ["plain", '""', "", '"a,b"', '"x\r\n\n""y"""', '"z\r"', '"\n","\n"', '"' + "long\n" * 900 + '"']
@@ -75,7 +80,7 @@ def test_huge_files_are_split_among_tasks_and_read_the_same(spark, tmp_path, mon
         (tmp_path / name).write_bytes(text.encode())
     in_one_task_each = rows(screen_feed(spark, str(tmp_path), GIFTS))
 
-    monkeypatch.setattr("basketworks.sources.large_csv.LARGE_FILE_BYTES", 1000)
+    split_files_above(monkeypatch, 1000)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         screened = screen_feed(spark, str(tmp_path), GIFTS)
         assert rows(screened) == in_one_task_each
@@ -84,7 +89,7 @@ def test_huge_files_are_split_among_tasks_and_read_the_same(spark, tmp_path, mon
 
 
 def test_a_huge_trusted_file_is_split_too(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("basketworks.sources.large_csv.LARGE_FILE_BYTES", 10)
+    split_files_above(monkeypatch, 10)
     folder = deliver(spark, tmp_path, gifts='h\n1,"a\nb"\n2,""\n3,\n').folders["gifts"]
     assert rows(read_feed(spark, folder, GIFTS)) == [(1, "a\nb"), (2, ""), (3, None)]
 
