@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # What the shop's export writes where it has no value.
 PLACEHOLDER = "--"
 
+_SEPARATORS = " \t\n\r"
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only spaces."""
@@ -39,18 +41,23 @@ def normalized_name(name: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
 
 
+def has_words(text: Column) -> Column:
+    """Whether the text is more than spaces, tabs and line breaks."""
+    return F.btrim(text, F.lit(_SEPARATORS)) != ""
+
+
 def collapse_spaces(text: Column) -> Column:
     """Turn tabs and line breaks into spaces, trim, and shrink every eight spaces or fewer to one."""
-    return F.regexp_replace(F.btrim(text, F.lit(" \t\n\r")), r"[ \t\n\r]{1,8}", " ")
+    return F.regexp_replace(F.btrim(text, F.lit(_SEPARATORS)), r"[ \t\n\r]{2,8}|[\t\n\r]", " ")
 
 
 def basket_item(product_name: Column, words: int = 3) -> Column:
-    """The item that a product counts as in a basket: its first words, or null without any.
+    """The item that a product counts as in a basket: its first words. A name without any has none.
 
-    Names start with the kind of product, so its sizes and shades collapse into one item.
+    Names start with the kind of product, so its sizes and shades collapse into one item. Filter by
+    ``has_words`` rather than on the item: Spark would run this pattern on every line of the scan.
     """
-    item = F.substring_index(collapse_spaces(product_name), " ", words)
-    return F.nullif(item, F.lit(""))
+    return F.when(has_words(product_name), F.substring_index(collapse_spaces(product_name), " ", words))
 
 
 def region_of(branch: Column) -> Column:

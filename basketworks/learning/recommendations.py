@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.concurrency import for_each
 from basketworks.functions.numbers import total
 from basketworks.learning.outcome import Outcome, in_last_days, reported
 from basketworks.operators.baskets import both_directions, item_counts, pair_counts
@@ -44,21 +43,18 @@ def _popularity(bought: DataFrame) -> DataFrame:
     return ranked.select("item", "place", (F.col("count") / most).alias("popularity"))
 
 
-def _score_candidates(items: DataFrame, bought: DataFrame, count: int) -> DataFrame:
-    """The score, and place by popularity, of all items that could be among a customer's best.
+def _popular_candidates(bought: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """For a customer with n items, the n + ``count`` most popular, of which ``count`` must be new."""
+    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
+    return lookup(bought.groupBy("customer_email").count().select("customer_email", places), popular, ["place"])
 
-    An item without a rule scores by popularity alone. A customer who has bought n items finds the
-    best ``count`` of those among the n + ``count`` most popular, so no other needs looking at.
-    """
-    builders = {"rules": lambda: _rules(items), "popular": lambda: _popularity(bought)}
-    model = for_each(items.sparkSession, builders, lambda part: materialize(builders[part]()))
-    places = bought.groupBy("customer_email").count().select(
-        "customer_email", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    )
+
+def _recommend(bought: DataFrame, rules: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """Each customer's best new items. Those without a rule need no look beyond the most popular."""
     evidence = {
         "bought": bought,
-        "popular": lookup(places, model["popular"], ["place"]).select(*_PURCHASE),
-        "rule": lookup(bought, model["rules"], ["item"]).selectExpr("customer_email", "partner AS item", "confidence"),
+        "popular": _popular_candidates(bought, popular, count).select(*_PURCHASE),
+        "rule": lookup(bought, rules, ["item"]).selectExpr("customer_email", "partner AS item", "confidence"),
     }
     candidates = (
         stack(evidence, "kind")
@@ -67,7 +63,27 @@ def _score_candidates(items: DataFrame, bought: DataFrame, count: int) -> DataFr
         .where("NOT bought")
     )
     score = F.col("confidence") + POPULARITY_WEIGHT * F.col("popularity")
-    return lookup(candidates, model["popular"], ["item"], "left").select(*_PURCHASE, "place", score.alias("score"))
+    scored = lookup(candidates, popular, ["item"], "left").select(*_PURCHASE, score.alias("score"))
+    best = top_per_group(scored, ["customer_email"], [F.desc("score"), "item"], count, "item_rank")
+    return best.select("customer_email", "item_rank", "item", "score")
+
+
+def _hit_rates(later: DataFrame, bought: DataFrame, best: DataFrame, popular: DataFrame, count: int) -> dict:
+    """How many of the customers who later bought something new were offered it, by model and baseline."""
+    unseen = later.select(*_PURCHASE).distinct().join(bought, _PURCHASE, "left_anti")
+    new = materialize(lookup(unseen, best.where("item_rank = 1"), ["customer_email"], "left_semi"))
+    history = lookup(bought, new.select("customer_email").distinct(), ["customer_email"], "left_semi")
+    unbought = _popular_candidates(history, popular, count).join(history, _PURCHASE, "left_anti")
+    baseline = top_per_group(unbought, ["customer_email"], ["place"], count, "item_rank")
+    groups = {
+        "testable": new,
+        "hit_rate": new.join(best, _PURCHASE, "left_semi"),
+        "baseline_hit_rate": new.join(baseline, _PURCHASE, "left_semi"),
+    }
+    customers = dict(stack(groups, "group").groupBy("group").agg(F.count_distinct("customer_email")).collect())
+    testable = customers.get("testable", 0)
+    rates = {rate: customers.get(rate, 0) / testable for rate in ("hit_rate", "baseline_hit_rate") if testable}
+    return {"testable_customers": testable, **rates}
 
 
 def recommend_items(sales: Sales, count: int = 10, held_out_days: int = 90) -> Outcome:
@@ -77,25 +93,9 @@ def recommend_items(sales: Sales, count: int = 10, held_out_days: int = 90) -> O
     the recommendations. The quality compares the hit rate with that of the most popular items.
     """
     held_out = in_last_days(sales.orders(), held_out_days)
-    items = materialize(sales.basket_items("customer_email", "order_date").where("customer_email IS NOT NULL"))
+    items = materialize(sales.basket_items("customer_email", "order_date")).where("customer_email IS NOT NULL")
     training = items.where(~held_out)
     bought = materialize(training.select(*_PURCHASE).distinct())
-    scored = materialize(_score_candidates(training, bought, count))
-    best = materialize(top_per_group(scored, ["customer_email"], [F.desc("score"), "item"], count, "item_rank"))
-    popular = top_per_group(scored, ["customer_email"], ["place"], count, "item_rank")
-
-    new = items.where(held_out).select(*_PURCHASE).distinct().join(bought, _PURCHASE, "left_anti")
-    groups = {
-        "testable": lookup(new, best.where("item_rank = 1"), ["customer_email"], "left_semi"),
-        "hits": new.join(best, _PURCHASE, "left_semi"),
-        "baseline_hits": new.join(popular, _PURCHASE, "left_semi"),
-    }
-    customers = dict(stack(groups, "group").groupBy("group").agg(F.count_distinct("customer_email")).collect())
-    testable = customers.get("testable", 0)
-    return reported(
-        "item recommendations",
-        best.select("customer_email", "item_rank", "item", "score"),
-        testable_customers=testable,
-        hit_rate=customers.get("hits", 0) / testable if testable else None,
-        baseline_hit_rate=customers.get("baseline_hits", 0) / testable if testable else None,
-    )
+    popular = materialize(_popularity(bought))
+    best = materialize(_recommend(bought, materialize(_rules(training)), popular, count))
+    return reported("item recommendations", best, **_hit_rates(items.where(held_out), bought, best, popular, count))

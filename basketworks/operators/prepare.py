@@ -184,9 +184,10 @@ def origin_counts(export: DataFrame) -> DataFrame:
     """Sale rows and distinct referrals per origin. Each distinct referral is parsed once."""
     referrals = sale_rows(export).where("referral IS NOT NULL").groupBy("referral").count()
     return (
-        referrals.groupBy(referral_origin(F.col("referral")).alias("origin"))
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("referral_count"))
-        .where("origin IS NOT NULL")
+        referrals.withColumn("origin", referral_origin(F.col("referral")))
+        .groupBy("origin")
+        .agg(F.sum("count").alias("row_count"), F.count("origin").alias("referral_count"))
+        .where("referral_count > 0")
     )
 
 

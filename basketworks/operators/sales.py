@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.dates import day_of
 from basketworks.functions.orders import customer_of, is_active
-from basketworks.functions.text import basket_item, or_empty
+from basketworks.functions.text import basket_item, has_words, or_empty
 from basketworks.model import GOLD, MEASURES, PRODUCT_KEY
 from basketworks.operators import gold
 from basketworks.operators.joins import lookup
@@ -77,9 +77,10 @@ class Sales(ABC):
 
         Names are shortened to items once per product rather than once per line.
         """
-        items = self.product_names().withColumn("item", basket_item(F.col("product_name")))
+        product_name = F.col("product_name")
+        items = self.product_names().where(has_words(product_name)).withColumn("item", basket_item(product_name))
         orders = self.active_orders(*(name for name in order_columns if name in ORDER_DETAILS))
-        lines = self.lines_of(orders, items.where("item IS NOT NULL")).where("order_id IS NOT NULL")
+        lines = self.lines_of(orders, items).where("order_id IS NOT NULL")
         # With nulls ruled out here, no reader adds a filter of its own, and all share one shuffle.
         return lines.select("order_id", or_empty("item").alias("item"), *order_columns).distinct()
 

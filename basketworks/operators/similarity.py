@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.text import trigrams
@@ -45,22 +45,24 @@ def similar_names(unknown: DataFrame, known: DataFrame, threshold: Fraction = Fr
         "trigram", "name AS known_name", "size AS known_size", "place AS known_place"
     )
     both_sizes = F.col("size") + F.col("known_size")
-    most_shared = F.least(F.col("size") - F.col("place"), F.col("known_size") - F.col("known_place"))
+
+    def suffices(shared: Column) -> Column:
+        return shared * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
+
     candidates = (
         grid_join(probes.where("NOT known").drop("known"), known_probes, ["trigram"])
-        .where(most_shared * threshold.denominator >= (both_sizes - most_shared) * threshold.numerator)
-        .select("name", "known_name")
+        .where(suffices(F.least(F.col("size") - F.col("place"), F.col("known_size") - F.col("known_place"))))
+        .select("name", "size", "known_name", "known_size")
         .distinct()
     )
-    sets = names.select("name", "known", trigrams(F.col("name")).alias("trigrams"))
+    sets = names.withColumn("trigrams", trigrams(F.col("name")))
     known_sets = sets.where("known").selectExpr("name AS known_name", "trigrams AS known_trigrams")
     shared = F.size(F.array_intersect("trigrams", "known_trigrams"))
-    either = F.size("trigrams") + F.size("known_trigrams") - shared
     return (
-        candidates.transform(lookup, sets.where("NOT known").drop("known"), ["name"], "left")
+        candidates.transform(lookup, sets.where("NOT known"), ["name"], "left")
         .transform(lookup, known_sets, ["known_name"], "left")
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("name", "known_name", (shared / either).alias("similarity"))
+        .where(suffices(shared))
+        .select("name", "known_name", (shared / (both_sizes - shared)).alias("similarity"))
     )
 
 

@@ -28,26 +28,28 @@ from basketworks.streaming.replay import replay
 from basketworks.streaming.runner import wait_for
 
 
-def _replay_lines(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], StreamingQuery]) -> Snapshot:
+def _replay_lines(bronze: DataFrame, job: Callable[[DataFrame, str], StreamingQuery]) -> Snapshot:
+    spark = bronze.sparkSession
     folder = scratch_path(spark, "stream")
-    for streams in replay(spark, {"transactions": raw_lines(spark, data_dir)}):
+    for streams in replay(spark, {"transactions": bronze}):
         job(streams["transactions"], folder).awaitTermination()
     return Snapshot.latest(spark, folder)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sale lines, kept current as raw lines arrive."""
-    return lines.SILVER_LINES.read(_replay_lines(spark, data_dir, lines.upsert_silver))
+    return lines.SILVER_LINES.read(_replay_lines(raw_lines(spark, data_dir), lines.upsert_silver))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily sales per traffic source, with re-sent lines counted once."""
-    return lines.DAILY_REVENUE.read(_replay_lines(spark, data_dir, lines.total_daily_revenue))
+    return lines.DAILY_REVENUE.read(_replay_lines(raw_lines(spark, data_dir), lines.total_daily_revenue))
 
 
 def stream_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that hold each pair of items, counted while their lines arrive apart."""
-    return PAIR_COUNTS.read(_replay_lines(spark, data_dir, lines.count_pairs))
+    bronze = raw_lines(spark, data_dir).select("order_id", "product_name", "order_status")
+    return PAIR_COUNTS.read(_replay_lines(bronze, lines.count_pairs))
 
 
 def stream_orphan_watch(spark: SparkSession, data_dir: str) -> DataFrame:

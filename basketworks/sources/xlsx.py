@@ -34,8 +34,13 @@ def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Elemen
                 element.clear()
 
 
+def _children(element: ElementTree.Element, name: str) -> list[ElementTree.Element]:
+    """The children of that name in the element's own namespace, which is far quicker than in any."""
+    return element.findall(element.tag[: element.tag.find("}") + 1] + name)
+
+
 def _text(string: ElementTree.Element) -> str:
-    runs = string.findall("{*}t") or string.findall("{*}r/{*}t")
+    runs = _children(string, "t") or string.findall("{*}r/{*}t")
     text = "".join(run.text or "" for run in runs)
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
@@ -71,9 +76,9 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str]:
         column = _column_number(cell.get("r", "")) or column + 1
         kind = cell.get("t")
         if kind == "inlineStr":
-            value = "".join(_text(string) for string in cell.findall("{*}is"))
+            value = "".join(_text(string) for string in _children(cell, "is"))
         else:
-            value = cell.findtext("{*}v")
+            value = "".join(stored.text or "" for stored in _children(cell, "v"))
             if value and kind == "s":
                 value = strings[int(value)]
         if value and kind != "e":

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.functions.orders import is_active
-from basketworks.functions.text import basket_item
+from basketworks.functions.text import basket_item, has_words
 from basketworks.model import MONEY_TOTAL, PRODUCT_KEY, SILVER
 from basketworks.operators.silver import best_lines, clean_lines
 from basketworks.plans.pair_ledger import stage_added_items
@@ -56,6 +56,7 @@ def count_pairs(bronze: DataFrame, folder: str, interval: str | None = None) ->
 
     A line counts by its own status, and a later cancellation takes nothing back.
     """
-    active = bronze.where(is_active(F.col("order_status")))
-    items = active.select("order_id", basket_item(F.col("product_name")).alias("item")).dropna()
+    name = F.col("product_name")
+    counted = bronze.where(F.col("order_id").isNotNull() & is_active(F.col("order_status")) & has_words(name))
+    items = counted.select("order_id", basket_item(name).alias("item"))
     return maintain(items, folder, stage_added_items, interval)
