@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketworks.plans import audits, refresh
 from basketworks.plans.preparation import prepare_feeds
 from basketworks.plans.warehouse import Warehouse, migrate, set_up
+from basketworks.queries.catalog import QUERIES
 from basketworks.queries.context import read_rules
 from basketworks.session import build_session
 from basketworks.sources.feeds import find_delivery
@@ -25,7 +25,7 @@ _ARGUMENTS = {
     "workbooks": {"help": "the folder of order workbooks"},
     "data": {"help": "the folder of input tables, such as product_taxonomy.parquet"},
     "statement": {"help": "SQL over bronze_*, silver_*, gold_*, basket_pairs and order_products"},
-    "name": {"help": "a query as module.function, such as reports.revenue_by_day"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
     "--lenient": {"action": "store_true", "help": "quarantine bad rows instead of refusing the load"},
     "--load-date": {"type": date.fromisoformat, "help": "the delivery's day, as yyyy-MM-dd"},
     "--interval": {"help": "how often to look for deliveries, such as '1 minute'; by default once"},
@@ -95,8 +95,7 @@ def _sql(spark: SparkSession, warehouse: str, statement: str, out: str | None) -
 
 def _query(spark: SparkSession, name: str, data: str, out: str | None) -> None:
     """Run one of the ready-made queries on a folder of input tables."""
-    module, _, function = name.partition(".")
-    _emit(getattr(importlib.import_module(f"basketworks.queries.{module}"), function)(spark, data), out)
+    _emit(QUERIES[name](spark, data), out)
 
 
 _COMMANDS: dict[str, tuple[Callable[..., int | None], Sequence[str]]] = {
@@ -113,15 +112,22 @@ _COMMANDS: dict[str, tuple[Callable[..., int | None], Sequence[str]]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a delivery was rolled back."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="basketworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (job, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            name, help=job.__doc__, description=job.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-    options = vars(parser.parse_args(argv))
+    commands.choices["query"].epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit code is 1 if a delivery was rolled back."""
+    options = vars(_parser().parse_args(argv))
     job, _ = _COMMANDS[options.pop("command")]
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.concurrency import for_each
 from basketworks.learning.outcome import Outcome, reported
 from basketworks.operators.reports import customer_activity
 from basketworks.operators.sales import Sales
 
 TRAITS = ("recency_days", "order_count", "amount_received")
+# k-means can settle on a poor optimum, so the best of this many random starts is kept.
+STARTS = 3
 
 
 def _standardized(customers: DataFrame) -> Column:
@@ -46,7 +49,12 @@ def segment_customers(sales: Sales, segments: int = 5, seed: int = 0) -> Outcome
         return reported("customer segments", customers.withColumn("segment", F.lit(0)), segments=[])
 
     points = customers.withColumn("point", _standardized(customers))
-    model = KMeans(k=segments, seed=seed, tol=1e-2).fit(points.select(array_to_vector("point").alias("features")))
+    examples = points.select(array_to_vector("point").alias("features"))
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed * STARTS + start, tol=1e-2).fit(examples)
+
+    model = min(for_each(examples.sparkSession, range(STARTS), fit).values(), key=attrgetter("summary.trainingCost"))
     by_spending = sorted(model.clusterCenters(), key=itemgetter(TRAITS.index("amount_received")))
     assigned = points.select(*customers.columns, _nearest(F.col("point"), by_spending).alias("segment"))
 

@@ -155,7 +155,7 @@ def product_pairs(sales: Sales, min_orders: int = 2) -> DataFrame:
 
     Products are numbered in name order, and the numbers are paired in place of the long names.
     """
-    products = materialize(number_rows(sales.products(), PRODUCT_KEY, "item"))
+    products = materialize(number_rows(sales.product_names(), PRODUCT_KEY, "item"))
     items = materialize(sales.lines_of(sales.active_orders(), products).select("order_id", "item"))
     pairs = pair_ratios(items, min_orders=min_orders)
     for side in "ab":
@@ -177,8 +177,7 @@ def both_directions(pairs: DataFrame, **directed: tuple[str, str]) -> DataFrame:
     """Each pair twice, as item and partner. ``directed`` names a column's two readings."""
     readings = {"item": PAIR, "partner": PAIR[::-1], **directed}
     directions = [
-        F.struct(*(F.col(sources[side]).alias(name) for name, sources in readings.items()))
-        for side in (0, 1)
+        F.struct(*(F.col(sources[side]).alias(name) for name, sources in readings.items())) for side in (0, 1)
     ]
     used = {source for sources in readings.values() for source in sources}
     return pairs.select(F.inline(F.array(*directions)), *(name for name in pairs.columns if name not in used))
@@ -271,9 +270,7 @@ def next_purchases(items: DataFrame, min_steps: int = 2) -> DataFrame:
     orders = items.select("customer_email", "order_date", "order_id").dropna().distinct()
     steps = materialize(purchase_steps(orders))
     before = lookup(items.selectExpr("order_id", "item AS item_before"), steps, ["order_id"])
-    after = items.where("customer_email IS NOT NULL").selectExpr(
-        "order_id AS next_order_id", "item AS item_after"
-    )
+    after = items.where("customer_email IS NOT NULL").selectExpr("order_id AS next_order_id", "item AS item_after")
     return (
         grid_join(before.drop("order_id"), after, ["next_order_id"])
         .groupBy("item_before", "item_after")

@@ -46,33 +46,34 @@ def grid_join(
     two meet exactly once (Okcan and Riedewald, SIGMOD 2011). An ordinary key has a single cell,
     and its rows aren't copied.
 
-    ``sized_by`` holds the rows whose number per key sizes the grids, by default both sides'.
+    A grid is as high as its left rows need and as wide as its right rows need, so the copies stay
+    a small share of the output. Where both sides come from one table, ``sized_by`` can name that
+    table, which is then counted once in their place.
     """
     if sized_by is None:
-        sized_by = left.select(*keys).union(right.select(*keys))
+        sides = stack({"left": left.select(*keys), "right": right.select(*keys)}, "_side")
+        heights, widths = (F.count_if(F.col("_side") == side) for side in ("left", "right"))
+    else:
+        sides, heights, widths = sized_by, F.count("*"), F.count("*")
     grids = (
-        sized_by.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / cell_side).cast("int").alias("_grid_side"))
-        .where("_grid_side > 1")
+        sides.groupBy(*keys)
+        .agg(F.ceil(heights / cell_side).alias("_rows"), F.ceil(widths / cell_side).alias("_columns"))
+        .where("_rows * _columns > 1")
     )
-    side = F.coalesce("_grid_side", F.lit(1))
-    cell = [*keys, "_grid_row", "_grid_column"]
+    cell = [*keys, "_row", "_column"]
     # An explicit number keeps Spark from merging partitions that only look small.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        own_extent, other_extent = (F.coalesce(f"{axis}s", F.lit(1)).cast("int") for axis in (own_axis, other_axis))
         placed = lookup(rows, grids, keys, "left").select(
             *rows.columns,
-            F.pmod(F.hash(*rows.columns), side).alias(own_axis),
-            F.explode(F.sequence(F.lit(0), side - 1)).alias(other_axis),
+            F.pmod(F.hash(*rows.columns), own_extent).alias(own_axis),
+            F.explode(F.sequence(F.lit(0), other_extent - 1)).alias(other_axis),
         )
         return placed.repartition(partitions, *cell)
 
-    return (
-        spread(left, "_grid_row", "_grid_column")
-        .join(spread(right, "_grid_column", "_grid_row"), cell)
-        .drop("_grid_row", "_grid_column")
-    )
+    return spread(left, "_row", "_column").join(spread(right, "_column", "_row"), cell).drop("_row", "_column")
 
 
 def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:

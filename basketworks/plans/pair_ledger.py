@@ -50,7 +50,7 @@ def _pair_changes(transitions: DataFrame) -> DataFrame:
     """+1 or -1 for each pair that a basket gains or loses. Pairs of unchanged items aren't formed."""
     others = transitions.toDF("order_id", "other", "other_before", "other_after")
     return (
-        grid_join(transitions.where("before != after"), others, ["order_id"], sized_by=transitions)
+        grid_join(transitions.where("before != after"), others, ["order_id"])
         .where("other_before = other_after OR item < other")
         .selectExpr(
             "least(item, other) AS product_a",

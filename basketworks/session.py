@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. The library works on any session."""
+"""A Spark session with the settings that suit these jobs. The library needs none of them."""
 
 from __future__ import annotations
 

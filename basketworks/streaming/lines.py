@@ -40,12 +40,18 @@ def upsert_silver(bronze: DataFrame, folder: str, interval: str | None = None) -
 
 
 def total_daily_revenue(bronze: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``DAILY_REVENUE``: each active line counts once, on its own day, whenever it arrives."""
+    """Keep ``DAILY_REVENUE``: each active line counts once, on its own day, whenever it arrives.
+
+    A line is new if the first batch that brought it is also the latest. Unlike ``dropDuplicates``,
+    this aggregation merges a flood of copies before they are shuffled.
+    """
     first_sightings = (
         clean_lines(bronze)
         .where(F.col("order_date").isNotNull() & is_active(F.col("order_status")))
-        .select(*RESENT_LINE_KEY, "amount_received")
-        .dropDuplicates(list(RESENT_LINE_KEY))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*RESENT_LINE_KEY, "amount_received")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
         .selectExpr("order_date", "traffic_source", "1 AS line_count", "revenue", "amount_received")
     )
     return _upsert(first_sightings, DAILY_REVENUE, folder, interval)

@@ -20,7 +20,7 @@ def test_from_workbooks_to_pairs(spark, sample_dir, tmp_path, capsys):
         ["migrate", warehouse],
         ["audit", warehouse],
         ["sql", warehouse, "SELECT * FROM basket_pairs", "--out", pairs],
-        ["query", "quality.invoice_formula_check", sample_dir],
+        ["query", "invoice_formula_check", sample_dir],
     ):
         assert main(command) == 0
     assert not spark.read.parquet(pairs).isEmpty()

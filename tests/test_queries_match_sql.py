@@ -7,16 +7,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from basketworks.queries import learning
+from basketworks.queries.catalog import QUERIES
 from tests.support import assert_matches_sql
 
 
 def _queries_with_sql():
-    for family in ("loads", "streams", "baskets", "tables", "preparation", "quality", "reports"):
-        queries = importlib.import_module(f"basketworks.queries.{family}")
-        statements = importlib.import_module(f"basketworks.queries.{family}_sql")
-        for name, query in vars(queries).items():
-            statement = getattr(statements, f"{name.upper()}_SQL", None)
-            if statement and query.__module__ == queries.__name__:
+    for name, query in QUERIES.items():
+        if query.__module__ != learning.__name__:
+            statements = importlib.import_module(f"{query.__module__}_sql")
+            if statement := getattr(statements, f"{name.upper()}_SQL", None):
                 yield pytest.param(query, statement, id=name)
 
 

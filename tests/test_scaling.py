@@ -58,6 +58,12 @@ def test_a_grid_join_equals_a_plain_join_and_spreads_a_hot_key_over_all_tasks(sp
     assert max(per_task) < 2 * min(per_task)
 
 
+def test_a_key_that_is_hot_on_one_side_only_is_not_copied_quadratically(spark):
+    many = spark.range(400_000).selectExpr("id DIV 400000 AS key", "id AS a")
+    one = spark.range(1).selectExpr("id AS key", "id AS b")
+    assert grid_join(many, one, ["key"], cell_side=2).count() == 400_000
+
+
 @pytest.mark.parametrize("min_orders", [1, 2, 3, 6, 40])
 def test_pairs_are_counted_exactly_beside_wholesale_baskets(spark, min_orders):
     chance = random.Random(min_orders)
