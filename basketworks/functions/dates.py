@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from basketworks.model import DATE_PART_COLUMNS
 
+# Looked up rather than formatted, because formatting a day goes through the session's time zone.
+_MONTH_NAMES = "January February March April May June July August September October November December"
+_DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday"
+
 
 def date_id(day: Column | str) -> Column:
     """The day as the number yyyyMMdd."""
@@ -25,7 +29,7 @@ def month_start(day: Column | str) -> Column:
 
 def month_name(day: Column | str) -> Column:
     """The full English name of the day's month."""
-    return F.date_format(day, "MMMM")
+    return F.element_at(F.split(F.lit(_MONTH_NAMES), " "), F.month(day))
 
 
 def order_date_parts(day: Column | str = "order_date") -> dict[str, Column]:
@@ -45,7 +49,7 @@ def calendar_columns(day: Column) -> list[Column]:
         month_name(day).alias("month_name"),
         F.dayofmonth(day).alias("day"),
         F.dayofweek(day).alias("week_day"),
-        F.date_format(day, "EEEE").alias("week_day_name"),
+        F.element_at(F.split(F.lit(_DAY_NAMES), " "), F.dayofweek(day)).alias("week_day_name"),
     ]
 
 

@@ -244,8 +244,8 @@ def gift_affinity(items: DataFrame, gifts: DataFrame) -> DataFrame:
 def purchase_steps(orders: DataFrame) -> DataFrame:
     """Each of a customer's orders with the next_order_id after it, and the gap_days between them.
 
-    A window per customer would hand the counter account's whole history to one task. Instead all
-    orders are numbered in one sequence, and each is joined to the one with the next number.
+    A window per customer would hand one task all orders of a shared account, such as that for walk-in
+    sales. Instead all orders are numbered in one sequence, and each is joined to the next number.
     """
     numbered = number_rows(orders, ["customer_email", "order_date", "order_id"], "place")
     following = numbered.select(

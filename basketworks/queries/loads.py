@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.model import BRONZE, GOLD
@@ -21,8 +21,17 @@ from basketworks.sources.scratch import scratch_path
 
 
 def _archived_delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    """The archived files of the known feeds, each as ``<feed>/file-<its URL-encoded path>.csv``.
+
+    A flat folder lists quickly, and Spark takes no such name for a hidden or compressed file.
+    """
     files = read_input(spark, data_dir, "feed_files").where(F.col("feed").isin(*BRONZE))
-    return find_delivery(spark, unpack_files(files, F.concat_ws("/", "feed", "file_path"), F.col("file_text")))
+    path = F.format_string("%s/file-%s.csv", "feed", F.url_encode("file_path"))
+    return find_delivery(spark, unpack_files(files, path, F.col("file_text")))
+
+
+def _archived_path(file_name: str) -> Column:
+    return F.url_decode(F.regexp_extract(file_name, r"^file-(.*)\.csv$", 1))
 
 
 def _load_archived_feeds(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -47,7 +56,8 @@ def bronze_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived CSV files into Bronze; count the quarantined records by file and reason."""
     warehouse = _load_archived_feeds(spark, data_dir)
     rejects = stack({feed: warehouse.quarantine("bronze", feed) for feed in BRONZE}, "feed")
-    return rejects.groupBy("file_path", "reason", "feed").agg(F.count("*").alias("rejected_records"))
+    counts = rejects.groupBy("file_path", "reason", "feed").agg(F.count("*").alias("rejected_records"))
+    return counts.withColumn("file_path", _archived_path("file_path"))
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:

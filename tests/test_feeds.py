@@ -15,7 +15,7 @@ from basketworks.plans.loads import load_bronze
 from basketworks.plans.warehouse import MissingTablesError, Warehouse, set_up
 from basketworks.queries import loads
 from basketworks.sources.feeds import find_dated_deliveries, find_delivery, read_feed, screen_feed, write_feeds
-from tests.support import assert_same_rows, bronze, configured, frame, line, rows, run_sql
+from tests.support import assert_same_rows, bronze, configured, frame, line, rows, run_sql, write_tables
 
 GIFTS = BRONZE["gifts"]
 AWKWARD_TEXT = st.none() | st.text(alphabet='a ,"\\\r\n\t#é😀', max_size=6)
@@ -189,6 +189,19 @@ def test_archived_files_load_as_they_do_by_hand(spark, data_root):
     assert metrics.where("layer = 'bronze'").groupBy().sum().first() == (len(accepted), len(rejected))
 
 
+def test_archived_files_load_whatever_their_names(spark, tmp_path):
+    files = [
+        ("empty.csv", "gifts", ""),
+        ("mark only.csv", "gifts", "\ufeff"),
+        ("unknown.csv", "returns", "h\n1,2"),
+        ("_ngày 1/.a:[b]*+%20.csv", "shipping", "h\n3,4\nx,y"),
+        ("../plain.csv.gz", "shipping", "h\n5,6"),
+    ]
+    data_dir = write_tables(tmp_path, {"feed_files": files})
+    assert rows(loads.bronze_load(spark, data_dir), "order_id", "shipping_fee") == [(3, 4), (5, 6)]
+    assert rows(loads.bronze_load_rejects(spark, data_dir)) == [(files[3][0], "bad_value", "shipping", 1)]
+
+
 def test_no_archived_files_load_as_empty_tables(spark, empty_dir):
     assert loads.bronze_load(spark, empty_dir).isEmpty()
     assert loads.bronze_load_rejects(spark, empty_dir).isEmpty()

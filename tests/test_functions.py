@@ -1,4 +1,4 @@
-"""The column rules, on values worked out by hand."""
+"""The column rules, on values worked out by hand. The addresses and links are made up."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from fractions import Fraction
 import pytest
 
 from basketworks.functions import dates, numbers, orders, referrals, text
-from tests.support import applied, frame
+from tests.support import applied, configured, frame
 
 TEXT_RULES = {
     text.basket_item: {
@@ -94,6 +94,12 @@ def test_ratios_are_exact_for_counts_of_any_size(spark):
         assert ratio == (Decimal(millionths).scaleb(-6) if c else None)
 
 
+def test_a_day_that_the_session_s_time_zone_skipped_keeps_its_name(spark):
+    day = frame(spark, "day date", [(date(2011, 12, 30),)])
+    with configured(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        assert day.select(*dates.calendar_columns(day.day)).first().week_day_name == "Friday"
+
+
 def test_a_day_and_its_calendar_columns(spark):
     day = frame(spark, "day date", [(date(2024, 12, 29),)])
     row = day.select(*dates.calendar_columns(day.day), dates.day_of(dates.date_id("day"))).first()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -58,12 +59,17 @@ def contents(warehouse: Warehouse) -> dict[str, list]:
     return {name: rows(table) for name, table in warehouse.tables("gold").items()}
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    """A warehouse that holds the first delivery."""
-    loaded = set_up(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(scope="module")
+def first_load(spark, tmp_path_factory) -> str:
+    loaded = set_up(spark, str(tmp_path_factory.mktemp("first-load")))
     load(loaded, FIRST_DELIVERY, [(1, "mini"), (1, " mini"), (1, " "), (99, "orphan")])
-    return loaded
+    return loaded.location
+
+
+@pytest.fixture
+def warehouse(spark, first_load, tmp_path) -> Warehouse:
+    """A copy of a warehouse that holds the first delivery."""
+    return Warehouse(spark, shutil.copytree(first_load, str(tmp_path / "warehouse")))
 
 
 def test_a_first_delivery_from_bronze_to_the_pair_view(spark, warehouse):
