@@ -62,6 +62,8 @@ def _prepare(spark: SparkSession, workbooks: str, data: str, feeds: str) -> None
 def _load(spark: SparkSession, feeds: str, warehouse: str, load_date: date | None, lenient: bool) -> int:
     """Load a feed folder, as one delivery, through Bronze, Silver and Gold."""
     delivery = find_delivery(spark, feeds, load_date)
+    if not delivery.folders:
+        raise FileNotFoundError(f"{feeds} holds no feed; loading it would empty the fact tables")
     return _exit_code([refresh.refresh(Warehouse(spark, warehouse), delivery, strict=not lenient)])
 
 

@@ -33,21 +33,26 @@ def _comparable(dimension: Dimension) -> Column:
     )
 
 
-def _updated(dimension: Dimension, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _overwrite(
+    dimension: Dimension, stored: DataFrame, incoming: DataFrame, load_date: date | None, how: str
+) -> DataFrame:
+    """The stored members with their changes applied. A full join also takes in the unseen ones."""
     offers = incoming.select(
         *dimension.match_key,
         F.struct(*dimension.overwritten).alias("offer"),
         _comparable(dimension).alias("comparable_offer"),
     )
-    changed = F.coalesce(F.col("comparable_offer") != _comparable(dimension), F.lit(False))
-    values = {
-        name: F.when(F.col("changed"), F.col(f"offer.{name}")).otherwise(F.col(name))
-        for name in dimension.overwritten
+    is_new, taken = F.isnull("update_count"), F.col("taken")
+    differs = F.coalesce(F.col("comparable_offer") != _comparable(dimension), F.lit(False))
+    values = {name: F.when(taken, F.col(f"offer.{name}")).otherwise(F.col(name)) for name in dimension.overwritten}
+    bookkeeping = {
+        "first_load": F.when(is_new, load_date).otherwise(F.col("first_load")),
+        "update_count": F.when(is_new, 0).otherwise(F.col("update_count") + taken.cast("int")),
     }
     return (
-        stored.join(offers, dimension.match_key, "left")
-        .withColumn("changed", changed)
-        .withColumns({**values, "update_count": F.col("update_count") + F.col("changed").cast("int")})
+        stored.join(offers, dimension.match_key, how)
+        .withColumn("taken", is_new | differs)
+        .withColumns(values | bookkeeping)
         .select(*stored.columns)
     )
 
@@ -64,7 +69,10 @@ def merge_dimension(
 
     Where the load is seen to bring nothing new, the result is ``stored`` itself.
     """
-    kept = _updated(dimension, stored, incoming) if dimension.overwritten else stored
+    if dimension.overwritten and not dimension.generated_id:
+        return _overwrite(dimension, stored, incoming, load_date, "full")
+
+    kept = _overwrite(dimension, stored, incoming, load_date, "left") if dimension.overwritten else stored
     unseen = incoming.join(stored, dimension.match_key, "left_anti")
     if id_column := dimension.generated_id:
         unseen, observed = materialize_observed(unseen)

@@ -23,6 +23,10 @@ from basketworks.sources.snapshots import Snapshot, StoredTable
 # Text lengths are Bronze's concern: files have no width, so a long value breaks nothing here.
 ENFORCED_RULES = tuple(rule for rule in RULES if rule != "length")
 
+# Each load adds files to a dimension. They are merged once there are this many more than its rows need.
+SPARE_FILES = 16
+ROWS_PER_FILE = 100_000
+
 _PLACE_COLUMNS = ("branch", "province", "district")
 # The columns of Silver's sale lines that each dimension is made from.
 SOURCE_COLUMNS = {
@@ -114,6 +118,8 @@ class GoldLoad:
             rows = merge_dimension(DIMENSIONS[name], stored, rows, self._load_date)
             if rows is stored:
                 return self._previous.tables[name]
+            if len(stored.inputFiles()) > SPARE_FILES + self._previous.tables[name].rows / ROWS_PER_FILE:
+                rows = rows.hint("rebalance")
         if self._refusal:
             raise self._refusal
         return self._previous.stage(name, rows)

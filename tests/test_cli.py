@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketworks.cli import main
@@ -28,6 +29,11 @@ def test_from_workbooks_to_pairs(spark, sample_dir, tmp_path, capsys):
     assert all(text in shown for text in ("changed: nothing", "repeated_keys", "formula_match"))
 
 
+def test_a_folder_without_feeds_is_not_loaded(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="holds no feed"):
+        main(["load", str(tmp_path), str(tmp_path / "warehouse")])
+
+
 def test_a_refused_delivery_sets_the_exit_code(spark, tmp_path):
     delivery = tmp_path / "feeds" / "transactions" / "load_date=2025-01-01"
     delivery.mkdir(parents=True)

@@ -132,6 +132,15 @@ def test_a_load_onto_a_damaged_dimension_is_not_published(warehouse):
         doomed.publish()
 
 
+def test_a_load_merges_a_dimension_s_small_files(warehouse, monkeypatch):
+    warehouse.replace("gold", {"dim_date": warehouse.tables("gold")["dim_date"].repartitionByRange(5, "date_id")})
+    monkeypatch.setattr("basketworks.plans.gold_load.SPARE_FILES", 2)
+    again = begin_gold_load(warehouse, warehouse.layer("silver"))
+    again.stage(["dim_date"])
+    calendar = again.publish().read("dim_date")
+    assert (calendar.count(), len(calendar.inputFiles())) == (5, 1)
+
+
 def test_a_failed_step_is_recorded_and_stops_the_refresh(spark, tmp_path):
     warehouse = set_up(spark, str(tmp_path))
     warehouse.snapshot("silver").publish({"gifts": None})
