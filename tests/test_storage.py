@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from basketworks.concurrency import for_each
 from basketworks.sources.files import StoragePath
 from basketworks.sources.running import running_totals
-from basketworks.sources.scratch import materialize, scratch_scope
+from basketworks.sources.scratch import materialize, scratch_path, scratch_scope
 from basketworks.sources.snapshots import Snapshot
 from tests.support import frame, rows
 
@@ -64,3 +65,11 @@ def test_scratch_tables_go_to_the_session_s_checkpoint_folder(spark):
     (stored, *_) = materialize(spark.range(1)).inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.removeprefix("file:") in stored
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(session, "table")
