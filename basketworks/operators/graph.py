@@ -16,7 +16,7 @@ from basketworks.functions.numbers import total
 from basketworks.operators.baskets import both_directions, pair_counts, pair_metrics
 from basketworks.operators.itemsets import count_baskets
 from basketworks.operators.joins import lookup
-from basketworks.sources.scratch import materialize, materialize_observed
+from basketworks.sources.scratch import Steps, materialize
 
 MAX_RANK_STEPS = 200
 
@@ -34,15 +34,16 @@ def _pull_together(links: DataFrame) -> DataFrame:
     return starred.groupBy("item", "anchor").agg(F.some("moved").alias("moved"))
 
 
-def components(pairs: DataFrame) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """(item, anchor) for every linked item but the smallest of its component, which is the anchor.
 
-    The number of steps grows with the logarithm of a component's size, not with its diameter
-    (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, SoCC 2014).
+    ``links`` has the same two columns, and leads from an item to a smaller one. The number of steps
+    grows with the logarithm of a component's size, not with its diameter (Kiveris, Lattanzi,
+    Mirrokni, Rastogi and Vassilvitskii, SoCC 2014).
     """
-    links = pairs.selectExpr("product_b AS item", "product_a AS anchor")
+    steps = Steps(links.sparkSession)
     while True:
-        links, observed = materialize_observed(_pull_together(links), moved=F.count_if("moved"))
+        links, observed = steps.store(_pull_together(links), moved=F.count_if("moved"))
         links = links.drop("moved")
         if not observed["moved"]:
             return links
@@ -55,10 +56,11 @@ def item_families(
     threshold = max(min_orders, math.ceil(count_baskets(items) * min_support))
     strong = pair_metrics(items, threshold).where(F.col("lift_a_to_b") >= min_lift)
     pairs = materialize(strong.select("product_a", "product_b"))
+    anchors = components(pairs.selectExpr("product_b AS item", "product_a AS anchor"))
     members = (
         items.select("item")
         .unionByName(both_directions(pairs), allowMissingColumns=True)
-        .unionByName(components(pairs), allowMissingColumns=True)
+        .unionByName(anchors, allowMissingColumns=True)
         .groupBy("item")
         .agg(F.coalesce(F.min("anchor"), "item").alias("family"), F.count("partner").alias("link_count"))
     )
@@ -78,6 +80,7 @@ def _solve_ranks(nodes: DataFrame, edges: DataFrame, damping: float, tolerance:
     state = nodes.selectExpr("node", "weight", "0D AS x", "1D AS residual", "0D AS direction", "0D AS effect")
     carried = [F.sum(name).alias(name) for name in state.columns[1:]]
     step, previous_size = 1.0, math.inf
+    steps = Steps(nodes.sparkSession)
     for _ in range(MAX_RANK_STEPS):
         shares = state.select(F.col("node").alias("partner"), guess.alias("share"))
         inflows = lookup(edges, shares, ["partner"], "left").selectExpr("node", "strength * share AS inflow")
@@ -86,7 +89,7 @@ def _solve_ranks(nodes: DataFrame, edges: DataFrame, damping: float, tolerance:
             .groupBy("node")
             .agg(*carried, (F.sum(residual) - damping * F.sum("inflow")).alias("response"))
         )
-        state, sums = materialize_observed(
+        state, sums = steps.store(
             responded,
             size=F.sum(guess * residual),
             curvature=F.sum(guess * F.col("response")),

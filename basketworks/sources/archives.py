@@ -2,45 +2,32 @@
 
 from __future__ import annotations
 
-import posixpath
-import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 
 from basketworks.sources.files import StoragePath
+from basketworks.sources.folders import SharedFolder
 from basketworks.sources.scratch import scratch_path
+from basketworks.tasks import Batches, Columns, map_batches
 
 
 def unpack_files(files: DataFrame, path: Column, content: Column) -> str:
     """Have the executors write each row's content, at its relative path, in a new scratch folder.
 
-    Text is written as UTF-8. A file appears under its name only once it is complete, so a retried
-    task does no harm. Returns the folder.
+    Text is written as UTF-8. Returns the folder.
     """
     spark = files.sparkSession
-    folder = StoragePath(spark, scratch_path(spark, "files"))
-    folder.make_folder()
-    address = quote(folder.qualified().replace("s3a://", "s3://", 1), safe=":/@")
+    target = StoragePath(spark, scratch_path(spark, "files")).qualified()
+    folder = SharedFolder.new(spark, target)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(address)
+    def write(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for name, data in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                target = posixpath.normpath(f"{root}/{name}")
-                if not target.startswith(f"{root}/"):
-                    raise ValueError(f"the path {name!r} leads out of the folder")
-                parent = posixpath.dirname(target)
-                draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                system.create_dir(parent)
-                with system.open_output_stream(draft) as stream:
+                with folder.writing(name) as stream:
                     stream.write(data.as_buffer())
-                system.move(draft, target)
-            yield batch.select(["path"])
+            yield [batch["path"]]
 
     entries = files.select(path.alias("path"), content.cast("binary").alias("content"))
-    entries.mapInArrow(write, "path string").write.format("noop").mode("append").save()
-    return folder.qualified()
+    map_batches(entries, write, "path string").write.format("noop").mode("append").save()
+    return target

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ class StoragePath:
         """The absolute path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """``qualified``, with special characters escaped."""
+        return quote(self.qualified(), safe=":/@")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -52,12 +57,15 @@ class StoragePath:
             stream.close()
 
     def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content, indent=1, default=str).encode())
+
+    def create(self, content: bytes) -> None:
         """Make the file appear whole or not at all. Fails if it is already there."""
         draft_path = f"{self._path.getParent().toString()}/.draft-{uuid.uuid4().hex}"
         draft = StoragePath(self.spark, draft_path)
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=1, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self._path.toString())

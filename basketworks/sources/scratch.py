@@ -31,7 +31,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """This application's own folder within the checkpoint folder, made on first use."""
     key = (spark.sparkContext.applicationId, _checkpoint_folder(spark))
     if key not in _application_folders:
@@ -43,14 +43,14 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. It lasts as long as the application or enclosing scope."""
-    parent = _scope.get() or _application_folder(spark)
+    parent = _scope.get() or application_folder(spark)
     return f"{parent}/{unique_name(label)}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space used inside the block, so that repeated loads don't pile it up."""
-    folder = OwnedFolder(spark, _application_folder(spark), "scope")
+    folder = OwnedFolder(spark, application_folder(spark), "scope")
     token = _scope.set(folder.path)
     try:
         yield
@@ -71,3 +71,22 @@ def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     """``materialize``, along with the count, under ``rows``, and the given aggregates."""
     observed, observation = observing(rows, **aggregates)
     return materialize(observed), observation.get
+
+
+class Steps:
+    """The state of an iteration. Each step's table is freed once the next one is stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = scratch_path(spark, "steps")
+        self._latest: OwnedFolder | None = None
+
+    def store(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``materialize_observed``, after which the previous step can no longer be read."""
+        spark = rows.sparkSession
+        folder = OwnedFolder(spark, self._parent, "step")
+        observed, observation = observing(rows, **aggregates)
+        observed.write.parquet(f"{folder.path}/rows")
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows"), observation.get
