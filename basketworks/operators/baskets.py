@@ -1,9 +1,8 @@
 """Market-basket analysis: which things are bought together.
 
-Baskets are passed around as distinct (order_id, item) rows and never gathered into one row, so an
-order of any size is handled. Combinations within a basket are formed by ``grid_join``, in bounded
-cells, and counted before they are shuffled. All of a basket's pairs are formed only where every
-one of them belongs in the result.
+Baskets are passed around as distinct (order_id, item) rows, so the catalogue bounds their size.
+Combinations within a basket are formed in bounded cells, and counted before they are shuffled. All
+of a basket's pairs are formed only where every one of them belongs in the result.
 
 With N baskets, of which n_a hold item a and n_ab hold both a and b: support is n_ab / N, the
 confidence from a to b is n_ab / n_a, and lift is n_ab * N / (n_a * n_b).
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from basketworks.functions.dates import month_start
 from basketworks.functions.numbers import lift, rounded_ratio
 from basketworks.model import PRODUCT_KEY
-from basketworks.operators.joins import grid_join, lookup
+from basketworks.operators.joins import CELL_SIDE, grid_join, lookup
 from basketworks.operators.ranking import first_per_group, number_rows, top_per_group
 from basketworks.operators.sales import Sales
 from basketworks.sources.scratch import materialize
@@ -32,7 +31,7 @@ _BITS = 63
 
 
 def basket_total(items: DataFrame) -> Column:
-    """N, one-item baskets included, as a scalar. It shares its shuffle with the sizing of grids."""
+    """N, one-item baskets included, as a scalar."""
     return items.groupBy("order_id").count().agg(F.count_if(F.col("count") > 0)).scalar()
 
 
@@ -47,13 +46,39 @@ def item_support(items: DataFrame) -> DataFrame:
     return counts.withColumn("support", rounded_ratio(["order_count"], ["total_orders"]))
 
 
-def _meetings(members: DataFrame, within: Sequence[str], sized_by: DataFrame, *traits: str) -> DataFrame:
-    """A row for each two items in one basket, with the named columns of each as ``_a`` and ``_b``."""
-    first, second = (
-        ["order_id", f"item AS product_{side}", *(f"{trait} AS {trait}_{side}" for trait in traits)] for side in "ab"
+def _gathered(members: DataFrame, within: Sequence[str] = (), *traits: str) -> DataFrame:
+    """One row per basket, with its ``members`` in item order: each item with the named columns."""
+    in_order = F.sort_array(F.collect_set(F.struct("item", *traits)))
+    return members.groupBy("order_id", *within).agg(in_order.alias("members"))
+
+
+def _meetings(baskets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """A row for each two members ``a`` and ``b`` of a gathered basket, with their items as ``PAIR``.
+
+    An ordinary basket is expanded where it is. A larger one is cut into chunks, and every two of
+    its chunks meet in a task of their own.
+    """
+    members, size = F.col("members"), F.size("members")
+    starts = F.sequence(F.lit(1), size, F.lit(CELL_SIDE))
+    chunks = F.transform(starts, lambda start: F.slice(members, start, CELL_SIDE))
+    spread = (
+        baskets.where(size > CELL_SIDE)
+        .select(*within, chunks.alias("chunks"))
+        .select("*", F.posexplode("chunks").alias("place", "ours"))
+        .select(*within, "ours", F.explode(F.slice("chunks", F.col("place") + 1, F.size("chunks"))).alias("theirs"))
+        .repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
+    return (
+        spread.union(baskets.where(size.between(2, CELL_SIDE)).select(*within, members, members))
+        .select(*within, "theirs", F.explode("ours").alias("a"))
+        .select(*within, "a", F.explode("theirs").alias("b"))
+        .where("a.item < b.item")
+        .withColumns({"product_a": F.col("a.item"), "product_b": F.col("b.item")})
     )
-    both = grid_join(members.selectExpr(*first, *within), members.selectExpr(*second), ["order_id"], sized_by)
-    return both.where("product_a < product_b")
+
+
+def _all_pair_counts(baskets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return _meetings(baskets, within).groupBy(*within, *PAIR).agg(F.count("*").alias("pair_order_count"))
 
 
 def _common_pair_counts(items: DataFrame, within: Sequence[str], min_orders: int) -> DataFrame:
@@ -70,9 +95,9 @@ def _common_pair_counts(items: DataFrame, within: Sequence[str], min_orders: int
     )
     marked = items.groupBy(*within, "item").agg(F.count("*").alias("orders"), F.bit_or(own_bit).alias("bits"))
     members = lookup(items.where(own_bit == 0), marked.where(F.col("orders") >= min_orders), [*within, "item"])
-    in_largest = F.max(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
+    in_largest = F.max(F.bit_count(F.col("a.bits").bitwiseAND(F.col("b.bits"))))
     return (
-        _meetings(members, within, items, "bits")
+        _meetings(_gathered(members, within, "bits"), within)
         .groupBy(*within, *PAIR)
         .agg((F.count("*") + in_largest).alias("pair_order_count"))
         .where(F.col("pair_order_count") >= min_orders)
@@ -86,7 +111,7 @@ def pair_counts(items: DataFrame, within: Sequence[str] = (), min_orders: int =
     """
     if min_orders > 1:
         return _common_pair_counts(items, within, min_orders)
-    return _meetings(items, within, items).groupBy(*within, *PAIR).agg(F.count("*").alias("pair_order_count"))
+    return _all_pair_counts(_gathered(items, within), within)
 
 
 def _with_item_counts(pairs: DataFrame, counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -118,8 +143,13 @@ def metrics_from_counts(pairs: DataFrame, counts: DataFrame, baskets: Column) ->
 
 def pair_metrics(items: DataFrame, min_orders: int = 1) -> DataFrame:
     """Counts, support, confidence and lift for every pair of items bought together."""
-    pairs = pair_counts(items, min_orders=min_orders)
-    return metrics_from_counts(pairs, item_counts(items), basket_total(items))
+    if min_orders > 1:
+        return metrics_from_counts(pair_counts(items, (), min_orders), item_counts(items), basket_total(items))
+    # With all three counts taken from the gathered baskets, they share one shuffle of the lines.
+    baskets = _gathered(items)
+    counts = item_counts(baskets.select(F.inline("members")))
+    total = baskets.agg(F.count_if(F.size("members") > 0)).scalar()
+    return metrics_from_counts(_all_pair_counts(baskets), counts, total)
 
 
 def pair_ratios(items: DataFrame, within: Sequence[str] = (), min_orders: int = 1) -> DataFrame:
@@ -196,6 +226,14 @@ def top_partners(items: DataFrame, count: int = 5, min_orders: int = 3) -> DataF
     return best.select("item", "partner_rank", "partner", "pair_order_count", "confidence", "lift")
 
 
+def shared_baskets(items: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """Add to each (item, partner) the number of baskets that hold both. No other pair is formed."""
+    sought = lookup(items.select("order_id", "item"), pairs.select("item", "partner"), ["item"])
+    met = sought.join(items.selectExpr("order_id", "item AS partner"), ["order_id", "partner"], "left_semi")
+    counts = met.groupBy("item", "partner").agg(F.count("*").alias(name))
+    return pairs.join(counts, ["item", "partner"], "left").fillna(0, name)
+
+
 def complete_baskets(items: DataFrame, rules: DataFrame, count: int = 3) -> DataFrame:
     """For each basket, the items it lacks that the ``top_partners`` rules speak for most strongly."""
     offers = lookup(items, rules, ["item"]).select(

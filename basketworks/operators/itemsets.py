@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketworks.operators.baskets import PAIR, item_counts, pair_counts
 from basketworks.operators.joins import lookup
-from basketworks.sources.scratch import materialize, materialize_observed
+from basketworks.sources.scratch import Steps, materialize_observed
 
 
 def count_baskets(items: DataFrame) -> int:
@@ -40,16 +40,27 @@ def frequent_pairs(items: DataFrame, min_support: Fraction = Fraction(3, 1000))
     )
 
 
-def _project(baskets: DataFrame) -> DataFrame:
-    """Move each item of ``rest`` in turn to the stem, keeping the later ones. Equal rows merge."""
-    rest = F.col("rest")
-    moved = baskets.where(F.size(rest) > 1).select(
-        "*", F.posexplode(F.slice(rest, 1, F.size(rest) - 1)).alias("place", "item")
-    )
-    return moved.groupBy(
-        F.array_append("stem", F.col("item")).alias("stem"),
-        F.slice(rest, F.col("place") + 2, F.size(rest)).alias("rest"),
-    ).agg(F.sum("order_count").alias("order_count"))
+def _with_each_item(baskets: DataFrame) -> DataFrame:
+    """Each row once for every item of its ``rest``, with that item added to the stem."""
+    moved = baskets.select("*", F.posexplode("rest").alias("place", "moved"))
+    return moved.withColumn("stem", F.array_append("stem", F.col("moved")))
+
+
+def _project(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Lengthen the stems by one, keeping of each rest only what is frequent with the new stem.
+
+    Equal rows merge, and that shuffle spreads the stems of a large basket before they are expanded.
+    """
+    viable = frequent.groupBy("stem").agg(F.collect_list("item").alias("viable"))
+    cut = lookup(_with_each_item(baskets), viable, ["stem"]).withColumn("rest", F.array_intersect("rest", "viable"))
+    return cut.where(F.size("rest") > 1).groupBy("stem", "rest").agg(F.sum("order_count").alias("order_count"))
+
+
+def _count_extensions(baskets: DataFrame) -> DataFrame:
+    """(stem, item, order_count) for each stem with any two items of its rest."""
+    later = F.explode(F.slice("rest", F.col("place") + 2, F.size("rest"))).alias("item")
+    extensions = _with_each_item(baskets).select("stem", later, "order_count")
+    return extensions.groupBy("stem", "item").agg(F.sum("order_count").alias("order_count"))
 
 
 def frequent_itemsets(
@@ -71,17 +82,16 @@ def frequent_itemsets(
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .select(no_stem, "rest", F.lit(1).alias("order_count"))
     )
+    pairs = pair_counts(items, min_orders=threshold)
+    counts = pairs.selectExpr("array(product_a) AS stem", "product_b AS item", "pair_order_count AS order_count")
+    steps = Steps(items.sparkSession)
     while True:
-        projected, observed = materialize_observed(_project(baskets))
+        frequent, observed = materialize_observed(counts.where(is_frequent))
         if not observed["rows"]:
             break
-        extensions = projected.select("stem", F.explode("rest").alias("item"), "order_count")
-        counts = extensions.groupBy("stem", "item").agg(F.sum("order_count").alias("order_count"))
-        found.append(materialize(counts.where(is_frequent)))
-        viable = found[-1].groupBy("stem").agg(F.collect_list("item").alias("viable"))
-        baskets = lookup(projected, viable, ["stem"]).select(
-            "stem", F.array_intersect("rest", "viable").alias("rest"), "order_count"
-        )
+        found.append(frequent)
+        baskets, _ = steps.store(_project(baskets.where(F.size("rest") > 2), frequent))
+        counts = _count_extensions(baskets)
 
     return reduce(DataFrame.union, found).select(
         F.array_append("stem", F.col("item")).alias("itemset"),

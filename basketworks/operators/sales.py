@@ -8,7 +8,9 @@ and model runs on either.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ ORDER_DETAILS = ("customer_email", *PLACE, "traffic_source", "payment_method")
 class Sales(ABC):
     """The modelled sales. ``details`` are always names from ``ORDER_DETAILS``."""
 
+    _withdrawn_statuses: tuple[str, ...] = ()
+
     @abstractmethod
     def calendar(self) -> DataFrame:
         """The calendar dimension."""
@@ -58,9 +62,19 @@ class Sales(ABC):
         """``products``, for uses that need no more of them than the name and version."""
         return self.products()
 
+    def without_statuses(self, statuses: Iterable[str]) -> Self:
+        """The same sales, for analyses in which orders with exactly these statuses don't stand either."""
+        narrowed = copy(self)
+        narrowed._withdrawn_statuses += tuple(statuses)
+        return narrowed
+
+    def _standing(self, orders: DataFrame) -> DataFrame:
+        status = F.col("order_status")
+        return orders.where(is_active(status) & ~status.isin(*self._withdrawn_statuses))
+
     def active_orders(self, *details: str) -> DataFrame:
         """The orders that stand."""
-        return self.orders(*details).where(is_active(F.col("order_status")))
+        return self._standing(self.orders(*details))
 
     def active_lines(self, *details: str) -> DataFrame:
         """The lines of the orders that stand."""
@@ -117,12 +131,18 @@ class DerivedSales(Sales):
         return gold.product_lines(self.transactions).select(*PRODUCT_KEY).dropna().distinct()
 
     def orders(self, *details: str) -> DataFrame:
-        leads = gold.lead_lines(self.transactions).where("order_date IS NOT NULL")
-        if "customer_email" in details:
-            leads = leads.withColumn("customer_email", customer_of(F.col("customer_email")))
-        if set(PLACE) & set(details):
-            leads = self._with_known_place(leads)
-        return leads.select(*ORDER_BASICS, *details)
+        return self._as_orders(gold.lead_lines(self.transactions), details).select(*ORDER_BASICS, *details)
+
+    def order_totals(self, *details: str) -> DataFrame:
+        """One grouping by order both finds the lead line and sums the lines of known products."""
+        known = self.product_names().withColumn("known", F.lit(True))
+        lines = lookup(gold.with_product_key(self.transactions), known, PRODUCT_KEY, "left")
+        described = [name for name in self.columns_for(*details) if name not in self.columns_for()]
+        lead = F.min(F.struct("product_name", "order_date", "order_status", *described)).alias("lead")
+        sums = [F.sum(F.when(F.col("known"), F.col(measure))).alias(measure) for measure in MEASURES]
+        totals = lines.groupBy("order_id").agg(lead, F.some("known").alias("has_lines"), *sums).where("has_lines")
+        orders = self._as_orders(totals.select("order_id", "lead.*", *MEASURES), details)
+        return self._standing(orders).select("order_id", "order_date", *details, *MEASURES)
 
     def gifts_of(self, orders: DataFrame) -> DataFrame:
         if self._gifts is None:
@@ -133,6 +153,12 @@ class DerivedSales(Sales):
         lines = gold.with_product_key(self.transactions).select("order_id", *PRODUCT_KEY, *MEASURES)
         return lookup(lookup(lines, products, PRODUCT_KEY), orders, ["order_id"])
 
+    def _as_orders(self, leads: DataFrame, details: Sequence[str]) -> DataFrame:
+        leads = leads.where("order_date IS NOT NULL")
+        if "customer_email" in details:
+            leads = leads.withColumn("customer_email", customer_of(F.col("customer_email")))
+        return self._with_known_place(leads) if set(PLACE) & set(details) else leads
+
     def _with_known_place(self, leads: DataFrame) -> DataFrame:
         """A district is known once some line ties its province to a branch, and so to a region."""
         provinces = self.transactions.dropna(subset=["branch", "province"]).select("province")
