@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -25,5 +26,7 @@ def referral_origin(referral: Column) -> Column:
 
 def first_keyword_label(text: Column, labels: Iterable[tuple[str, str]]) -> Column:
     """The label of the first (keyword, label) whose keyword occurs in the text, else null."""
-    matches = [F.when(text.contains(keyword), label) for keyword, label in labels]
-    return F.coalesce(*matches, F.lit(None).cast("string"))
+    # Spark parses this once, into a single constant, so the plan is the same for a list of any length.
+    listing = json.dumps([{"keyword": keyword, "label": label} for keyword, label in labels])
+    rules = F.from_json(F.lit(listing), "array<struct<keyword: string, label: string>>")
+    return F.get(F.filter(rules, lambda rule: text.contains(rule["keyword"])), 0)["label"]

@@ -7,8 +7,6 @@ import pandas as pd
 
 # A day's evidence halves in this many days, so that the forecast follows recent growth.
 HALF_LIFE_DAYS = 240
-# Older days than this would weigh less than a millionth.
-HISTORY_DAYS = 20 * HALF_LIFE_DAYS
 # The weight of the prior that a calendar trait has no effect, in orders.
 PRIOR_STRENGTH = 5.0
 # The baseline forecasts the mean of this many last training days.
@@ -50,7 +48,7 @@ def forecast_category(demand: pd.DataFrame, first_held_out: np.datetime64, horiz
     days_ahead counts from the first held-out day. Days without a row had no orders.
     """
     first_order = demand["days_ahead"].min()
-    days_ahead = np.arange(np.clip(first_order, -HISTORY_DAYS, -BASELINE_DAYS), horizon)
+    days_ahead = np.arange(min(first_order, -BASELINE_DAYS), horizon)
     orders = demand.set_index("days_ahead")["orders"].reindex(days_ahead, fill_value=0).to_numpy()
     traits, past = _calendar_traits(first_held_out + days_ahead, days_ahead), days_ahead < 0
     coefficients = _fit(traits[past], orders[past], 0.5 ** (-days_ahead[past] / HALF_LIFE_DAYS))

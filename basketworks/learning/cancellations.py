@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.numbers import total
 from basketworks.functions.orders import is_active
-from basketworks.learning.outcome import Outcome, in_last_days, reported
+from basketworks.learning.outcome import ALL_TERMS, Outcome, in_last_days, reported
 from basketworks.operators.joins import lookup
 from basketworks.operators.sales import PLACE, Sales
 from basketworks.sources.scratch import materialize
 
 PREDICTORS = ("traffic_source", "payment_method", *PLACE)
 
-# The model has weights for this many of the commonest traits, so it doesn't grow with the data.
-MODEL_SIZE = 2**16
 # The weight of the prior that a trait has no effect, in the units of one order's evidence.
 PRIOR_STRENGTH = 10.0
 
@@ -44,7 +42,7 @@ def _with_risk(training: DataFrame, orders: DataFrame, training_orders: int) ->
     weighs nothing.
     """
     examples = materialize(training.groupBy("traits", F.col("cancelled").cast("double").alias("label")).count())
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MODEL_SIZE).fit(examples)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=ALL_TERMS).fit(examples)
     model = LogisticRegression(
         weightCol="count", regParam=PRIOR_STRENGTH / training_orders, standardization=False, maxIter=30, tol=1e-5
     ).fit(encoder.transform(examples))

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.learning.outcome import Outcome, reported
+from basketworks.learning.outcome import ALL_TERMS, Outcome, reported
 from basketworks.operators.prepare import DEFAULT_CATEGORY, taxonomy_entries, unlisted_names
 from basketworks.operators.ranking import number_rows
 from basketworks.sources.scratch import materialize_observed
@@ -44,7 +44,7 @@ def _classify(names: DataFrame) -> DataFrame:
     examples = names.withColumns({"terms": _terms(F.col("normalized_name")), "labels": F.to_json(F.array(*_LABELS))})
     stages = [
         StringIndexer(inputCol="labels", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features"),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=ALL_TERMS),
         NaiveBayes(smoothing=0.5),
     ]
     indexer, vectorizer, classifier = Pipeline(stages=stages).fit(examples.where("split = 'train'")).stages

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# As a vocabulary size, this keeps every term: it is the most that a vector can hold.
+ALL_TERMS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Outcome:

@@ -25,9 +25,6 @@ OTHER_CHANNEL = "other"
 DEFAULT_SOURCE = "Affiliate"
 DEFAULT_CATEGORY = "Khác"
 
-# Up to this many keywords become one expression. A longer list is joined instead.
-MAX_INLINE_KEYWORDS = 500
-
 
 @dataclass(frozen=True)
 class AttributionRules:
@@ -83,34 +80,16 @@ def split_feeds(export: DataFrame, rules: AttributionRules, taxonomy: DataFrame)
     }
 
 
-def _join_keywords(rows: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Find keywords by an equi-join with the substrings, of their lengths, of each distinct origin."""
-    lengths = keywords.agg(F.collect_set(F.length("keyword"))).scalar()
-    origin, length = F.col("origin"), F.col("length")
-    substrings = (
-        rows.select("origin")
-        .distinct()
-        .withColumn("lengths", lengths)
-        .select(origin, F.explode("lengths").alias("length"))
-        .where(length <= F.length(origin))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(origin) - length + 1)))
-        .select(origin, F.substring(origin, F.col("start"), length).alias("keyword"))
-    )
-    first = first_per_group(lookup(substrings, keywords, ["keyword"]), ["origin"], ["priority"])
-    return lookup(rows, first.select("origin", "channel"), ["origin"], "left")
-
-
-def with_channel(rows: DataFrame, keywords: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
-    """Add the channel that each row's referral came through. Streams need an inlined list."""
+def with_channel(rows: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Add the channel that each row's referral came through. The hand-kept list becomes part of the plan."""
     origin = F.col("origin")
-    rows = rows.withColumn("origin", F.lower(referral_origin(F.col("referral"))))
-    labels = keywords.orderBy("priority").select("keyword", "channel").take(max_inline + 1)
-    if len(labels) <= max_inline:
-        rows = rows.withColumn("channel", first_keyword_label(origin, labels))
-    else:
-        rows = _join_keywords(rows, keywords)
+    labels = keywords.orderBy("priority").select("keyword", "channel").collect()
     unmatched = F.when(origin.isNull(), NO_CHANNEL).otherwise(OTHER_CHANNEL)
-    return rows.withColumn("channel", F.coalesce("channel", unmatched)).drop("origin")
+    return (
+        rows.withColumn("origin", F.lower(referral_origin(F.col("referral"))))
+        .withColumn("channel", F.coalesce(first_keyword_label(origin, labels), unmatched))
+        .drop("origin")
+    )
 
 
 def attribute_traffic(rows: DataFrame, rules: AttributionRules) -> DataFrame:
