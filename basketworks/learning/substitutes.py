@@ -1,7 +1,9 @@
 """Finding items that stand in for each other.
 
 Substitutes keep the same company but avoid each other. An item's profile is the logarithm of its
-lift with each strong partner, and two items are alike by the cosine of their profiles.
+lift with each strong partner, and two items are alike by the cosine of their profiles. Both
+lift and avoidance are measured against the baskets that two items would share by chance, given the
+sizes of the baskets that each is in.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.text import basket_item
 from basketworks.learning.outcome import Outcome, reported
-from basketworks.operators.baskets import both_directions, pair_ratios
+from basketworks.operators.baskets import both_directions, pair_counts, shared_baskets
 from basketworks.operators.itemsets import count_baskets
 from basketworks.operators.joins import grid_join, lookup
 from basketworks.operators.ranking import top_per_group
@@ -26,6 +28,8 @@ from basketworks.sources.scratch import materialize
 MIN_SHARED_ORDERS = 3
 MIN_SUPPORT = Fraction(1, 10_000)
 MIN_PARTNER_LIFT = 2.0
+# Lift is taken as if this many more baskets were expected, which tempers that of rare items.
+CHANCE_ALLOWANCE = 0.1
 # Substitutes have this many strong partners in common, and profiles at least this alike.
 MIN_SHARED_PARTNERS = 2
 MIN_SIMILARITY = 0.2
@@ -47,17 +51,45 @@ def _similar_profiles(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _exposures(items: DataFrame) -> DataFrame:
+    """Each item's ``exposure`` by class of basket size, such that the products of two items' exposures
+    add up to the baskets that they would share by chance.
+
+    Baskets of k items offer k * (k - 1) ordered pairs of places. Within a class, two items are taken
+    to fill places at random, each as many as it really has there. So items that are only ever in
+    wholesale orders are expected to meet often, and their meeting proves nothing.
+    """
+    sizes = items.groupBy("order_id").agg(F.count("*").cast("double").alias("size"))
+    sizes = sizes.withColumn("size_class", F.floor(F.log2("size")))
+    scale = F.sqrt(F.sum(F.col("size") * (F.col("size") - 1))) / F.sum("size")
+    places = lookup(items, sizes, ["order_id"], "left").groupBy("item", "size_class").count()
+    scaled = lookup(places, sizes.groupBy("size_class").agg(scale.alias("scale")), ["size_class"], "left")
+    entries = F.collect_list(F.struct("size_class", F.col("count") * F.col("scale")))
+    return scaled.groupBy("item").agg(F.map_from_entries(F.sort_array(entries)).alias("exposure"))
+
+
+def _with_expected(pairs: DataFrame, exposures: DataFrame) -> DataFrame:
+    """Add the expected_baskets of each (item, partner)."""
+    both = lookup(lookup(pairs, exposures, ["item"], "left"), exposures.toDF("partner", "other"), ["partner"], "left")
+    by_class = F.map_values(F.map_zip_with("exposure", "other", lambda _, ours, theirs: ours * theirs))
+    expected = F.aggregate(F.array_compact(by_class), F.lit(0.0), lambda so_far, more: so_far + more)
+    return both.withColumn("expected_baskets", F.round(expected, 9)).drop("exposure", "other")
+
+
 def substitute_pairs(items: DataFrame, count: int = 5) -> DataFrame:
-    """For each item, up to ``count`` items that are alike and yet not its strong partners."""
+    """For each item, up to ``count`` items that are alike and share fewer baskets with it than chance would."""
     threshold = max(MIN_SHARED_ORDERS, math.ceil(count_baskets(items) * MIN_SUPPORT))
-    pairs = pair_ratios(items, min_orders=threshold).where(F.col("lift") >= MIN_PARTNER_LIFT)
-    strong = materialize(both_directions(pairs.select("product_a", "product_b", "lift")))
-    alike = _similar_profiles(strong).where(
+    exposures = materialize(_exposures(items))
+    together = _with_expected(both_directions(pair_counts(items, min_orders=threshold)), exposures)
+    lifted = together.withColumn("lift", F.col("pair_order_count") / (F.col("expected_baskets") + CHANCE_ALLOWANCE))
+    alike = _similar_profiles(materialize(lifted.where(F.col("lift") >= MIN_PARTNER_LIFT))).where(
         (F.col("shared_partners") >= MIN_SHARED_PARTNERS) & (F.col("similarity") >= MIN_SIMILARITY)
     )
-    apart = alike.join(strong.withColumnRenamed("partner", "substitute"), ["item", "substitute"], "left_anti")
-    best = top_per_group(apart, ["item"], [F.desc("similarity"), "substitute"], count, "substitute_rank")
-    return best.select("item", "substitute_rank", "substitute", "similarity", "shared_partners")
+    candidates = materialize(_with_expected(alike.withColumnRenamed("substitute", "partner"), exposures))
+    apart = shared_baskets(items, candidates, "shared_baskets").where("shared_baskets < expected_baskets")
+    best = top_per_group(apart, ["item"], [F.desc("similarity"), "partner"], count, "substitute_rank")
+    figures = "similarity", "shared_partners", "shared_baskets", "expected_baskets"
+    return best.selectExpr("item", "substitute_rank", "partner AS substitute", *figures)
 
 
 def find_substitutes(sales: Sales, count: int = 5) -> Outcome:

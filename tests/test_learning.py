@@ -7,13 +7,15 @@ from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from basketworks.learning import calendar_model
 from basketworks.learning.cancellations import PREDICTORS, score_cancellations
 from basketworks.learning.demand import forecast_demand
 from basketworks.learning.recommendations import recommend_items
 from basketworks.learning.segments import TRAITS, segment_customers
-from basketworks.learning.substitutes import substitute_pairs
+from basketworks.learning.substitutes import find_substitutes, substitute_pairs
 from basketworks.queries import learning
 from basketworks.queries.context import derive_sales
 from basketworks.queries.context_sql import ONE_LOAD
@@ -154,7 +156,28 @@ def test_the_forecast_sees_nothing_of_the_held_out_days(spark):
     assert [orders for (orders,) in rows(forecasts, "forecast_orders")] == pytest.approx([2] * 28)
 
 
-def test_substitutes_keep_the_same_company_but_not_each_other_s(spark):
-    orders = [["foam", "toner", "cream"], ["gel", "toner", "cream"]] * 5 + [[f"other {n}"] for n in range(40)]
-    found = substitute_pairs(items_of(spark, [*orders, ["foam", "gel"]]))
-    assert rows(found) == [("foam", 1, "gel", 1.0, 2), ("gel", 1, "foam", 1.0, 2)]
+def test_the_forecast_learns_from_all_of_a_long_history(monkeypatch):
+    fitted_days = []
+    monkeypatch.setattr(calendar_model, "_fit", lambda traits, *_: fitted_days.append(len(traits)) or traits[0] * 0)
+    demand = pd.DataFrame({"category_name": "Care", "days_ahead": [-9000, -1], "orders": 1})
+    calendar_model.forecast_category(demand, np.datetime64("2024-01-01"), 28)
+    assert fitted_days == [9000]
+
+
+def test_substitutes_keep_the_same_company_but_complements_are_refused(spark):
+    routines = [["foam", "toner", "cream"], ["gel", "toner", "cream"]] * 10
+    sets = [["razor", "blade", "balm", "brush"]] * 10
+    others = [[f"other {n}{part}" for part in "abcd"[: 3 + n % 2]] for n in range(200)]
+    found = substitute_pairs(items_of(spark, routines + sets + others))
+    assert rows(found.drop("expected_baskets")) == [("foam", 1, "gel", 1.0, 2, 0), ("gel", 1, "foam", 1.0, 2, 0)]
+
+
+def test_every_substitute_shares_fewer_baskets_than_chance_would_have_it(sales, large_dir):
+    _, members = run_sql(large_dir, f"WITH {ONE_LOAD} SELECT item, list(order_id) FROM basket_items GROUP BY item")
+    baskets = {item: set(orders) for item, orders in members}
+    outcome = find_substitutes(sales)
+    found = outcome.predictions.collect()
+    assert len({row.item for row in found}) > 100
+    for row in found:
+        assert row.shared_baskets == len(baskets[row.item] & baskets[row.substitute]) < row.expected_baskets
+    assert outcome.quality["same_category_share"] > 1.5 * outcome.quality["share_by_chance"]
