@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketworks.functions.orders import WITHDRAWN_STATUSES
+from basketworks.learning.backtest import backtest_rules
 from basketworks.operators import baskets, graph, itemsets
 from basketworks.operators.sales import DerivedSales
 from basketworks.operators.silver import clean_transactions
@@ -26,6 +28,11 @@ def basket_pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(PAIR_VIEW)
 
 
+def basket_pairs_without_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair metrics over the orders that were neither cancelled, under any label, nor returned."""
+    return baskets.pair_metrics(derive_sales(spark, data_dir).without_statuses(WITHDRAWN_STATUSES).basket_items())
+
+
 def basket_pairs_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair metrics when items that differ only in case or trailing spaces count as one."""
     return baskets.pair_metrics(materialize(baskets.merge_spellings(stored_baskets(spark, data_dir))))
@@ -57,6 +64,11 @@ def basket_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.top_partners(stored_baskets(spark, data_dir))
 
 
+def basket_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each cross-selling rule mined from the earlier orders still holds in the last 90 days."""
+    return backtest_rules(derive_sales(spark, data_dir)).predictions
+
+
 def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every basket, up to three items that it lacks and that the mined rules suggest."""
     items = stored_baskets(spark, data_dir)

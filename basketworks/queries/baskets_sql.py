@@ -23,6 +23,13 @@ FROM item_counts JOIN totals USING (part)
 
 BASKET_PAIR_METRICS_SQL = f"WITH {_PAIRS} {_METRICS}"
 
+BASKET_PAIRS_WITHOUT_RETURNS_SQL = f"""
+WITH {ONE_LOAD},
+standing AS (SELECT order_id FROM dated_orders WHERE order_status NOT IN ('Đã hủy', 'Hoàn hàng')),
+{pair_tables("SELECT 0, order_id, item FROM basket_items JOIN standing USING (order_id)")}
+{_METRICS}
+"""
+
 BASKET_PAIRS_IGNORING_CASE_SQL = f"""
 WITH {ONE_LOAD},
 usual AS (
@@ -56,6 +63,24 @@ rules AS (
 
 BASKET_TOP_PARTNERS_SQL = f"WITH {_PAIRS}, {_RULES} FROM rules"
 
+BASKET_RULE_BACKTEST_SQL = f"""
+WITH {ONE_LOAD},
+later AS (FROM basket_items WHERE order_date > (SELECT max(order_date) - 90 FROM dated_orders)),
+{pair_tables("SELECT 0, order_id, item FROM basket_items ANTI JOIN later USING (order_id)")}, {_RULES},
+tested AS (
+    SELECT item, partner, confidence, lift,
+           (SELECT count(*) FROM later l WHERE l.item = r.item) AS test_item_orders,
+           (SELECT count(*) FROM later l WHERE l.item = r.partner) AS test_partner_orders,
+           (SELECT count(*) FROM later a JOIN later b USING (order_id) WHERE a.item = r.item AND b.item = r.partner)
+               AS test_pair_orders
+    FROM rules r
+)
+SELECT tested.*, {rounded("test_pair_orders", "test_item_orders")} AS test_confidence,
+       {rounded("test_pair_orders * h", "test_item_orders * test_partner_orders")} AS test_lift,
+       CASE WHEN test_lift IS NULL THEN 'untested' WHEN test_lift > 1 THEN 'held' ELSE 'faded' END AS outcome
+FROM tested, (SELECT count(DISTINCT order_id) AS h FROM later)
+"""
+
 BASKET_COMPLETION_SQL = f"""
 WITH {_PAIRS}, {_RULES},
 candidates AS (
