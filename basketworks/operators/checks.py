@@ -56,22 +56,24 @@ def disagrees_with_date() -> dict[str, Column]:
     return {name: F.col(name) != part for name, part in order_date_parts().items()}
 
 
-def duplicate_counts(lines: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
-    """The keys that repeat, their rows beyond the first, and the rows that are plain copies.
-
-    Lines without an order have no key, so they count only as copies.
-    """
+def line_groups(lines: DataFrame, *figures: Column) -> DataFrame:
+    """Each order and product name with its ``rows``, its different ``variants``, and figures of those."""
     variants = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    keys = variants.groupBy(*key).agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"))
-    repeated = F.col("order_id").isNotNull() & (F.col("rows") > 1)
-    return findings(
-        keys,
-        {
-            "repeated_keys": F.count_if(repeated),
-            "key_surplus": total(F.when(repeated, F.col("rows") - 1)),
-            "row_surplus": total(F.col("rows") - F.col("variants")),
-        },
-    )
+    return variants.groupBy(*LINE_KEY).agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"), *figures)
+
+
+def is_repeated() -> Column:
+    """Whether one of the ``line_groups`` repeats a key. Lines without an order have none."""
+    return F.col("order_id").isNotNull() & (F.col("rows") > 1)
+
+
+def duplicate_figures() -> dict[str, Column]:
+    """Over ``line_groups``: the keys that repeat, their rows beyond the first, and the plain copies."""
+    return {
+        "repeated_keys": F.count_if(is_repeated()),
+        "key_surplus": total(F.when(is_repeated(), F.col("rows") - 1)),
+        "row_surplus": total(F.col("rows") - F.col("variants")),
+    }
 
 
 def orphan_counts(children: Mapping[str, DataFrame], transactions: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def scorecard(transactions: DataFrame, shipping: DataFrame) -> DataFrame:
         "quantity_not_cancelled": (F.col("quantity") <= 0) & ~cancelled,
     }
     duplicate_rules = {"row_surplus": "exact_duplicates", "key_surplus": "key_duplicates"}
-    duplicates = duplicate_counts(transactions).where(F.col("subject").isin(*duplicate_rules))
+    duplicates = findings(line_groups(transactions), duplicate_figures()).where(F.col("subject").isin(*duplicate_rules))
     return (
         count_where(transactions, line_rules)
         .union(duplicates.replace(duplicate_rules, subset="subject"))

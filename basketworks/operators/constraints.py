@@ -46,6 +46,16 @@ def violations(
     return rows.agg(*(F.expr(counts[rule]).alias(rule) for rule in rules))
 
 
+def column_violations(table: Table, rows: DataFrame) -> DataFrame:
+    """(column_name, rule, checked_rows, violations) for each not-null and length rule, in one scan."""
+    rules = [(field.name, "not_null", F.isnull(field.name)) for field in table.fields if field.required]
+    texts = [field for field in table.fields if field.max_length]
+    rules += [(field.name, "length", F.length(field.name) > field.max_length) for field in texts]
+    results = [F.struct(F.lit(name), F.lit(rule), F.count("*"), F.count_if(broken)) for name, rule, broken in rules]
+    measured = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return measured.toDF("column_name", "rule", "checked_rows", "violations")
+
+
 def audit_constraints(tables: Iterable[Table], read: Callable[[str], DataFrame]) -> DataFrame:
     """(table_name, rule, violations) for every rule on every table, zeros included."""
     measured = stack({table.name: violations(table, read) for table in tables}, "table_name")

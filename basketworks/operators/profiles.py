@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketworks.functions.numbers import percentage, tally, total
 from basketworks.functions.text import is_blank, is_placeholder
 from basketworks.model import LINE_KEY, ORDER_ATTRIBUTES
+from basketworks.operators.checks import is_repeated
 from basketworks.operators.joins import lookup, stack
 from basketworks.operators.ranking import number_within
 
@@ -117,14 +118,20 @@ def statuses_without_quantity(transactions: DataFrame) -> DataFrame:
     return breakdown(transactions.where("quantity <= 0"), "order_status")
 
 
-def date_profile(lines: DataFrame) -> DataFrame:
-    """The period that the lines cover, in one row."""
-    return lines.agg(
+def date_figures() -> list[Column]:
+    return [
         F.min("order_date").alias("earliest_date"),
         F.max("order_date").alias("latest_date"),
-        F.count_distinct("order_date").alias("distinct_dates"),
+        # The calendar bounds this set, and unlike a distinct count it needs no shuffle of its own.
+        F.size(F.collect_set("order_date")).cast("bigint").alias("distinct_dates"),
         tally(F.isnull("order_date")).alias("null_dates"),
-    ).withColumn("date_span_days", F.datediff("latest_date", "earliest_date"))
+        F.datediff(F.max("order_date"), F.min("order_date")).alias("date_span_days"),
+    ]
+
+
+def date_profile(lines: DataFrame) -> DataFrame:
+    """The period that the lines cover, in one row."""
+    return lines.agg(*date_figures())
 
 
 def manufacturer_placeholders(lines: DataFrame) -> DataFrame:
@@ -138,27 +145,42 @@ def manufacturer_placeholders(lines: DataFrame) -> DataFrame:
     return stack(metrics, "metric")
 
 
-def invoice_formula(bronze: DataFrame, tolerance: float = 1.0) -> DataFrame:
-    """How often the raw invoice total is revenue plus the signed discount, in one row."""
+def _tally_among(tested: Column, condition: Column) -> Column:
+    """``tally`` over only the tested rows, for aggregations that also cover the others."""
+    return F.sum(F.when(tested, F.when(condition, 1).otherwise(0)))
+
+
+def invoice_figures(tolerance: float = 1.0) -> list[Column]:
     gap = F.abs(F.col("total_invoice") - (F.col("revenue") + F.col("discount_amount")))
-    return bronze.where("revenue IS NOT NULL AND total_invoice IS NOT NULL").agg(
-        F.count("*").alias("total_rows"),
-        tally(gap < tolerance).alias("formula_match"),
-        tally(gap >= tolerance).alias("formula_mismatch"),
+    tested = F.isnotnull("revenue") & F.isnotnull("total_invoice")
+    return [
+        F.count_if(tested).alias("total_rows"),
+        _tally_among(tested, gap < tolerance).alias("formula_match"),
+        _tally_among(tested, gap >= tolerance).alias("formula_mismatch"),
         F.max(gap).alias("max_diff"),
-    )
+    ]
 
 
-def duplicate_conflicts(lines: DataFrame, columns: Sequence[str] = CONFLICT_COLUMNS) -> DataFrame:
-    """The order lines that repeat, and how many of them disagree in each column, in one row.
+def invoice_formula(bronze: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """How often the raw invoice total is revenue plus the signed discount, in one row."""
+    return bronze.agg(*invoice_figures(tolerance))
 
-    A group disagrees where its least and greatest values differ, so no distinct count is needed.
-    """
-    differences = [(F.min(name) != F.max(name)).alias(name) for name in columns]
+
+def disagreements(columns: Sequence[str] = CONFLICT_COLUMNS) -> list[Column]:
+    """A group disagrees where its least and greatest values differ, so no distinct count is needed."""
+    return [(F.min(name) != F.max(name)).alias(name) for name in columns]
+
+
+def conflict_figures(columns: Sequence[str] = CONFLICT_COLUMNS) -> list[Column]:
+    """Over groups of lines with their ``rows`` and ``disagreements``."""
+    conflicts = [_tally_among(is_repeated(), F.col(name)).alias(f"count_diff_{name}") for name in columns]
+    return [F.count_if(is_repeated()).alias("repeated_keys"), *conflicts]
+
+
+def duplicate_conflicts(lines: DataFrame, columns: Sequence[str] = CONFLICT_COLUMNS) -> DataFrame:
+    """The order lines that repeat, and how many of them disagree in each column, in one row."""
     keyed = lines.where("order_id IS NOT NULL").groupBy(*LINE_KEY)
-    repeated = keyed.agg(F.count("*").alias("rows"), *differences).where("rows > 1")
-    conflicts = [tally(F.col(name)).alias(f"count_diff_{name}") for name in columns]
-    return repeated.agg(F.count("*").alias("repeated_keys"), *conflicts)
+    return keyed.agg(F.count("*").alias("rows"), *disagreements(columns)).agg(*conflict_figures(columns))
 
 
 def inconsistent_orders(

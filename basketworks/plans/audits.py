@@ -7,14 +7,18 @@ available as earlier versions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.model import LAYERS
 from basketworks.operators import checks, profiles
+from basketworks.operators.constraints import column_violations
 from basketworks.operators.joins import stack
-from basketworks.sources.scratch import scratch_scope
+from basketworks.plans.warehouse import Warehouse
+from basketworks.sources.scratch import materialize, scratch_scope
 from basketworks.sources.snapshots import Snapshot
 
 # Values that a raw sale line should not have. Discounts are delivered as negative amounts.
@@ -32,38 +36,60 @@ SILVER_RANGE_RULES = {
     name: BRONZE_RANGE_RULES[name] for name in ("revenue_negative", "quantity_not_positive", "invoice_negative")
 }
 
+_AS_JSON = {"ignoreNullFields": "false"}
 
-def _shared_counts(layer: Mapping[str, DataFrame], range_rules: Mapping[str, str]) -> dict[str, DataFrame]:
-    lines = layer["transactions"]
-    line_ranges = checks.count_where(lines, {name: F.expr(rule) for name, rule in range_rules.items()})
-    fee_range = checks.count_where(layer["shipping"], {"fee_negative": F.col("shipping_fee") < 0})
-    return {
-        "orphans": checks.orphan_counts({name: layer[name] for name in ("gifts", "shipping")}, lines),
-        "duplicates": checks.duplicate_counts(lines),
-        "range": line_ranges.union(fee_range),
-    }
 
+def _counted(conditions: Mapping[str, Column | str]) -> dict[str, Column]:
+    return {name: F.count_if(F.expr(rule) if isinstance(rule, str) else rule) for name, rule in conditions.items()}
+
+
+def _in_one_scan(
+    rows: DataFrame, counts: Mapping[str, Mapping[str, Column]], **details: Sequence[Column]
+) -> DataFrame:
+    """The report's rows for checks that are plain aggregates of one table: counts by subject, and profiles."""
+
+    def entry(check: str, subject: str | None, finding: Column, detail: Column) -> Column:
+        return F.struct(F.lit(check), F.lit(subject), finding, detail).cast(
+            "struct<check_name: string, subject: string, finding: bigint, detail: string>"
+        )
+
+    entries = [entry(check, *counted, F.lit(None)) for check in counts for counted in counts[check].items()]
+    entries += [entry(check, None, F.lit(None), F.to_json(F.struct(*details[check]), _AS_JSON)) for check in details]
+    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
-def _publish(counts: Mapping[str, DataFrame], details: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("detail")
-    report = stack({**counts, **{name: rows.select(as_json) for name, rows in details.items()}}, "check_name")
-    earlier = Snapshot.latest(report.sparkSession, folder)
-    return earlier.publish({"report": earlier.stage("report", report)}).read("report")
+
+def _publish(
+    layer: Mapping[str, DataFrame], parts: Sequence[DataFrame], details: Mapping[str, DataFrame], folder: str
+) -> DataFrame:
+    """Add the checks that both layers share, and publish all as one report."""
+    shared = {
+        "orphans": checks.orphan_counts({name: layer[name] for name in ("gifts", "shipping")}, layer["transactions"]),
+        "range": checks.count_where(layer["shipping"], {"fee_negative": F.col("shipping_fee") < 0}),
+    }
+    as_json = F.to_json(F.struct("*"), _AS_JSON).alias("detail")
+    others = stack({**shared, **{name: rows.select(as_json) for name, rows in details.items()}}, "check_name")
+    earlier = Snapshot.latest(others.sparkSession, folder)
+    report = earlier.stage("report", reduce(DataFrame.unionByName, parts, others))
+    return earlier.publish({"report": report}).read("report")
 
 
 def audit_bronze(bronze: Mapping[str, DataFrame], report_folder: str) -> DataFrame:
     """Run every check on the three raw tables, and publish and return the report."""
     lines = bronze["transactions"]
+    figures = {"date_profile": profiles.date_figures(), "invoice_formula": profiles.invoice_figures()}
+    counts = {"rows": {"transactions": F.count("*")}, "range": _counted(BRONZE_RANGE_RULES)}
+    parts = [
+        _in_one_scan(lines, counts, **figures),
+        _in_one_scan(checks.line_groups(lines), {"duplicates": checks.duplicate_figures()}),
+        *(_in_one_scan(bronze[name], {"rows": {name: F.count("*")}}) for name in ("gifts", "shipping")),
+    ]
     with scratch_scope(lines.sparkSession):
-        counts = {"rows": checks.row_counts(bronze), **_shared_counts(bronze, BRONZE_RANGE_RULES)}
         details = {
             "column_profile": profiles.column_profile(lines),
-            "date_profile": profiles.date_profile(lines),
             "value_distributions": profiles.distributions({"bronze": lines}),
             "manufacturer_placeholders": profiles.manufacturer_placeholders(lines),
-            "invoice_formula": profiles.invoice_formula(lines),
         }
-        return _publish(counts, details, report_folder)
+        return _publish(bronze, parts, details, report_folder)
 
 
 def audit_silver(
@@ -71,24 +97,38 @@ def audit_silver(
 ) -> DataFrame:
     """Run every check on the three stored, cleaned tables, and publish and return the report."""
     lines = silver["transactions"]
-    filtered = checks.layer_reconciliation(bronze, silver)
-    matches = profiles.gift_matches(silver["gifts"], lines)
+    counts = {
+        "missing": _counted(checks.is_missing(lines, checks.CRITICAL_COLUMNS)),
+        "derived": _counted(checks.disagrees_with_date()),
+        "range": _counted(SILVER_RANGE_RULES),
+    }
+    groups, conflicts = checks.line_groups(lines, *profiles.disagreements()), profiles.conflict_figures()
+    parts = [
+        _in_one_scan(lines, counts, date_profile=profiles.date_figures()),
+        _in_one_scan(groups, {"duplicates": checks.duplicate_figures()}, duplicate_conflicts=conflicts),
+        checks.layer_reconciliation(bronze, silver).selectExpr(
+            "'filtered' AS check_name", "table_name AS subject", "rows_filtered_out AS finding", "NULL AS detail"
+        ),
+    ]
     with scratch_scope(lines.sparkSession):
-        counts = {
-            "filtered": filtered.selectExpr("table_name AS subject", "rows_filtered_out AS finding"),
-            "missing": checks.count_where(lines, checks.is_missing(lines, checks.CRITICAL_COLUMNS)),
-            "derived": checks.count_where(lines, checks.disagrees_with_date()),
-            **_shared_counts(silver, SILVER_RANGE_RULES),
-        }
+        matches = materialize(profiles.gift_matches(silver["gifts"], lines))
         details = {
-            "duplicate_conflicts": profiles.duplicate_conflicts(lines),
-            "date_profile": profiles.date_profile(lines),
             "value_distributions": profiles.distributions({"silver": lines}),
             "quantity_violation_breakdown": profiles.statuses_without_quantity(lines),
             "gift_name_matches": matches,
             "gift_match_summary": profiles.gift_match_summary(matches),
         }
-        return _publish(counts, details, report_folder)
+        return _publish(silver, parts, details, report_folder)
+
+
+def audit_staging_rules(warehouse: Warehouse) -> DataFrame:
+    """The rows that break each column's not-null and length rule in the stored Bronze and Silver."""
+
+    def measure(layer: str) -> DataFrame:
+        tables = warehouse.tables(layer)
+        return stack({name: column_violations(LAYERS[layer][name], tables[name]) for name in tables}, "table_name")
+
+    return stack({layer: measure(layer) for layer in ("bronze", "silver")}, "layer")
 
 
 def counted_findings(report: DataFrame) -> DataFrame:
