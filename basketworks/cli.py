@@ -9,13 +9,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketworks.model import LAYERS
 from basketworks.plans import audits, refresh
+from basketworks.plans.intake import take_in
 from basketworks.plans.preparation import prepare_feeds
 from basketworks.plans.warehouse import Warehouse, migrate, set_up
 from basketworks.queries.catalog import QUERIES
 from basketworks.queries.context import read_rules
 from basketworks.session import build_session
-from basketworks.sources.feeds import find_delivery
+from basketworks.sources.deliveries import Delivery, find_dated_deliveries, find_delivery
 from basketworks.sources.inputs import read_input
 from basketworks.streaming.deliveries import refresh_on_arrival
 
@@ -26,6 +28,8 @@ _ARGUMENTS = {
     "data": {"help": "the folder of input tables, such as product_taxonomy.parquet"},
     "statement": {"help": "SQL over bronze_*, silver_*, gold_*, basket_pairs and order_products"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
+    "layer": {"choices": LAYERS, "help": "the one layer to load"},
+    "--feeds": {"help": "the folder of CSV feeds, for the Bronze step"},
     "--lenient": {"action": "store_true", "help": "quarantine bad rows instead of refusing the load"},
     "--load-date": {"type": date.fromisoformat, "help": "the delivery's day, as yyyy-MM-dd"},
     "--interval": {"help": "how often to look for deliveries, such as '1 minute'; by default once"},
@@ -41,7 +45,16 @@ def _emit(rows: DataFrame, out: str | None) -> None:
 
 
 def _exit_code(runs: Iterable[refresh.Run | None]) -> int:
-    return int(any(run and run.status != refresh.COMMITTED for run in runs))
+    return int(any(run and run.status == refresh.ROLLED_BACK for run in runs))
+
+
+def _delivery(spark: SparkSession, feeds: str, load_date: date | None) -> Delivery:
+    """The given day's delivery if the folder has dated ones, or else all that it holds."""
+    dated = {delivery.load_date: delivery for delivery in find_dated_deliveries(spark, feeds)} if load_date else {}
+    delivery = dated.get(load_date, Delivery({})) if dated else find_delivery(spark, feeds, load_date)
+    if not delivery.folders:
+        raise FileNotFoundError(f"{feeds} holds no feed for this load, which would empty the fact tables")
+    return delivery
 
 
 def _setup(spark: SparkSession, warehouse: str) -> None:
@@ -61,14 +74,28 @@ def _prepare(spark: SparkSession, workbooks: str, data: str, feeds: str) -> None
 
 def _load(spark: SparkSession, feeds: str, warehouse: str, load_date: date | None, lenient: bool) -> int:
     """Load a feed folder, as one delivery, through Bronze, Silver and Gold."""
-    delivery = find_delivery(spark, feeds, load_date)
-    if not delivery.folders:
-        raise FileNotFoundError(f"{feeds} holds no feed; loading it would empty the fact tables")
+    delivery = _delivery(spark, feeds, load_date)
     return _exit_code([refresh.refresh(Warehouse(spark, warehouse), delivery, strict=not lenient)])
 
 
+def _step(
+    spark: SparkSession, layer: str, warehouse: str, feeds: str | None, load_date: date | None, lenient: bool
+) -> None:
+    """Load one layer only: Bronze from a feed folder, Silver or Gold from the layer before."""
+    delivery = _delivery(spark, feeds, load_date) if feeds else None
+    refresh.run_step(Warehouse(spark, warehouse), layer, delivery, strict=not lenient)
+
+
+def _intake(spark: SparkSession, feeds: str, warehouse: str) -> int:
+    """Load the sound deliveries among each feed's subfolders into Bronze, and show why others failed."""
+    intake = take_in(Warehouse(spark, warehouse), find_delivery(spark, feeds))
+    _emit(intake.outcomes.orderBy("delivery"), None)
+    _emit(intake.faults.orderBy("delivery"), None)
+    return int(not intake.faults.isEmpty())
+
+
 def _refresh(spark: SparkSession, feeds: str, warehouse: str, lenient: bool) -> int:
-    """Load each dated delivery that isn't settled yet, oldest first."""
+    """Load each dated delivery that is new or has changed, oldest first."""
     return _exit_code(refresh.daily_refresh(spark, feeds, warehouse, strict=not lenient))
 
 
@@ -78,7 +105,7 @@ def _resume(spark: SparkSession, warehouse: str, lenient: bool) -> int:
 
 
 def _watch(spark: SparkSession, feeds: str, warehouse: str, interval: str | None, lenient: bool) -> None:
-    """Load dated deliveries as they are announced."""
+    """Load each dated delivery as soon as a file named *.ready follows its CSV files."""
     refresh_on_arrival(spark, feeds, warehouse, not lenient, interval).awaitTermination()
 
 
@@ -87,6 +114,7 @@ def _audit(spark: SparkSession, warehouse: str) -> None:
     bronze, silver = (Warehouse(spark, warehouse).tables(layer) for layer in ("bronze", "silver"))
     _emit(audits.counted_findings(audits.audit_bronze(bronze, f"{warehouse}/audits/bronze")), None)
     _emit(audits.counted_findings(audits.audit_silver(bronze, silver, f"{warehouse}/audits/silver")), None)
+    _emit(audits.audit_staging_rules(Warehouse(spark, warehouse)), None)
 
 
 def _sql(spark: SparkSession, warehouse: str, statement: str, out: str | None) -> None:
@@ -105,6 +133,8 @@ _COMMANDS: dict[str, tuple[Callable[..., int | None], Sequence[str]]] = {
     "migrate": (_migrate, ["warehouse"]),
     "prepare": (_prepare, ["workbooks", "data", "feeds"]),
     "load": (_load, ["feeds", "warehouse", "--load-date", "--lenient"]),
+    "step": (_step, ["layer", "warehouse", "--feeds", "--load-date", "--lenient"]),
+    "intake": (_intake, ["feeds", "warehouse"]),
     "refresh": (_refresh, ["feeds", "warehouse", "--lenient"]),
     "resume": (_resume, ["warehouse", "--lenient"]),
     "watch": (_watch, ["feeds", "warehouse", "--interval", "--lenient"]),
@@ -128,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a delivery was rolled back."""
+    """Run one command. The exit code is 1 if a delivery was rolled back or refused."""
     options = vars(_parser().parse_args(argv))
     job, _ = _COMMANDS[options.pop("command")]
 

@@ -6,18 +6,14 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from basketworks.functions.numbers import total
-from basketworks.learning import calendar_model
 from basketworks.learning.calendar_model import forecast_category
 from basketworks.learning.outcome import Outcome, reported
 from basketworks.operators.sales import Sales
 from basketworks.sources.scratch import materialize_observed
-
-# The model travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(calendar_model)
+from basketworks.tasks import ship_library
 
 _FORECAST_SCHEMA = (
     "category_name string, days_ahead int, actual_orders bigint, forecast_orders double, baseline_orders double"
@@ -41,6 +37,7 @@ def forecast_demand(sales: Sales, horizon: int = 28) -> Outcome:
     def forecast(series: pd.DataFrame) -> pd.DataFrame:
         return forecast_category(series, first_held_out, horizon)
 
+    ship_library(demand.sparkSession)
     series = demand.select("category_name", F.datediff("order_date", start).alias("days_ahead"), "orders")
     forecasts, errors = materialize_observed(
         series.groupBy("category_name").applyInPandas(forecast, _FORECAST_SCHEMA),

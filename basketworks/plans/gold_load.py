@@ -15,18 +15,16 @@ from basketworks.concurrency import submit
 from basketworks.model import DIMENSIONS, GOLD, LINE_KEY, ORDER_ATTRIBUTES, PRODUCT_KEY
 from basketworks.operators import gold
 from basketworks.operators.constraints import RULES, violations
+from basketworks.operators.joins import stack
 from basketworks.operators.merge import merge_dimension
 from basketworks.plans.warehouse import quarantine_name
+from basketworks.sources.ranges import OrderRanges
 from basketworks.sources.scratch import materialize, materialize_observed
 from basketworks.sources.snapshots import Snapshot, StoredTable
 
 # Text lengths are Bronze's concern: files have no width, so a long value breaks nothing here.
 ENFORCED_RULES = tuple(rule for rule in RULES if rule != "length")
 
-# Each load adds files to a dimension. They are merged once there are this many more than its rows need.
-SPARE_FILES = 16
-ROWS_PER_FILE = 100_000
-
 _PLACE_COLUMNS = ("branch", "province", "district")
 # The columns of Silver's sale lines that each dimension is made from.
 SOURCE_COLUMNS = {
@@ -61,6 +59,7 @@ class GoldLoad:
 
     Readers see nothing until ``publish``, so a load may fail or be abandoned at any point.
     Nameless products and dateless orders are quarantined, or, if ``strict``, fail the load.
+    Orders are read, rewritten and validated only in the ranges of ids that Silver has rows in.
     """
 
     def __init__(
@@ -101,6 +100,8 @@ class GoldLoad:
         """Make everything staged current, in one step."""
         self._raise_any_failure()
         tables = {name: staged.result() for name, staged in self._staged.items()}
+        if "dim_order" in tables:
+            tables["dim_order"] += self._order_ranges.untouched
         quarantines = {quarantine_name(name): table for name, table in self._quarantined.items()}
         return self._previous.publish(tables | quarantines, **notes)
 
@@ -111,18 +112,24 @@ class GoldLoad:
     def _read(self, name: str) -> DataFrame:
         return self._previous.scan(self._staged[name].result()).selectExpr(*GOLD[name].columns)
 
+    def _stored(self, name: str) -> StoredTable:
+        """As much of a table as this load can affect: of the orders, only the ranges that its rows fall in."""
+        return self._order_ranges.touched if name == "dim_order" else self._previous.tables[name]
+
     def _write(self, name: str) -> StoredTable:
+        held = self._stored(name)
         rows = self._incoming(name)
         if name in DIMENSIONS:
-            stored = self._previous.read(name)
+            stored = self._previous.scan(held)
             rows = merge_dimension(DIMENSIONS[name], stored, rows, self._load_date)
             if rows is stored:
-                return self._previous.tables[name]
-            if len(stored.inputFiles()) > SPARE_FILES + self._previous.tables[name].rows / ROWS_PER_FILE:
-                rows = rows.hint("rebalance")
+                return held
         if self._refusal:
             raise self._refusal
-        return self._previous.stage(name, rows)
+        if name == "dim_order":
+            return self._order_ranges.stage(rows)
+        # New members come in files of their own, which would otherwise pile up from load to load.
+        return self._previous.stage(name, rows.hint("rebalance") if name in DIMENSIONS and held.rows else rows)
 
     def _validate(self, name: str) -> None:
         if self._staged[name].result() == self._previous.tables[name]:
@@ -155,6 +162,11 @@ class GoldLoad:
         }
         return builders[name]()
 
+    @cached_property
+    def _order_ranges(self) -> OrderRanges:
+        orders = stack({name: rows.select("order_id") for name, rows in self._silver.items()}, "table")
+        return OrderRanges.around(orders, self._previous, "dim_order", GOLD["dim_order"].schema)
+
     @cached_property
     def _places(self) -> DataFrame:
         return materialize(gold.places(self._silver["transactions"]))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from basketworks.concurrency import for_each
 from basketworks.model import BRONZE, SILVER
 from basketworks.operators.silver import clean_gifts, clean_tables, clean_transactions
-from basketworks.plans.gold_load import SOURCE_COLUMNS, GoldLoad, with_parents
+from basketworks.plans.gold_load import SOURCE_COLUMNS, ConstraintError, GoldLoad, with_parents
 from basketworks.plans.warehouse import Warehouse, quarantine_name
-from basketworks.sources.feeds import Delivery, read_feed, screen_feed
+from basketworks.sources.deliveries import Delivery
+from basketworks.sources.feeds import screen_feed
 from basketworks.sources.inputs import load_dates
 from basketworks.sources.scratch import materialize, scratch_scope
 from basketworks.sources.snapshots import Snapshot, StoredTable
@@ -52,42 +53,43 @@ def _report(warehouse: Warehouse, layer: str, started: float, set_aside: Mapping
     return report
 
 
-def _stage_feed(bronze: Snapshot, feed: str, folder: str | None, strict: bool) -> dict[str, StoredTable]:
-    """Stage a feed's Bronze table and its quarantine."""
-    table = BRONZE[feed]
-    loaded, rejected = StoredTable(table.schema), StoredTable(REJECTS_SCHEMA)
-    if folder and strict:
-        loaded = bronze.stage(feed, read_feed(bronze.spark, folder, table))
-    elif folder:
-        is_rejected = F.col("reason").isNotNull()
+def _stage_feed(bronze: Snapshot, feed: str, folder: str | None, tolerated: Collection[str]) -> dict[str, StoredTable]:
+    """Stage a feed's Bronze table and its quarantine, as the two partitions of one write."""
+    table, written = BRONZE[feed], {}
+    if folder:
+        is_rejected = F.col("reason").isNotNull() & ~F.col("reason").isin(*tolerated)
+        details = [F.when(is_rejected, F.col(name)).alias(name) for name in ("file_path", "reason", "record")]
         records = screen_feed(bronze.spark, folder, table)
-        records = records.withColumn("record", F.when(is_rejected, F.col("record"))).persist()
-        try:
-            loaded = bronze.stage(feed, records.where(~is_rejected).selectExpr(*table.columns))
-            rejects = records.where(is_rejected).select("file_path", "reason", "record")
-            rejected = bronze.stage(quarantine_name(feed), rejects)
-        finally:
-            records.unpersist()
-    return {feed: loaded, quarantine_name(feed): rejected}
+        records = records.select(*table.columns, *details, is_rejected.cast("int").alias("rejected"))
+        written = bronze.stage(feed, records, partition_by="rejected").folders
+    loaded, rejected = ({path: rows for path, rows in written.items() if path.endswith(flag)} for flag in "01")
+    return {feed: StoredTable(table.schema, loaded), quarantine_name(feed): StoredTable(REJECTS_SCHEMA, rejected)}
 
 
-def load_bronze(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> LoadReport:
+def load_bronze(
+    warehouse: Warehouse, delivery: Delivery, strict: bool = False, tolerated: Collection[str] = ()
+) -> LoadReport:
     """Replace Bronze by a delivery's records, changing no value.
 
-    Records that break Bronze's rules are quarantined with their file and reason. If ``strict``,
-    nothing is set aside: every record is loaded, and one that cannot be typed fails the load.
+    Records that break Bronze's rules are quarantined with their file and reason, unless that reason
+    is ``tolerated``. If ``strict``, they raise ``ConstraintError`` instead, and Bronze stays as it was.
     """
     started = time.monotonic()
-    bronze = warehouse.layer("bronze")
+    bronze, fingerprint = warehouse.layer("bronze"), delivery.fingerprint(warehouse.spark)
 
     def stage(feed: str) -> dict[str, StoredTable]:
-        return _stage_feed(bronze, feed, delivery.folders.get(feed), strict)
+        return _stage_feed(bronze, feed, delivery.folders.get(feed), tolerated)
 
     with scratch_scope(warehouse.spark):
         by_feed = for_each(warehouse.spark, BRONZE, stage)
     staged = {name: table for tables in by_feed.values() for name, table in tables.items()}
-    bronze.publish(staged, load_date=delivery.load_date)
-    return _report(warehouse, "bronze", started, {feed: staged[quarantine_name(feed)].rows for feed in BRONZE})
+    rejects = {feed: staged[quarantine_name(feed)] for feed in BRONZE}
+    for feed, rejected in rejects.items():
+        if strict and rejected.rows:
+            path, reason, _ = bronze.scan(rejected).first()
+            raise ConstraintError(f"{feed} has {rejected.rows} bad records, such as a {reason} in {path}")
+    bronze.publish(staged, load_date=delivery.load_date, fingerprint=fingerprint)
+    return _report(warehouse, "bronze", started, {feed: rejected.rows for feed, rejected in rejects.items()})
 
 
 def load_silver(warehouse: Warehouse) -> LoadReport:

@@ -1,12 +1,13 @@
 """Pair counts that follow the baskets as they change, without ever being recounted.
 
-A ledger is a snapshot of four running tables. Each change to a basket is booked in all of them as
-additions of +1 and -1.
+A ledger is a snapshot of the baskets, stored by ranges of order ids, and of three running totals.
+Each change to a basket is booked in the totals as additions of +1 and -1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,25 +17,24 @@ from basketworks.functions.numbers import total
 from basketworks.operators.baskets import PAIR, metrics_from_counts
 from basketworks.operators.joins import grid_join, lookup
 from basketworks.operators.sales import Sales
+from basketworks.sources.ranges import OrderRanges
 from basketworks.sources.running import running_totals
 from basketworks.sources.scratch import materialize, materialize_observed, scratch_scope
 from basketworks.sources.snapshots import Snapshot, StoredTable
 
-BASKETS = running_totals("baskets", "order_id bigint, item string, held int", ["order_id", "item"])
+BASKETS = "baskets"
 ITEM_COUNTS = running_totals("item_counts", "item string, order_count bigint", ["item"])
 PAIR_COUNTS = running_totals("pair_counts", "product_a string, product_b string, pair_order_count bigint", PAIR)
 BASKET_TOTAL = running_totals("basket_total", "total_orders bigint", [])
 
 
-def _transitions(ledger: Snapshot, arrivals: DataFrame, keep_held: bool) -> DataFrame:
+def _transitions(baskets: DataFrame, arrivals: DataFrame, keep_held: bool) -> DataFrame:
     """For each item of the arriving orders, whether (1 or 0) it is in the basket before and after.
 
-    An arrival with a null item only names its order. Stored files outside the range of the
-    arriving order ids aren't read.
+    An arrival with a null item only names its order.
     """
-    arrivals, ids = materialize_observed(arrivals, lowest=F.min("order_id"), highest=F.max("order_id"))
-    in_range = BASKETS.unmerged(ledger).where(F.col("order_id").between(ids["lowest"], ids["highest"]))
-    held = lookup(in_range, arrivals.select("order_id").distinct(), ["order_id"], "left_semi")
+    held = lookup(baskets, arrivals.select("order_id").distinct(), ["order_id"], "left_semi")
+    held = held.withColumn("held", F.lit(1))
     offered = arrivals.where("item IS NOT NULL").withColumn("offered", F.lit(1))
     before, arrives = total("held"), F.coalesce(F.max("offered"), F.lit(0))
     after = F.greatest(before, arrives) if keep_held else arrives
@@ -60,19 +60,26 @@ def _pair_changes(transitions: DataFrame) -> DataFrame:
     )
 
 
+def _stage_baskets(baskets: OrderRanges, changed: DataFrame) -> StoredTable:
+    staying = baskets.read().join(changed, ["order_id", "item"], "left_anti")
+    return baskets.stage(staying.union(changed.where("after = 1").select("order_id", "item"))) + baskets.untouched
+
+
 def _stage(ledger: Snapshot, arrivals: DataFrame, keep_held: bool) -> Mapping[str, StoredTable]:
     with scratch_scope(ledger.spark):
-        transitions = materialize(_transitions(ledger, arrivals, keep_held))
+        arrivals = materialize(arrivals)
+        baskets = OrderRanges.around(arrivals, ledger, BASKETS, "order_id bigint, item string")
+        transitions = materialize(_transitions(baskets.read(), arrivals, keep_held))
         changed = transitions.where("before != after")
         opened_or_emptied = (F.max("after") - F.max("before")).alias("total_orders")
         changes = {
-            BASKETS: changed.selectExpr("order_id", "item", "after - before AS held"),
             ITEM_COUNTS: changed.selectExpr("item", "after - before AS order_count"),
             PAIR_COUNTS: _pair_changes(transitions),
             BASKET_TOTAL: transitions.groupBy("order_id").agg(opened_or_emptied).drop("order_id"),
         }
-        staged = for_each(ledger.spark, changes, lambda table: table.stage(ledger, changes[table]))
-    return {table.name: stored for table, stored in staged.items()}
+        jobs = {table.name: partial(table.stage, ledger, rows) for table, rows in changes.items()}
+        jobs[BASKETS] = partial(_stage_baskets, baskets, changed)
+        return for_each(ledger.spark, jobs, lambda name: jobs[name]())
 
 
 def stage_added_items(ledger: Snapshot, items: DataFrame) -> Mapping[str, StoredTable]:

@@ -8,7 +8,7 @@ from basketworks.operators.prepare import AttributionRules, split_feeds
 from basketworks.plans.gold_load import ConstraintError
 from basketworks.plans.refresh import COMMITTED, refresh
 from basketworks.plans.warehouse import PAIR_VIEW, set_up
-from basketworks.sources.feeds import Delivery, write_feeds
+from basketworks.sources.deliveries import Delivery, write_feeds
 from basketworks.sources.scratch import scratch_scope
 from basketworks.sources.workbooks import read_workbooks
 

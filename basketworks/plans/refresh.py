@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
@@ -12,28 +12,31 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from basketworks.model import LAYERS
 from basketworks.plans.gold_load import ConstraintError
 from basketworks.plans.loads import LoadReport, load_bronze, load_date_of, load_gold, load_silver
 from basketworks.plans.warehouse import Warehouse, set_up
-from basketworks.sources.feeds import Delivery, find_dated_deliveries
-from basketworks.sources.inputs import load_dates
+from basketworks.sources.deliveries import Delivery, find_dated_deliveries
 
 log = logging.getLogger(__name__)
 
 COMMITTED = "committed"
 ROLLED_BACK = "rolled_back"
 FAILED = "failed"
+SKIPPED = "skipped"
 
 
 @dataclass
 class Run:
     """One refresh, as the warehouse's log keeps it.
 
-    It is rolled back if its data breaks one of Gold's rules, which a second try wouldn't cure, and
-    failed if anything else stopped it. ``gold_rows`` are the rows that readers see afterwards.
+    It is rolled back if its data breaks a rule, which a second try wouldn't cure, and failed if
+    anything else stopped it. A skipped delivery is reported but not logged. ``fingerprint`` stands
+    for the files of a whole refresh, and ``gold_rows`` are the rows that readers see afterwards.
     """
 
     load_date: date | None
+    fingerprint: str | None = None
     started_at: datetime = field(default_factory=partial(datetime.now, UTC))
     seconds: float = 0.0
     status: str = FAILED
@@ -42,15 +45,22 @@ class Run:
     gold_rows: dict[str, int] = field(default_factory=dict)
 
 
-def _run(warehouse: Warehouse, load_date: date | None, steps: Sequence[Callable[[], LoadReport]]) -> Run:
-    run, started = Run(load_date), time.monotonic()
+def _load(warehouse: Warehouse, layer: str, delivery: Delivery | None, strict: bool) -> LoadReport:
+    if layer == "bronze":
+        # Files have no width, so a strict refresh, which may set nothing aside, lets long text through.
+        return load_bronze(warehouse, delivery, strict, tolerated=["too_long"] if strict else [])
+    return load_silver(warehouse) if layer == "silver" else load_gold(warehouse, strict)
+
+
+def _run(warehouse: Warehouse, run: Run, layers: Iterable[str], delivery: Delivery | None, strict: bool) -> Run:
+    started = time.monotonic()
     try:
-        for step in steps:
-            run.steps.append(step())
+        for layer in layers:
+            run.steps.append(_load(warehouse, layer, delivery, strict))
         run.status = COMMITTED
     except ConstraintError as error:
         run.status, run.error = ROLLED_BACK, str(error)
-        log.warning("rolled back the delivery of %s: %s", load_date, error)
+        log.warning("rolled back the delivery of %s: %s", run.load_date, error)
     except Exception as error:
         run.error = str(error)
         raise
@@ -66,30 +76,52 @@ def refresh(warehouse: Warehouse, delivery: Delivery, strict: bool = True) -> Ru
     If ``strict``, no row may be set aside on the way. A rolled-back run is returned; a failed one
     raises its error. Either way the previous Gold stays readable, and repeating a run is harmless.
     """
-    steps = [
-        partial(load_bronze, warehouse, delivery, strict),
-        partial(load_silver, warehouse),
-        partial(load_gold, warehouse, strict),
-    ]
-    return _run(warehouse, delivery.load_date, steps)
+    return _run(warehouse, Run(delivery.load_date, delivery.fingerprint(warehouse.spark)), LAYERS, delivery, strict)
+
+
+def run_step(warehouse: Warehouse, layer: str, delivery: Delivery | None = None, strict: bool = True) -> Run:
+    """Load one layer and leave the others alone: Bronze from a delivery, the others from the layer before.
+
+    The step goes on record like a refresh. Any failure, a rollback included, is raised, so that a
+    scheduler doesn't go on to the next step.
+    """
+    place = list(LAYERS).index(layer)
+    if (delivery is None) != bool(place):
+        raise ValueError("Bronze, and only Bronze, is loaded from a delivery")
+    load_date = load_date_of(warehouse.snapshot(list(LAYERS)[place - 1])) if place else delivery.load_date
+    run = _run(warehouse, Run(load_date), [layer], delivery, strict)
+    if run.status == ROLLED_BACK:
+        raise ConstraintError(run.error)
+    return run
 
 
 def resume(warehouse: Warehouse, strict: bool = True) -> Run | None:
     """Finish a refresh that stopped midway, from the stored layers alone. None if none did."""
-    bronze, silver, gold = (warehouse.layer(name) for name in ("bronze", "silver", "gold"))
-    steps = []
-    if silver.notes.get("built_from") != bronze.version:
-        steps.append(partial(load_silver, warehouse))
-    if steps or gold.notes.get("built_from") != silver.version:
-        steps.append(partial(load_gold, warehouse, strict))
-    return _run(warehouse, load_date_of(bronze), steps) if steps else None
+    bronze, silver, gold = map(warehouse.layer, LAYERS)
+    layers = ["silver"] if silver.notes.get("built_from") != bronze.version else []
+    if layers or gold.notes.get("built_from") != silver.version:
+        layers.append("gold")
+    run = Run(load_date_of(bronze), bronze.notes.get("fingerprint"))
+    return _run(warehouse, run, layers, None, strict) if layers else None
 
 
 def refresh_unsettled(warehouse: Warehouse, deliveries: Iterable[Delivery], strict: bool = True) -> list[Run]:
-    """Refresh with each dated delivery in turn, but for those already committed or rolled back."""
-    decided = warehouse.runs().where((F.col("status") != FAILED) & F.col("load_date").isNotNull())
-    settled = set(load_dates(decided))
-    return [refresh(warehouse, delivery, strict) for delivery in deliveries if delivery.load_date not in settled]
+    """Refresh with each dated delivery in turn, and return the outcome of every one.
+
+    A delivery is skipped if the very same files were already committed or rolled back for its date.
+    Once its files change, it is loaded like a new one.
+    """
+    decided = warehouse.runs().where(F.col("status") != FAILED).select("load_date", "fingerprint")
+    settled = set(map(tuple, decided.collect()))
+    runs = []
+    for delivery in deliveries:
+        identity = delivery.load_date, delivery.fingerprint(warehouse.spark)
+        if identity in settled:
+            log.info("skipped the unchanged delivery of %s", delivery.load_date)
+            runs.append(Run(*identity, status=SKIPPED))
+        else:
+            runs.append(refresh(warehouse, delivery, strict))
+    return runs
 
 
 def daily_refresh(spark: SparkSession, feed_folder: str, location: str, strict: bool = True) -> list[Run]:

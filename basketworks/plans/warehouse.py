@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,11 @@ from basketworks.sources.snapshots import Snapshot, StoredTable, empty_table
 
 PAIR_VIEW = "basket_pairs"
 ORDER_PRODUCTS_VIEW = "order_products"
+# The session notes here, by layer, which warehouse its views show.
+_EXPOSED = "basketworks.views.{}"
 
 RUN_SCHEMA = (
-    "load_date date, started_at timestamp, seconds double, status string, error string, "
+    "load_date date, fingerprint string, started_at timestamp, seconds double, status string, error string, "
     "steps array<struct<layer: string, rows: map<string, bigint>, "
     "set_aside: map<string, bigint>, seconds: double>>, "
     "gold_rows map<string, bigint>"
@@ -47,7 +50,8 @@ class Warehouse:
 
     def snapshot(self, layer: str) -> Snapshot:
         """What readers of the layer see now, whichever tables that is."""
-        return Snapshot.latest(self.spark, f"{self.location}/{layer}")
+        latest = Snapshot.latest(self.spark, f"{self.location}/{layer}")
+        return replace(latest, on_publish=partial(self._move_views_on, layer))
 
     def layer(self, layer: str) -> Snapshot:
         """``snapshot``, insisting that all of the layer's tables exist."""
@@ -102,10 +106,11 @@ class Warehouse:
         """Name the current tables for SQL users, as ``gold_dim_order`` and so on, by default all.
 
         Gold also gets the views ``basket_pairs`` and ``order_products``, which store nothing. Views
-        stay on the load that was current at this call, so call it again to move them on.
+        belong to the session, and follow every load that it publishes from then on.
         """
         for layer in layers or LAYERS:
             tables = self.tables(layer)
+            self.spark.conf.set(_EXPOSED.format(layer), self.location)
             for name, rows in tables.items():
                 rows.createOrReplaceTempView(f"{layer}_{name}")
             if layer == "gold":
@@ -113,6 +118,10 @@ class Warehouse:
                 pair_metrics(sales.basket_items()).createOrReplaceTempView(PAIR_VIEW)
                 order_products(sales).createOrReplaceTempView(ORDER_PRODUCTS_VIEW)
 
+    def _move_views_on(self, layer: str) -> None:
+        if self.spark.conf.get(_EXPOSED.format(layer), None) == self.location:
+            self.expose_views(layer)
+
     def record_run(self, run: Mapping[str, Any]) -> None:
         """Add an entry in the shape of ``RUN_SCHEMA`` to the log."""
         StoragePath(self.spark, f"{self.location}/runs/{unique_name('run')}.json").create_json(run)

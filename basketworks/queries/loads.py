@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.model import BRONZE, GOLD
+from basketworks.functions.numbers import total
+from basketworks.model import BRONZE, GOLD, LAYERS
 from basketworks.operators.checks import layer_reconciliation
 from basketworks.operators.constraints import audit_constraints
 from basketworks.operators.joins import stack
+from basketworks.plans.audits import audit_staging_rules
+from basketworks.plans.intake import take_in
 from basketworks.plans.loads import load_bronze, load_gold, load_silver
 from basketworks.plans.preparation import export_to_pairs
-from basketworks.plans.refresh import daily_refresh, refresh
-from basketworks.plans.warehouse import Warehouse, set_up
+from basketworks.plans.refresh import daily_refresh, refresh, run_step
+from basketworks.plans.warehouse import PAIR_VIEW, Warehouse, set_up
 from basketworks.queries.context import new_warehouse, read_bronze, read_rules, warehouse_with_silver
 from basketworks.sources.archives import unpack_files
-from basketworks.sources.feeds import Delivery, find_delivery, write_feeds
+from basketworks.sources.deliveries import Delivery, find_dated_deliveries, find_delivery, write_feeds
+from basketworks.sources.feeds import RULE_BREAKING
 from basketworks.sources.inputs import read_bronze_history, read_input
 from basketworks.sources.scratch import scratch_path
 
 
-def _archived_delivery(spark: SparkSession, data_dir: str) -> Delivery:
+def _archived_delivery(spark: SparkSession, data_dir: str, keep_folders: bool = False) -> Delivery:
     """The archived files of the known feeds, each as ``<feed>/file-<its URL-encoded path>.csv``.
 
-    A flat folder lists quickly, and Spark takes no such name for a hidden or compressed file.
+    An archived path is any text, and may not name a file. One flat folder also lists quickly; with
+    ``keep_folders``, the files of each archived folder have a subfolder of their own instead.
     """
     files = read_input(spark, data_dir, "feed_files").where(F.col("feed").isin(*BRONZE))
     path = F.format_string("%s/file-%s.csv", "feed", F.url_encode("file_path"))
+    if keep_folders:
+        folder, name = (F.url_encode(F.regexp_extract("file_path", r"(?s)\A(?:(.*)/)?(.*)", part)) for part in (1, 2))
+        # "a.csv" and "/a.csv" are two files of one folder, which their lengths tell apart.
+        path = F.format_string("%s/folder-%s/%d-%s.csv", "feed", folder, F.length("file_path"), name)
     return find_delivery(spark, unpack_files(files, path, F.col("file_text")))
 
 
@@ -34,9 +45,9 @@ def _archived_path(file_name: str) -> Column:
     return F.url_decode(F.regexp_extract(file_name, r"^file-(.*)\.csv$", 1))
 
 
-def _load_archived_feeds(spark: SparkSession, data_dir: str) -> Warehouse:
+def _load_archived_feeds(spark: SparkSession, data_dir: str, tolerated: Collection[str] = ()) -> Warehouse:
     warehouse = new_warehouse(spark)
-    load_bronze(warehouse, _archived_delivery(spark, data_dir))
+    load_bronze(warehouse, _archived_delivery(spark, data_dir), tolerated=tolerated)
     return warehouse
 
 
@@ -60,6 +71,19 @@ def bronze_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("file_path", _archived_path("file_path"))
 
 
+def bronze_strict_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each archived folder as a delivery that is loaded whole or not at all; return what became of each."""
+    intake = take_in(new_warehouse(spark), _archived_delivery(spark, data_dir, keep_folders=True))
+    return intake.outcomes.withColumn("delivery", F.url_decode(F.regexp_replace("delivery", "^folder-", "")))
+
+
+def staging_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every archived record that can be typed, clean it, and measure both layers' rules column by column."""
+    warehouse = _load_archived_feeds(spark, data_dir, tolerated=RULE_BREAKING)
+    load_silver(warehouse)
+    return audit_staging_rules(warehouse)
+
+
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Silver from Bronze, and account for the rows that cleaning removed from each table."""
     warehouse = new_warehouse(spark)
@@ -95,6 +119,23 @@ def warehouse_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.select("load_date", "table_name", "status", "row_count")
 
 
+def warehouse_stepwise_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each delivery one layer at a time; return what a reader of the tables and the pair view sees after each."""
+    warehouse, feed_folder = new_warehouse(spark), scratch_path(spark, "feeds")
+    warehouse.expose_views("gold")
+    write_feeds(spark, read_bronze_history(spark, data_dir), feed_folder)
+    readings = []
+    for delivery in find_dated_deliveries(spark, feed_folder):
+        for layer in LAYERS:
+            run_step(warehouse, layer, delivery if layer == "bronze" else None, strict=layer != "gold")
+            bronze, silver, gold = map(warehouse.rows, LAYERS)
+            stored = sum(bronze.values()), sum(silver.values()), gold["dim_order"], gold["fact_order_line"]
+            pairs = spark.table(PAIR_VIEW).agg(F.count("*"), total("pair_order_count")).first()
+            readings.append((delivery.load_date, layer, *stored, *pairs))
+    counts = "bronze_rows", "silver_rows", "order_rows", "line_rows", "pair_rows", "pair_orders"
+    return spark.createDataFrame(readings, "load_date date, step string" + "".join(f", {name} long" for name in counts))
+
+
 def refresh_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the archived CSV files through all three layers; return the log's rows for every table."""
     warehouse = new_warehouse(spark)

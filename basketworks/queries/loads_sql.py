@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from basketworks.queries.baskets_sql import BASKET_PAIR_METRICS_SQL
-from basketworks.queries.context_sql import EACH_LOAD, ONE_LOAD
+from basketworks.queries.context_sql import EACH_LOAD, ONE_LOAD, item_of
 from basketworks.queries.preparation_sql import PREPARE_SALE_FEED_SQL
 from basketworks.queries.tables_sql import insert_only_members
 
@@ -73,11 +73,13 @@ SELECT table_name, count(load) AS row_count,
 FROM gold_tables LEFT JOIN gold_rows USING (table_name) GROUP BY table_name
 """
 
-STRICT_LOADS = """
+LOADS = """
 loads(load) AS (
     SELECT load_date FROM bronze_transactions
     UNION SELECT load_date FROM bronze_gifts UNION SELECT load_date FROM bronze_shipping
-),
+)"""
+
+STRICT_LOADS = f"""{LOADS},
 committed AS MATERIALIZED (
     FROM loads
     EXCEPT SELECT load FROM all_products WHERE product_name IS NULL
@@ -95,6 +97,43 @@ SELECT load_date, r.table_name, if(shown = load_date, 'committed', 'rolled_back'
 FROM runs r LEFT JOIN gold_rows g ON g.load = shown AND g.table_name = r.table_name GROUP BY ALL
 """
 
+WAREHOUSE_STEPWISE_REFRESH_SQL = f"""
+WITH {EACH_LOAD}, {LOADS}, committed AS (FROM loads), {GOLD_ROWS},
+shown_items AS MATERIALIZED (
+    SELECT DISTINCT s.load, s.order_id, {item_of("s.product_name")} AS item
+    FROM silver s
+    JOIN held_products p ON p.product_name = s.product_name AND p.product_version = version AND p.first_load <= s.load
+    ASOF JOIN dated_orders o ON o.order_id = s.order_id AND s.load >= o.load
+    WHERE o.active AND item <> ''
+),
+shown_pairs AS MATERIALIZED (
+    SELECT load, count(*) AS orders
+    FROM shown_items a JOIN shown_items b USING (load, order_id) WHERE a.item < b.item GROUP BY load, a.item, b.item
+),
+raw_rows(load) AS (
+    SELECT load_date FROM bronze_transactions
+    UNION ALL SELECT load_date FROM bronze_gifts UNION ALL SELECT load_date FROM bronze_shipping
+),
+clean_rows AS (
+    SELECT load FROM silver
+    UNION ALL SELECT load FROM silver_gifts UNION ALL SELECT load_date FROM bronze_shipping WHERE shipping_fee >= 0
+),
+steps AS (
+    SELECT load AS load_date, step, if(step = 'bronze', earlier, load) AS in_silver,
+           if(step = 'gold', load, earlier) AS in_gold
+    FROM (SELECT load, lag(load) OVER (ORDER BY load) AS earlier FROM loads),
+         unnest(['bronze', 'silver', 'gold']) s(step)
+)
+SELECT load_date, step,
+       (SELECT count(*) FROM raw_rows WHERE load = load_date) AS bronze_rows,
+       (SELECT count(*) FROM clean_rows WHERE load = in_silver) AS silver_rows,
+       (SELECT count(*) FROM gold_rows WHERE load = in_gold AND table_name = 'dim_order') AS order_rows,
+       (SELECT count(*) FROM gold_rows WHERE load = in_gold AND table_name = 'fact_order_line') AS line_rows,
+       (SELECT count(*) FROM shown_pairs WHERE load = in_gold) AS pair_rows,
+       (SELECT coalesce(sum(orders), 0)::BIGINT FROM shown_pairs WHERE load = in_gold) AS pair_orders
+FROM steps
+"""
+
 EXPORT_TO_BASKET_PAIRS_SQL = f"""
 WITH bronze_transactions AS (
     FROM ({PREPARE_SALE_FEED_SQL})

@@ -12,7 +12,8 @@ from basketworks.operators.joins import stack
 from basketworks.plans.preparation import prepare_feeds
 from basketworks.queries.context import read_rules
 from basketworks.sources.archives import unpack_files
-from basketworks.sources.feeds import Delivery, read_dated_feed, read_feed, write_feeds
+from basketworks.sources.deliveries import Delivery, write_feeds
+from basketworks.sources.feeds import read_feed
 from basketworks.sources.inputs import read_bronze_history, read_input
 from basketworks.sources.scratch import scratch_path
 from basketworks.sources.workbooks import read_workbooks
@@ -121,4 +122,4 @@ def feed_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sale lines as CSV, one folder per load date, and read them back unchanged."""
     history = read_bronze_history(spark, data_dir, "transactions")
     delivery = write_feeds(spark, history, scratch_path(spark, "feeds"))
-    return read_dated_feed(spark, delivery.folders["transactions"], BRONZE["transactions"])
+    return read_feed(spark, delivery.folders["transactions"], BRONZE["transactions"], dated=True)

@@ -17,12 +17,12 @@ from basketworks.plans.pair_ledger import PAIR_COUNTS
 from basketworks.queries.context import new_warehouse, raw_lines, read_rules
 from basketworks.queries.preparation import delivered_records
 from basketworks.queries.tables import NAMED_ORDER_COLUMNS
-from basketworks.sources.feeds import find_dated_deliveries, find_delivery, write_feeds
+from basketworks.sources.deliveries import find_dated_deliveries, find_delivery, write_feeds
 from basketworks.sources.inputs import read_bronze_history, read_input
 from basketworks.sources.scratch import scratch_path
 from basketworks.sources.snapshots import Snapshot
 from basketworks.streaming import lines, orphans
-from basketworks.streaming.deliveries import announce, refresh_on_arrival
+from basketworks.streaming.deliveries import refresh_on_arrival
 from basketworks.streaming.feeds import route_export
 from basketworks.streaming.replay import replay
 from basketworks.streaming.runner import wait_for
@@ -88,7 +88,7 @@ def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = new_warehouse(spark), scratch_path(spark, "landing")
     write_feeds(spark, read_bronze_history(spark, data_dir), landing)
     for delivery in find_dated_deliveries(spark, landing):
-        announce(spark, landing, delivery.load_date)
+        delivery.mark_ready(spark)
         refresh_on_arrival(spark, landing, warehouse.location).awaitTermination()
 
     orders = warehouse.sales().with_names("dim_order").select(*NAMED_ORDER_COLUMNS)

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Order data compresses so well that even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load writes only a few partitions, so it need not sort its rows by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -1,31 +1,30 @@
 """The CSV feeds between preparation and Bronze.
 
-A feed file is UTF-8 and comma-separated, with one header record. Double quotes protect commas,
-line breaks and doubled quotes; a backslash is plain text. Fields bind to the columns by position.
-An empty field is null and a quoted empty one is empty text. Nothing is trimmed.
+A feed file is UTF-8 and comma-separated, with one header record and LF or CRLF line ends. Double
+quotes protect commas, line breaks and doubled quotes; a backslash is plain text. Fields bind to the
+columns by position. An empty field is null and a quoted empty one is empty text. Nothing is trimmed.
 
-A feed folder has a subfolder per feed. Another system may simply drop files there. ``write_feeds``
-publishes the three feeds as one version instead, so that a load never mixes old and new ones.
+Since a line break may be quoted, a file cannot be split and is read by one task.
 """
 
 from __future__ import annotations
 
 import operator
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from datetime import date
+import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from shutil import copyfileobj
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.concurrency import for_each
 from basketworks.functions.text import occurrences
-from basketworks.model import BRONZE, Field, Table
-from basketworks.sources.files import StoragePath
-from basketworks.sources.large_csv import QUOTED_FIELD, read_csv
-from basketworks.sources.snapshots import Snapshot
+from basketworks.model import Field, Table
+from basketworks.sources.files import relative_path
+from basketworks.sources.folders import FileEntry, SharedFolder, deal_files
+from basketworks.sources.scratch import scratch_path
+from basketworks.tasks import Batches, Columns, map_batches, rows_of
 
 CSV_OPTIONS = {
     "header": True,
@@ -34,11 +33,26 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-
-# Spark reads both kinds of empty field as null unless null has a spelling of its own.
-_NULL_SPELLING = "\uffffnull\uffff"
-_TRUSTED_OPTIONS = {"header": True, "escape": '"', "nullValue": _NULL_SPELLING, "mode": "FAILFAST"}
-
+READY_ENDING = ".ready"
+# The reasons for which a record cannot be stored at all, and those that only break a declared rule.
+UNTYPED = ("field_count", "bad_value")
+RULE_BREAKING = ("missing_value", "too_long")
+
+_READ_OPTIONS = {
+    **CSV_OPTIONS,
+    "multiLine": True,
+    "recursiveFileLookup": True,
+    "columnNameOfCorruptRecord": "record",
+    # Spark reads both kinds of empty field as null unless null has a spelling of its own.
+    "nullValue": "\uffffnull\uffff",
+    "maxColumns": 1 << 18,
+}
+# A quote that opens a field, up to the quote that closes it.
+_QUOTED_FIELD = r'"(?<![^,]")[^"]*+"(?:"[^"]*+")*+'
+# What Spark, Hadoop and senders leave beside the data.
+_BOOKKEEPING = re.compile(rf"(^|/)(_SUCCESS$|_temporary/|_spark_metadata/|\.[^/]*\.crc$)|{re.escape(READY_ENDING)}$")
+# Spark passes over these paths without a word, or cannot open them.
+_OUT_OF_REACH = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|:")
 # How numbers and dates must be written.
 _VALUE_PATTERNS = {
     "int": r"-?\d+",
@@ -46,73 +60,77 @@ _VALUE_PATTERNS = {
     "double": r"[-+]?(\d++\.?\d*+|\.\d+)([eE][-+]?\d+)?",
     "date": r"(?!0000)\d{4}-\d\d-\d\d",
 }
-_DATED_FOLDER = "load_date="
 _RECORDS_PER_FILE = 500_000
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The files of one load: a folder for each feed that has any."""
+def holds_records(path: str) -> bool:
+    """Whether a file in a feed's folder is part of the feed."""
+    return not _BOOKKEEPING.search(path)
+
 
-    folders: Mapping[str, str]
-    load_date: date | None = None
+def write_feed(rows: DataFrame, folder: str) -> None:
+    """Write rows as CSV files in a new folder, with a subfolder per load_date if they have one."""
+    partitions = [name for name in rows.columns if name == "load_date"]
+    rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=_RECORDS_PER_FILE).partitionBy(partitions).csv(folder)
 
 
-def write_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str) -> Delivery:
-    """Publish feeds as CSV in place of earlier ones, with a subfolder per load_date if they have one."""
+def _copy_within_reach(spark: SparkSession, source: SharedFolder, files: list[FileEntry]) -> str:
+    """Have tasks copy the files to a scratch folder, each as ``copy-<its URL-encoded path>``."""
+    path = scratch_path(spark, "copies")
+    target = SharedFolder.new(spark, path)
 
-    def write_csv(rows: DataFrame, path: str) -> None:
-        partitions = [name for name in rows.columns if name == "load_date"]
-        rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=_RECORDS_PER_FILE).partitionBy(partitions).csv(path)
+    def copy(batches: Batches) -> Iterator[Columns]:
+        for (name,) in rows_of(batches):
+            with source.reading(name) as original, target.writing(f"copy-{quote(name, safe='')}") as duplicate:
+                copyfileobj(original, duplicate)
+            yield [[name]]
 
-    earlier = Snapshot.latest(spark, folder)
-    earlier.publish(for_each(spark, feeds, lambda feed: earlier.stage(feed, feeds[feed], write_csv)))
-    return find_delivery(spark, folder)
+    map_batches(deal_files(spark, files), copy, "path string").write.format("noop").mode("append").save()
+    return path
 
 
-def find_delivery(spark: SparkSession, folder: str, load_date: date | None = None) -> Delivery:
-    """The current contents of a feed folder, as one delivery."""
-    if not StoragePath(spark, folder).exists():
-        raise FileNotFoundError(f"there is no feed folder at {folder}")
-    published = Snapshot.latest(spark, folder)
-    folders = {feed: f"{folder}/{feed}" for feed in StoragePath(spark, folder).children() if feed in BRONZE}
-    if published.version:
-        folders = {feed: published.paths(table)[0] for feed, table in published.tables.items()}
-    return Delivery(folders, load_date)
+def _read_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """file_path and the schema's columns, from every data file under the folder whatever its name."""
 
+    def read(root: str) -> DataFrame:
+        rows = spark.read.options(**_READ_OPTIONS).csv(root, schema)
+        return rows.select(relative_path(spark, F.col("_metadata.file_path"), root).alias("file_path"), "*")
 
-def find_dated_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
-    """The deliveries in a folder whose feeds have ``load_date=yyyy-MM-dd`` subfolders, oldest first."""
-    by_day = defaultdict(dict)
-    for feed, path in find_delivery(spark, folder).folders.items():
-        for name in StoragePath(spark, path).children():
-            if name.startswith(_DATED_FOLDER):
-                by_day[date.fromisoformat(name.removeprefix(_DATED_FOLDER))][feed] = f"{path}/{name}"
-    return [Delivery(by_day[day], day) for day in sorted(by_day)]
+    source, path = SharedFolder.at(spark, folder), F.col("file_path")
+    rows = read(folder).where(~path.contains(":") & ~path.endswith(READY_ENDING))
+    data_files = (file for file in source.files(recursive=True) if holds_records(file.path))
+    others = [file for file in data_files if _OUT_OF_REACH.search(file.path)]
+    if not others:
+        return rows
+    copies = read(_copy_within_reach(spark, source, others))
+    return rows.union(copies.withColumn("file_path", F.url_decode(F.regexp_replace(path, "^copy-", ""))))
 
 
 def _records(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Every record's file_path, its text as ``record``, its field_count, and its fields as text.
+    """Every record's file_path, its text as ``record``, whether it ``fits`` the columns, and its fields as text.
 
-    Spark hands over a record's text only where it doesn't fit the schema, so the schema has one
-    field too many. The text is what tells a missing field from an empty one, and a CRLF line end
-    from a carriage return within quotes.
+    Only with LF as the line end does Spark leave quoted line breaks alone, so the CR of a CRLF comes
+    as part of the last field. A number cannot end in CR, but a text can, and then only the record's
+    own text tells which it is. Spark hands that over where a record doesn't fit the schema, so a feed
+    that ends in a text is read with one field too many.
     """
-    names = [*table.columns, "surplus"]
-    schema = ", ".join(f"{name} string" for name in (*names, "record"))
-    options = {**CSV_OPTIONS, "nullValue": _NULL_SPELLING, "columnNameOfCorruptRecord": "record"}
-    rows = read_csv(spark, folder, schema, options)
+    ends_in_text = table.fields[-1].type == "string"
+    names = table.columns + ["surplus"] * ends_in_text
+    rows = _read_files(spark, folder, ", ".join(f"{name} string" for name in (*names, "record")))
     record, last = F.col("record"), F.col(table.columns[-1])
-    unquoted = F.when(record.contains('"'), F.regexp_replace(record, QUOTED_FIELD, "")).otherwise(record)
-    holds_line_end = last.endswith("\r") & ~record.endswith('\r"')
+    fits, holds_line_end = record.isNull(), last.endswith("\r")
+    if ends_in_text:
+        unquoted = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED_FIELD, "")).otherwise(record)
+        fits = (occurrences(unquoted, ",") + 1).eqNullSafe(len(table.columns))
+        holds_line_end &= ~record.endswith('\r"')
     without_line_end = F.nullif(F.left(last, F.length(last) - 1), F.lit(""))
-    return rows.select(
+    return rows.where(~record.eqNullSafe("")).select(
         "file_path",
         F.coalesce(record, F.to_csv(F.struct(*names), CSV_OPTIONS)).alias("record"),
-        F.coalesce(occurrences(unquoted, ",") + 1, F.lit(len(names))).alias("field_count"),
+        fits.alias("fits"),
         *table.columns[:-1],
         F.when(holds_line_end, without_line_end).otherwise(last).alias(table.columns[-1]),
-    ).where("record != ''")
+    )
 
 
 def _any(conditions: Iterable[Column]) -> Column:
@@ -133,29 +151,28 @@ def _is_malformed(field: Field) -> Column:
 def screen_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A feed's records as the table's columns, with file_path, record and reason.
 
-    ``reason`` is null where the record can be loaded, else the first of: field_count, bad_value,
-    missing_value and too_long.
+    ``reason`` is null where the record breaks no rule, else the first of: field_count, bad_value,
+    missing_value and too_long. ``record`` has the fields as delivered, but quoted only where needed
+    unless their number is wrong.
     """
     fields = table.fields
     reason = (
-        F.when(F.col("field_count") != len(fields), "field_count")
+        F.when(~F.col("fits"), "field_count")
         .when(_any(_is_malformed(field) for field in fields if field.type != "string"), "bad_value")
         .when(_any(_value(field).isNull() for field in fields if field.required), "missing_value")
         .when(_any(F.length(field.name) > field.max_length for field in fields if field.max_length), "too_long")
     )
     values = [_value(field).alias(field.name) for field in fields]
-    return _records(spark, folder, table).select(*values, "file_path", "record", reason.alias("reason"))
+    record = F.when(F.col("fits"), F.to_csv(F.struct(*table.columns), CSV_OPTIONS)).otherwise(F.col("record"))
+    return _records(spark, folder, table).select(*values, "file_path", record.alias("record"), reason.alias("reason"))
 
 
-def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A trusted feed as the table's columns. A record that cannot be typed fails the job.
+def read_feed(spark: SparkSession, folder: str, table: Table, dated: bool = False) -> DataFrame:
+    """A feed as the table's columns, and if ``dated`` its subfolders' load_date.
 
-    This is several times faster than ``screen_feed``, and as exact for the LF files that
-    ``write_feeds`` makes. In a CRLF file it may read a quoted CRLF as LF.
+    A record that cannot be typed fails the job.
     """
-    return read_csv(spark, folder, table.schema, _TRUSTED_OPTIONS).drop("file_path")
-
-
-def read_dated_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """All deliveries that ``write_feeds`` made of one feed, with the load_date of each subfolder."""
-    return spark.read.options(**_TRUSTED_OPTIONS).csv(folder, f"{table.schema}, load_date date", multiLine=True)
+    complaint = F.format_string("%s has a record with a %s: %s", "file_path", "reason", "record")
+    is_typed = F.when(F.col("reason").isin(*UNTYPED), F.raise_error(complaint)).otherwise(True)
+    load_date = F.regexp_extract("file_path", "^load_date=([^/]*)", 1).try_cast("date").alias("load_date")
+    return screen_feed(spark, folder, table).where(is_typed).select(*table.columns, *[load_date] * dated)

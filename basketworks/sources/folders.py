@@ -3,23 +3,42 @@
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basketworks.sources.files import StoragePath
 
 _BUFFER_BYTES = 1 << 20
+_TASK_BYTES = 1 << 26
 _DRAFT = ".draft-"
 
 
+class FileEntry(NamedTuple):
+    path: str
+    """Within its folder."""
+    size: int
+    modified_ns: int
+
+
+def deal_files(spark: SparkSession, files: Sequence[FileEntry]) -> DataFrame:
+    """The files' ``path``, dealt out to tasks like cards, largest first."""
+    by_bytes = math.ceil(sum(file.size for file in files) / _TASK_BYTES)
+    tasks = max(min(max(by_bytes, spark.sparkContext.defaultParallelism), len(files)), 1)
+    paths = pa.array([file.path for file in sorted(files, key=lambda file: -file.size)], pa.string())
+    numbered = spark.createDataFrame(pa.table({"path": paths, "turn": pa.array(range(len(files)), pa.int32())}))
+    return numbered.repartitionById(tasks, "turn").drop("turn")
+
+
 @dataclass(frozen=True)
 class SharedFolder:
     """A folder on the cluster's storage, in a form that can be sent to tasks."""
@@ -50,15 +69,12 @@ class SharedFolder:
             raise ValueError(f"the path {name!r} leads out of the folder")
         return system, path
 
-    def sizes(self, recursive: bool = False) -> dict[str, int]:
-        """The bytes of every file by its path within the folder, whatever its name and however empty.
-
-        Only the unfinished files of ``writing`` are left out.
-        """
+    def files(self, recursive: bool = False) -> list[FileEntry]:
+        """Every file, whatever its name and however empty, but for the unfinished ones of ``writing``."""
         system, root = self._storage
         entries = system.get_file_info(FileSelector(root, recursive=recursive))
         files = (entry for entry in entries if entry.is_file and not entry.base_name.startswith(_DRAFT))
-        return dict(sorted((entry.path[len(root) + 1 :], entry.size) for entry in files))
+        return sorted(FileEntry(entry.path[len(root) + 1 :], entry.size, entry.mtime_ns) for entry in files)
 
     def reading(self, name: str, buffer_bytes: int = _BUFFER_BYTES) -> io.BufferedReader:
         system, path = self._locate(name)

@@ -13,7 +13,7 @@ deleted, so a query that started before a load keeps reading the version that it
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -39,6 +39,12 @@ class StoredTable:
     def rows(self) -> int:
         return sum(self.folders.values())
 
+    def part(self, folders: Collection[str]) -> StoredTable:
+        return replace(self, folders={folder: rows for folder, rows in self.folders.items() if folder in folders})
+
+    def __add__(self, other: StoredTable) -> StoredTable:
+        return replace(self, folders={**self.folders, **other.folders})
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop the joins to it."""
@@ -51,10 +57,6 @@ def _manifest(spark: SparkSession, root: str, version: int) -> StoragePath:
     return StoragePath(spark, f"{root}/_versions/{version:08d}.json")
 
 
-def _write_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path)
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """One published version of the tables under ``root``. Version 0 has no tables yet.
@@ -67,6 +69,7 @@ class Snapshot:
     version: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    on_publish: Callable[[], None] | None = field(default=None, compare=False)
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Snapshot:
@@ -95,14 +98,25 @@ class Snapshot:
             return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*self.paths(table))
 
-    def stage(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None] = _write_parquet
-    ) -> StoredTable:
-        """Write the next contents of a table where no reader looks yet."""
+    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
+        """Write the next contents of a table where no reader looks yet.
+
+        Each value of the whole-number column ``partition_by`` gets a folder, in place of that column.
+        """
         folder = f"{name}/{unique_name('data')}"
-        observed, observation = observing(rows)
-        write(observed, f"{self.root}/{folder}")
-        return replace(StoredTable.empty_like(rows), folders={folder: observation.get["rows"]})
+        path = f"{self.root}/{folder}"
+        span = {"lowest": F.min(partition_by), "highest": F.max(partition_by)} if partition_by else {}
+        observed, observation = observing(rows, **span)
+        observed.write.parquet(path, partitionBy=partition_by)
+        written = observation.get
+        if not partition_by:
+            return replace(StoredTable.empty_like(rows), folders={folder: written["rows"]})
+
+        sizes = [(written["lowest"], written["rows"])]
+        if written["lowest"] != written["highest"]:
+            sizes = self.spark.read.schema(rows.schema).parquet(path).groupBy(partition_by).count().collect()
+        folders = {f"{folder}/{partition_by}={value}": size for value, size in sorted(sizes) if size}
+        return replace(StoredTable.empty_like(rows.drop(partition_by)), folders=folders)
 
     def publish(self, changes: Mapping[str, StoredTable | None], **notes: Any) -> Snapshot:
         """Make staged tables current in one step. ``None`` drops a table; the rest carry over.
@@ -112,14 +126,16 @@ class Snapshot:
         tables = {name: asdict(table) for name, table in {**self.tables, **changes}.items() if table}
         manifest = _manifest(self.spark, self.root, self.version + 1)
         manifest.create_json({"tables": tables, "notes": {**self.notes, **notes}})
-        return Snapshot.at(self.spark, self.root, self.version + 1)
+        if self.on_publish:
+            self.on_publish()
+        return replace(Snapshot.at(self.spark, self.root, self.version + 1), on_publish=self.on_publish)
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version doesn't use, for a retention job to expire.
 
         They include whatever a running load has staged so far, so only old ones should go.
         """
-        used = {folder for table in self.tables.values() for folder in table.folders}
+        used = {"/".join(folder.split("/")[:2]) for table in self.tables.values() for folder in table.folders}
         return [
             f"{self.root}/{name}/{child}"
             for name in StoragePath(self.spark, self.root).children()

@@ -11,20 +11,17 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.model import EXPORT_HEADERS, ORDER_EXPORT, Field
-from basketworks.sources import xlsx
-from basketworks.sources.files import relative_path
+from basketworks.sources.folders import SharedFolder, deal_files
 from basketworks.sources.scratch import materialize_observed
+from basketworks.sources.xlsx import decode_workbooks
+from basketworks.tasks import map_batches
 
 log = logging.getLogger(__name__)
 
-# The decoder travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(xlsx)
-
 # Spreadsheets store a time as the days since this one.
 _DAY_ZERO = date(1899, 12, 30)
 _SECONDS_PER_DAY = 86_400
@@ -59,16 +56,13 @@ def read_workbooks(spark: SparkSession, folder: str) -> Workbooks:
     """Read the first sheet of every ``.xlsx`` file directly in the folder.
 
     Columns are matched by header, in any order. Unknown ones are left out and missing ones are
-    null. The files are decoded once, into a scratch table.
+    null. Every such file is either read or reported. They are decoded once, into a scratch table.
     """
-    names = {header: field.name for header, field in EXPORT_HEADERS.items()}
-    files = (
-        spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-        .select(relative_path(spark, F.col("_metadata.file_path"), folder).alias("file_path"), "content")
-        .where(~F.col("file_path").contains("/"))
-    )
-    text_schema = ", ".join(f"{name} string" for name in ("file_path", "problem", *names.values()))
-    cells = files.mapInArrow(partial(xlsx.decode_workbooks, names=names), text_schema)
+    source = SharedFolder.at(spark, folder)
+    # Spark's own listing would pass over empty files and names that start with "_" or ".".
+    paths = deal_files(spark, [file for file in source.files() if file.path.endswith(".xlsx")])
+    text_schema = ", ".join(f"{name} string" for name in ("file_path", "problem", *ORDER_EXPORT.columns))
+    cells = map_batches(paths, partial(decode_workbooks, source, list(EXPORT_HEADERS)), text_schema)
     typed = [_typed(field).alias(field.name) for field in ORDER_EXPORT.fields]
     decoded, observed = materialize_observed(
         cells.select("file_path", "problem", *typed),

@@ -7,11 +7,15 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
+from basketworks.sources.folders import SharedFolder
+from basketworks.tasks import Batches, Columns, rows_of
+
 # What a cut-off, encrypted or foreign file raises somewhere between the archive and a cell.
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -22,6 +26,7 @@ _UNREADABLE = (
     RuntimeError,
     ValueError,
 )
+_BATCH_ROWS = 4096
 _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 
@@ -86,35 +91,28 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str]:
     return cells
 
 
-def sheet_columns(content: bytes, headers: Iterable[str]) -> dict[str, list[str | None]]:
-    """The cell texts under each of the headers on the first sheet, whose first row holds them."""
+def sheet_columns(content: bytes, headers: Collection[str]) -> Iterator[list[pa.Array]]:
+    """The cell texts under each header on the first sheet, whose first row holds them, some rows at a time."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet, strings = _first_sheet_and_strings(archive)
         rows = (_cells(row, strings) for row in _elements(archive, sheet, "row"))
         places = {header: column for column, header in reversed(next(rows, {}).items())}
-        columns = {header: [] for header in headers}
-        for cells in rows:
-            for header, values in columns.items():
-                values.append(cells.get(places.get(header)))
-    return columns
+        for some in batched(rows, _BATCH_ROWS):
+            yield [pa.array([cells.get(place) for cells in some], pa.string()) for place in map(places.get, headers)]
 
 
-def decode_workbooks(
-    files: Iterator[pa.RecordBatch], names: Mapping[str, str]
-) -> Iterator[pa.RecordBatch]:
-    """Turn (file_path, content) into file_path, problem and a text column per header in ``names``.
+def decode_workbooks(folder: SharedFolder, headers: Collection[str], paths: Batches) -> Iterator[Columns]:
+    """Turn paths in the folder into file_path, problem and a text column per header.
 
     An unreadable file gives one row that states its problem, and none of its sheet rows.
     """
-    schema = pa.schema([(name, pa.string()) for name in ("file_path", "problem", *names.values())])
-    for batch in files:
-        for path, content in zip(batch["file_path"], batch["content"], strict=True):
-            try:
-                columns = list(sheet_columns(content.as_py(), names).values())
-            except _UNREADABLE as error:
-                report = {"file_path": path.as_py(), "problem": f"{type(error).__name__}: {error}"}
-                yield pa.RecordBatch.from_pylist([report], schema)
-                continue
-            height = len(columns[0])
-            sheet = pa.table([[path.as_py()] * height, [None] * height, *columns], schema=schema)
-            yield from sheet.to_batches(max_chunksize=10_000)
+    for (path,) in rows_of(paths):
+        with folder.reading(path) as file:
+            content = file.read()
+        try:
+            sheet = list(sheet_columns(content, headers))
+        except _UNREADABLE as error:
+            yield [path], [f"{type(error).__name__}: {error}"], *[[None]] * len(headers)
+            continue
+        for columns in sheet:
+            yield [path] * len(columns[0]), [None] * len(columns[0]), *columns

@@ -1,47 +1,47 @@
 """Refreshing the warehouse whenever a delivery lands.
 
-A delivery is many files in three feeds, and Gold may only be loaded once all of them are there.
-So the sender announces it with one small file after the last, and the stream is of announcements.
+A delivery is many files in three feeds, and Gold may only be loaded once all of them are there. So
+after the last one, the sender puts a file with a new name that ends in ``.ready`` in any of the
+day's folders. That file may be empty.
 """
 
 from __future__ import annotations
 
-from datetime import date
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.plans.refresh import refresh_unsettled
 from basketworks.plans.warehouse import set_up
-from basketworks.sources.feeds import find_dated_deliveries
-from basketworks.sources.files import StoragePath, unique_name
-from basketworks.sources.inputs import load_dates
+from basketworks.sources.deliveries import find_dated_deliveries
+from basketworks.sources.files import StoragePath
 from basketworks.streaming.runner import start
 
+log = logging.getLogger(__name__)
 
-def announce(spark: SparkSession, landing_folder: str, load_date: date) -> None:
-    """Declare that all files of the day's delivery are in the landing folder."""
-    name = unique_name(load_date.isoformat())
-    StoragePath(spark, f"{landing_folder}/ready/{name}.json").create_json({"load_date": load_date})
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def refresh_on_arrival(
     spark: SparkSession, landing_folder: str, location: str, strict: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Run the refresh for each announced delivery in a folder of dated feeds, oldest first.
+    """Whenever files land in a folder of dated feeds, load its new and changed deliveries, oldest first.
 
-    A delivery that is rolled back goes on record, and the stream carries on. The warehouse's log
-    tells which deliveries are settled, so a replayed batch or a second announcement loads nothing.
+    One that isn't marked ready is reported and waits. One that is rolled back goes on record, and
+    the stream carries on. The warehouse's log tells what is settled, so a replayed batch loads nothing.
     """
     warehouse = set_up(spark, location)
-    StoragePath(spark, f"{landing_folder}/ready").make_folder()
-
-    def load(announcements: DataFrame, _batch_id: int) -> None:
-        landed = {delivery.load_date: delivery for delivery in find_dated_deliveries(spark, landing_folder)}
-        announced = load_dates(announcements)
-        if missing := [day.isoformat() for day in announced if day not in landed]:
-            raise FileNotFoundError(f"{landing_folder} has no files for {', '.join(missing)}")
-        refresh_unsettled(warehouse, [landed[day] for day in announced], strict)
-
-    stream = spark.readStream.json(f"{landing_folder}/ready", "load_date date", multiLine=True, mode="FAILFAST")
-    return start(stream.writeStream.foreachBatch(load), f"{location}/_progress", interval)
+    StoragePath(spark, landing_folder).make_folder()
+
+    def load(_new_files: DataFrame, _batch_id: int) -> None:
+        ready = []
+        for delivery in find_dated_deliveries(spark, landing_folder):
+            if delivery.is_ready(spark):
+                ready.append(delivery)
+            else:
+                log.warning("the delivery of %s is waiting for a .ready file", delivery.load_date)
+        refresh_unsettled(warehouse, ready, strict)
+
+    files = spark.readStream.load(landing_folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    return start(files.writeStream.foreachBatch(load), f"{location}/_progress", interval)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.operators.joins import stack
+from basketworks.sources.ranges import OrderRanges
 from basketworks.sources.scratch import materialize
 from basketworks.sources.snapshots import Snapshot, StoredTable
 from basketworks.streaming.runner import maintain
@@ -24,9 +25,10 @@ def open_orders(snapshot: Snapshot) -> DataFrame:
 
 def _stage(current: Snapshot, batch: DataFrame) -> dict[str, StoredTable]:
     updated = materialize(batch)
-    untouched = open_orders(current).join(updated, "order_id", "left_anti")
+    ranges = OrderRanges.around(updated, current, OPEN_ORDERS, _NO_OPEN_ORDERS.schema)
+    unchanged = ranges.read().join(updated, "order_id", "left_anti")
     still_open = updated.where("NOT sold").drop("sold")
-    return {OPEN_ORDERS: current.stage(OPEN_ORDERS, untouched.unionByName(still_open))}
+    return {OPEN_ORDERS: ranges.stage(unchanged.unionByName(still_open)) + ranges.untouched}
 
 
 def watch_orphans(bronze: Mapping[str, DataFrame], folder: str, interval: str | None = None) -> StreamingQuery:

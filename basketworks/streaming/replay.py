@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketworks.concurrency import for_each
 from basketworks.sources.files import StoragePath
@@ -13,22 +14,22 @@ from basketworks.streaming.runner import read_landing
 
 
 def replay(spark: SparkSession, tables: Mapping[str, DataFrame], waves: int = 3) -> Iterator[dict[str, DataFrame]]:
-    """Land all rows of the tables in waves of files, yielding the tables' streams after each.
+    """Land all rows of the tables in waves, a folder each, yielding the tables' streams after each.
 
     The caller runs its job on every yield, so the job is stopped and resumed between waves.
     """
     root = scratch_path(spark, "replay")
 
-    def write_files(name: str) -> list[str]:
-        rows_per_file = max(tables[name].count() // waves, 1)
-        tables[name].write.option("maxRecordsPerFile", rows_per_file).parquet(f"{root}/waiting/{name}")
+    def write_waves(name: str) -> None:
+        dealt = tables[name].withColumn("wave", F.monotonically_increasing_id() % waves)
+        dealt.write.parquet(f"{root}/waiting/{name}", partitionBy="wave")
         StoragePath(spark, f"{root}/landed/{name}").make_folder()
-        return [file for file in StoragePath(spark, f"{root}/waiting/{name}").children() if file.endswith(".parquet")]
 
-    files = for_each(spark, tables, write_files)
+    for_each(spark, tables, write_waves)
     streams = {name: read_landing(spark, f"{root}/landed/{name}", rows.schema.toDDL()) for name, rows in tables.items()}
     for wave in range(waves):
         for name in tables:
-            for file in files[name][wave::waves]:
-                StoragePath(spark, f"{root}/waiting/{name}/{file}").move_to(f"{root}/landed/{name}/{file}")
+            waiting = StoragePath(spark, f"{root}/waiting/{name}/wave={wave}")
+            if waiting.exists():
+                waiting.move_to(f"{root}/landed/{name}/wave-{wave}")
         yield streams

@@ -17,6 +17,9 @@ def test_from_workbooks_to_pairs(spark, sample_dir, tmp_path, capsys):
         ["setup", warehouse],
         ["prepare", workbooks, sample_dir, feeds],
         ["load", feeds, warehouse, "--lenient", "--load-date", "2025-01-01"],
+        ["intake", feeds, warehouse],
+        ["step", "bronze", warehouse, "--feeds", feeds, "--lenient"],
+        ["step", "silver", warehouse],
         ["resume", warehouse],
         ["migrate", warehouse],
         ["audit", warehouse],

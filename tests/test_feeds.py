@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import random
 from datetime import date
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from basketworks.model import BRONZE
+from basketworks.plans.gold_load import ConstraintError
+from basketworks.plans.intake import take_in
 from basketworks.plans.loads import load_bronze
 from basketworks.plans.warehouse import MissingTablesError, Warehouse, set_up
-from basketworks.queries import loads
-from basketworks.sources.feeds import find_dated_deliveries, find_delivery, read_feed, screen_feed, write_feeds
-from tests.support import assert_same_rows, bronze, configured, frame, line, rows, run_sql, write_tables
+from basketworks.queries import loads, loads_sql
+from basketworks.sources.deliveries import find_dated_deliveries, find_delivery, write_feeds
+from basketworks.sources.feeds import read_feed, screen_feed
+from tests.support import assert_same_rows, bronze, frame, line, rows, run_sql, write_tables
 
 GIFTS = BRONZE["gifts"]
 AWKWARD_TEXT = st.none() | st.text(alphabet='a ,"\\\r\n\t#é😀', max_size=6)
@@ -65,33 +66,27 @@ def test_records_are_screened_alike_throughout_a_large_file(spark, tmp_path):
     assert screened.where(intact).count() == 60_000
 
 
-def split_files_above(monkeypatch, size: int) -> None:
-    monkeypatch.setattr("basketworks.sources.large_csv.LARGE_FILE_BYTES", size)
-    monkeypatch.setattr("basketworks.sources.large_csv.LARGE_FILE_SHARES", 0)
-
+@pytest.mark.parametrize("strict", [False, True])
+def test_both_kinds_of_load_keep_a_quoted_crlf(spark, tmp_path, strict):
+    texts = {"gifts": 'h\r\n1,"x\r\ny"\r\n', "transactions": "h\r\n" + sale(product_name='"x\r\ny"') + "\r\n\r\n"}
+    warehouse = set_up(spark, str(tmp_path / "warehouse"))
+    load_bronze(warehouse, deliver(spark, tmp_path / "feeds", **texts), strict)
+    assert rows(warehouse.tables("bronze")["gifts"]) == [(1, "x\r\ny")]
+    assert rows(warehouse.tables("bronze")["transactions"], "product_name", "shipping_fee") == [("x\r\ny", 0)]
 
-def test_huge_files_are_split_among_tasks_and_read_the_same(spark, tmp_path, monkeypatch):
-    chance = random.Random(0)
-    names = ["plain", '""', "", '"a,b"', '"x\r\n\n""y"""', '"z\r"', '"\n","\n"', '"' + "long\n" * 900 + '"']
-    records = [f"{n},{chance.choice(names[: 7 if n % 100 else 8])}" for n in range(3000)]
-    body = "".join(record + chance.choice(["\n", "\r\n", "\n\n"]) for record in records)
-    files = {"sound.csv": f'\ufeff"two\nlines",h\n{body}', "stray.csv": f'h\n1,5"\n{body}2,6"', "small.csv": "h\n1,a"}
-    for name, text in files.items():
-        (tmp_path / name).write_bytes(text.encode())
-    in_one_task_each = rows(screen_feed(spark, str(tmp_path), GIFTS))
 
-    split_files_above(monkeypatch, 1000)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        screened = screen_feed(spark, str(tmp_path), GIFTS)
-        assert rows(screened) == in_one_task_each
-        tasks = screened.select("file_path", F.spark_partition_id()).distinct().groupBy("file_path").count()
-        assert rows(tasks.where("count > 1"), "file_path") == [("sound.csv",)]
+def test_no_file_is_passed_over_for_its_name(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_late/d.csv", "at 10:30.csv", "_day=1/e.csv"]
+    for number, name in enumerate([*names, "_SUCCESS", "_temporary/0/part.csv", "sent.ready"]):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"h\n{number},mini\n")
+    assert rows(screen_feed(spark, str(tmp_path), GIFTS), "order_id", "file_path") == list(enumerate(names))
 
 
-def test_a_huge_trusted_file_is_split_too(spark, tmp_path, monkeypatch):
-    split_files_above(monkeypatch, 10)
-    folder = deliver(spark, tmp_path, gifts='h\n1,"a\nb"\n2,""\n3,\n').folders["gifts"]
-    assert rows(read_feed(spark, folder, GIFTS)) == [(1, "a\nb"), (2, ""), (3, None)]
+@pytest.mark.parametrize("feed", ["gifts", "shipping"])
+def test_a_very_wide_record_is_rejected_like_any_other(spark, tmp_path, feed):
+    folder = deliver(spark, tmp_path, **{feed: f"h\n{',' * 21_000}\n1,2\n"}).folders[feed]
+    assert rows(screen_feed(spark, folder, BRONZE[feed]), "order_id", "reason") == [(None, "field_count"), (1, None)]
 
 
 def test_line_ends_empty_lines_and_empty_fields(spark, tmp_path):
@@ -125,17 +120,79 @@ def test_a_record_is_rejected_for_the_first_reason_that_applies(spark, tmp_path)
         sale(product_name="😀" * 256): "too_long",
     }
     folder = deliver(spark, tmp_path, transactions="\n".join(["header", *expected])).folders["transactions"]
-    assert dict(rows(screen_feed(spark, folder, BRONZE["transactions"]), "record", "reason")) == expected
+    screened = screen_feed(spark, folder, BRONZE["transactions"]).select("record", "reason").collect()
+    assert screened == [(record.replace('"-007"', "-007"), reason) for record, reason in expected.items()]
 
 
-def test_a_strict_load_fails_on_a_bad_record_and_keeps_the_previous_bronze(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("record", "reason"),
+    [("1", "field_count"), ("+2,a", "bad_value"), (",a", "missing_value"), ("1,", "missing_value")],
+)
+def test_a_strict_load_fails_on_a_bad_record_and_keeps_the_previous_bronze(spark, tmp_path, record, reason):
     warehouse = set_up(spark, str(tmp_path / "warehouse"))
     load_bronze(warehouse, deliver(spark, tmp_path / "good", shipping="h\r\n1,5\r\n"), strict=True)
-    with pytest.raises(Exception, match="MALFORMED"):
-        load_bronze(warehouse, deliver(spark, tmp_path / "bad", gifts="h\n1,a\n", shipping="h\n1,x\n"), strict=True)
+    with pytest.raises(ConstraintError, match=reason):
+        load_bronze(warehouse, deliver(spark, tmp_path / "bad", gifts=f"h\n1,a\n{record}\n"), strict=True)
     assert warehouse.rows("bronze") == {"transactions": 0, "gifts": 0, "shipping": 1}
 
 
+def test_a_plain_read_fails_on_a_record_that_cannot_be_typed(spark, tmp_path):
+    with pytest.raises(Exception, match="bad_value: x,a"):
+        read_feed(spark, deliver(spark, tmp_path, gifts="h\nx,a\n").folders["gifts"], GIFTS).collect()
+
+
+def test_the_intake_takes_each_delivery_whole_or_not_at_all(spark, tmp_path):
+    sound = {"transactions": f"h\n{sale()}\n{sale()}", "gifts": "h\n1,a", "shipping": ""}
+    deliveries = {
+        "": sound,
+        "day/1": sound,
+        "day/2": {**sound, "gifts": f"h\n2,b\n3,{'c' * 256}\n,d"},
+        "_day 3": {"gifts": "h\n4,e\nx,f"},
+    }
+    files = [
+        (f"{name}/{feed}.csv".lstrip("/"), feed, text) for name in deliveries for feed, text in deliveries[name].items()
+    ]
+    data_dir = write_tables(tmp_path, {"feed_files": [*files, ("other/returns.csv", "returns", "h\n1")]})
+    assert rows(loads.bronze_strict_intake(spark, data_dir)) == [
+        ("", "loaded", 0, 2, 1, 0),
+        ("_day 3", "incomplete", 1, 0, 0, 0),
+        ("day/1", "loaded", 0, 2, 1, 0),
+        ("day/2", "refused", 2, 0, 0, 0),
+    ]
+
+
+def test_the_intake_says_why_and_leaves_bronze_alone_if_nothing_is_sound(spark, tmp_path):
+    warehouse = set_up(spark, str(tmp_path / "warehouse"))
+    take_in(warehouse, deliver(spark, tmp_path / "good", transactions="h", gifts="h\n1,a", shipping="h"))
+    intake = take_in(warehouse, deliver(spark, tmp_path / "bad", gifts="h\n2,b\n3,\n4,", shipping="h"))
+    assert rows(intake.faults) == [
+        ("day 1", "gifts", "day 1/a+b %20.csv", "missing_value", 2),
+        ("day 1", "transactions", None, "no_file", 0),
+    ]
+    assert rows(warehouse.tables("bronze")["gifts"]) == [(1, "a")]
+
+
+def test_the_rules_of_bronze_and_silver_are_measured_by_column(spark, tmp_path):
+    padded, long = " " * 255 + "a", "b" * 256
+    files = [
+        ("t.csv", "transactions", "\n".join(["h", *[sale(branch=long, product_name=padded)] * 2, sale(revenue="x")])),
+        ("g.csv", "gifts", f'h\n,{long}\n1,{long}\n2,\n3,""'),
+        ("s.csv", "shipping", "h\n1,\n2,5"),
+    ]
+    audit = loads.staging_constraint_audit(spark, write_tables(tmp_path, {"feed_files": files}))
+    assert audit.count() == 34
+    assert rows(audit.where("violations > 0")) == [
+        ("bronze", "gifts", "gift_name", "length", 4, 2),
+        ("bronze", "gifts", "gift_name", "not_null", 4, 1),
+        ("bronze", "gifts", "order_id", "not_null", 4, 1),
+        ("bronze", "shipping", "shipping_fee", "not_null", 2, 1),
+        ("bronze", "transactions", "branch", "length", 2, 2),
+        ("bronze", "transactions", "product_name", "length", 2, 2),
+        ("silver", "gifts", "gift_name", "length", 1, 1),
+        ("silver", "transactions", "branch", "length", 1, 1),
+    ]
+
+
 def test_nothing_is_written_without_the_tables_or_the_feed_folder(spark, tmp_path):
     with pytest.raises(MissingTablesError):
         load_bronze(Warehouse(spark, str(tmp_path / "warehouse")), deliver(spark, tmp_path, gifts="h\n1,a\n"))
@@ -153,6 +210,19 @@ def test_new_feeds_take_the_place_of_earlier_ones(spark, tmp_path):
     assert delivery.load_date == date(2024, 1, 2)
     lines = read_feed(spark, delivery.folders["transactions"], BRONZE["transactions"])
     assert rows(lines, "product_name") == [("new",)]
+    plain_reads = [spark.read.csv(str(feed), header=True) for feed in sorted(tmp_path.rglob("transactions"))]
+    assert [rows(feed, "product_name") for feed in plain_reads] == [[("old",)], [("new",)]]
+
+
+def test_folders_dropped_beside_published_feeds_are_found_too(spark, tmp_path):
+    gifts = frame(spark, f"{GIFTS.schema}, load_date date", [(1, "a", date(2024, 1, 1))])
+    write_feeds(spark, {"gifts": gifts}, str(tmp_path))
+    (tmp_path / "version-00000002-unfinished" / "gifts" / "load_date=2024-01-03").mkdir(parents=True)
+    (tmp_path / "gifts" / "load_date=2024-01-02").mkdir(parents=True)
+    assert [delivery.load_date.day for delivery in find_dated_deliveries(spark, str(tmp_path))] == [1, 2]
+    (tmp_path / "gifts" / "load_date=2024-01-01").mkdir()
+    with pytest.raises(FileExistsError, match="same delivery"):
+        find_dated_deliveries(spark, str(tmp_path))
 
 
 def screen_by_hand(feed: str, texts: list[str | None]) -> str | dict:
@@ -174,7 +244,7 @@ def screen_by_hand(feed: str, texts: list[str | None]) -> str | dict:
     return dict(zip(BRONZE[feed].columns, values), feed=feed)
 
 
-def test_archived_files_load_as_they_do_by_hand(spark, data_root):
+def test_archived_files_load_as_they_do_by_hand(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.01"
     _, files = run_sql(data_dir, "FROM feed_files")
     screened = [(path, screen_by_hand(feed, row), feed) for path, feed, text in files for row in split_by_hand(text)]
@@ -188,6 +258,14 @@ def test_archived_files_load_as_they_do_by_hand(spark, data_root):
     assert metrics.count() == 18
     assert metrics.where("layer = 'bronze'").groupBy().sum().first() == (len(accepted), len(rejected))
 
+    by_table = {f"bronze_{feed}": [values for values in accepted if values["feed"] == feed] for feed in BRONZE}
+    as_tables = write_tables(tmp_path, by_table)
+    upper_layers = f"""
+        SELECT 'silver', table_name, silver_rows, 0 FROM ({loads_sql.SILVER_LOAD_SQL})
+        UNION ALL SELECT 'gold', * FROM ({loads_sql.GOLD_LOAD_SQL})
+    """
+    assert_same_rows(metrics.where("layer != 'bronze'").collect(), run_sql(as_tables, upper_layers)[1])
+
 
 def test_archived_files_load_whatever_their_names(spark, tmp_path):
     files = [
@@ -205,3 +283,5 @@ def test_archived_files_load_whatever_their_names(spark, tmp_path):
 def test_no_archived_files_load_as_empty_tables(spark, empty_dir):
     assert loads.bronze_load(spark, empty_dir).isEmpty()
     assert loads.bronze_load_rejects(spark, empty_dir).isEmpty()
+    assert loads.bronze_strict_intake(spark, empty_dir).isEmpty()
+    assert rows(loads.staging_constraint_audit(spark, empty_dir), "checked_rows", "violations") == [(0, 0)] * 34

@@ -9,8 +9,9 @@ import pytest
 
 from basketworks.concurrency import for_each
 from basketworks.sources.files import StoragePath
+from basketworks.sources.ranges import OrderRanges
 from basketworks.sources.running import running_totals
-from basketworks.sources.scratch import materialize, scratch_path, scratch_scope
+from basketworks.sources.scratch import Steps, materialize, scratch_path, scratch_scope
 from basketworks.sources.snapshots import Snapshot
 from tests.support import frame, rows
 
@@ -49,6 +50,25 @@ def test_small_changes_leave_a_running_table_s_base_alone_until_they_add_up(spar
     assert folders == [1, 2, 3, 2, 1]
 
 
+def test_ranges_widen_where_order_ids_are_sparse(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path))
+    for ids in ("id", "xxhash64(id)"):
+        orders = spark.range(500).selectExpr(f"{ids} AS order_id")
+        ranges = OrderRanges.around(orders, snapshot, "orders", "order_id bigint")
+        snapshot = snapshot.publish({"orders": ranges.stage(ranges.read().union(orders)) + ranges.untouched})
+    assert snapshot.read("orders").distinct().count() == snapshot.tables["orders"].rows == 1000
+    assert len(snapshot.tables["orders"].folders) <= 16
+
+
+def test_an_iteration_keeps_only_its_latest_step(spark):
+    steps = Steps(spark)
+    first, _ = steps.store(spark.range(3))
+    (stored, *_) = first.inputFiles()
+    second, observed = steps.store(first.where("id > 0"))
+    assert (rows(second), observed["rows"]) == ([(1,), (2,)], 2)
+    assert not StoragePath(spark, stored).exists()
+
+
 def test_a_scope_frees_what_its_threads_stored_and_nothing_else(spark):
     def stored_file(_) -> StoragePath:
         return StoragePath(spark, materialize(spark.range(1)).inputFiles()[0])

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from basketworks.model import BRONZE
+from basketworks.operators.prepare import split_feeds
 from basketworks.plans.loads import load_bronze
-from basketworks.plans.pair_ledger import PAIR_COUNTS, apply_delivery, current_metrics
+from basketworks.plans.pair_ledger import BASKETS, PAIR_COUNTS, apply_delivery, current_metrics
 from basketworks.plans.warehouse import Warehouse, set_up
 from basketworks.queries.context import read_rules
-from basketworks.sources.feeds import find_delivery, write_feeds
+from basketworks.sources.deliveries import find_delivery
+from basketworks.sources.feeds import read_feed
 from basketworks.sources.inputs import INPUT_SCHEMAS, read_input
+from basketworks.sources.ranges import RANGE_BITS
 from basketworks.sources.snapshots import Snapshot
 from basketworks.streaming import lines, orphans
-from basketworks.streaming.deliveries import announce, refresh_on_arrival
+from basketworks.streaming.deliveries import refresh_on_arrival
 from basketworks.streaming.feeds import route_export
 from basketworks.streaming.runner import read_landing, wait_for
-from tests.support import CANCELLED, arrow_table, bronze, line, rows, sales_of
+from tests.support import CANCELLED, arrow_table, frame, line, rows, sales_of
 
 
 class Landing:
@@ -104,21 +107,65 @@ def test_routed_rows_reach_bronze_once_although_a_batch_is_repeated(spark, tmp_p
     assert report.rows == {"transactions": 4, "gifts": 2, "shipping": 2}
 
 
-def test_a_delivery_is_loaded_once_and_only_when_announced(spark, tmp_path):
-    landing, location = str(tmp_path / "landing"), tmp_path / "warehouse"
-    raw = bronze(spark, [line(1, "a", order_date=None), line(2, "a"), line(3, "a")])["transactions"]
-    write_feeds(spark, {"transactions": raw.withColumn("load_date", F.expr("make_date(2024, 1, order_id)"))}, landing)
-    for days in ([2, 1], [2]):
-        for day in days:
-            announce(spark, landing, date(2024, 1, day))
-        refresh_on_arrival(spark, landing, str(location)).awaitTermination()
-        forget_last_batch(location / "_progress")
-    warehouse = Warehouse(spark, str(location))
-    assert [run[1:] for run in rows(warehouse.runs(), "started_at", "load_date", "status")] == [
-        (date(2024, 1, 1), "rolled_back"),
-        (date(2024, 1, 2), "committed"),
-    ]
-    assert rows(warehouse.sales().orders(), "order_id") == [(2,)]
+def test_plain_files_are_loaded_once_they_are_marked_ready_and_again_if_corrected(spark, tmp_path, caplog):
+    landing, location = tmp_path / "landing", tmp_path / "warehouse"
+
+    def drop(day: int, order_date: str, marker: str | None) -> None:
+        folder = landing / "transactions" / f"load_date=2024-01-0{day}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "orders.csv").write_text(f"header\n,,,{order_date},,,,,{day}{',' * 11}\n")
+        if marker:
+            (folder / marker).touch()
+
+    def watch() -> list[tuple]:
+        refresh_on_arrival(spark, str(landing), str(location)).awaitTermination()
+        runs = rows(Warehouse(spark, str(location)).runs(), "started_at", "load_date", "status")
+        return [(load_date.day, status) for _, load_date, status in runs]
+
+    drop(1, "", None)
+    assert watch() == []
+    assert "2024-01-01 is waiting" in caplog.text
+    (landing / "transactions" / "load_date=2024-01-01" / "first.ready").touch()
+    assert watch() == [(1, "rolled_back")]
+    forget_last_batch(location / "_progress")
+    assert watch() == [(1, "rolled_back")]
+    drop(1, "2023-12-31", "second.ready")
+    drop(2, "2024-01-01", None)
+    assert watch() == [(1, "rolled_back"), (1, "committed")]
+    assert rows(Warehouse(spark, str(location)).sales().orders(), "order_id") == [(1,)]
+
+
+def test_a_stream_attributes_traffic_as_a_batch_does_with_thousands_of_keywords(spark, tmp_path, odd_dir):
+    keywords = [(number, f"site{number}.", ["even", "odd"][number % 2]) for number in range(2000)]
+    rules = replace(
+        read_rules(spark, odd_dir),
+        channel_keywords=frame(spark, INPUT_SCHEMAS["channel_keywords"], keywords),
+        channel_groups=frame(spark, INPUT_SCHEMAS["channel_groups"], [("even", "Even"), ("odd", "Odd")]),
+    )
+    hosts = ["site1999.example", "site1999.site8.example", "elsewhere.example"]
+    export = [line(n, "soap", traffic_source=None, referral=f"https://{host}/") for n, host in enumerate(hosts)]
+    taxonomy = read_input(spark, odd_dir, "product_taxonomy")
+    landing = Landing(spark, tmp_path / "landing", INPUT_SCHEMAS["order_export"])
+    landing.drop(*export)
+    wait_for(route_export(landing.stream, rules, taxonomy, str(tmp_path / "feeds")))
+
+    streamed = read_feed(spark, str(tmp_path / "feeds" / "transactions"), BRONZE["transactions"])
+    assert rows(streamed) == rows(split_feeds(frame(spark, landing.schema, export), rules, taxonomy)["transactions"])
+    assert rows(streamed, "order_id", "traffic_source") == [(0, "Odd"), (1, "Even"), (2, "Affiliate")]
+
+
+def test_one_late_order_needs_only_its_own_range_of_the_ledger(spark, tmp_path):
+    orders = [number << RANGE_BITS for number in range(3)]
+    first = sales_of(spark, [line(order, item) for order in orders for item in "ab"])
+    ledger = apply_delivery(Snapshot(spark, str(tmp_path)), first)
+    oldest, middle, newest = ledger.tables[BASKETS].folders
+    for folder in (oldest, newest):
+        for file in (tmp_path / folder).glob("*.parquet"):
+            file.write_text("made unreadable for this test")
+
+    ledger = apply_delivery(ledger, sales_of(spark, [line(orders[1], "a"), line(orders[1], "c")]))
+    assert rows(PAIR_COUNTS.read(ledger)) == [("a", "b", 2), ("a", "c", 1)]
+    assert {oldest, middle, newest} - ledger.tables[BASKETS].folders.keys() == {middle}
 
 
 def test_the_ledger_takes_back_the_pairs_of_corrected_and_cancelled_orders(spark, tmp_path):

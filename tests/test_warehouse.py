@@ -16,11 +16,12 @@ from basketworks.operators.merge import as_members, merge_dimension
 from basketworks.operators.sales import ORDER_DETAILS, DerivedSales
 from basketworks.plans.gold_load import ConstraintError
 from basketworks.plans.loads import begin_gold_load, load_silver
-from basketworks.plans.refresh import daily_refresh, refresh, resume
+from basketworks.plans.refresh import daily_refresh, refresh, resume, run_step
 from basketworks.plans.warehouse import MissingTablesError, Warehouse, migrate, set_up
 from basketworks.queries.context import read_bronze
 from basketworks.queries.loads import gold_integrity
-from basketworks.sources.feeds import Delivery, write_feeds
+from basketworks.sources.deliveries import Delivery, write_feeds
+from basketworks.sources.ranges import RANGE_BITS
 from tests.support import CANCELLED, assert_same_rows, bronze, frame, line, rows
 
 
@@ -132,15 +133,43 @@ def test_a_load_onto_a_damaged_dimension_is_not_published(warehouse):
         doomed.publish()
 
 
-def test_a_load_merges_a_dimension_s_small_files(warehouse, monkeypatch):
+def test_a_load_merges_a_dimension_s_small_files(warehouse):
     warehouse.replace("gold", {"dim_date": warehouse.tables("gold")["dim_date"].repartitionByRange(5, "date_id")})
-    monkeypatch.setattr("basketworks.plans.gold_load.SPARE_FILES", 2)
     again = begin_gold_load(warehouse, warehouse.layer("silver"))
     again.stage(["dim_date"])
     calendar = again.publish().read("dim_date")
     assert (calendar.count(), len(calendar.inputFiles())) == (5, 1)
 
 
+def test_a_small_load_rewrites_only_the_ranges_of_orders_that_it_touches(warehouse):
+    far, farther = 1 << RANGE_BITS, 2 << RANGE_BITS
+    load(warehouse, [line(far, "gamma soap"), line(farther, "gamma soap")])
+    before = set(warehouse.tables("gold")["dim_order"].inputFiles())
+    load(warehouse, [line(far, "gamma soap", order_status=CANCELLED), line(far + 1, "gamma soap")], [(1, "mini")])
+
+    gold = warehouse.tables("gold")
+    assert [file.split("/")[-2] for file in before & set(gold["dim_order"].inputFiles())] == [f"range_{RANGE_BITS}=2"]
+    assert rows(gold["dim_order"], "order_id", "update_count")[4:] == [(5, 0), (far, 1), (far + 1, 0), (farther, 0)]
+    assert rows(gold["fact_gift"], "order_id") == [(1,)]
+    assert warehouse.rows("gold")["dim_order"] == 8
+    unused = warehouse.layer("gold").unused_folders()
+    assert not any(folder in file for folder in unused for file in gold["dim_order"].inputFiles())
+
+
+def test_a_step_changes_only_its_own_layer_and_the_view_follows_gold(spark, warehouse):
+    warehouse.expose_views("gold")
+    warehouse.replace("bronze", bronze(spark, [line(6, "aloe gel"), line(6, "gamma soap")]))
+    run_step(warehouse, "silver")
+    assert spark.table("basket_pairs").count() == 3
+    run_step(warehouse, "gold")
+    assert rows(spark.table("basket_pairs"), "product_a", "product_b") == [("aloe gel", "gamma soap")]
+
+    warehouse.replace("bronze", bronze(spark, BROKEN_DELIVERY))
+    run_step(warehouse, "silver")
+    with pytest.raises(ConstraintError):
+        run_step(warehouse, "gold")
+
+
 def test_a_failed_step_is_recorded_and_stops_the_refresh(spark, tmp_path):
     warehouse = set_up(spark, str(tmp_path))
     warehouse.snapshot("silver").publish({"gifts": None})
@@ -154,7 +183,7 @@ def test_the_daily_job_takes_each_delivery_once(spark, tmp_path):
     lines = bronze(spark, BROKEN_DELIVERY)["transactions"].withColumn("load_date", F.lit(january(2)))
     write_feeds(spark, {"transactions": lines}, str(tmp_path / "feeds"))
     outcomes = [daily_refresh(spark, str(tmp_path / "feeds"), str(tmp_path / "warehouse")) for _ in range(2)]
-    assert [[run.status for run in runs] for runs in outcomes] == [["rolled_back"], []]
+    assert [[run.status for run in runs] for runs in outcomes] == [["rolled_back"], ["skipped"]]
 
 
 def test_migration_removes_what_is_retired_and_nothing_else(warehouse):

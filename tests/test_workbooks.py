@@ -11,10 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketworks.model import EXPORT_HEADERS
-from basketworks.operators.prepare import sale_rows, with_channel
 from basketworks.queries import preparation, preparation_sql
 from basketworks.sources.archives import unpack_files
-from basketworks.sources.inputs import read_input
 from basketworks.sources.workbooks import read_workbooks
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows, write_tables
@@ -135,7 +133,11 @@ def test_the_export_profile_counts_every_column(spark, odd_dir):
     assert_same_rows(preparation.export_column_profile(spark, odd_dir).collect(), expected)
 
 
-def test_a_keyword_list_too_long_to_inline_gives_the_same_channels(spark, odd_dir):
-    sales = sale_rows(read_input(spark, odd_dir, "order_export")).select("referral")
-    keywords = read_input(spark, odd_dir, "channel_keywords")
-    assert rows(with_channel(sales, keywords, max_inline=1)) == rows(with_channel(sales, keywords))
+def test_every_workbook_is_read_or_reported_whatever_its_name(spark, tmp_path):
+    names = [".c.xlsx", "_b.xlsx", "orders 10:30.xlsx"]
+    for name in names:
+        (tmp_path / name).write_bytes(package(sheet_row("SKU") + sheet_row("s") * 5000))
+    (tmp_path / "nothing.xlsx").touch()
+    found = read_workbooks(spark, str(tmp_path))
+    assert rows(found.rows.groupBy("file_path").count()) == [(name, 5000) for name in names]
+    assert rows(found.unreadable, "file_path") == [("nothing.xlsx",)]
