@@ -10,19 +10,17 @@ nodes that differ. Trees are plain tables: one that was saved can stand in for a
 from __future__ import annotations
 
 import hashlib
-import math
 import struct
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched, groupby
 from typing import BinaryIO, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.llm.warc import ARCHIVE_ENDINGS, read_exactly, scan_archive
-from basketworks.sources.folders import SharedFolder
+from basketworks.sources.folders import SharedFolder, deal_files
 from basketworks.sources.scratch import materialize, materialize_observed
 from basketworks.tasks import Batches, Columns, map_batches, rows_of
 
@@ -30,7 +28,6 @@ from basketworks.tasks import Batches, Columns, map_batches, rows_of
 NODE_BYTES = (1 << 16, 1 << 21, 1 << 26)
 ROOT_LEVEL = len(NODE_BYTES) + 1
 
-_TASK_BYTES = 1 << 29
 _MAX_BROADCAST_NODES = 100_000
 _NODE_SCHEMA = (
     "level int, slot long, parent long, start long, end long, digest binary, "
@@ -89,27 +86,26 @@ def file_tree(file: BinaryIO, gzipped: bool) -> Iterator[Node]:
     return nodes
 
 
-def _hash_files(folders: Mapping[str, SharedFolder], batches: Batches) -> Iterator[Columns]:
-    for replica, name in rows_of(batches):
-        with folders[replica].reading(name) as file:
+def _hash_files(folders: Sequence[tuple[str, SharedFolder]], batches: Batches) -> Iterator[Columns]:
+    for (path,) in rows_of(batches):
+        number, _, name = path.partition("/")
+        replica, folder = folders[int(number)]
+        with folder.reading(name) as file:
             for nodes in batched(file_tree(file, name.endswith(".gz")), 4096):
                 yield [replica] * len(nodes), [name] * len(nodes), *zip(*nodes, strict=True)
 
 
 def build_trees(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
     """The nodes of every WARC file under each replica's folder, stored by level."""
-    folders = {replica: SharedFolder.at(spark, path) for replica, path in replicas.items()}
-    sizes = {
-        (replica, name): size
-        for replica, folder in folders.items()
-        for name, size in folder.sizes(recursive=True).items()
-        if name.endswith(ARCHIVE_ENDINGS)
-    }
-    columns = {label: pa.array([key[at] for key in sizes], pa.string()) for at, label in enumerate(["replica", "file"])}
-    tasks = max(min(len(sizes), spark.sparkContext.defaultParallelism), math.ceil(sum(sizes.values()) / _TASK_BYTES), 1)
-    files = spark.createDataFrame(pa.table(columns)).repartition(tasks)
-    nodes = map_batches(files, partial(_hash_files, folders), f"replica string, file string, {_NODE_SCHEMA}")
-    return materialize(nodes, partition_by="level")
+    folders = [(replica, SharedFolder.at(spark, path)) for replica, path in replicas.items()]
+    archives = [
+        file._replace(path=f"{number}/{file.path}")
+        for number, (_, folder) in enumerate(folders)
+        for file in folder.files(recursive=True)
+        if file.path.endswith(ARCHIVE_ENDINGS)
+    ]
+    schema = f"replica string, file string, {_NODE_SCHEMA}"
+    return materialize(map_batches(deal_files(spark, archives), partial(_hash_files, folders), schema), "level")
 
 
 def _suspects(nodes: DataFrame, replicas: int) -> DataFrame:
