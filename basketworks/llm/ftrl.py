@@ -46,14 +46,14 @@ class FtrlClassifier:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits that makes these held-back labels likeliest (Guo et al., ICML 2017).
 
-    As in Platt scaling, the labels are trusted a little less than fully, so that a sample without
-    mistakes doesn't drive the temperature to 0. The loss is convex in 1 / temperature, so its slope
-    is bisected. Without examples the temperature is 1.
+    A sample without mistakes would drive the temperature to 0, so a third of a mistake is added on
+    one of its closer calls. The loss is convex in 1 / temperature, so its slope is bisected. Without
+    examples the temperature is 1.
     """
     if not len(labels) or logits.shape[1] < 2:
         return 1.0
-    doubt = 1 / (len(labels) + 2)
-    wanted = ((1 - doubt) * logits[np.arange(len(labels)), labels] + doubt * logits.mean(axis=1)).sum()
+    close_call = np.quantile(logits.max(axis=1) - logits.mean(axis=1), 0.1)
+    wanted = logits[np.arange(len(labels)), labels].sum() - close_call / 3
     cold, hot = 0.05, 20.0
     for _ in range(40):
         temperature = math.sqrt(cold * hot)
