@@ -31,7 +31,7 @@ ENCODING_CHUNK_BYTES = 1 << 22
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # A tokenizer gets fragments only if that changes nothing for this text, which has every kind of cut.
-_PROBE = "It's one, two.\nThree  four,five.com... \n\n 6 é́, ΟΔΟΣ a.Σ 七 (x).\r\n\tthe end.\n\nA\nb "
+_PROBE = "It's one, two.\nThree  four,five.com... \n\n 6 é\u0301, ΟΔΟΣ a.Σ 七 (x).\r\n\tthe end.\n\nA\nb "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
