@@ -12,7 +12,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -93,17 +93,21 @@ class LanguageClassifier:
     weights: np.ndarray
     temperature: float
 
+    @cached_property
+    def _table(self) -> np.ndarray:
+        table = np.zeros((_FEATURES, len(self.languages)), np.float32)
+        table.put(self.places, self.weights)
+        return table
+
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's likeliest language, the first by name among equals, and its probability."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if not self.languages:
             return names, scores
-        table = np.zeros((_FEATURES, len(self.languages)), np.float32)
-        table.put(self.places, self.weights)
         logits, readable = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), bool)
         for number, text in enumerate(texts):
             features, values = tf_idf(text, self.idf)
-            logits[number], readable[number] = values @ table.take(features, axis=0), len(features) > 0
+            logits[number], readable[number] = values @ self._table.take(features, axis=0), len(features) > 0
         probabilities = softmax(logits[readable] / self.temperature)
         names[readable] = np.array(self.languages, object)[probabilities.argmax(axis=1)]
         scores[readable] = probabilities.max(axis=1)

@@ -53,6 +53,8 @@ class Settings:
     shard_tokens: int = 1 << 20
     """What one replica learns from. A corpus smaller than this is passed over up to ``max_passes`` times."""
     max_passes: int = 3
+    max_shards: int = 1 << 15
+    """A corpus that would fill more shards than this gets larger ones, which a replica reads in parts."""
     phases: int = 3
     """The first phase trains one replica, so that the later ones start from common ground."""
     learning_rate: float = 0.02
@@ -211,7 +213,7 @@ def _average_replicas(batches: Batches) -> Iterator[Columns]:
 def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: Settings) -> Gru:
     """Train on every document once. Replicas are averaged in a tree, so only one is ever collected."""
     network = Gru.untrained(vocabulary.unit_weights, settings.width)
-    shards = math.ceil(vocabulary.tokens / settings.shard_tokens)
+    shards = min(math.ceil(vocabulary.tokens / settings.shard_tokens), settings.max_shards)
     passes = min(math.ceil(settings.shard_tokens / max(vocabulary.tokens, 1)), settings.max_passes)
     drawn = encoded.where("NOT held_out").select("units", F.xxhash64("doc_id", "units").alias("draw"))
     first = 0
