@@ -17,7 +17,6 @@ def test_from_workbooks_to_pairs(spark, sample_dir, tmp_path, capsys):
         ["setup", warehouse],
         ["prepare", workbooks, sample_dir, feeds],
         ["load", feeds, warehouse, "--lenient", "--load-date", "2025-01-01"],
-        ["intake", feeds, warehouse],
         ["step", "bronze", warehouse, "--feeds", feeds, "--lenient"],
         ["step", "silver", warehouse],
         ["resume", warehouse],
@@ -27,9 +26,10 @@ def test_from_workbooks_to_pairs(spark, sample_dir, tmp_path, capsys):
         ["query", "invoice_formula_check", sample_dir],
     ):
         assert main(command) == 0
+    assert main(["intake", feeds, warehouse]) == 1
     assert not spark.read.parquet(pairs).isEmpty()
     shown = capsys.readouterr().out
-    assert all(text in shown for text in ("changed: nothing", "repeated_keys", "formula_match"))
+    assert all(text in shown for text in ("changed: nothing", "repeated_keys", "formula_match", "missing_value"))
 
 
 def test_a_folder_without_feeds_is_not_loaded(spark, tmp_path):

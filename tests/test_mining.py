@@ -44,7 +44,7 @@ def test_long_chains_become_one_component_each(spark):
     chains = [names[:100], random.Random(0).sample(names[100:198], 98), names[198:]]
     links = [sorted(link) for chain in chains for link in pairwise(chain)]
     expected = sorted((item, min(chain)) for chain in chains for item in chain if item != min(chain))
-    assert rows(components(frame(spark, "product_a string, product_b string", links))) == expected
+    assert rows(components(frame(spark, "anchor string, item string", links))) == expected
 
 
 def test_centrality_is_the_fixed_point_of_pagerank(spark, sample_dir):

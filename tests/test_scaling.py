@@ -110,7 +110,7 @@ def test_the_pair_view_shuffles_the_lines_four_times_even_without_broadcasts(spa
     baskets.basket_pair_metrics(spark, sample_dir)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         plan = plan_of(spark.table("basket_pairs"), capsys)
-    shuffles = set(re.findall(r"Exchange (\S+).*plan_id=(\d+)", plan))
+    shuffles = set(re.findall(r"- Exchange (\S+).*plan_id=(\d+)", plan))
     keys = Counter(key for partitioning, _ in shuffles for key in re.findall("order_id|product_id|Robin", partitioning))
     # One shuffle by product and one by order are those of the dimensions.
     assert keys == {"product_id": 2, "order_id": 3, "Robin": 1}
