@@ -26,6 +26,7 @@ SHRINKAGE = 20
 # What the most popular item gets for that alone.
 POPULARITY_WEIGHT = 0.05
 
+_STRETCH_PLACES = 1024
 _PURCHASE = ["customer_email", "item"]
 
 
@@ -44,9 +45,14 @@ def _popularity(bought: DataFrame) -> DataFrame:
 
 
 def _popular_candidates(bought: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """For a customer with n items, the n + ``count`` most popular, of which ``count`` must be new."""
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    return lookup(bought.groupBy("customer_email").count().select("customer_email", places), popular, ["place"])
+    """For a customer with n items, the n + ``count`` most popular, of which ``count`` must be new.
+
+    A shared account may have bought nearly everything, so the places are dealt out in stretches.
+    """
+    needs = bought.groupBy("customer_email").agg((F.count("*") + count).alias("last"))
+    stretches = needs.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRETCH_PLACES))))
+    places = F.explode(F.sequence("first", F.least(F.col("first") + _STRETCH_PLACES - 1, "last"))).alias("place")
+    return lookup(stretches.hint("rebalance").select("customer_email", places), popular, ["place"])
 
 
 def _recommend(bought: DataFrame, rules: DataFrame, popular: DataFrame, count: int) -> DataFrame:

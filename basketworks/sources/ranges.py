@@ -30,6 +30,7 @@ class OrderRanges:
     snapshot: Snapshot
     name: str
     bits: int
+    several: bool
     touched: StoredTable
     untouched: StoredTable
 
@@ -46,7 +47,8 @@ class OrderRanges:
             if len(sizes) < _MAX_RANGES and len(wanted - set(ranges.values())) <= warranted:
                 break
         spared = {folder for folder, held in ranges.items() if held[0] == bits and held not in wanted}
-        return cls(snapshot, name, bits, stored.part(stored.folders.keys() - spared), stored.part(spared))
+        touched = stored.part(stored.folders.keys() - spared)
+        return cls(snapshot, name, bits, max(len(wanted), len(touched.folders)) > 1, touched, stored.part(spared))
 
     def read(self) -> DataFrame:
         """The stored rows of the touched ranges."""
@@ -55,5 +57,7 @@ class OrderRanges:
     def stage(self, rows: DataFrame) -> StoredTable:
         """Write these rows as the touched ranges. With ``untouched`` they make up the next table."""
         column = f"range_{self.bits}"
-        ranged = rows.withColumn(column, F.shiftright("order_id", self.bits)).hint("rebalance", column)
-        return self.snapshot.stage(self.name, ranged, partition_by=column)
+        ranged = rows.withColumn(column, F.shiftright("order_id", self.bits))
+        # Without this, every task would write a file to every range.
+        gathered = ranged.hint("rebalance", column) if self.several else ranged
+        return self.snapshot.stage(self.name, gathered, partition_by=column)
