@@ -145,13 +145,13 @@ def compare_trees(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
         "filter(versions, v -> v.problem IS NULL) AS sound",
     )
     has_majority = F.expr("2 * size(filter(sound, v -> v.digest = own.digest)) > size(sound)")
-    verdict = F.when(F.col("own").isNull(), "missing").when(has_majority, "intact").otherwise("diverged")
+    by_vote = F.when(F.col("own").isNull(), "missing").when(has_majority, "intact").otherwise("diverged")
     return copies.select(
         "file",
         F.col("slot").alias("start"),
         "replica",
         "own.end",
-        F.coalesce("own.problem", verdict).alias("status"),
+        F.coalesce("own.problem", by_vote).alias("status"),
         *(F.coalesce(f"own.{name}", F.array_min(f"sound.{name}")).alias(name) for name in ("record_id", "target_uri")),
         F.lower(F.hex("own.digest")).alias("digest"),
     )

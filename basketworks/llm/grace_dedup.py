@@ -153,7 +153,7 @@ def repeated_texts(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame
     return map_batches(records, after_shuffle, "text_sha256 string, keep_id long, group_size long")
 
 
-def _verdicts(docs: DataFrame, table_bytes: int) -> DataFrame:
+def _decisions(docs: DataFrame, table_bytes: int) -> DataFrame:
     rows = with_computed(docs.select(row_key(), "text"), _digests, "text_sha256 string").drop("text")
     keep_id = F.coalesce("keep_id", "key.doc_id")
     return lookup(rows, repeated_texts(docs, table_bytes).hint("merge"), ["text_sha256"], "left").select(
@@ -169,13 +169,13 @@ def _verdicts(docs: DataFrame, table_bytes: int) -> DataFrame:
 def mark_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row. The largest id of a group stays.
 
-    Null and empty texts form one group. Repeated rows each count and get the same verdict. A null
+    Null and empty texts form one group. Repeated rows each count and get the same result. A null
     id loses to any other, and is kept only where its group has no other.
     """
-    return _verdicts(docs, table_bytes).drop("key")
+    return _decisions(docs, table_bytes).drop("key")
 
 
 def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Exactly one whole row per distinct text, even where the row that stays is itself repeated."""
-    kept = _verdicts(docs, table_bytes).where("kept").groupBy("text_sha256").agg(F.min("key").alias("key"))
+    kept = _decisions(docs, table_bytes).where("kept").groupBy("text_sha256").agg(F.min("key").alias("key"))
     return pick_rows(docs, row_key(), kept.select("key"))

@@ -188,13 +188,14 @@ def _predict(model: Broadcast, texts: pa.Array) -> Columns:
     return model.value.predict(texts.to_pylist())
 
 
-def identify_languages(docs: DataFrame, model: LanguageClassifier, prefix: str = "") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """Add lang_pred and its calibrated probability, score, from the text alone.
 
-    A text that is null or has no letter is ``und`` with a score of 0. ``prefix`` goes before both names.
+    A text that is null or has no letter is ``und`` with a score of 0. Any other gets a learnt
+    language, the first by name among equally likely ones. Repeated rows are each given the same.
     """
     predict = partial(_predict, docs.sparkSession.sparkContext.broadcast(model))
-    return with_computed(docs, predict, f"{prefix}lang_pred string, {prefix}score double")
+    return with_computed(docs, predict, "lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, model: LanguageClassifier, min_score: float = 0.5) -> DataFrame:
@@ -205,7 +206,5 @@ def keep_identified(docs: DataFrame, model: LanguageClassifier, min_score: float
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    prefix = "_" * max(map(len, docs.columns))
-    score = F.col(f"{prefix}score")
-    accepted = identify_languages(docs, model, prefix).where((score > 0) & (score >= min_score))
-    return accepted.drop(f"{prefix}lang_pred", f"{prefix}score")
+    scored = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
+    return scored.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from basketworks.llm.documents import document_id, whole_text
 from basketworks.llm.gru import Gru
-from basketworks.llm.texts import chunks, run_sums, utf8_bytes
+from basketworks.llm.texts import chunks, raw_bytes, run_sums
 from basketworks.sources.scratch import materialize
 from basketworks.tasks import Batches, Columns, map_batches, rows_of
 
@@ -87,7 +87,7 @@ def _count_tokens(batches: Batches) -> Iterator[Columns]:
 
 def _spelling_units(words: pa.Array, shared_units: range) -> np.ndarray:
     """The shared unit of each word, by its first two bytes and whether it ends a sentence."""
-    data, bounds = utf8_bytes(words)
+    data, bounds = raw_bytes(words)
     data = np.append(data, np.uint8(0))
     first, last = bounds[:-1], bounds[1:] - 1
     second = np.where(first < last, data.take(first + 1, mode="clip"), 0)
@@ -188,7 +188,7 @@ def _encode(docs: DataFrame, held_out: Column, vocabulary: Vocabulary) -> DataFr
 
 
 def _unit_sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = utf8_bytes(column.cast(pa.binary()).view(pa.string()))
+    data, bounds = raw_bytes(column)
     return data.view(_UNIT_TYPE), bounds // _UNIT_TYPE.itemsize
 
 

@@ -66,8 +66,8 @@ def _confirm(edges: DataFrame, texts: DataFrame, threshold: Fraction, width: int
             return shared * threshold.denominator >= (len(ours) + len(theirs) - shared) * threshold.numerator
 
         for batch in batches:
-            verdicts = [is_similar(*pair) for pair in rows_of([batch.select(["text", "other_text"])])]
-            yield batch.select(["item", "anchor"]).filter(pa.array(verdicts, pa.bool_())).columns
+            similar = [is_similar(*pair) for pair in rows_of([batch.select(["text", "other_text"])])]
+            yield batch.select(["item", "anchor"]).filter(pa.array(similar, pa.bool_())).columns
 
     contents = texts.select("node", F.col("text").cast("binary"))
     pairs = lookup(lookup(edges, contents, ["node"], "left"), contents.toDF("other", "other_text"), ["other"], "left")
@@ -181,7 +181,7 @@ def mark_near_duplicates(
     component is named after its smallest doc_id, which is kept. A pair right at the threshold shares
     no bucket with a probability of about ``miss_rate``, and a more similar pair far less often.
 
-    A text without words is linked with nothing. Repeated rows get the same verdict, and different
+    A text without words is linked with nothing. Repeated rows get the same result, and different
     texts under one id are judged apart. A null id names only a component that has no other.
     """
     return _classes(docs, threshold, shingle_words, miss_rate).selectExpr(

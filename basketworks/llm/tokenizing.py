@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from basketworks.llm.texts import WordMemo, bounds_of, chunks, utf8_bytes
+from basketworks.llm.texts import WordMemo, bounds_of, chunks, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 """A binary column of ids holds them back to back in this form."""
@@ -45,7 +45,7 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     A cut falls before a space that leads a word, and between an ASCII letter and a full stop or
     comma that white space follows.
     """
-    data, bounds = utf8_bytes(texts)
+    data, bounds = raw_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]

@@ -16,7 +16,6 @@ from urllib.parse import quote
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketworks.llm.documents import whole_text
 from basketworks.sources.folders import SharedFolder
