@@ -31,7 +31,7 @@ from basketworks.tasks import Batches, Columns, arrow_schema, as_batch, map_batc
 
 MAX_CENTROIDS = 1024
 SAMPLE_ROWS = 20_000
-SHARD_ROWS = 8192
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 256, 8192
 QUERY_BLOCK_ROWS = 2048
 
 _ROWS_PER_CELL = 16
@@ -248,11 +248,14 @@ class MultiIndex:
             "vec_id", "vector", "cell", f"(start + pmod(xxhash64(vec_id), size)) DIV {shard_rows} AS shard"
         )
 
-    def search(self, queries: DataFrame, count: int, candidates: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    def search(self, queries: DataFrame, count: int, candidates: int) -> DataFrame:
         """(query_id, rank, vec_id, score): the ``count`` nearest of at least ``candidates`` entries.
 
-        A shard that many queries visit is copied once per block of them, so no task grows with either side.
+        Within bounds, shards are small enough to give every shuffle partition one. A shard that many
+        queries visit is copied once per block of them, so no task grows with either side.
         """
+        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shard_rows = min(max(math.ceil(self.cell_sizes.sum() / partitions), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
         layout = queries.sparkSession.sparkContext.broadcast((self.codebooks, self.cell_sizes))
         schema = "query_id long, vector array<double>, shard long, cells array<int>"
         probe = partial(_probe, layout, candidates, shard_rows)

@@ -60,11 +60,12 @@ def test_clustered_vectors_need_few_candidates_even_for_queries_outside_the_samp
 
 def test_a_hot_vector_spans_shards_and_its_ties_go_to_the_smaller_id(spark, monkeypatch):
     monkeypatch.setattr(multi_index, "QUERY_BLOCK_ROWS", 16)
+    monkeypatch.setattr(multi_index, "MAX_SHARD_ROWS", 64)
     points = np.random.default_rng(1).normal(size=(900, 8))
     points[::3] = points[0]
     records = list(enumerate(points.tolist()))
     vectors = embeddings(spark, records)
-    found = MultiIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), 5, candidates=900, shard_rows=64)
+    found = MultiIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), 5, candidates=900)
     assert [(query_id, vec_id) for query_id, _, vec_id, _ in rows(found)] == list(by_hand(records, 20))
 
 
