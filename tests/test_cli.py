@@ -19,6 +19,7 @@ def test_from_workbooks_to_pairs(spark, sample_dir, tmp_path, capsys):
         ["load", feeds, warehouse, "--lenient", "--load-date", "2025-01-01"],
         ["step", "bronze", warehouse, "--feeds", feeds, "--lenient"],
         ["step", "silver", warehouse],
+        ["step", "gold", warehouse, "--lenient"],
         ["resume", warehouse],
         ["migrate", warehouse],
         ["audit", warehouse],
