@@ -47,8 +47,8 @@ def grid_join(
     and its rows aren't copied.
 
     A grid is as high as its left rows need and as wide as its right rows need, so the copies stay
-    a small share of the output. Where both sides come from one table, ``sized_by`` can name that
-    table, which is then counted once in their place.
+    a small share of the output, and a hot key that the other side lacks goes nowhere. Where both
+    sides come from one table, ``sized_by`` can name that table, which is then counted once in their place.
     """
     if sized_by is None:
         sides = stack({"left": left.select(*keys), "right": right.select(*keys)}, "_side")
@@ -58,7 +58,7 @@ def grid_join(
     grids = (
         sides.groupBy(*keys)
         .agg(F.ceil(heights / cell_side).alias("_rows"), F.ceil(widths / cell_side).alias("_columns"))
-        .where("_rows * _columns > 1")
+        .where("_rows > 1 OR _columns > 1")
     )
     cell = [*keys, "_row", "_column"]
     # An explicit number keeps Spark from merging partitions that only look small.
@@ -69,7 +69,7 @@ def grid_join(
         placed = lookup(rows, grids, keys, "left").select(
             *rows.columns,
             F.pmod(F.hash(*rows.columns), own_extent).alias(own_axis),
-            F.explode(F.sequence(F.lit(0), other_extent - 1)).alias(other_axis),
+            F.explode(F.when(other_extent > 0, F.sequence(F.lit(0), other_extent - 1))).alias(other_axis),
         )
         return placed.repartition(partitions, *cell)
 

@@ -64,6 +64,14 @@ def test_a_key_that_is_hot_on_one_side_only_is_not_copied_quadratically(spark):
     assert grid_join(many, one, ["key"], cell_side=2).count() == 400_000
 
 
+def test_a_hot_key_without_partners_is_not_shuffled_at_all(spark, monkeypatch):
+    many = spark.range(1000).selectExpr("if(id = 1, 1, 0) AS key", "id AS a")
+    shuffled, repartition = [], type(many).repartition
+    monkeypatch.setattr(type(many), "repartition", lambda side, *by: shuffled.append(side) or repartition(side, *by))
+    assert rows(grid_join(many, spark.range(1, 2).toDF("key"), ["key"], cell_side=16)) == [(1, 1)]
+    assert [side.count() for side in shuffled] == [1, 1]
+
+
 @pytest.mark.parametrize("min_orders", [1, 2, 3, 6, 40])
 def test_pairs_are_counted_exactly_beside_wholesale_baskets(spark, min_orders):
     chance = random.Random(min_orders)
