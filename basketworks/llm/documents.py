@@ -63,6 +63,12 @@ def row_key(*more_columns: str) -> Column:
     return F.struct(document_id(), F.xxhash64("text", *more_columns).alias("content")).alias("key")
 
 
+def plain_columns(docs: DataFrame) -> list[Column]:
+    """The numbers and strings beside the text, which can be compared and hashed to break a tie."""
+    names = [field.name for field in docs.schema if isinstance(field.dataType, NumericType | StringType)]
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in names if name != "text"]
+
+
 def pick_rows(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for every row of ``picks``, which names it in its column ``key``.
 
@@ -70,10 +76,8 @@ def pick_rows(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     ``picks`` are added. Of rows with the same key, the first by its other plain columns is used.
     """
     name, place, carried = _unused_name(), _unused_name(), _unused_name()
-    plain = [field.name for field in docs.schema if isinstance(field.dataType, NumericType | StringType)]
-    ties = [F.col("`{}`".format(column.replace("`", "``"))) for column in plain if column != "text"]
-    keyed = docs.withColumn(name, key)
-    single = keyed.withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy(*ties, F.lit(True))))
+    same_key = Window.partitionBy(name).orderBy(*plain_columns(docs), F.lit(True))
+    single = docs.withColumn(name, key).withColumn(place, F.row_number().over(same_key))
     wanted = picks.select(F.col("key").alias(name), F.struct(*picks.columns).alias(carried))
     added = {column: F.col(carried)[column] for column in picks.columns if column != "key"}
     picked = single.where(F.col(place) == 1).join(wanted.hint("merge"), name)

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -22,18 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from basketworks.llm.documents import document_id, pick_rows, row_key, whole_text, with_computed
+from basketworks.llm.documents import document_id, plain_columns, whole_text, with_computed
 from basketworks.operators.joins import lookup
 from basketworks.sources.folders import SharedFolder
 from basketworks.sources.scratch import scratch_path
-from basketworks.tasks import Batches, Columns, map_batches, rows_of
+from basketworks.tasks import Batches, Columns, map_batches, rows_of, ship_library
 
 TABLE_BYTES = 64 << 20
 SPILL_FAN_OUT = 16
 
 _ENTRY_OVERHEAD_BYTES = 200
-# A spilled group: the length of its content, its size, whether it has an id, and that id.
-_SPILL_HEADER = struct.Struct("<qq?q")
+# A spilled group: the lengths of its content and its row, its size, and its claim.
+_SPILL_HEADER = struct.Struct("<qqq?qq")
 
 
 @dataclass(slots=True)
@@ -43,6 +44,14 @@ class Group:
     content: bytes
     keep_id: int | None
     size: int
+    lot: int = 0
+    """Decides between rows that share the largest id."""
+    row: bytes = b""
+    """The whole row that stays, where it is wanted."""
+
+    def claim(self) -> tuple[bool, int, int]:
+        """Of two groups with the same content, the row of that with the greater claim stays."""
+        return self.keep_id is not None, self.keep_id or 0, self.lot
 
 
 class ContentTable:
@@ -62,11 +71,13 @@ class ContentTable:
         slot = self._slot_for(group.content)
         if held := self._slots[slot]:
             held.size += group.size
-            held.keep_id = max({held.keep_id, group.keep_id} - {None}, default=None)
+            if group.claim() > held.claim():
+                self._bytes += len(group.row) - len(held.row)
+                held.keep_id, held.lot, held.row = group.keep_id, group.lot, group.row
             return
         self._slots[slot] = group
         self._count += 1
-        self._bytes += len(group.content) + _ENTRY_OVERHEAD_BYTES
+        self._bytes += len(group.content) + len(group.row) + _ENTRY_OVERHEAD_BYTES
         if 2 * self._count > len(self._slots):
             crowded, self._slots = self._slots, [None] * (4 * len(self._slots))
             for moved in filter(None, crowded):
@@ -90,16 +101,16 @@ def _spill(groups: Iterable[Group], folder: SharedFolder, level: int) -> list[st
     with ExitStack() as open_files:
         files = [open_files.enter_context(folder.writing(name)) for name in names]
         for group in groups:
-            header = _SPILL_HEADER.pack(len(group.content), group.size, group.keep_id is not None, group.keep_id or 0)
-            files[xxh3_64_intdigest(group.content, level) % SPILL_FAN_OUT].write(header + group.content)
+            header = _SPILL_HEADER.pack(len(group.content), len(group.row), group.size, *group.claim())
+            files[xxh3_64_intdigest(group.content, level) % SPILL_FAN_OUT].write(header + group.content + group.row)
     return names
 
 
 def _read_spill(folder: SharedFolder, name: str) -> Iterator[Group]:
     with folder.reading(name) as file:
         while header := file.read(_SPILL_HEADER.size):
-            length, size, has_id, keep_id = _SPILL_HEADER.unpack(header)
-            yield Group(file.read(length), keep_id if has_id else None, size)
+            length, row_length, size, has_id, keep_id, lot = _SPILL_HEADER.unpack(header)
+            yield Group(file.read(length), keep_id if has_id else None, size, lot, file.read(row_length))
 
 
 def merge_groups(groups: Iterator[Group], budget: int, spills: SharedFolder, level: int = 1) -> Iterator[Group]:
@@ -124,6 +135,10 @@ def _merge_nearby(groups: Iterable[Group], budget: int) -> Iterator[Group]:
     yield from table.drain()
 
 
+def _spill_folder(docs: DataFrame) -> SharedFolder:
+    return SharedFolder.at(docs.sparkSession, scratch_path(docs.sparkSession, "spills"))
+
+
 def _digests(texts: pa.Array) -> Columns:
     return [[hashlib.sha256(content).hexdigest() for content in pc.ascii_lower(texts).cast(pa.binary()).to_pylist()]]
 
@@ -134,7 +149,7 @@ def repeated_texts(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame
     ``table_bytes`` bounds the texts that a task keeps in memory; it doesn't affect the result.
     Spill files go to the shared scratch folder, and each attempt of a task has its own.
     """
-    spills = SharedFolder.at(docs.sparkSession, scratch_path(docs.sparkSession, "spills"))
+    spills = _spill_folder(docs)
 
     def before_shuffle(batches: Batches) -> Iterator[Columns]:
         singles = (Group(text.lower(), doc_id, 1) for doc_id, text in rows_of(batches))
@@ -153,29 +168,55 @@ def repeated_texts(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame
     return map_batches(records, after_shuffle, "text_sha256 string, keep_id long, group_size long")
 
 
-def _decisions(docs: DataFrame, table_bytes: int) -> DataFrame:
-    rows = with_computed(docs.select(row_key(), "text"), _digests, "text_sha256 string").drop("text")
-    keep_id = F.coalesce("keep_id", "key.doc_id")
+def mark_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """(doc_id, keep_id, group_size, kept, text_sha256) for every row. The largest id of a group stays.
+
+    Null and empty texts form one group. Repeated rows each count and get the same result. A null
+    id loses to any other, and is kept only where its group has no other.
+    """
+    rows = with_computed(docs.select(document_id(), "text"), _digests, "text_sha256 string").drop("text")
+    keep_id = F.coalesce("keep_id", "doc_id")
     return lookup(rows, repeated_texts(docs, table_bytes).hint("merge"), ["text_sha256"], "left").select(
-        "key",
-        "key.doc_id",
+        "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        keep_id.eqNullSafe(F.col("key.doc_id")).alias("kept"),
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         "text_sha256",
     )
 
 
-def mark_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """(doc_id, keep_id, group_size, kept, text_sha256) for every row. The largest id of a group stays.
+def _surviving_rows(docs: DataFrame, merge: Callable[[Iterator[Group]], Iterator[Group]]) -> DataFrame:
+    """(row, content_hash) for each group that ``merge`` makes of a partition's rows."""
 
-    Null and empty texts form one group. Repeated rows each count and get the same result. A null
-    id loses to any other, and is kept only where its group has no other.
-    """
-    return _decisions(docs, table_bytes).drop("key")
+    def singles(batches: Batches) -> Iterator[Group]:
+        for batch in batches:
+            whole = batch.select(["row"])
+            for place, (text, doc_id, lot) in enumerate(rows_of([batch.select(["text", "doc_id", "lot"])])):
+                # A slice alone would keep its whole batch in memory.
+                yield Group(text.lower(), doc_id, 1, lot, whole.slice(place, 1).serialize().to_pybytes())
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        layout = first.select(["row"]).schema
+        for groups in batched(merge(singles(chain([first], batches))), 256):
+            kept = pa.concat_batches([pa.ipc.read_record_batch(pa.py_buffer(group.row), layout) for group in groups])
+            hashes = [xxh3_64_intdigest(group.content) >> 1 for group in groups]
+            yield kept.append_column("content_hash", pa.array(hashes, pa.int64()))
+
+    ship_library(docs.sparkSession)
+    lot = F.xxhash64("text", *plain_columns(docs)).alias("lot")
+    records = docs.select(F.struct("*").alias("row"), whole_text().cast("binary"), document_id(), lot)
+    return records.mapInArrow(thin_out, records.select("row", F.col("lot").alias("content_hash")).schema)
 
 
 def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """Exactly one whole row per distinct text, even where the row that stays is itself repeated."""
-    kept = _decisions(docs, table_bytes).where("kept").groupBy("text_sha256").agg(F.min("key").alias("key"))
-    return pick_rows(docs, row_key(), kept.select("key"))
+    """Exactly one whole row per group of ``mark_exact_duplicates``, in one pass and one shuffle.
+
+    The rows themselves go through the tables and spill files, so nothing is joined back. Of rows
+    that share a group's largest id, a hash of their texts and numbers picks the same in every run.
+    """
+    nearby = _surviving_rows(docs, partial(_merge_nearby, budget=table_bytes))
+    gathered = nearby.repartition("content_hash").select("row.*")
+    merge = partial(merge_groups, budget=table_bytes, spills=_spill_folder(docs))
+    return _surviving_rows(gathered, merge).select("row.*")

@@ -63,5 +63,38 @@ def test_one_whole_row_stays_of_each_text(spark):
     assert rows(kept.selectExpr("doc_id", "lower(text)")) == [(None, "c"), (2, "a"), (2, "b"), (4, "")]
 
 
+@pytest.mark.parametrize("table_bytes", [40_000, grace_dedup.TABLE_BYTES])
+def test_rows_of_any_type_come_through_unchanged_with_any_memory_although_tasks_fail(spark, table_bytes):
+    records = [*ODD_ROWS, *((100 + n, "Hot Text" if n % 3 == 0 else f"Text {n % 200}") for n in range(900))]
+    docs = losing_first_attempts(documents(spark, records)).selectExpr(
+        "*",
+        "timestamp_seconds(doc_id % 1000) AS `seen.at`",
+        "array(named_struct('price', cast(doc_id % 7 AS decimal(9, 2))), null) AS lot",
+        "cast(text AS binary) AS content_hash",
+    )
+    staying = {doc_id for doc_id, _, _, kept, _ in by_hand(records) if kept}
+    expected = {row.doc_id: row for row in docs.collect() if row.doc_id in staying}
+    found = drop_exact_duplicates(docs, table_bytes).collect()
+    assert len(found) == len(expected)
+    assert {row.doc_id: row for row in found} == expected
+
+
+def test_a_tie_on_the_id_is_settled_alike_in_any_order(spark):
+    records = [(7, "Same" if n % 2 else "same", f"source {n}") for n in range(20)]
+    first, second = (
+        drop_exact_duplicates(documents(spark, order, ", source string")).collect()
+        for order in (records, records[::-1])
+    )
+    assert len(first) == 1
+    assert first == second
+
+
+def test_dropping_reads_and_shuffles_the_corpus_once(spark, sample_dir, capsys):
+    drop_exact_duplicates(queries.read_documents(spark, sample_dir)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert mark_exact_duplicates(documents(spark, [])).isEmpty()
+    assert drop_exact_duplicates(documents(spark, [])).isEmpty()
