@@ -77,8 +77,10 @@ def pick_rows(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     """
     name, place, carried = _unused_name(), _unused_name(), _unused_name()
     same_key = Window.partitionBy(name).orderBy(*plain_columns(docs), F.lit(True))
-    single = docs.withColumn(name, key).withColumn(place, F.row_number().over(same_key))
-    wanted = picks.select(F.col("key").alias(name), F.struct(*picks.columns).alias(carried))
+    # If the keys' fields differed in nullability, the join would cast them and shuffle the rows again.
+    key_type = picks.schema["key"].dataType.simpleString()
+    single = docs.withColumn(name, key.cast(key_type)).withColumn(place, F.row_number().over(same_key))
+    wanted = picks.select(F.col("key").cast(key_type).alias(name), F.struct(*picks.columns).alias(carried))
     added = {column: F.col(carried)[column] for column in picks.columns if column != "key"}
     picked = single.where(F.col(place) == 1).join(wanted.hint("merge"), name)
     return picked.withColumns(added).drop(name, place, carried)
