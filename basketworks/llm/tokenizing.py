@@ -8,30 +8,42 @@ The result is the library's own for the whole text, in a fraction of the time.
 from __future__ import annotations
 
 import os
+import string
 import uuid
+from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from basketworks.llm.texts import WordMemo, bounds_of, chunks, raw_bytes
+from basketworks.llm.texts import WordMemo, chunks, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 """A binary column of ids holds them back to back in this form."""
 # The larger a chunk, the fewer look-ups of distinct fragments it needs per byte.
 ENCODING_CHUNK_BYTES = 1 << 22
 
+_RUN_WORDS = 32
+# How byte-level and SentencePiece-style vocabularies spell a space.
+_SPACE_SPELLINGS = ("\u0120", "\u2581")
 # The first bytes, in UTF-8, of all white space and control characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
-_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# The apostrophe and the underscore are left out, because some tokenizers count them to the word.
+_PUNCTUATION = string.punctuation.replace("'", "").replace("_", "")
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
+# By code point, for characters of one or two bytes. A letter must stay one when normalised, which İ doesn't.
+_IS_LETTER = np.array([(char + normalize("NFKC", char).lower()).isalpha() for char in map(chr, range(0x800))])
 # A tokenizer gets fragments only if that changes nothing for this text, which has every kind of cut.
-_PROBE = "It's one, two.\nThree  four,five.com... \n\n 6 é\u0301, ΟΔΟΣ a.Σ 七 (x).\r\n\tthe end.\n\nA\nb "
+_PROBE = "It's one, two.\nThree  four,five.com... \n\n 6 é\u0301, ΟΔΟΣ. a.Σ 七 (x).\r\n\tthe end.\n\nA\nb " + " ".join(
+    f"a{mark}b é{mark}{mark}" for mark in _PUNCTUATION
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,22 +51,43 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
+def _follows_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a letter of one or two bytes ends just before each of these places in UTF-8 data."""
+    lead, last = (data.take(places - back, mode="clip").astype(np.intp) for back in (2, 1))
+    two_bytes = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0)
+    return _IS_LETTER[np.where(last < 0x80, last, two_bytes)]
+
+
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The fragments of all texts in a row, and the bounds of each text among them.
 
-    A cut falls before a space that leads a word, and between an ASCII letter and a full stop or
-    comma that white space follows.
+    A cut falls before a space that leads a word, on both sides of a line feed that leads one, and
+    between a letter and punctuation. So a word is the same fragment whatever follows it.
     """
     data, bounds = raw_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
-    stops = np.flatnonzero((data[1:-1] == ord(".")) | (data[1:-1] == ord(","))) + 1
-    is_cut[stops] = _IS_ASCII_LETTER[data[stops - 1]] & np.isin(data[stops + 1], list(b" \n"))
+    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_PUNCTUATION), bool))
+    is_cut[marks] = _follows_letter(data, marks)
+    spaces, feeds = (np.flatnonzero(data[:-1] == byte) for byte in b" \n")
+    is_cut[spaces] = ~_MAY_START_SPACE.take(data[1:].take(spaces))
+    feeds = feeds[~_MAY_START_SPACE[data[feeds + 1]]]
+    is_cut[feeds] = is_cut[feeds + 1] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return fragments, np.searchsorted(cuts, bounds)
+    return _strings(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _word_marks(vocabulary: dict[str, int], word_end: str | None) -> np.ndarray:
+    """By id: whether it ends a word, or in a vocabulary without such a suffix, whether it starts one."""
+    marks = np.zeros(max(vocabulary.values()) + 1, bool)
+    marks[list(vocabulary.values())] = [
+        token.endswith(word_end) if word_end else token.startswith(_SPACE_SPELLINGS) for token in vocabulary
+    ]
+    return marks
 
 
 class _LoadedTokenizer:
@@ -65,22 +98,47 @@ class _LoadedTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._memo = WordMemo(self._encode_each)
+        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._marks_word = _word_marks(self._tokenizer.get_vocab(), self._word_end)
+        self._memo = WordMemo(self._encode_fragments)
         probe = pa.array([_PROBE])
-        self._takes_fragments = self._encode_each(_fragments(probe)[0]).values == self._encode_each(probe).values
+        self._takes_fragments = self._encode_fragments(_fragments(probe)[0]).values == self._encode_each(probe).values
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        lengths, ids = [], [np.zeros(0, ID_TYPE)]
-        for part in chunks(texts, 1 << 12):
-            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            lengths.extend(map(len, lists))
-            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
-        return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), np.concatenate(ids))
+        strings, ids, bounds = texts.to_numpy(zero_copy_only=False).tolist(), array("I"), array("i", [0])
+        # Encodings are bulky, and a few at a time stay in the processor's cache.
+        for part in chunks(texts, 1 << 9):
+            for encoding in self._tokenizer.encode_batch_fast(strings[part], add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids, ID_TYPE))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """``_encode_each`` for words with a leading space, which the library takes far faster in runs.
+
+        The vocabulary's own marks tell the words apart again, provided that each has exactly one.
+        """
+        data, bounds = raw_bytes(words)
+        runs = self._encode_each(_strings(data, np.append(bounds[:-1:_RUN_WORDS], bounds[-1])))
+        marked = np.flatnonzero(self._marks_word.take(runs.values.to_numpy()))
+        if len(marked) != len(words):
+            return self._encode_each(words)
+        cuts = np.append(0, marked + 1) if self._word_end else np.append(marked, len(runs.values))
+        return pa.ListArray.from_arrays(cuts.astype(np.int32), runs.values)
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        is_word = pc.and_(pc.starts_with(fragments, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(fragments, 1)))
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        parts = [self._encode_each(fragments.filter(~is_word)), self._encode_words(fragments.filter(is_word))]
+        places = np.where(is_word, len(parts[0]) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        return pa.concat_arrays(parts).take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        pieces, bounds = _fragments(texts) if self._takes_fragments else (texts, np.arange(len(texts) + 1))
-        ids = self._memo.look_up(pieces)
+        if self._takes_fragments:
+            fragments, bounds = _fragments(texts)
+            ids = self._memo.look_up(fragments)
+        else:
+            ids, bounds = self._encode_each(texts), np.arange(len(texts) + 1)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
 
 

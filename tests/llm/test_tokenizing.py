@@ -11,13 +11,14 @@ import pyarrow.compute as pc
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from basketworks.llm.texts import WordMemo, chunks
 from basketworks.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, plain_ids, prose
 
 PARTS = [*"  \n\n\t\r.,.,'aZs7Σé七\u0301\u00a0\u0085\u2003\u3000\u180e\x1c", "'ll", "<|endoftext|>"]
+PARTS += [*"!?(-_$<«×İ\u212a\u0120\u1100\u1161", "</w>", " word", " Émile", "\nLine"]
 TRICKY = st.lists(st.sampled_from(PARTS), max_size=14).map("".join)
 
 
@@ -40,6 +41,20 @@ def test_any_text_gets_the_ids_of_the_library(named_encoder, texts):
     assert encoded(encoder, texts) == [[*plain_ids(name, text), 7] for text in texts]
 
 
+def test_words_encoded_in_runs_are_told_apart_again(named_encoder):
+    name, encoder = named_encoder
+    letters = [chr(code) for code in range(0x800) if chr(code).isalpha()]
+    texts = [" ".join(prose(1, 1000)), "".join(f" {letter}a{letter}!" for letter in letters)]
+    assert encoded(encoder, texts) == [[*plain_ids(name, text), 7] for text in texts]
+
+
+def test_a_vocabulary_that_marks_no_words_gets_them_one_by_one():
+    tokenizer = Tokenizer(models.WordPiece({"?": 0, "one": 1, "two": 2, "##s": 3, ",": 4}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    encoder = Encoder(SimpleNamespace(value=tokenizer.to_str()), end_id=9)
+    assert encoded(encoder, ["one twos, three ones", ""]) == [[1, 2, 3, 4, 0, 1, 3, 9], [9]]
+
+
 def test_a_tokenizer_that_splits_differently_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
