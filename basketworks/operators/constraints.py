@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.model import Table
-from basketworks.operators.joins import lookup, stack
+from basketworks.operators.joins import lookup, sized, stack
 
 RULES = ("not_null", "length", "primary_key", "unique_key", "foreign_key")
 
@@ -22,16 +22,22 @@ def _surplus_rows(key: Sequence[str]) -> str:
 
 
 def violations(
-    table: Table, read: Callable[[str], DataFrame], rules: Sequence[str] = RULES, unique_parents: bool = False
+    table: Table,
+    read: Callable[[str], DataFrame],
+    rules: Sequence[str] = RULES,
+    unique_parents: bool = False,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """One row with, for each rule, the number of the table's rows that break it.
 
     A caller that checks the parents' own keys can save a shuffle of each with ``unique_parents``.
+    ``sizes`` are the parents' row counts, which keep large ones from being broadcast.
     """
     rows = read(table.name)
     for key in table.foreign_keys:
         parents = read(key.parent).selectExpr(key.name, f"true AS has_{key.parent}")
-        rows = lookup(rows, parents if unique_parents else parents.distinct(), [key.name], "left")
+        parents = parents if unique_parents else parents.distinct()
+        rows = lookup(rows, sized(parents, sizes[key.parent]) if sizes else parents, [key.name], "left")
     counts = {
         "not_null": _rows_with_any(f"{field.name} IS NULL" for field in table.fields if field.required),
         "length": _rows_with_any(

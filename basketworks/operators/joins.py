@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 
 # A cell of ``grid_join`` combines about this many rows of one side with as many of the other.
 CELL_SIDE = 256
+# A broadcast is built in the application's own process, and this many ids take about 50 MB there.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def sized(table: DataFrame, rows: int) -> DataFrame:
+    """A table of up to so many rows as one side of a join, which is a shuffled one if they are many.
+
+    Spark goes by the size of the files, and a few megabytes of ids unpack to hundreds in a hash table.
+    """
+    return table.hint("merge") if rows > MAX_BROADCAST_ROWS else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -50,7 +50,7 @@ def _overwrite(
         "update_count": F.when(is_new, 0).otherwise(F.col("update_count") + taken.cast("int")),
     }
     return (
-        stored.join(offers, dimension.match_key, how)
+        stored.join(offers.hint("merge"), dimension.match_key, how)
         .withColumn("taken", is_new | differs)
         .withColumns(values | bookkeeping)
         .select(*stored.columns)
@@ -65,7 +65,7 @@ def merge_dimension(
     Stored members keep their ids and are never removed. Unseen ones are numbered in key order,
     above every stored id. Where any overwritten attribute differs, all of them are replaced, even
     by nulls. Merging the same load again therefore changes nothing. Both sides are unique per key,
-    so these joins cannot be skewed.
+    so these joins cannot be skewed. Either may be large, so neither is broadcast.
 
     Where the load is seen to bring nothing new, the result is ``stored`` itself.
     """
@@ -73,7 +73,7 @@ def merge_dimension(
         return _overwrite(dimension, stored, incoming, load_date, "full")
 
     kept = _overwrite(dimension, stored, incoming, load_date, "left") if dimension.overwritten else stored
-    unseen = incoming.join(stored, dimension.match_key, "left_anti")
+    unseen = incoming.join(stored.hint("merge"), dimension.match_key, "left_anti")
     if id_column := dimension.generated_id:
         unseen, observed = materialize_observed(unseen)
         if not observed["rows"]:

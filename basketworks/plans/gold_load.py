@@ -15,7 +15,7 @@ from basketworks.concurrency import submit
 from basketworks.model import DIMENSIONS, GOLD, LINE_KEY, ORDER_ATTRIBUTES, PRODUCT_KEY
 from basketworks.operators import gold
 from basketworks.operators.constraints import RULES, violations
-from basketworks.operators.joins import stack
+from basketworks.operators.joins import sized, stack
 from basketworks.operators.merge import merge_dimension
 from basketworks.plans.warehouse import quarantine_name
 from basketworks.sources.ranges import OrderRanges
@@ -112,6 +112,9 @@ class GoldLoad:
     def _read(self, name: str) -> DataFrame:
         return self._previous.scan(self._staged[name].result()).selectExpr(*GOLD[name].columns)
 
+    def _parent(self, name: str) -> DataFrame:
+        return sized(self._read(name), self._staged[name].result().rows)
+
     def _stored(self, name: str) -> StoredTable:
         """As much of a table as this load can affect: of the orders, only the ranges that its rows fall in."""
         return self._order_ranges.touched if name == "dim_order" else self._previous.tables[name]
@@ -134,14 +137,15 @@ class GoldLoad:
     def _validate(self, name: str) -> None:
         if self._staged[name].result() == self._previous.tables[name]:
             return
-        counts = violations(GOLD[name], self._read, ENFORCED_RULES, unique_parents=True).first().asDict()
+        sizes = {key.parent: self._staged[key.parent].result().rows for key in GOLD[name].foreign_keys}
+        counts = violations(GOLD[name], self._read, ENFORCED_RULES, unique_parents=True, sizes=sizes).first().asDict()
         broken = [f"{rule} in {count} rows" for rule, count in counts.items() if count]
         if broken:
             raise ConstraintError(f"{name} would break {', '.join(broken)}")
 
     def _incoming(self, name: str) -> DataFrame:
         """What this load brings for a table, with the ids of its parents."""
-        lines, read = self._silver["transactions"], self._read
+        lines, read = self._silver["transactions"], self._parent
         builders = {
             "dim_region": lambda: gold.regions(self._places),
             "dim_province": lambda: gold.link_provinces(read("dim_region"), self._places),
