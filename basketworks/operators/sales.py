@@ -8,7 +8,7 @@ and model runs on either.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import copy
 from typing import Self
 
@@ -20,7 +20,7 @@ from basketworks.functions.orders import customer_of, is_active
 from basketworks.functions.text import basket_item, has_words, or_empty
 from basketworks.model import GOLD, MEASURES, PRODUCT_KEY
 from basketworks.operators import gold
-from basketworks.operators.joins import lookup
+from basketworks.operators.joins import lookup, sized
 
 PLACE = ("province_name", "district_name")
 PRODUCT_COLUMNS = (*PRODUCT_KEY, "category_name", "manufacturer_name")
@@ -170,10 +170,14 @@ class DerivedSales(Sales):
 
 
 class StoredSales(Sales):
-    """The sales in a snowflake whose tables ``read`` returns by name."""
+    """The sales in a snowflake whose tables ``read`` returns by name.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    ``sizes`` are the tables' row counts, which keep large dimensions from being broadcast.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], sizes: Mapping[str, int] | None = None):
         self._read = read
+        self._sizes = sizes or {}
 
     def calendar(self) -> DataFrame:
         return self._table("dim_date")
@@ -210,6 +214,9 @@ class StoredSales(Sales):
     def _table(self, name: str) -> DataFrame:
         return self._read(name).select(*GOLD[name].columns)
 
+    def _sized(self, members: DataFrame, name: str) -> DataFrame:
+        return sized(members, self._sizes.get(name, 0))
+
     def _with_parents(self, rows: DataFrame, name: str) -> DataFrame:
         for key in GOLD[name].foreign_keys:
             rows = self._with_parent(rows, key.parent)
@@ -217,4 +224,4 @@ class StoredSales(Sales):
 
     def _with_parent(self, rows: DataFrame, parent: str) -> DataFrame:
         members = self._with_parents(self._table(parent), parent)
-        return lookup(rows, members, GOLD[parent].primary_key, "left")
+        return lookup(rows, self._sized(members, parent), GOLD[parent].primary_key, "left")

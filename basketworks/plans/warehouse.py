@@ -100,7 +100,7 @@ class Warehouse:
 
     def sales(self) -> StoredSales:
         """Gold as it is published now, for reports and analyses."""
-        return StoredSales(self.layer("gold").read)
+        return StoredSales(self.layer("gold").read, self.rows("gold"))
 
     def expose_views(self, *layers: str) -> None:
         """Name the current tables for SQL users, as ``gold_dim_order`` and so on, by default all.

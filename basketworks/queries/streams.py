@@ -94,5 +94,5 @@ def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = warehouse.sales().with_names("dim_order").select(*NAMED_ORDER_COLUMNS)
     for fact, count in (("fact_order_line", "line_count"), ("fact_gift", "gift_count")):
         counts = warehouse.layer("gold").read(fact).groupBy("order_id").agg(F.count("*").alias(count))
-        orders = orders.join(counts, "order_id", "left").fillna(0, count)
+        orders = orders.join(counts.hint("merge"), "order_id", "left").fillna(0, count)
     return orders
