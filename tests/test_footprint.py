@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from basketworks.queries import streams, streams_sql
+from basketworks.queries import loads, loads_sql, streams, streams_sql
 from tests.footprint import assert_no_large_broadcast
 
 
@@ -10,3 +10,7 @@ def test_a_streamed_refresh_broadcasts_no_large_dimension(spark, tmp_path):
     assert_no_large_broadcast(
         spark, tmp_path, streams.stream_warehouse_refresh, streams_sql.STREAM_WAREHOUSE_REFRESH_SQL
     )
+
+
+def test_the_daily_refresh_broadcasts_no_large_dimension(spark, tmp_path):
+    assert_no_large_broadcast(spark, tmp_path, loads.warehouse_daily_refresh, loads_sql.WAREHOUSE_DAILY_REFRESH_SQL)
