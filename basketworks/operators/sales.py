@@ -201,11 +201,11 @@ class StoredSales(Sales):
 
     def gifts_of(self, orders: DataFrame) -> DataFrame:
         gifts = self._with_parent(self._table("fact_gift"), "dim_gift")
-        return lookup(gifts.select("order_id", "gift_name"), orders, ["order_id"])
+        return lookup(gifts.select("order_id", "gift_name"), self._sized(orders, "dim_order"), ["order_id"])
 
     def lines_of(self, orders: DataFrame, products: DataFrame) -> DataFrame:
-        lines = lookup(self._table("fact_order_line"), products, ["product_id"]).drop("product_id")
-        return lookup(lines, orders, ["order_id"])
+        lines = lookup(self._table("fact_order_line"), self._sized(products, "dim_product"), ["product_id"])
+        return lookup(lines.drop("product_id"), self._sized(orders, "dim_order"), ["order_id"])
 
     def with_names(self, name: str) -> DataFrame:
         """A stored table with the columns of every dimension it points to, however indirectly."""

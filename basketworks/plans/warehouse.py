@@ -114,7 +114,7 @@ class Warehouse:
             for name, rows in tables.items():
                 rows.createOrReplaceTempView(f"{layer}_{name}")
             if layer == "gold":
-                sales = StoredSales(tables.__getitem__)
+                sales = StoredSales(tables.__getitem__, self.rows(layer))
                 pair_metrics(sales.basket_items()).createOrReplaceTempView(PAIR_VIEW)
                 order_products(sales).createOrReplaceTempView(ORDER_PRODUCTS_VIEW)
 

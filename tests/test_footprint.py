@@ -14,3 +14,9 @@ def test_a_streamed_refresh_broadcasts_no_large_dimension(spark, tmp_path):
 
 def test_the_daily_refresh_broadcasts_no_large_dimension(spark, tmp_path):
     assert_no_large_broadcast(spark, tmp_path, loads.warehouse_daily_refresh, loads_sql.WAREHOUSE_DAILY_REFRESH_SQL)
+
+
+def test_single_steps_and_the_pair_view_broadcast_no_large_dimension(spark, tmp_path):
+    assert_no_large_broadcast(
+        spark, tmp_path, loads.warehouse_stepwise_refresh, loads_sql.WAREHOUSE_STEPWISE_REFRESH_SQL
+    )
