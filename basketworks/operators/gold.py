@@ -92,9 +92,10 @@ def products(transactions: DataFrame) -> DataFrame:
 def lead_lines(transactions: DataFrame) -> DataFrame:
     """The line that speaks for each order: that with the smallest product name, null first.
 
-    Dateless orders are still here, for the caller to set aside.
+    Dateless orders are still here, for the caller to set aside. The catalogue bounds an order's lines,
+    so they are shuffled first, and no task has to sort all that it scans.
     """
-    return first_per_group(transactions, ["order_id"], ["product_name"])
+    return first_per_group(transactions.repartition("order_id"), ["order_id"], ["product_name"])
 
 
 def link_provinces(dim_region: DataFrame, seen_places: DataFrame) -> DataFrame:

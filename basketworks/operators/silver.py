@@ -13,6 +13,7 @@ from basketworks.functions.orders import amount_received
 from basketworks.functions.text import is_blank
 from basketworks.model import BRONZE, LINE_KEY, MONEY_COLUMNS, SILVER, Field
 from basketworks.operators.ranking import first_per_group
+from basketworks.operators.repeats import may_repeat
 
 # The delivered amount_received is unreliable, so it is recomputed rather than read.
 _TRUSTED_FIELDS = [field for field in BRONZE["transactions"].fields if field.name != "amount_received"]
@@ -48,9 +49,12 @@ def best_lines(lines: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
     """One cleaned line per key: that with the highest revenue.
 
     Ties go to the smallest row, column by column, so the choice never depends on row order.
+    A line without a rival is neither sorted nor shuffled. ``lines`` is read several times for that.
     """
     ties = [field.name for field in _TRUSTED_FIELDS if field.name not in (*key, "revenue")]
-    return first_per_group(lines, key, [F.desc("revenue"), *ties])
+    contested = may_repeat(lines, key)
+    winners = first_per_group(lines.where(contested), key, [F.desc("revenue"), *ties])
+    return lines.where(~contested).union(winners)
 
 
 def clean_transactions(

@@ -51,3 +51,31 @@ def assert_no_large_broadcast(spark: SparkSession, folder: Path, query: Query, s
         patch.setattr("basketworks.operators.joins.MAX_BROADCAST_ROWS", 3, raising=False)
         assert_matches_sql(query(spark.newSession(), data_dir), data_dir, statement)
     assert not re.findall(r"BroadcastHashJoin \[[^]]*?(order_id|customer_\w+|product_(?:id|name))", plans.getvalue())
+
+
+def _sorts_of_whole_scans(plans: str) -> list[str]:
+    """The sorts that take a scan's rows with neither a shuffle nor a sieve of repeated keys before them."""
+    found, above = [], {}
+    for indent, step in re.findall(r"(?m)^([ :+-]*)(?:\*\(\d+\) )?(.*)", plans):
+        above = {depth: parent for depth, parent in above.items() if depth < len(indent)}
+        if re.match(r"Sort \[|\w*Exchange|Coalesce|Subquery|Filter .*xxhash64", step):
+            above[len(indent)] = step
+        elif step.startswith("FileScan") and above and above[max(above)].startswith("Sort"):
+            found.append(above[max(above)])
+    return found
+
+
+@contextmanager
+def no_scan_sorted() -> Iterator[StringIO]:
+    """``recorded_plans``, in which no task may sort all that it scans."""
+    with pytest.MonkeyPatch.context() as patch, recorded_plans() as plans:
+        patch.setattr("basketworks.operators.repeats.MIN_SIFTED_ROWS", 0)
+        yield plans
+    assert not _sorts_of_whole_scans(plans.getvalue())
+
+
+def assert_no_scan_is_sorted(spark: SparkSession, folder: Path, query: Query, statement: str) -> None:
+    """The query is right, and no task of it sorts all that it scans."""
+    data_dir = write_shop(folder)
+    with no_scan_sorted():
+        assert_matches_sql(query(spark.newSession(), data_dir), data_dir, statement)

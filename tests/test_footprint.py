@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from basketworks.queries import loads, loads_sql, streams, streams_sql
-from tests.footprint import assert_no_large_broadcast
+import pytest
+
+from basketworks.operators import repeats
+from basketworks.queries import loads, loads_sql, reports, streams, streams_sql, tables, tables_sql
+from tests.footprint import assert_no_large_broadcast, assert_no_scan_is_sorted, no_scan_sorted, write_shop
+from tests.support import assert_matches_sql, rows
 
 
 def test_a_streamed_refresh_broadcasts_no_large_dimension(spark, tmp_path):
@@ -20,3 +24,27 @@ def test_single_steps_and_the_pair_view_broadcast_no_large_dimension(spark, tmp_
     assert_no_large_broadcast(
         spark, tmp_path, loads.warehouse_stepwise_refresh, loads_sql.WAREHOUSE_STEPWISE_REFRESH_SQL
     )
+
+
+def test_all_repeated_keys_and_few_others_pass_the_sieve(spark):
+    keys = spark.range(300_000).selectExpr("nullif(id % 290000, 7) AS key")
+    passed = keys.where(repeats.may_repeat(keys, ["key"]))
+    assert passed.where("key IS NULL OR key < 10000").count() == 20_000
+    assert passed.count() < 26_000
+
+
+@pytest.mark.parametrize("words", [1, repeats.MAX_WORDS])
+def test_cleaning_is_exact_however_full_the_sieve_is(spark, odd_dir, monkeypatch, words):
+    monkeypatch.setattr(repeats, "MAX_WORDS", words)
+    with no_scan_sorted():
+        assert_matches_sql(tables.silver_transactions(spark, odd_dir), odd_dir, tables_sql.SILVER_TRANSACTIONS_SQL)
+
+
+def test_lead_lines_are_found_without_sorting_a_scan(spark, tmp_path):
+    assert_no_scan_is_sorted(spark, tmp_path, tables.gold_dim_order, tables_sql.GOLD_DIM_ORDER_SQL)
+
+
+def test_customer_reach_sorts_no_scan(spark, tmp_path):
+    with no_scan_sorted():
+        reach = reports.approx_customer_reach(spark, write_shop(tmp_path))
+    assert rows(reach.where("period_kind = 'all'"), "order_count", "customer_estimate") == [(24, 8)]
