@@ -7,7 +7,7 @@ general popularity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.functions.numbers import total
@@ -27,6 +27,8 @@ SHRINKAGE = 20
 POPULARITY_WEIGHT = 0.05
 
 _STRETCH_PLACES = 1024
+# A purchase unpacks to dozens of candidates, so a task takes no more purchases than about this.
+_PURCHASES_PER_TASK = 50_000
 _PURCHASE = ["customer_email", "item"]
 
 
@@ -44,51 +46,85 @@ def _popularity(bought: DataFrame) -> DataFrame:
     return ranked.select("item", "place", (F.col("count") / most).alias("popularity"))
 
 
-def _popular_candidates(bought: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """For a customer with n items, the n + ``count`` most popular, of which ``count`` must be new.
+def _partitions(bought: DataFrame) -> int:
+    """An explicit number of partitions, which keeps Spark from merging those that only look small."""
+    configured = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, bought.count() // _PURCHASES_PER_TASK)
 
-    A shared account may have bought nearly everything, so the places are dealt out in stretches.
-    """
+
+def _stretch() -> Column:
+    """The first place of the stretch that ``place`` lies in."""
+    place = F.col("place")
+    return (place - (place - 1) % _STRETCH_PLACES).alias("stretch")
+
+
+def _popular_candidates(bought: DataFrame, count: int) -> DataFrame:
+    """For a customer with n items, the first n + ``count`` places, of which ``count`` must be new."""
     needs = bought.groupBy("customer_email").agg((F.count("*") + count).alias("last"))
-    stretches = needs.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRETCH_PLACES))))
-    places = F.explode(F.sequence("first", F.least(F.col("first") + _STRETCH_PLACES - 1, "last"))).alias("place")
-    return lookup(stretches.hint("rebalance").select("customer_email", places), popular, ["place"])
+    stretches = needs.withColumn("stretch", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRETCH_PLACES))))
+    places = F.sequence("stretch", F.least(F.col("stretch") + _STRETCH_PLACES - 1, "last"))
+    return stretches.select("customer_email", "stretch", places.alias("places"))
+
+
+def _rule_candidates(bought: DataFrame, rules: DataFrame, popular: DataFrame) -> DataFrame:
+    """For each purchase, the places that its item's rules lead to, with their confidences."""
+    placed = lookup(rules, popular.selectExpr("item AS partner", "place"), ["partner"])
+    bundles = placed.groupBy("item", _stretch()).agg(F.collect_list(F.struct("place", "confidence")).alias("rules"))
+    bundles = bundles.selectExpr("item", "stretch", "rules.place AS places", "rules.confidence AS confidences")
+    return lookup(bought, bundles, ["item"]).drop("item")
 
 
 def _recommend(bought: DataFrame, rules: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Each customer's best new items. Those without a rule need no look beyond the most popular."""
+    """Each customer's best new items. Those without a rule need no look beyond the most popular.
+
+    Candidates cross the shuffle as arrays of their places in ``popular``, and are unpacked where they
+    are added up. A shared account may have bought nearly everything, so places are dealt out in stretches.
+    """
+    owned = lookup(bought, popular, ["item"])
     evidence = {
-        "bought": bought,
-        "popular": _popular_candidates(bought, popular, count).select(*_PURCHASE),
-        "rule": lookup(bought, rules, ["item"]).selectExpr("customer_email", "partner AS item", "confidence"),
+        "bought": owned.select("customer_email", _stretch(), F.array("place").alias("places")),
+        "popular": _popular_candidates(bought, count),
+        "rule": _rule_candidates(bought, rules, popular),
     }
+    confidence = total(F.get("confidences", F.col("position"))).alias("confidence")
     candidates = (
         stack(evidence, "kind")
-        .groupBy(*_PURCHASE)
-        .agg(total("confidence").alias("confidence"), F.some(F.col("kind") == "bought").alias("bought"))
+        .repartition(_partitions(bought), "customer_email", "stretch")
+        .select("*", F.posexplode("places").alias("position", "place"))
+        .groupBy("customer_email", "stretch", "place")
+        .agg(confidence, F.some(F.col("kind") == "bought").alias("bought"))
         .where("NOT bought")
     )
     score = F.col("confidence") + POPULARITY_WEIGHT * F.col("popularity")
-    scored = lookup(candidates, popular, ["item"], "left").select(*_PURCHASE, score.alias("score"))
+    scored = lookup(candidates, popular, ["place"]).select(*_PURCHASE, score.alias("score"))
     best = top_per_group(scored, ["customer_email"], [F.desc("score"), "item"], count, "item_rank")
     return best.select("customer_email", "item_rank", "item", "score")
 
 
 def _hit_rates(later: DataFrame, bought: DataFrame, best: DataFrame, popular: DataFrame, count: int) -> dict:
-    """How many of the customers who later bought something new were offered it, by model and baseline."""
-    unseen = later.select(*_PURCHASE).distinct().join(bought, _PURCHASE, "left_anti")
-    new = materialize(lookup(unseen, best.where("item_rank = 1"), ["customer_email"], "left_semi"))
-    history = lookup(bought, new.select("customer_email").distinct(), ["customer_email"], "left_semi")
-    unbought = _popular_candidates(history, popular, count).join(history, _PURCHASE, "left_anti")
-    baseline = top_per_group(unbought, ["customer_email"], ["place"], count, "item_rank")
-    groups = {
-        "testable": new,
-        "hit_rate": new.join(best, _PURCHASE, "left_semi"),
-        "baseline_hit_rate": new.join(baseline, _PURCHASE, "left_semi"),
-    }
-    customers = dict(stack(groups, "group").groupBy("group").agg(F.count_distinct("customer_email")).collect())
-    testable = customers.get("testable", 0)
-    rates = {rate: customers.get(rate, 0) / testable for rate in ("hit_rate", "baseline_hit_rate") if testable}
+    """How many of the customers who later bought something new were offered it, by model and baseline.
+
+    The baseline offers an item if its place, less the customer's own items before it, is within ``count``.
+    A customer has each item at most once of each kind, so the catalogue bounds their rows.
+    """
+    kinds = {"later": later.select(*_PURCHASE).distinct(), "bought": bought, "offered": best.select(*_PURCHASE)}
+    owned = F.count_if("bought").over(Window.partitionBy("customer_email").orderBy("place"))
+    customers = (
+        lookup(stack(kinds, "kind"), popular, ["item"], "left")
+        .repartition(_partitions(bought), "customer_email")
+        .groupBy("customer_email", "place")
+        .agg(*(F.some(F.col("kind") == kind).alias(kind) for kind in kinds))
+        .withColumns({"new": F.col("later") & ~F.col("bought"), "in_baseline": F.col("place") - owned <= count})
+        .groupBy("customer_email")
+        .agg(
+            (F.some("new") & F.some("offered")).alias("testable"),
+            F.some(F.col("new") & F.col("offered")).alias("hit"),
+            F.some(F.col("new") & F.col("in_baseline")).alias("baseline_hit"),
+        )
+    )
+    figures = customers.where("testable").agg(F.count("*"), F.count_if("hit"), F.count_if("baseline_hit"))
+    testable, hits, baseline_hits = figures.first()
+    rates = {"hit_rate": hits / testable, "baseline_hit_rate": baseline_hits / testable} if testable else {}
     return {"testable_customers": testable, **rates}
 
 
@@ -101,7 +137,8 @@ def recommend_items(sales: Sales, count: int = 10, held_out_days: int = 90) -> O
     held_out = in_last_days(sales.orders(), held_out_days)
     items = materialize(sales.basket_items("customer_email", "order_date")).where("customer_email IS NOT NULL")
     training = items.where(~held_out)
-    bought = materialize(training.select(*_PURCHASE).distinct())
+    # In item order, neighbouring purchases get the same rules, which then compress to little.
+    bought = materialize(training.select(*_PURCHASE).distinct().sortWithinPartitions("item"))
     popular = materialize(_popularity(bought))
     best = materialize(_recommend(bought, materialize(_rules(training)), popular, count))
     return reported("item recommendations", best, **_hit_rates(items.where(held_out), bought, best, popular, count))

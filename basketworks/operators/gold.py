@@ -6,7 +6,7 @@ parent dimensions. ``operators.merge`` then folds the members into the stored di
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.dates import calendar_columns, date_id
@@ -65,9 +65,9 @@ def with_product_key(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("product_version", or_empty("product_version"))
 
 
-def product_lines(transactions: DataFrame) -> DataFrame:
-    """The lines that establish a product: really sold, with a category and a manufacturer."""
-    return with_product_key(transactions).where(
+def establishes_product() -> Column:
+    """Whether a line establishes its product: really sold, with a category and a manufacturer."""
+    return (
         (F.col("quantity") > 0)
         & (F.col("revenue") > 0)
         & F.col("product_category").isNotNull()
@@ -75,6 +75,11 @@ def product_lines(transactions: DataFrame) -> DataFrame:
     )
 
 
+def product_lines(transactions: DataFrame) -> DataFrame:
+    """The lines that establish a product."""
+    return with_product_key(transactions).where(establishes_product())
+
+
 def products(transactions: DataFrame) -> DataFrame:
     """The products, each with the category and manufacturer most often given for it.
 

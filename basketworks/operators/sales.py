@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import copy
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.dates import day_of
@@ -144,6 +144,12 @@ class DerivedSales(Sales):
         orders = self._as_orders(totals.select("order_id", "lead.*", *MEASURES), details)
         return self._standing(orders).select("order_id", "order_date", *details, *MEASURES)
 
+    def basket_items(self, *order_columns: str) -> DataFrame:
+        """One grouping by order both finds the lead line and gathers the items of known products."""
+        items = F.collect_set(F.when(F.col("known"), basket_item(F.col("product_name")))).alias("items")
+        orders = self._active_with([name for name in order_columns if name in ORDER_DETAILS], items)
+        return orders.where("order_id IS NOT NULL").select("order_id", F.explode("items").alias("item"), *order_columns)
+
     def gifts_of(self, orders: DataFrame) -> DataFrame:
         if self._gifts is None:
             raise ValueError("these sales were derived without Silver's gifts")
@@ -153,6 +159,22 @@ class DerivedSales(Sales):
         lines = gold.with_product_key(self.transactions).select("order_id", *PRODUCT_KEY, *MEASURES)
         return lookup(lookup(lines, products, PRODUCT_KEY), orders, ["order_id"])
 
+    def _marked_lines(self) -> DataFrame:
+        """The lines, ``known`` where their product is. Those that establish it themselves need no join."""
+        lines = gold.with_product_key(self.transactions)
+        evident = (gold.establishes_product() & F.isnotnull("product_name")).eqNullSafe(True)
+        products = self.product_names().withColumn("known", F.lit(True))
+        looked_up = lookup(lines.where(~evident), products, PRODUCT_KEY, "left")
+        return lines.where(evident).withColumn("known", F.lit(True)).unionByName(looked_up)
+
+    def _active_with(self, details: Sequence[str], *figures: Column) -> DataFrame:
+        """The orders that stand, with the details and with figures of their ``_marked_lines``."""
+        described = [name for name in self.columns_for(*details) if name not in self.columns_for()]
+        lead = F.min(F.struct("product_name", "order_date", "order_status", *described)).alias("lead")
+        # This grouping sorts, and would otherwise sort all that a task scans.
+        orders = self._marked_lines().repartition("order_id").groupBy("order_id").agg(lead, *figures)
+        return self._standing(self._as_orders(orders.select("*", "lead.*"), details))
+
     def _as_orders(self, leads: DataFrame, details: Sequence[str]) -> DataFrame:
         leads = leads.where("order_date IS NOT NULL")
         if "customer_email" in details:

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import random
+import re
+from collections import Counter
+
 import pytest
 
+from basketworks.learning import recommendations
 from basketworks.operators import repeats
 from basketworks.queries import loads, loads_sql, reports, streams, streams_sql, tables, tables_sql
-from tests.footprint import assert_no_large_broadcast, assert_no_scan_is_sorted, no_scan_sorted, write_shop
-from tests.support import assert_matches_sql, rows
+from basketworks.sources.scratch import materialize
+from tests.footprint import (
+    assert_no_large_broadcast,
+    assert_no_scan_is_sorted,
+    no_scan_sorted,
+    recorded_plans,
+    write_shop,
+)
+from tests.support import assert_matches_sql, frame, rows
 
 
 def test_a_streamed_refresh_broadcasts_no_large_dimension(spark, tmp_path):
@@ -48,3 +60,39 @@ def test_customer_reach_sorts_no_scan(spark, tmp_path):
     with no_scan_sorted():
         reach = reports.approx_customer_reach(spark, write_shop(tmp_path))
     assert rows(reach.where("period_kind = 'all'"), "order_count", "customer_estimate") == [(24, 8)]
+
+
+def test_candidates_are_scored_exactly_without_being_shuffled_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_STRETCH_PLACES", 4)
+    chance, names = random.Random(0), list("abcdefghijklmn")
+    owned = {str(customer): chance.sample(names[:12], 1 + customer % 12) for customer in range(40)}
+    later = {str(customer): set(chance.sample(names, 2)) for customer in range(5, 45)}
+    rules = [(item, other, chance.randint(1, 8) / 64) for item in names[:9] for other in chance.sample(names[:12], 3)]
+    buyers = Counter(item for items in owned.values() for item in items)
+    expected, outcomes = [], []
+    for customer, items in owned.items():
+        scores = {
+            new: sum(share for item, other, share in rules if other == new and item in items)
+            + recommendations.POPULARITY_WEIGHT * (buyers[new] / max(buyers.values()))
+            for new in sorted(buyers.keys() - items)
+        }
+        offered, usual = (sorted(scores, key=merit.get, reverse=True)[:3] for merit in (scores, buyers))
+        expected += [(customer, rank, item, scores[item]) for rank, item in enumerate(offered, 1)]
+        if offered and (wanted := later.get(customer, set()) - set(items)):
+            outcomes.append((bool(wanted & set(offered)), bool(wanted & set(usual))))
+
+    def purchases(by_customer):
+        pairs = [(customer, item) for customer, items in by_customer.items() for item in items]
+        return frame(spark, "customer_email string, item string", pairs)
+
+    bought, weights = purchases(owned), frame(spark, "item string, partner string, confidence double", rules)
+    popular = materialize(recommendations._popularity(bought))
+    with recorded_plans() as plans:
+        best = materialize(recommendations._recommend(bought, weights, popular, 3))
+    assert rows(best) == sorted(expected)
+    assert not re.search(r"hashpartitioning\(customer_email[^)]*(item|place)", plans.getvalue())
+    assert recommendations._hit_rates(purchases(later), bought, best, popular, 3) == {
+        "testable_customers": len(outcomes),
+        "hit_rate": sum(hit for hit, _ in outcomes) / len(outcomes),
+        "baseline_hit_rate": sum(hit for _, hit in outcomes) / len(outcomes),
+    }
