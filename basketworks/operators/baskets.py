@@ -235,23 +235,35 @@ def shared_baskets(items: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
 
 
 def complete_baskets(items: DataFrame, rules: DataFrame, count: int = 3) -> DataFrame:
-    """For each basket, the items it lacks that the ``top_partners`` rules speak for most strongly."""
-    offers = lookup(items, rules, ["item"]).select(
-        "order_id",
-        F.col("partner").alias("suggested_item"),
-        F.col("item").alias("because_of"),
-        F.col("confidence").alias("score"),
+    """For each basket, the items it lacks that the ``top_partners`` rules speak for most strongly.
+
+    Rules are numbered from the strongest, and a partner's code is the number of its first rule. A basket
+    is gathered once with its items' numbers, and only the rules that it chooses get their names back.
+    """
+    strongest_first = [F.desc("confidence"), "partner", "item"]
+    ranked = materialize(number_rows(rules.select("item", "partner", "confidence"), strongest_first, "rule"))
+    codes = ranked.groupBy("partner").agg(F.min("rule").alias("code"))
+    by_item = (
+        lookup(ranked, codes, ["partner"])
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("rule", "code")).alias("offers"))
+        .select("item", "offers.rule", "offers.code")
+        .join(codes.toDF("item", "own_code"), "item", "full")
+    )
+    offers = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("rule", "code"))))
+    lacking = F.slice(F.array_except("offers.code", "held"), 1, count)
+    first_rule = F.element_at("offers.rule", F.array_position("offers.code", F.col("chosen")).cast("int"))
+    chosen = (
+        lookup(items.select("order_id", "item"), by_item, ["item"])
+        .repartition(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_id")
+        .groupBy("order_id")
+        .agg(offers.alias("offers"), F.collect_list("own_code").alias("held"))
+        .select("order_id", "offers", F.posexplode(lacking).alias("place", "chosen"))
+        .select("order_id", (F.col("place") + 1).alias("suggestion_rank"), first_rule.alias("rule"))
+    )
+    return lookup(chosen, ranked, ["rule"], "left").selectExpr(
+        "order_id", "suggestion_rank", "partner AS suggested_item", "item AS because_of", "confidence AS score"
     )
-    # An item already in the basket enters without a score and, coming first, displaces its offers.
-    held = items.select("order_id", F.col("item").alias("suggested_item"))
-    strongest = first_per_group(
-        offers.unionByName(held, allowMissingColumns=True),
-        ["order_id", "suggested_item"],
-        [F.desc_nulls_first("score"), "because_of"],
-    ).where("score IS NOT NULL")
-    order = [F.desc("score"), "suggested_item"]
-    best = top_per_group(strongest, ["order_id"], order, count, "suggestion_rank")
-    return best.select("order_id", "suggestion_rank", "suggested_item", "because_of", "score")
 
 
 def gift_affinity(items: DataFrame, gifts: DataFrame) -> DataFrame:

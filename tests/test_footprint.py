@@ -10,6 +10,7 @@ import pytest
 
 from basketworks.learning import recommendations
 from basketworks.operators import repeats
+from basketworks.operators.baskets import complete_baskets
 from basketworks.queries import loads, loads_sql, reports, streams, streams_sql, tables, tables_sql
 from basketworks.sources.scratch import materialize
 from tests.footprint import (
@@ -19,7 +20,7 @@ from tests.footprint import (
     recorded_plans,
     write_shop,
 )
-from tests.support import assert_matches_sql, frame, rows
+from tests.support import assert_matches_sql, frame, items_of, rows
 
 
 def test_a_streamed_refresh_broadcasts_no_large_dimension(spark, tmp_path):
@@ -96,3 +97,12 @@ def test_candidates_are_scored_exactly_without_being_shuffled_one_by_one(spark,
         "hit_rate": sum(hit for hit, _ in outcomes) / len(outcomes),
         "baseline_hit_rate": sum(hit for _, hit in outcomes) / len(outcomes),
     }
+
+
+def test_baskets_are_completed_in_one_shuffle_by_order(spark):
+    rules = [("a", "b", 0.9), ("b", "d", 0.6), ("b", "c", 0.6), ("a", "c", 0.6), ("a", "e", 0.7), ("b", "f", 0.1)]
+    rules = frame(spark, "item string, partner string, confidence double", rules)
+    with recorded_plans() as plans:
+        offers = materialize(complete_baskets(items_of(spark, ["abe", "bcdf", "g", "bc"]), rules, count=2))
+    assert rows(offers) == [(0, 1, "c", "a", 0.6), (0, 2, "d", "b", 0.6), (3, 1, "d", "b", 0.6), (3, 2, "f", "b", 0.1)]
+    assert plans.getvalue().count("hashpartitioning(order_id") == 1
