@@ -227,10 +227,20 @@ def top_partners(items: DataFrame, count: int = 5, min_orders: int = 3) -> DataF
 
 
 def shared_baskets(items: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
-    """Add to each (item, partner) the number of baskets that hold both. No other pair is formed."""
-    sought = lookup(items.select("order_id", "item"), pairs.select("item", "partner"), ["item"])
-    met = sought.join(items.selectExpr("order_id", "item AS partner"), ["order_id", "partner"], "left_semi")
-    counts = met.groupBy("item", "partner").agg(F.count("*").alias(name))
+    """Add to each (item, partner) the number of baskets that hold both.
+
+    An ordinary basket's items are paired where it is gathered, however many partners they have in
+    ``pairs``. Only a large basket is searched for each of those instead, and no other pair of it is formed.
+    """
+    named = pairs.select(F.explode(F.array("item", "partner")).alias("item")).distinct()
+    relevant = lookup(items, named, ["item"], "left_semi")
+    baskets = relevant.repartition("order_id").groupBy("order_id").agg(F.collect_list("item").alias("held"))
+    members, is_large = baskets.withColumn("item", F.explode("held")), F.size("held") > LARGE_BASKET
+    paired = members.where(~is_large).select("item", F.explode("held").alias("partner"))
+    in_large = members.where(is_large).select("order_id", "item")
+    sought = lookup(in_large, pairs.select("item", "partner"), ["item"])
+    found = sought.join(in_large.toDF("order_id", "partner").hint("merge"), ["order_id", "partner"], "left_semi")
+    counts = paired.union(found.select("item", "partner")).groupBy("item", "partner").agg(F.count("*").alias(name))
     return pairs.join(counts, ["item", "partner"], "left").fillna(0, name)
 
 

@@ -10,7 +10,8 @@ import pytest
 
 from basketworks.learning import recommendations
 from basketworks.operators import repeats
-from basketworks.operators.baskets import complete_baskets
+from basketworks.operators.baskets import LARGE_BASKET, complete_baskets, shared_baskets
+from basketworks.operators.joins import lookup
 from basketworks.queries import loads, loads_sql, reports, streams, streams_sql, tables, tables_sql
 from basketworks.sources.scratch import materialize
 from tests.footprint import (
@@ -106,3 +107,15 @@ def test_baskets_are_completed_in_one_shuffle_by_order(spark):
         offers = materialize(complete_baskets(items_of(spark, ["abe", "bcdf", "g", "bc"]), rules, count=2))
     assert rows(offers) == [(0, 1, "c", "a", 0.6), (0, 2, "d", "b", 0.6), (3, 1, "d", "b", 0.6), (3, 2, "f", "b", 0.1)]
     assert plans.getvalue().count("hashpartitioning(order_id") == 1
+
+
+def test_ordinary_baskets_are_not_copied_for_every_sought_partner(spark, monkeypatch):
+    names = [f"item {number}" for number in range(LARGE_BASKET + 20)]
+    orders = [names[:-5], *([names[0], names[number % 30]] for number in range(200))]
+    sought = frame(spark, "item string, partner string", [(names[0], partner) for partner in names])
+    joins = []
+    monkeypatch.setattr("basketworks.operators.baskets.lookup", lambda *how: joins.append(lookup(*how)) or joins[-1])
+    items = items_of(spark, orders)
+    found = rows(shared_baskets(items, sought, "shared"), "partner", "shared")
+    assert found == sorted((name, sum(name in order for order in orders)) for name in names)
+    assert max(joined.count() for joined in joins) <= items.count()
