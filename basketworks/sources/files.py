@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class StoragePath:
     """A file or folder on the cluster's storage."""
@@ -105,3 +109,20 @@ def observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observa
     observation = Observation()
     named = {"rows": F.count("*"), **aggregates}
     return rows.observe(observation, *(value.alias(name) for name, value in named.items())), observation
+
+
+@contextmanager
+def open_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a task in this block write to so many partitions at once, unless the session says how many.
+
+    Spark would otherwise sort all of the task's rows by partition first. Beyond that many, it still does.
+    """
+    unset = spark.conf.get(_OPEN_FILES, None) is None
+    if unset:
+        # Spark starts sorting as soon as the limit is reached.
+        spark.conf.set(_OPEN_FILES, count + 1)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_OPEN_FILES)

@@ -16,6 +16,8 @@ from basketworks.model import MONEY_TOTAL, PRODUCT_KEY, SILVER
 from basketworks.operators.silver import best_lines, clean_lines
 from basketworks.plans.pair_ledger import stage_added_items
 from basketworks.sources.running import RunningTable, running_totals
+from basketworks.sources.scratch import materialize
+from basketworks.sources.snapshots import Snapshot, StoredTable
 from basketworks.streaming.runner import maintain
 
 SILVER_LINES = RunningTable("transactions", SILVER["transactions"].schema, best_lines)
@@ -36,7 +38,12 @@ def _upsert(changes: DataFrame, table: RunningTable, folder: str, interval: str
 
 def upsert_silver(bronze: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``SILVER_LINES``: a held line gives way when one arrives that cleaning prefers."""
-    return _upsert(clean_lines(bronze), SILVER_LINES, folder, interval)
+
+    def stage(current: Snapshot, batch: DataFrame) -> dict[str, StoredTable]:
+        # The merge reads its lines several times, and a batch may be evaluated only once.
+        return {SILVER_LINES.name: SILVER_LINES.stage(current, materialize(batch))}
+
+    return maintain(clean_lines(bronze), folder, stage, interval)
 
 
 def total_daily_revenue(bronze: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.concurrency import for_each
-from basketworks.sources.files import StoragePath
+from basketworks.sources.files import StoragePath, open_partitions
 from basketworks.sources.scratch import scratch_path
 from basketworks.streaming.runner import read_landing
 
@@ -25,7 +25,8 @@ def replay(spark: SparkSession, tables: Mapping[str, DataFrame], waves: int = 3)
         dealt.write.parquet(f"{root}/waiting/{name}", partitionBy="wave")
         StoragePath(spark, f"{root}/landed/{name}").make_folder()
 
-    for_each(spark, tables, write_waves)
+    with open_partitions(spark, waves):
+        for_each(spark, tables, write_waves)
     streams = {name: read_landing(spark, f"{root}/landed/{name}", rows.schema.toDDL()) for name, rows in tables.items()}
     for wave in range(waves):
         for name in tables:

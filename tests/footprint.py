@@ -10,7 +10,7 @@ from io import StringIO
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import assert_matches_sql, line, write_tables
@@ -79,3 +79,20 @@ def assert_no_scan_is_sorted(spark: SparkSession, folder: Path, query: Query, st
     data_dir = write_shop(folder)
     with no_scan_sorted():
         assert_matches_sql(query(spark.newSession(), data_dir), data_dir, statement)
+
+
+def assert_partitions_stay_open(spark: SparkSession, folder: Path, query: Query, statement: str) -> None:
+    """The query is right, and sorts no scan even to write partitions in a session that Spark left untuned."""
+    session, setting, limits = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters", []
+    session.conf.unset(setting)
+    data_dir, partition_by = write_shop(folder), DataFrameWriter.partitionBy
+
+    def noting_the_limit(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+        limits.append(int(session.conf.get(setting)))
+        return partition_by(writer, *columns)
+
+    with pytest.MonkeyPatch.context() as patch, no_scan_sorted():
+        patch.setattr(DataFrameWriter, "partitionBy", noting_the_limit)
+        assert_matches_sql(query(session, data_dir), data_dir, statement)
+    assert limits[0] > 3
+    assert session.conf.get(setting, None) is None

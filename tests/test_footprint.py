@@ -17,6 +17,7 @@ from basketworks.sources.scratch import materialize
 from tests.footprint import (
     assert_no_large_broadcast,
     assert_no_scan_is_sorted,
+    assert_partitions_stay_open,
     no_scan_sorted,
     recorded_plans,
     write_shop,
@@ -119,3 +120,7 @@ def test_ordinary_baskets_are_not_copied_for_every_sought_partner(spark, monkeyp
     found = rows(shared_baskets(items, sought, "shared"), "partner", "shared")
     assert found == sorted((name, sum(name in order for order in orders)) for name in names)
     assert max(joined.count() for joined in joins) <= items.count()
+
+
+def test_streamed_lines_are_landed_and_upserted_without_sorting_a_scan(spark, tmp_path):
+    assert_partitions_stay_open(spark, tmp_path, streams.stream_silver_upsert, streams_sql.STREAM_SILVER_UPSERT_SQL)
