@@ -52,6 +52,12 @@ def _gathered(members: DataFrame, within: Sequence[str] = (), *traits: str) -> D
     return members.groupBy("order_id", *within).agg(in_order.alias("members"))
 
 
+def _chunks(members: Column) -> Column:
+    """A non-empty array, cut into arrays that are short enough to be combined in one task."""
+    starts = F.sequence(F.lit(1), F.size(members), F.lit(CELL_SIDE))
+    return F.transform(starts, lambda start: F.slice(members, start, CELL_SIDE))
+
+
 def _meetings(baskets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """A row for each two members ``a`` and ``b`` of a gathered basket, with their items as ``PAIR``.
 
@@ -59,11 +65,9 @@ def _meetings(baskets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     its chunks meet in a task of their own.
     """
     members, size = F.col("members"), F.size("members")
-    starts = F.sequence(F.lit(1), size, F.lit(CELL_SIDE))
-    chunks = F.transform(starts, lambda start: F.slice(members, start, CELL_SIDE))
     spread = (
         baskets.where(size > CELL_SIDE)
-        .select(*within, chunks.alias("chunks"))
+        .select(*within, _chunks(members).alias("chunks"))
         .select("*", F.posexplode("chunks").alias("place", "ours"))
         .select(*within, "ours", F.explode(F.slice("chunks", F.col("place") + 1, F.size("chunks"))).alias("theirs"))
         .repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -325,14 +329,21 @@ def purchase_steps(orders: DataFrame) -> DataFrame:
 def next_purchases(items: DataFrame, min_steps: int = 2) -> DataFrame:
     """What customers buy in the order after buying an item, and how soon.
 
-    The items carry their order's customer_email and order_date.
+    The items carry their order's customer_email and order_date. Baskets are joined as chunks of items,
+    and every two chunks of a step are dealt to a task of their own before they are unpacked.
     """
-    orders = items.select("customer_email", "order_date", "order_id").dropna().distinct()
-    steps = materialize(purchase_steps(orders))
-    before = lookup(items.selectExpr("order_id", "item AS item_before"), steps, ["order_id"])
-    after = items.where("customer_email IS NOT NULL").selectExpr("order_id AS next_order_id", "item AS item_after")
+    order = ["customer_email", "order_date", "order_id"]
+    gathered = items.dropna(subset=order).repartition("order_id").groupBy(*order)
+    baskets = materialize(gathered.agg(F.collect_list("item").alias("held")))
+    chunks = baskets.select("order_id", F.posexplode(_chunks(F.col("held"))))
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        grid_join(before.drop("order_id"), after, ["next_order_id"])
+        materialize(purchase_steps(baskets.select(*order)))
+        .join(chunks.toDF("order_id", "chunk", "before").hint("merge"), "order_id")
+        .join(chunks.toDF("next_order_id", "next_chunk", "after").hint("merge"), "next_order_id")
+        .repartition(partitions, "order_id", "chunk", "next_chunk")
+        .withColumn("item_before", F.explode("before"))
+        .withColumn("item_after", F.explode("after"))
         .groupBy("item_before", "item_after")
         .agg(
             F.count("*").alias("step_count"),

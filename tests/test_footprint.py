@@ -10,8 +10,8 @@ import pytest
 
 from basketworks.learning import recommendations
 from basketworks.operators import repeats
-from basketworks.operators.baskets import LARGE_BASKET, complete_baskets, shared_baskets
-from basketworks.operators.joins import lookup
+from basketworks.operators.baskets import LARGE_BASKET, complete_baskets, next_purchases, shared_baskets
+from basketworks.operators.joins import CELL_SIDE, lookup
 from basketworks.queries import loads, loads_sql, reports, streams, streams_sql, tables, tables_sql
 from basketworks.sources.scratch import materialize
 from tests.footprint import (
@@ -124,3 +124,15 @@ def test_ordinary_baskets_are_not_copied_for_every_sought_partner(spark, monkeyp
 
 def test_streamed_lines_are_landed_and_upserted_without_sorting_a_scan(spark, tmp_path):
     assert_partitions_stay_open(spark, tmp_path, streams.stream_silver_upsert, streams_sql.STREAM_SILVER_UPSERT_SQL)
+
+
+def test_steps_are_dealt_out_as_chunks_rather_than_single_items(spark, monkeypatch):
+    names = [f"item {number}" for number in range(CELL_SIDE + 10)]
+    items = items_of(spark, [names] * 3).selectExpr(
+        "*", "'an@shop.example' AS customer_email", "date_add(date'2021-01-01', int(order_id) * 4) AS order_date"
+    )
+    dealt, repartition = [], type(items).repartition
+    monkeypatch.setattr(type(items), "repartition", lambda side, *by: dealt.append(side) or repartition(side, *by))
+    found = next_purchases(items).groupBy("step_count", "customer_count", "avg_gap_days").count()
+    assert rows(found) == [(2, 1, 4.0, len(names) ** 2)]
+    assert dealt[-1].count() == 8
