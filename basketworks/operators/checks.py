@@ -1,4 +1,4 @@
-"""Data-quality checks that count rows. Each returns (subject, finding) and reads its table once."""
+"""Data-quality checks that count rows. Each returns (subject, finding)."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from basketworks.functions.orders import CANCELLED_STATUS
 from basketworks.functions.text import is_blank
 from basketworks.model import LINE_KEY
 from basketworks.operators.joins import stack
+from basketworks.operators.repeats import may_repeat
 
 # The columns without which a cleaned sale line cannot be reported on.
 CRITICAL_COLUMNS = (
@@ -57,9 +58,10 @@ def disagrees_with_date() -> dict[str, Column]:
 
 
 def line_groups(lines: DataFrame, *figures: Column) -> DataFrame:
-    """Each order and product name with its ``rows``, its different ``variants``, and figures of those."""
-    variants = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    return variants.groupBy(*LINE_KEY).agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"), *figures)
+    """Each order and product name with several ``rows``, its different ``variants``, and figures of those."""
+    variants = lines.where(may_repeat(lines, LINE_KEY)).groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    groups = variants.groupBy(*LINE_KEY).agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"), *figures)
+    return groups.where(F.col("rows") > 1)
 
 
 def is_repeated() -> Column:

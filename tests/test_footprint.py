@@ -12,7 +12,17 @@ from basketworks.learning import recommendations
 from basketworks.operators import repeats
 from basketworks.operators.baskets import LARGE_BASKET, complete_baskets, next_purchases, shared_baskets
 from basketworks.operators.joins import CELL_SIDE, lookup
-from basketworks.queries import loads, loads_sql, reports, streams, streams_sql, tables, tables_sql
+from basketworks.queries import (
+    loads,
+    loads_sql,
+    quality,
+    quality_sql,
+    reports,
+    streams,
+    streams_sql,
+    tables,
+    tables_sql,
+)
 from basketworks.sources.scratch import materialize
 from tests.footprint import (
     assert_no_large_broadcast,
@@ -136,3 +146,14 @@ def test_steps_are_dealt_out_as_chunks_rather_than_single_items(spark, monkeypat
     found = next_purchases(items).groupBy("step_count", "customer_count", "avg_gap_days").count()
     assert rows(found) == [(2, 1, 4.0, len(names) ** 2)]
     assert dealt[-1].count() == 8
+
+
+def test_the_scorecard_shuffles_no_whole_line_whose_key_is_unique(spark, odd_dir):
+    with no_scan_sorted() as plans:
+        assert_matches_sql(quality.quality_scorecard(spark, odd_dir), odd_dir, quality_sql.QUALITY_SCORECARD_SQL)
+    assert "hashpartitioning(manufacturer" not in plans.getvalue()
+
+
+def test_the_audit_finds_every_duplicate_behind_the_sieve(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(repeats, "MIN_SIFTED_ROWS", 0)
+    assert_matches_sql(quality.bronze_quality_audit(spark, odd_dir), odd_dir, quality_sql.BRONZE_QUALITY_AUDIT_SQL)
