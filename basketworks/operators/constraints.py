@@ -13,8 +13,8 @@ from basketworks.operators.joins import lookup, sized, stack
 RULES = ("not_null", "length", "primary_key", "unique_key", "foreign_key")
 
 
-def _rows_with_any(conditions: Iterable[str]) -> str:
-    return f"count_if({' OR '.join(conditions) or 'false'})"
+def _any(conditions: Iterable[str]) -> str:
+    return " OR ".join(conditions) or "false"
 
 
 def _surplus_rows(key: Sequence[str]) -> str:
@@ -33,21 +33,22 @@ def violations(
     A caller that checks the parents' own keys can save a shuffle of each with ``unique_parents``.
     ``sizes`` are the parents' row counts, which keep large ones from being broadcast.
     """
-    rows = read(table.name)
+    incomplete = _any(f"{field.name} IS NULL" for field in table.fields if field.required)
+    overlong = _any(f"length({field.name}) > {field.max_length}" for field in table.fields if field.max_length)
+    # A row's own rules are decided as it is read, so that only its keys go through the joins.
+    keys = dict.fromkeys((*table.primary_key, *table.natural_key, *(key.name for key in table.foreign_keys)))
+    rows = read(table.name).selectExpr(*keys, f"{incomplete} AS _incomplete", f"{overlong} AS _overlong")
     for key in table.foreign_keys:
         parents = read(key.parent).selectExpr(key.name, f"true AS has_{key.parent}")
         parents = parents if unique_parents else parents.distinct()
         rows = lookup(rows, sized(parents, sizes[key.parent]) if sizes else parents, [key.name], "left")
+    orphaned = _any(f"{key.name} IS NOT NULL AND has_{key.parent} IS NULL" for key in table.foreign_keys)
     counts = {
-        "not_null": _rows_with_any(f"{field.name} IS NULL" for field in table.fields if field.required),
-        "length": _rows_with_any(
-            f"length({field.name}) > {field.max_length}" for field in table.fields if field.max_length
-        ),
+        "not_null": "count_if(_incomplete)",
+        "length": "count_if(_overlong)",
         "primary_key": _surplus_rows(table.primary_key),
         "unique_key": _surplus_rows(table.natural_key),
-        "foreign_key": _rows_with_any(
-            f"{key.name} IS NOT NULL AND has_{key.parent} IS NULL" for key in table.foreign_keys
-        ),
+        "foreign_key": f"count_if({orphaned})",
     }
     return rows.agg(*(F.expr(counts[rule]).alias(rule) for rule in rules))
 
@@ -62,7 +63,9 @@ def column_violations(table: Table, rows: DataFrame) -> DataFrame:
     return measured.toDF("column_name", "rule", "checked_rows", "violations")
 
 
-def audit_constraints(tables: Iterable[Table], read: Callable[[str], DataFrame]) -> DataFrame:
+def audit_constraints(
+    tables: Iterable[Table], read: Callable[[str], DataFrame], sizes: Mapping[str, int] | None = None
+) -> DataFrame:
     """(table_name, rule, violations) for every rule on every table, zeros included."""
-    measured = stack({table.name: violations(table, read) for table in tables}, "table_name")
+    measured = stack({table.name: violations(table, read, sizes=sizes) for table in tables}, "table_name")
     return measured.unpivot("table_name", list(RULES), "rule", "violations")
