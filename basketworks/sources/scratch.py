@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from basketworks.sources.files import OwnedFolder, observing, unique_name
+from basketworks.sources.files import OwnedFolder, observing, open_partitions, unique_name
+
+# An open Parquet file holds a row group in memory, so a task keeps only a few of them.
+_OPEN_PARTITIONS = 8
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -63,7 +66,8 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows now and return them as a scan of a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path, partitionBy=partition_by)
+    with open_partitions(spark, _OPEN_PARTITIONS) if partition_by else nullcontext():
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

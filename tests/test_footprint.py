@@ -13,6 +13,8 @@ from basketworks.operators import repeats
 from basketworks.operators.baskets import LARGE_BASKET, complete_baskets, next_purchases, shared_baskets
 from basketworks.operators.joins import CELL_SIDE, lookup
 from basketworks.queries import (
+    baskets,
+    baskets_sql,
     loads,
     loads_sql,
     quality,
@@ -157,3 +159,9 @@ def test_the_scorecard_shuffles_no_whole_line_whose_key_is_unique(spark, odd_dir
 def test_the_audit_finds_every_duplicate_behind_the_sieve(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(repeats, "MIN_SIFTED_ROWS", 0)
     assert_matches_sql(quality.bronze_quality_audit(spark, odd_dir), odd_dir, quality_sql.BRONZE_QUALITY_AUDIT_SQL)
+
+
+def test_deliveries_are_cleaned_and_stored_apart_without_sorting_a_scan(spark, tmp_path):
+    assert_partitions_stay_open(
+        spark, tmp_path, baskets.basket_pairs_incremental, baskets_sql.BASKET_PAIRS_INCREMENTAL_SQL
+    )
