@@ -165,3 +165,10 @@ def test_deliveries_are_cleaned_and_stored_apart_without_sorting_a_scan(spark, t
     assert_partitions_stay_open(
         spark, tmp_path, baskets.basket_pairs_incremental, baskets_sql.BASKET_PAIRS_INCREMENTAL_SQL
     )
+
+
+def test_the_integrity_audit_broadcasts_no_large_dimension(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketworks.operators.joins.MAX_BROADCAST_ROWS", 3)
+    with recorded_plans() as plans:
+        assert rows(loads.gold_integrity(spark, write_shop(tmp_path)), "violations") == [(0,)] * 60
+    assert not re.search(r"BroadcastHashJoin \[[^]]*(order_id|customer_id|product_id)", plans.getvalue())
