@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from basketworks.concurrency import for_each
 from basketworks.model import BRONZE
 from basketworks.sources.feeds import READY_ENDING, holds_records, write_feed
-from basketworks.sources.files import StoragePath, unique_name
+from basketworks.sources.files import StoragePath, open_partitions, unique_name
 from basketworks.sources.folders import FileEntry, SharedFolder
 
 _DATED_FOLDER = "load_date="
 _VERSION_FOLDER = re.compile(r"version-(\d{8})-\w+")
+# An open CSV file takes little memory, so a task may write to this many days at once.
+_OPEN_DAYS = 64
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,8 @@ def write_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str
     """Publish feeds as the folder's next version, in place of the one before."""
     number = max((int(version[1]) for version in _versions(spark, folder)), default=0) + 1
     version = f"{folder}/{unique_name(f'version-{number:08d}')}"
-    for_each(spark, feeds, lambda feed: write_feed(feeds[feed], f"{version}/{feed}"))
+    with open_partitions(spark, _OPEN_DAYS):
+        for_each(spark, feeds, lambda feed: write_feed(feeds[feed], f"{version}/{feed}"))
     StoragePath(spark, f"{version}/_SUCCESS").create(b"")
     return Delivery({feed: f"{version}/{feed}" for feed in feeds})
 

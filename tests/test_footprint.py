@@ -17,6 +17,8 @@ from basketworks.queries import (
     baskets_sql,
     loads,
     loads_sql,
+    preparation,
+    preparation_sql,
     quality,
     quality_sql,
     reports,
@@ -172,3 +174,9 @@ def test_the_integrity_audit_broadcasts_no_large_dimension(spark, tmp_path, monk
     with recorded_plans() as plans:
         assert rows(loads.gold_integrity(spark, write_shop(tmp_path)), "violations") == [(0,)] * 60
     assert not re.search(r"BroadcastHashJoin \[[^]]*(order_id|customer_id|product_id)", plans.getvalue())
+
+
+def test_dated_feeds_are_written_without_a_sort(spark, tmp_path):
+    assert_partitions_stay_open(
+        spark, tmp_path, preparation.feed_csv_round_trip, preparation_sql.FEED_CSV_ROUND_TRIP_SQL
+    )
