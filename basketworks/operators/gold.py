@@ -34,7 +34,10 @@ def regions(seen_places: DataFrame) -> DataFrame:
 def customers(transactions: DataFrame) -> DataFrame:
     """One customer per real email address, under the greatest name that it appears with."""
     known = transactions.where(~is_placeholder(F.col("customer_email")))
-    return known.groupBy("customer_email").agg(F.max("customer_name").alias("customer_name"))
+    # The greatest text is found by sorting, so the lines are first reduced to their spellings.
+    # Spark would drop a plain distinct here as redundant.
+    spellings = known.groupBy("customer_email", "customer_name").count().where("count > 0")
+    return spellings.groupBy("customer_email").agg(F.max("customer_name").alias("customer_name"))
 
 
 def manufacturers(transactions: DataFrame) -> DataFrame:

@@ -180,3 +180,7 @@ def test_dated_feeds_are_written_without_a_sort(spark, tmp_path):
     assert_partitions_stay_open(
         spark, tmp_path, preparation.feed_csv_round_trip, preparation_sql.FEED_CSV_ROUND_TRIP_SQL
     )
+
+
+def test_loading_gold_for_the_pair_view_sorts_no_scan(spark, tmp_path):
+    assert_no_scan_is_sorted(spark, tmp_path, baskets.basket_pair_metrics, baskets_sql.BASKET_PAIR_METRICS_SQL)
