@@ -135,14 +135,9 @@ class DerivedSales(Sales):
 
     def order_totals(self, *details: str) -> DataFrame:
         """One grouping by order both finds the lead line and sums the lines of known products."""
-        known = self.product_names().withColumn("known", F.lit(True))
-        lines = lookup(gold.with_product_key(self.transactions), known, PRODUCT_KEY, "left")
-        described = [name for name in self.columns_for(*details) if name not in self.columns_for()]
-        lead = F.min(F.struct("product_name", "order_date", "order_status", *described)).alias("lead")
         sums = [F.sum(F.when(F.col("known"), F.col(measure))).alias(measure) for measure in MEASURES]
-        totals = lines.groupBy("order_id").agg(lead, F.some("known").alias("has_lines"), *sums).where("has_lines")
-        orders = self._as_orders(totals.select("order_id", "lead.*", *MEASURES), details)
-        return self._standing(orders).select("order_id", "order_date", *details, *MEASURES)
+        orders = self._active_with(details, F.some("known").alias("has_lines"), *sums)
+        return orders.where("has_lines").select("order_id", "order_date", *details, *MEASURES)
 
     def basket_items(self, *order_columns: str) -> DataFrame:
         """One grouping by order both finds the lead line and gathers the items of known products."""

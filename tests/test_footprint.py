@@ -15,6 +15,7 @@ from basketworks.operators.joins import CELL_SIDE, lookup
 from basketworks.queries import (
     baskets,
     baskets_sql,
+    learning,
     loads,
     loads_sql,
     preparation,
@@ -184,3 +185,8 @@ def test_dated_feeds_are_written_without_a_sort(spark, tmp_path):
 
 def test_loading_gold_for_the_pair_view_sorts_no_scan(spark, tmp_path):
     assert_no_scan_is_sorted(spark, tmp_path, baskets.basket_pair_metrics, baskets_sql.BASKET_PAIR_METRICS_SQL)
+
+
+def test_customer_segments_sort_no_scan(spark, tmp_path):
+    with no_scan_sorted():
+        assert rows(learning.learn_customer_segments(spark, write_shop(tmp_path)), "order_count") == [(3,)] * 8
