@@ -190,3 +190,7 @@ def test_loading_gold_for_the_pair_view_sorts_no_scan(spark, tmp_path):
 def test_customer_segments_sort_no_scan(spark, tmp_path):
     with no_scan_sorted():
         assert rows(learning.learn_customer_segments(spark, write_shop(tmp_path)), "order_count") == [(3,)] * 8
+
+
+def test_frequent_itemsets_sort_no_scan(spark, tmp_path):
+    assert_no_scan_is_sorted(spark, tmp_path, baskets.frequent_itemsets, baskets_sql.FREQUENT_ITEMSETS_SQL)
