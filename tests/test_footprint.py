@@ -194,3 +194,9 @@ def test_customer_segments_sort_no_scan(spark, tmp_path):
 
 def test_frequent_itemsets_sort_no_scan(spark, tmp_path):
     assert_no_scan_is_sorted(spark, tmp_path, baskets.frequent_itemsets, baskets_sql.FREQUENT_ITEMSETS_SQL)
+
+
+def test_order_value_quantiles_sort_no_scan(spark, tmp_path):
+    with no_scan_sorted():
+        quantiles = reports.approx_order_value_quantiles(spark, write_shop(tmp_path))
+        assert rows(quantiles.where("pct = 99"), "order_count", "order_value") == [(24, 400)]
