@@ -200,3 +200,7 @@ def test_order_value_quantiles_sort_no_scan(spark, tmp_path):
     with no_scan_sorted():
         quantiles = reports.approx_order_value_quantiles(spark, write_shop(tmp_path))
         assert rows(quantiles.where("pct = 99"), "order_count", "order_value") == [(24, 400)]
+
+
+def test_the_date_profile_sorts_no_scan(spark, tmp_path):
+    assert_no_scan_is_sorted(spark, tmp_path, quality.date_profile, quality_sql.DATE_PROFILE_SQL)
