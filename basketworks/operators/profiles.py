@@ -15,6 +15,7 @@ from basketworks.model import LINE_KEY, ORDER_ATTRIBUTES
 from basketworks.operators.checks import is_repeated
 from basketworks.operators.joins import lookup, stack
 from basketworks.operators.ranking import number_within
+from basketworks.operators.repeats import may_repeat
 
 # Columns with few proper values, where misspellings show up in a ranking.
 DISTRIBUTION_COLUMNS = ("product_category", "order_status", "traffic_source")
@@ -179,7 +180,7 @@ def conflict_figures(columns: Sequence[str] = CONFLICT_COLUMNS) -> list[Column]:
 
 def duplicate_conflicts(lines: DataFrame, columns: Sequence[str] = CONFLICT_COLUMNS) -> DataFrame:
     """The order lines that repeat, and how many of them disagree in each column, in one row."""
-    keyed = lines.where("order_id IS NOT NULL").groupBy(*LINE_KEY)
+    keyed = lines.where(F.isnotnull("order_id") & may_repeat(lines, LINE_KEY)).groupBy(*LINE_KEY)
     return keyed.agg(F.count("*").alias("rows"), *disagreements(columns)).agg(*conflict_figures(columns))
 
 

@@ -204,3 +204,7 @@ def test_order_value_quantiles_sort_no_scan(spark, tmp_path):
 
 def test_the_date_profile_sorts_no_scan(spark, tmp_path):
     assert_no_scan_is_sorted(spark, tmp_path, quality.date_profile, quality_sql.DATE_PROFILE_SQL)
+
+
+def test_duplicate_conflicts_sort_no_scan(spark, tmp_path):
+    assert_no_scan_is_sorted(spark, tmp_path, quality.duplicate_conflicts, quality_sql.DUPLICATE_CONFLICTS_SQL)
