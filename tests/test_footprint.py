@@ -23,6 +23,7 @@ from basketworks.queries import (
     quality,
     quality_sql,
     reports,
+    reports_sql,
     streams,
     streams_sql,
     tables,
@@ -208,3 +209,7 @@ def test_the_date_profile_sorts_no_scan(spark, tmp_path):
 
 def test_duplicate_conflicts_sort_no_scan(spark, tmp_path):
     assert_no_scan_is_sorted(spark, tmp_path, quality.duplicate_conflicts, quality_sql.DUPLICATE_CONFLICTS_SQL)
+
+
+def test_flat_order_lines_sort_no_scan(spark, tmp_path):
+    assert_no_scan_is_sorted(spark, tmp_path, reports.order_products, reports_sql.ORDER_PRODUCTS_SQL)
