@@ -217,3 +217,7 @@ def test_flat_order_lines_sort_no_scan(spark, tmp_path):
 
 def test_customer_revenue_sorts_no_scan(spark, tmp_path):
     assert_no_scan_is_sorted(spark, tmp_path, reports.revenue_by_customer, reports_sql.REVENUE_BY_CUSTOMER_SQL)
+
+
+def test_daily_revenue_sorts_no_scan(spark, tmp_path):
+    assert_no_scan_is_sorted(spark, tmp_path, reports.revenue_by_day, reports_sql.REVENUE_BY_DAY_SQL)
