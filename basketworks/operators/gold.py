@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketworks.functions.dates import calendar_columns, date_id
 from basketworks.functions.text import PLACEHOLDER, is_placeholder, or_empty, region_of
 from basketworks.model import MEASURES, ORDER_ATTRIBUTES, PRODUCT_KEY
-from basketworks.operators.joins import lookup
+from basketworks.operators.joins import lookup, split_lookup
 from basketworks.operators.ranking import first_per_group, number_rows
 
 
@@ -153,11 +153,16 @@ def link_orders(
     )
 
 
-def order_line_facts(transactions: DataFrame, dim_product: DataFrame, dim_order: DataFrame) -> DataFrame:
-    """The measures of the lines whose product and order are both known."""
+def order_line_facts(
+    transactions: DataFrame, dim_product: DataFrame, dim_order: DataFrame, product_rows: int = 0
+) -> DataFrame:
+    """The measures of the lines whose product and order are both known.
+
+    ``product_rows``, the size of ``dim_product``, keeps a large catalogue from being broadcast whole.
+    """
     return (
         with_product_key(transactions)
-        .transform(lookup, dim_product, PRODUCT_KEY)
+        .transform(split_lookup, dim_product, PRODUCT_KEY, product_rows)
         .transform(lookup, dim_order, ["order_id"], "left_semi")
         .select("order_id", "product_id", *MEASURES)
     )

@@ -8,10 +8,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.sources.scratch import materialize_observed
+
 # A cell of ``grid_join`` combines about this many rows of one side with as many of the other.
 CELL_SIDE = 256
 # A broadcast is built in the application's own process, and this many ids take about 50 MB there.
 MAX_BROADCAST_ROWS = 500_000
+# ``split_lookup`` broadcasts at most this share of that many rows, since they may hold text.
+_COMMON_SHARE = 1 / 25
 
 
 def sized(table: DataFrame, rows: int) -> DataFrame:
@@ -41,6 +45,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(described, F.expr(same_key), how).drop(*aliases.values())
 
 
+def split_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
+    """An inner ``lookup`` in a table of up to so many rows, one per key, where a few keys have most of the rows.
+
+    Of a table that is too large to broadcast, only the members with the commonest keys are, and the
+    rows with any other key are shuffled. ``rows`` is read several times for that.
+    """
+    table = sized(table, table_rows)
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return lookup(rows, table, keys)
+    # At most n keys can each have more than an n-th of the rows.
+    is_common = F.col("count") > rows.count() / (MAX_BROADCAST_ROWS * _COMMON_SHARE)
+    common_keys = rows.groupBy(*keys).count().where(is_common)
+    common, observed = materialize_observed(lookup(table, common_keys, keys, "left_semi"))
+    if not observed["rows"]:
+        return lookup(rows, table, keys)
+    return lookup(rows, common, keys).union(lookup(lookup(rows, common, keys, "left_anti"), table, keys))
+
+
 def grid_join(
     left: DataFrame,
     right: DataFrame,

@@ -24,6 +24,8 @@ from basketworks.sources.snapshots import Snapshot, StoredTable
 
 # Text lengths are Bronze's concern: files have no width, so a long value breaks nothing here.
 ENFORCED_RULES = tuple(rule for rule in RULES if rule != "length")
+# Tables are built and validated side by side, so about this many broadcasts share the room meant for one.
+_BROADCASTS_AT_ONCE = 8
 
 _PLACE_COLUMNS = ("branch", "province", "district")
 # The columns of Silver's sale lines that each dimension is made from.
@@ -112,8 +114,12 @@ class GoldLoad:
     def _read(self, name: str) -> DataFrame:
         return self._previous.scan(self._staged[name].result()).selectExpr(*GOLD[name].columns)
 
+    def _weight(self, name: str) -> int:
+        """The rows that a staged table counts for when it comes to broadcasting it."""
+        return self._staged[name].result().rows * _BROADCASTS_AT_ONCE
+
     def _parent(self, name: str) -> DataFrame:
-        return sized(self._read(name), self._staged[name].result().rows)
+        return sized(self._read(name), self._weight(name))
 
     def _stored(self, name: str) -> StoredTable:
         """As much of a table as this load can affect: of the orders, only the ranges that its rows fall in."""
@@ -137,7 +143,7 @@ class GoldLoad:
     def _validate(self, name: str) -> None:
         if self._staged[name].result() == self._previous.tables[name]:
             return
-        sizes = {key.parent: self._staged[key.parent].result().rows for key in GOLD[name].foreign_keys}
+        sizes = {key.parent: self._weight(key.parent) for key in GOLD[name].foreign_keys}
         counts = violations(GOLD[name], self._read, ENFORCED_RULES, unique_parents=True, sizes=sizes).first().asDict()
         broken = [f"{rule} in {count} rows" for rule, count in counts.items() if count]
         if broken:
@@ -161,7 +167,9 @@ class GoldLoad:
                 self._dated_orders(), read("dim_customer"), read("dim_district"), read("dim_province")
             ),
             "dim_gift": lambda: gold.gift_names(self._silver["gifts"]),
-            "fact_order_line": lambda: gold.order_line_facts(lines, read("dim_product"), read("dim_order")),
+            "fact_order_line": lambda: gold.order_line_facts(
+                lines, self._read("dim_product"), read("dim_order"), self._weight("dim_product")
+            ),
             "fact_gift": lambda: gold.gift_facts(self._silver["gifts"], read("dim_gift"), read("dim_order")),
         }
         return builders[name]()

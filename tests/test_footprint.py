@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from basketworks.learning import recommendations
 from basketworks.operators import repeats
 from basketworks.operators.baskets import LARGE_BASKET, complete_baskets, next_purchases, shared_baskets
-from basketworks.operators.joins import CELL_SIDE, lookup
+from basketworks.operators.joins import CELL_SIDE, lookup, split_lookup
 from basketworks.queries import (
     baskets,
     baskets_sql,
@@ -38,7 +39,7 @@ from tests.footprint import (
     recorded_plans,
     write_shop,
 )
-from tests.support import assert_matches_sql, frame, items_of, rows
+from tests.support import assert_matches_sql, frame, items_of, line, rows, write_tables
 
 
 def test_a_streamed_refresh_broadcasts_no_large_dimension(spark, tmp_path):
@@ -51,6 +52,33 @@ def test_the_daily_refresh_broadcasts_no_large_dimension(spark, tmp_path):
     assert_no_large_broadcast(spark, tmp_path, loads.warehouse_daily_refresh, loads_sql.WAREHOUSE_DAILY_REFRESH_SQL)
 
 
+def test_the_tables_of_a_refresh_share_the_room_for_one_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketworks.operators.joins.MAX_BROADCAST_ROWS", 100)
+    # Made-up orders, each with a customer and a product of its own beside the best seller.
+    lines = [
+        line(order, name, customer_email=f"{order}@shop.example", load_date=date(2021, 2, 1))
+        for order in range(60)
+        for name in ("soap", f"balm {order}")
+    ]
+    data_dir = write_tables(tmp_path, {"bronze_transactions": lines})
+    with recorded_plans() as plans:
+        counts = loads.warehouse_daily_refresh(spark, data_dir)
+        assert_matches_sql(counts, data_dir, loads_sql.WAREHOUSE_DAILY_REFRESH_SQL)
+    assert not re.search(r"BroadcastHashJoin \[[^]]*(order_id|customer_|product_id)", plans.getvalue())
+    assert re.search(r"SortMergeJoin \[coalesce\(product_name.*LeftOuter", plans.getvalue())
+
+
+def test_only_the_commonest_members_of_a_large_table_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("basketworks.operators.joins.MAX_BROADCAST_ROWS", 100)
+    sold = spark.range(1000).selectExpr("CASE WHEN id < 300 THEN null WHEN id < 600 THEN 1 ELSE id END AS key", "id")
+    table = spark.range(900).selectExpr("nullif(id, 0) AS key", "-id AS label")
+    joins = []
+    monkeypatch.setattr("basketworks.operators.joins.lookup", lambda *how: joins.append(how) or lookup(*how))
+    assert rows(split_lookup(sold, table, ["key"], 900)) == rows(lookup(sold, table, ["key"]))
+    inner = [(how[0].count(), how[1].count()) for how in joins if len(how) == 3]
+    assert inner == [(1000, 2), (400, 900)]
+
+
 def test_single_steps_and_the_pair_view_broadcast_no_large_dimension(spark, tmp_path):
     assert_no_large_broadcast(
         spark, tmp_path, loads.warehouse_stepwise_refresh, loads_sql.WAREHOUSE_STEPWISE_REFRESH_SQL
