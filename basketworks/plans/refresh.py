@@ -17,6 +17,7 @@ from basketworks.plans.gold_load import ConstraintError
 from basketworks.plans.loads import LoadReport, load_bronze, load_date_of, load_gold, load_silver
 from basketworks.plans.warehouse import Warehouse, set_up
 from basketworks.sources.deliveries import Delivery, find_dated_deliveries
+from basketworks.sources.scratch import release_finished_jobs
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +61,14 @@ def _run(warehouse: Warehouse, run: Run, layers: Iterable[str], delivery: Delive
         run.status = COMMITTED
     except ConstraintError as error:
         run.status, run.error = ROLLED_BACK, str(error)
-        log.warning("rolled back the delivery of %s: %s", run.load_date, error)
+        log.warning("rolled back the delivery of %s: %s", run.load_date, run.error)
     except Exception as error:
         run.error = str(error)
         raise
     finally:
         run.seconds, run.gold_rows = time.monotonic() - started, warehouse.rows("gold")
         warehouse.record_run(asdict(run))
+    release_finished_jobs(warehouse.spark)
     return run
 
 

@@ -6,6 +6,7 @@ loss of any executor, and Spark then knows its true size when it chooses how to
 
 from __future__ import annotations
 
+import gc
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
@@ -62,6 +63,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def release_finished_jobs(spark: SparkSession) -> None:
+    """Have Spark drop the plans, broadcasts and shuffle files that no DataFrame uses any more.
+
+    It learns of them only from a garbage collection, which it asks for by itself just every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows now and return them as a scan of a scratch table."""
     spark = rows.sparkSession

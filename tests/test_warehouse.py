@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import shutil
+import weakref
 from datetime import date
 from decimal import Decimal
 
@@ -14,7 +16,7 @@ from basketworks.operators import reports
 from basketworks.operators.constraints import violations
 from basketworks.operators.merge import as_members, merge_dimension
 from basketworks.operators.sales import ORDER_DETAILS, DerivedSales
-from basketworks.plans.gold_load import ConstraintError
+from basketworks.plans.gold_load import ConstraintError, GoldLoad
 from basketworks.plans.loads import begin_gold_load, load_silver
 from basketworks.plans.refresh import daily_refresh, refresh, resume, run_step
 from basketworks.plans.warehouse import MissingTablesError, Warehouse, migrate, set_up
@@ -254,3 +256,12 @@ def test_stored_and_derived_sales_are_the_same(spark, odd_dir, tmp_path):
     ):
         expected = analysis(derived)
         assert_same_rows(analysis(stored).select(*expected.columns).collect(), expected.collect())
+
+
+def test_a_rolled_back_load_is_released_before_the_next_delivery(spark, tmp_path, monkeypatch, request):
+    begun, stage = [], GoldLoad.stage
+    monkeypatch.setattr(GoldLoad, "stage", lambda gold: begun.append(weakref.ref(gold)) or stage(gold))
+    gc.disable()
+    request.addfinalizer(gc.enable)
+    assert load(set_up(spark, str(tmp_path)), BROKEN_DELIVERY).status == "rolled_back"
+    assert [gold() for gold in begun] == [None]
