@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from basketworks.llm.texts import CHUNK_BYTES, chunks
-from basketworks.tasks import Columns, arrow_schema, as_batch, ship_library
+from basketworks.tasks import Columns, arrow_schema, as_batch, release_freed_memory, ship_library
 
 
 def _unused_name() -> str:
@@ -49,6 +49,7 @@ def with_computed(
 
     def from_texts(texts: pa.Array) -> pa.Array:
         parts = [as_batch(compute(texts[part]), fields).to_struct_array() for part in chunks(texts, chunk_bytes)]
+        release_freed_memory()
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
     # Spark would run a deterministic function once more for every filter on its result.

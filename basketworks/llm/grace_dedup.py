@@ -186,12 +186,18 @@ def mark_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> Da
 
 
 def _surviving_rows(docs: DataFrame, merge: Callable[[Iterator[Group]], Iterator[Group]]) -> DataFrame:
-    """(row, content_hash) for each group that ``merge`` makes of a partition's rows."""
+    """(row, content_hash) for each group that ``merge`` makes of a partition's rows.
+
+    A text is read from its row. Only one that ``whole_text`` has to mend travels to Python beside it.
+    """
+    holds_string = ("text", "string") in docs.dtypes
 
     def singles(batches: Batches) -> Iterator[Group]:
         for batch in batches:
             whole = batch.select(["row"])
-            for place, (text, doc_id, lot) in enumerate(rows_of([batch.select(["text", "doc_id", "lot"])])):
+            stored = batch["row"].field("text").cast(pa.binary()) if holds_string else None
+            for place, (mended, doc_id, lot) in enumerate(rows_of([batch.select(["mended", "doc_id", "lot"])])):
+                text = stored[place].as_py() if mended is None else mended
                 # A slice alone would keep its whole batch in memory.
                 yield Group(text.lower(), doc_id, 1, lot, whole.slice(place, 1).serialize().to_pybytes())
 
@@ -206,7 +212,9 @@ def _surviving_rows(docs: DataFrame, merge: Callable[[Iterator[Group]], Iterator
 
     ship_library(docs.sparkSession)
     lot = F.xxhash64("text", *plain_columns(docs)).alias("lot")
-    records = docs.select(F.struct("*").alias("row"), whole_text().cast("binary"), document_id(), lot)
+    is_sound = F.is_valid_utf8("text") if holds_string else F.lit(False)
+    mended = F.when(is_sound, None).otherwise(whole_text().cast("binary")).alias("mended")
+    records = docs.select(F.struct("*").alias("row"), mended, document_id(), lot)
     return records.mapInArrow(thin_out, records.select("row", F.col("lot").alias("content_hash")).schema)
 
 

@@ -9,10 +9,8 @@ from __future__ import annotations
 
 import os
 import string
-import uuid
 from array import array
-from dataclasses import dataclass, field
-from functools import lru_cache
+from dataclasses import dataclass
 from pathlib import Path
 from unicodedata import normalize
 
@@ -100,9 +98,8 @@ class _LoadedTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._marks_word = _word_marks(self._tokenizer.get_vocab(), self._word_end)
-        self._memo = WordMemo(self._encode_fragments)
         probe = pa.array([_PROBE])
-        self._takes_fragments = self._encode_fragments(_fragments(probe)[0]).values == self._encode_each(probe).values
+        self._takes_fragments = self.encode_fragments(_fragments(probe)[0]).values == self._encode_each(probe).values
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         strings, ids, bounds = texts.to_numpy(zero_copy_only=False).tolist(), array("I"), array("i", [0])
@@ -126,17 +123,17 @@ class _LoadedTokenizer:
         cuts = np.append(0, marked + 1) if self._word_end else np.append(marked, len(runs.values))
         return pa.ListArray.from_arrays(cuts.astype(np.int32), runs.values)
 
-    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+    def encode_fragments(self, fragments: pa.Array) -> pa.Array:
         is_word = pc.and_(pc.starts_with(fragments, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(fragments, 1)))
         is_word = is_word.to_numpy(zero_copy_only=False)
         parts = [self._encode_each(fragments.filter(~is_word)), self._encode_words(fragments.filter(is_word))]
         places = np.where(is_word, len(parts[0]) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
         return pa.concat_arrays(parts).take(places)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, memo: WordMemo) -> tuple[np.ndarray, np.ndarray]:
         if self._takes_fragments:
             fragments, bounds = _fragments(texts)
-            ids = self._memo.look_up(fragments)
+            ids = memo.look_up(fragments)
         else:
             ids, bounds = self._encode_each(texts), np.arange(len(texts) + 1)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
@@ -149,9 +146,8 @@ class Encoder:
     The spelling of a special token within a text is ordinary text.
     """
 
-    definition: Broadcast = field(compare=False)
+    definition: Broadcast
     end_id: int
-    identity: uuid.UUID = field(default_factory=uuid.uuid4)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int) -> Encoder:
@@ -160,17 +156,23 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
-        ids, bounds = _load(self).encode(texts)
+        ids, bounds = _encode(self.definition, texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
-        return np.diff(_load(self).encode(texts)[1]) + 1
+        return np.diff(_encode(self.definition, texts)[1]) + 1
+
 
+def _encode(definition: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tasks that a Python worker runs for one encoder share its tokenizer and remembered words.
 
-@lru_cache(maxsize=1)
-def _load(encoder: Encoder) -> _LoadedTokenizer:
-    """The tasks that a Python worker runs for one encoder share its tokenizer and remembered words."""
-    return _LoadedTokenizer(encoder.definition.value)
+    Both are kept on the broadcast, which the worker drops with the first task that doesn't use it.
+    """
+    if not hasattr(definition, "loaded_tokenizer"):
+        tokenizer = _LoadedTokenizer(definition.value)
+        definition.loaded_tokenizer = tokenizer, WordMemo(tokenizer.encode_fragments)
+    tokenizer, memo = definition.loaded_tokenizer
+    return tokenizer.encode(texts, memo)
 
 
 def ids_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

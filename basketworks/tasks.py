@@ -58,12 +58,21 @@ def rows_of(batches: Batches, at_once: int = 256) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, at_once).columns), strict=True)
 
 
+def release_freed_memory() -> None:
+    """Give the pages of freed Arrow arrays back to the system.
+
+    Spark reuses its Python workers, and what Arrow's pool holds on to is of no use to Python or NumPy.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library that yields the schema's columns in order."""
     ship_library(rows.sparkSession)
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, target) for columns in function(batches))
+        yield from (as_batch(columns, target) for columns in function(batches))
+        release_freed_memory()
 
     return rows.mapInArrow(run, schema)
